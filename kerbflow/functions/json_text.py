@@ -1,39 +1,58 @@
 """Strict reading of JSON that outside systems send.
 
-A text is parsed once into a map of variants. That keeps the type each value was written with, so
-one wrong value costs one column and not the whole row.
+A text is parsed once, into variants. They keep the type that each value was written with, so one
+wrong value costs one column and not the whole row.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end_of_text"
 _DIGITS = r"\A\d+\z"
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(text: Column, only: Iterable[str] | None = None) -> Column:
     """The fields of a text that is exactly one complete JSON object, else null.
 
+    They are looked up as ``fields[name]``. Naming the ``only`` ones of interest is faster; without
+    that, the result is a map of them all.
+
     Spark's parsers stop at the end of the first value and ignore whatever follows it. So the text
     is parsed as the head of an array, and only counts if the very next element is an end mark
     that the text itself cannot contain, because it is the text's own hash.
     """
-    mark = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
-    elements = F.from_json(framed, "array<map<string,variant>>", _STANDARD_JSON_ONLY)
+    shape = MapType(StringType(), VariantType())
+    if only is not None:
+        shape = StructType([StructField(name, VariantType()) for name in (*only, _END)])
+    mark = F.xxhash64(text)
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]"))
+    elements = F.from_json(framed, ArrayType(shape), _STANDARD_JSON_ONLY)
 
     def head_if_complete(parsed: Column) -> Column:
-        return F.when(F.map_contains_key(F.get(parsed, 1), mark), F.get(parsed, 0))
+        return F.when(F.get(parsed, 1)[_END].try_cast("bigint") == mark, F.get(parsed, 0))
 
     # Passing the array through a lambda makes Spark parse once instead of once per mention.
     return F.transform(F.array(elements), head_if_complete)[0]
 
 
-def field_as(fields: Column, name: str, data_type: str) -> Column:
-    """A field of a parsed object in the given shape. The parts that do not fit become null."""
-    return F.try_variant_get(fields[name], "$", data_type)
+def parse_field(text: Column, name: str, shape: str = "variant") -> Column:
+    """One field of a complete JSON object. The parts that do not fit the ``shape`` become null."""
+    return F.try_variant_get(parse_object(text, only=[name])[name], "$", shape)
 
 
 def kind_of(value: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.labels import WEATHER_LIFT_BANDS, Bands, day_type, time_of_day
 from kerbflow.functions.numbers import lift_pct, percentile_rank
-from kerbflow.operators.trips import distinct_trips
+from kerbflow.operators.trips import collapse_repeats
 from kerbflow.operators.zones import ATTRIBUTES, with_zone
 
 ZONE_HOUR = ("pickup_date", "pickup_hour", "pickup_location_id")
@@ -35,13 +35,30 @@ def zone_hour_demand(trips: DataFrame, zones: DataFrame, count_distinct: bool =
 
     Counting distinct trips as well means shuffling every trip, so it has to be asked for.
     """
-    totals = trips.groupBy("pickup_date", *SLOT).agg(
-        F.count("*").alias("trip_count"),
-        *([distinct_trips().alias("distinct_trip_count")] if count_distinct else []),
-        *(F.avg(column).alias(name) for name, column in TRIP_MEANS.items()),
-        F.sum("total_amount").alias("total_revenue_amount"),
+    if count_distinct:
+        trips = collapse_repeats(trips)
+        copies, fares = F.col("copies"), F.sum("copies_with_fare")
+    else:
+        copies, fares = F.lit(1), F.count("fare_amount")
+
+    def mean(column: str) -> Column:
+        if column == "fare_amount":
+            return F.try_divide(F.sum(column), fares)
+        return F.sum(F.col(column) * copies) / F.sum(copies)
+
+    totals = trips.groupBy(*ZONE_HOUR).agg(
+        F.sum(copies).alias("trip_count"),
+        *([F.count("*").alias("distinct_trip_count")] if count_distinct else []),
+        *(mean(column).alias(name) for name, column in TRIP_MEANS.items()),
+        F.sum(F.col("total_amount") * copies).alias("total_revenue_amount"),
+    )
+    dated = totals.select(
+        "pickup_date",
+        F.month("pickup_date").alias("pickup_month"),
+        F.dayofweek("pickup_date").alias("pickup_day_of_week"),
+        *totals.columns[1:],
     )
-    return with_zone(totals, zones, "pickup", ATTRIBUTES)
+    return with_zone(dated, zones, "pickup", ATTRIBUTES)
 
 
 def slot_percentile(percent: int, over: WindowSpec | None = None) -> Column:

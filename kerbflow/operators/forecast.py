@@ -1,18 +1,24 @@
 """Forecasting the demand of a zone-hour from the calendar, the weather and the games.
 
-Only hours with a trip exist in the data, so the model describes the trips beyond the first. It
-has two stages:
-
-1. A Poisson regression weighs how busy the zone, the hour of the week and the weekday of the
-   month usually are, together with the day's weather and any game nearby. Because it pools all
-   zones, it is steady where one slot has seen only a handful of trips.
-2. What the regression gets consistently wrong for a zone's hour, and then for a single slot, is
-   corrected by a factor that counts for more the more trips support it. Busy slots thus end up
-   close to their own history, and quiet ones close to the pooled estimate.
+Only hours with a trip exist in the data, so the model describes the trips beyond the first. It is
+a product of factors, each fitted to what the earlier ones leave unexplained:
+
+1. The weekday of the month, the hour of the week, the zone, and the zone's own hour. These pool
+   many slots, so they are steady where one slot has seen only a handful of trips.
+2. The day's weather and the games nearby, by Poisson regression.
+3. The slot itself.
+
+A factor departs from 1 only as far as the trips behind it justify. Busy slots thus end up close to
+their own history, and quiet ones close to the pooled estimate.
+
+For a slot that has been seen before, the forecast is the average of that product and the slot's
+plain mean. The two err in different ways, so their average is the safer forecast, above all when
+the history is short (Bates and Granger, 1969).
 """
 
 from dataclasses import dataclass
 from datetime import date
+from math import sqrt
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -30,16 +36,16 @@ _GAME_FLAGS = {
     for when, phase in _PHASES.items()
     for catchment_type in ("primary", "nearby")
 }
-_LEVELS = {
-    "zone_level": ["pickup_location_id"],
-    "hour_level": ["pickup_day_of_week", "pickup_hour"],
-    "day_level": ["pickup_month", "pickup_day_of_week"],
+_POOLS = {
+    "day_factor": ["pickup_month", "pickup_day_of_week"],
+    "hour_factor": ["pickup_day_of_week", "pickup_hour"],
+    "zone_factor": ["pickup_location_id"],
+    "zone_hour_factor": ["pickup_location_id", "pickup_hour"],
 }
-_FEATURES = (*_LEVELS, *_CONDITIONS, *_GAME_FLAGS)
-_ZONE_AND_HOUR = ["pickup_location_id", "pickup_hour"]
+_RIDGE = 1e-3
 
-# Every estimated factor starts from this many trips' worth of evidence that it is 1.
-PRIOR_TRIPS = 20
+# The model starts as if it had seen this many days on which the weather made no difference.
+WEATHER_PRIOR_DAYS = 10
 
 
 def with_conditions(
@@ -75,49 +81,42 @@ class DemandModel:
     """A fitted model. Its tables have at most one row per slot and stay distributed."""
 
     mean_count: float | None
-    levels: dict[str, DataFrame]
-    pooled_estimate: Column
-    zone_hour_factors: DataFrame
+    pooled_factors: dict[str, DataFrame]
+    conditions_factor: Column
     slots: DataFrame
 
     @classmethod
     def fit(cls, history: DataFrame) -> "DemandModel":
         """Learn from zone-hours `with_conditions`. They are read several times."""
         mean_count = history.agg(F.avg("trip_count")).first()[0]
-        mean_extra = (mean_count or 1) - 1
-        history = history.withColumn("extra", (F.col("trip_count") - 1).cast("double"))
-        level = F.log(_factor(F.sum("extra"), F.count("*") * mean_extra))
-        levels = {name: history.groupBy(by).agg(level.alias(name)) for name, by in _LEVELS.items()}
-        examples = checkpointed(_with_levels(history, levels))
-        pooled_estimate = _fit_regression(examples) if mean_extra else F.lit(0.0)
-        slots = checkpointed(
-            examples.groupBy(*SLOT).agg(
-                F.avg("trip_count").alias("slot_mean"),
-                F.sum("extra").alias("slot_extra"),
-                F.sum(pooled_estimate).alias("slot_estimate"),
-            )
-        )
-        zone_hour_factors = slots.groupBy(_ZONE_AND_HOUR).agg(
-            _factor(F.sum("slot_extra"), F.sum("slot_estimate")).alias("zone_hour_factor")
+        history = history.withColumn("observed", (F.col("trip_count") - 1).cast("double"))
+        pooled: dict[str, DataFrame] = {}
+        for name, key in _POOLS.items():
+            pooled[name] = _fit_factor(_with_expected(history, mean_count, pooled), key, name)
+        examples = checkpointed(_with_expected(history, mean_count, pooled))
+        conditions_factor = _fit_conditions(examples)
+        slots = _fit_factor(
+            examples.withColumn("expected", F.col("expected") * conditions_factor),
+            list(SLOT),
+            "slot_factor",
+            F.avg("trip_count").alias("slot_mean"),
         )
-        return cls(mean_count, levels, pooled_estimate, zone_hour_factors, slots)
+        return cls(mean_count, pooled, conditions_factor, slots)
 
     def predict(self, hours: DataFrame) -> DataFrame:
         """Add the plain baseline and the forecast to zone-hours `with_conditions`.
 
         The baseline is the slot's mean or, for a slot never seen, the mean of all history.
         """
-        zone_hour_factor = F.coalesce("zone_hour_factor", F.lit(1.0))
-        slot_factor = _factor(F.col("slot_extra"), F.col("slot_estimate") * zone_hour_factor)
-        extra = self.pooled_estimate * zone_hour_factor * F.coalesce(slot_factor, F.lit(1.0))
+        extra = F.col("expected") * self.conditions_factor * F.coalesce("slot_factor", F.lit(1.0))
+        modelled = 1 + extra
         return (
-            _with_levels(hours, self.levels)
-            .join(self.zone_hour_factors, _ZONE_AND_HOUR, "left")
+            _with_expected(hours, self.mean_count, self.pooled_factors)
             .join(self.slots, list(SLOT), "left")
             .select(
                 *hours.columns,
                 F.coalesce("slot_mean", F.lit(self.mean_count)).alias("baseline_trip_count"),
-                (1 + extra).alias("predicted_trip_count"),
+                ((modelled + F.coalesce("slot_mean", modelled)) / 2).alias("predicted_trip_count"),
             )
         )
 
@@ -143,23 +142,54 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _factor(observed: Column, expected: Column) -> Column:
-    return (observed + PRIOR_TRIPS) / (expected + PRIOR_TRIPS)
-
-
-def _with_levels(hours: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
-    for name, key in _LEVELS.items():
-        hours = hours.join(levels[name], key, "left")
-    return hours.fillna(0.0, list(_LEVELS))
-
-
-def _fit_regression(examples: DataFrame) -> Column:
-    """Fit the Poisson regression, and return its estimate as an ordinary expression."""
+def _with_expected(
+    hours: DataFrame, mean_count: float | None, pooled: dict[str, DataFrame]
+) -> DataFrame:
+    """Add the extra trips that the given pooled factors lead one to expect."""
+    expected = F.lit((mean_count or 1.0) - 1)
+    for name, factors in pooled.items():
+        hours = hours.join(factors, _POOLS[name], "left")
+        expected *= F.coalesce(name, F.lit(1.0))
+    return hours.withColumn("expected", expected).drop(*pooled)
+
+
+def _fit_factor(examples: DataFrame, key: list[str], name: str, *also: Column) -> DataFrame:
+    """Per ``key``, the factor between the ``observed`` and the ``expected`` trips.
+
+    This is the empirical Bayes estimate for Poisson counts with gamma-distributed factors. How
+    far the true factors spread shows in the variance that chance alone does not explain.
+    """
+    observed, expected = F.col("observed"), F.col("expected")
+    totals = (F.sum(observed).alias("observed"), F.sum(expected).alias("expected"))
+    groups = checkpointed(examples.groupBy(key).agg(*totals, *also))
+    unexplained = F.sum((observed - expected) ** 2 - expected)
+    spread = max(groups.agg(F.try_divide(unexplained, F.sum(expected**2))).first()[0] or 0.0, 0.0)
+    factor = (1 + spread * observed) / (1 + spread * expected)
+    return groups.withColumn(name, factor).drop("observed", "expected")
+
+
+def _fit_conditions(examples: DataFrame) -> Column:
+    """Regress what is left on weather and games, and return the fit as an ordinary expression.
+
+    All hours of a day share its weather, so the evidence on weather comes in days, not in trips.
+    Lest one busy snow day pass for the effect of snow, the weather terms carry a penalty worth
+    `WEATHER_PRIOR_DAYS`. Scaling a feature down is how it gets a heavier penalty than the rest.
+    """
+    days = examples.groupBy("pickup_date").agg(F.sum("observed").alias("trips"))
+    (effective_days,) = days.agg(
+        F.try_divide(F.sum("trips") ** 2, F.sum(F.col("trips") ** 2))
+    ).first()
+    if effective_days is None:
+        return F.lit(1.0)
+    weather_scale = sqrt(_RIDGE * effective_days / WEATHER_PRIOR_DAYS)
+    features = [*map(F.col, _GAME_FLAGS), *(F.col(name) * weather_scale for name in _CONDITIONS)]
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="extra", regParam=1e-3, tol=1e-3
+        family="poisson", labelCol="observed", offsetCol="offset", regParam=_RIDGE, tol=1e-2
     )
     fitted = regression.fit(
-        examples.select("extra", array_to_vector(F.array(*_FEATURES)).alias("features"))
+        examples.withColumns(
+            {"offset": F.log("expected"), "features": array_to_vector(F.array(*features))}
+        )
     )
-    weights = zip(_FEATURES, fitted.coefficients, strict=True)
-    return F.exp(fitted.intercept + sum(F.col(name) * float(weight) for name, weight in weights))
+    terms = (x * float(weight) for x, weight in zip(features, fitted.coefficients, strict=True))
+    return F.exp(fitted.intercept + sum(terms))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.trips import trip_id
+
 
 def cluster_by_date_and_borough(trips: DataFrame) -> DataFrame:
     """Arrange trips for a write that is partitioned by ``pickup_date``.
@@ -10,9 +12,15 @@ def cluster_by_date_and_borough(trips: DataFrame) -> DataFrame:
     A filter on dates then skips whole folders, and one on boroughs skips row groups and pages by
     their statistics. The rebalance gathers quiet days into one task and spreads a heavy day over
     many, by their measured size, without the extra pass that range partitioning would need.
+
+    ``trip_id`` does not compress, so it is computed again instead of being shuffled.
     """
-    return trips.hint("rebalance", "pickup_date").sortWithinPartitions(
-        "pickup_date", "pickup_borough", "pickup_ts"
+    return (
+        trips.drop("trip_id")
+        .hint("rebalance", "pickup_date")
+        .sortWithinPartitions("pickup_date", "pickup_borough", "pickup_ts")
+        .withColumn("trip_id", trip_id())
+        .select(trips.columns)
     )
 
 

@@ -14,6 +14,8 @@ from kerbflow.settings import Settings
 
 TEAM = ("league", "team_name", "venue_name")
 
+_BITS_PER_WORD = 63
+
 
 def top(rows: DataFrame, size: int, by: str, *ties: str) -> DataFrame:
     """The rows with the greatest ``by``. Ties go to the smaller ``ties`` columns, nulls last."""
@@ -78,12 +80,18 @@ def impossible_dates(raw: DataFrame, trips: DataFrame, settings: Settings) -> Da
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """The trips that stand more than once, and the revenue that the extra rows add.
 
-    However many copies a trip has, its group holds a count and a set of calendar months.
+    Each monthly delivery is given one bit, and a trip's deliveries are counted as bits. An
+    ordinary distinct count would shuffle every trip a second time.
     """
-    delivery = F.struct("source_year", "source_month")
+    delivery = F.shiftleft(F.col("source_year").cast("long"), 32) + F.col("source_month")
+    deliveries = [number for (number,) in trips.select(delivery).distinct().collect()]
+    month_count = F.lit(0).cast("long")
+    for first in range(0, len(deliveries), _BITS_PER_WORD):
+        position = F.array_position(F.lit(deliveries[first : first + _BITS_PER_WORD]), delivery)
+        bit = F.call_function("shiftleft", (position > 0).cast("long"), position.cast("int"))
+        month_count += F.bit_count(F.bit_or(bit))
     copies = trips.groupBy(*IDENTITY).agg(
-        F.count("*").alias("row_count"),
-        F.size(F.collect_set(delivery)).cast("long").alias("source_month_count"),
+        F.count("*").alias("row_count"), month_count.alias("source_month_count")
     )
     return copies.where(F.col("row_count") > 1).select(
         trip_id().alias("trip_id"),

@@ -28,6 +28,29 @@ IDENTITY = (
 )
 _DOUBLES = ("trip_distance_miles", "total_amount")
 
+# The raw columns that get a clearer name.
+_CLEAN_NAMES = {
+    "vendorid": "vendor_id",
+    "tpep_pickup_datetime": "pickup_ts",
+    "tpep_dropoff_datetime": "dropoff_ts",
+    "pulocationid": "pickup_location_id",
+    "dolocationid": "dropoff_location_id",
+    "trip_distance": "trip_distance_miles",
+    "ratecodeid": "rate_code_id",
+    "extra": "extra_amount",
+    "mta_tax": "mta_tax_amount",
+    "file_year": "source_year",
+    "file_month": "source_month",
+}
+
+# The columns of a clean trip, in order.
+_COLUMNS = """
+    trip_id vendor_id pickup_ts dropoff_ts pickup_date pickup_hour pickup_day_of_week pickup_month
+    pickup_location_id dropoff_location_id passenger_count trip_distance_miles rate_code_id
+    payment_type fare_amount extra_amount mta_tax_amount tip_amount tolls_amount
+    improvement_surcharge total_amount source_year source_month trip_duration_minutes avg_speed_mph
+""".split()
+
 
 def trip_id() -> Column:
     """The SHA-256 of a clean trip's `IDENTITY`. Repeated rows share it."""
@@ -59,7 +82,7 @@ def quality_rules(settings: Settings) -> dict[str, Column]:
         "pickup_zone_missing": F.col("pulocationid").isNotNull(),
         "dropoff_zone_missing": F.col("dolocationid").isNotNull(),
         "distance_not_positive": distance.isNotNull() & (distance > 0),
-        "duration_out_of_range": _duration_minutes().between(
+        "duration_out_of_range": _minutes_between(pickup, dropoff).between(
             settings.min_trip_minutes, settings.max_trip_minutes
         ),
         "total_invalid": total.isNotNull() & (total >= 0),
@@ -68,34 +91,21 @@ def quality_rules(settings: Settings) -> dict[str, Column]:
 
 def clean_trips(raw: DataFrame, settings: Settings) -> DataFrame:
     """The raw trips that satisfy every rule, keyed and with derived measures. Repeats stay."""
-    pickup, minutes = F.col("tpep_pickup_datetime"), _duration_minutes()
-    return raw.where(reduce(and_, quality_rules(settings).values())).select(
-        F.col("vendorid").alias("vendor_id"),
-        pickup.alias("pickup_ts"),
-        F.col("tpep_dropoff_datetime").alias("dropoff_ts"),
-        F.to_date(pickup).alias("pickup_date"),
-        F.hour(pickup).alias("pickup_hour"),
-        F.dayofweek(pickup).alias("pickup_day_of_week"),
-        F.month(pickup).alias("pickup_month"),
-        F.col("pulocationid").alias("pickup_location_id"),
-        F.col("dolocationid").alias("dropoff_location_id"),
-        "passenger_count",
-        F.col("trip_distance").alias("trip_distance_miles"),
-        F.col("ratecodeid").alias("rate_code_id"),
-        "payment_type",
-        "fare_amount",
-        F.col("extra").alias("extra_amount"),
-        F.col("mta_tax").alias("mta_tax_amount"),
-        "tip_amount",
-        "tolls_amount",
-        "improvement_surcharge",
-        "total_amount",
-        F.col("file_year").alias("source_year"),
-        F.col("file_month").alias("source_month"),
-        minutes.alias("trip_duration_minutes"),
-        F.try_divide("trip_distance", minutes / 60).alias("avg_speed_mph"),
-        *lineage_of(raw),
-    ).select(trip_id().alias("trip_id"), "*")
+    kept = raw.where(reduce(and_, quality_rules(settings).values()))
+    return _with_derived(kept.withColumnsRenamed(_CLEAN_NAMES)).select(*_COLUMNS, *lineage_of(raw))
+
+
+def collapse_repeats(trips: DataFrame) -> DataFrame:
+    """One row per distinct trip: its ``copies``, how many have a fare, and the sum of those fares.
+
+    Only the `IDENTITY` is shuffled. What follows from it is derived again afterwards.
+    """
+    collapsed = trips.groupBy(*IDENTITY).agg(
+        F.count("*").alias("copies"),
+        F.count("fare_amount").alias("copies_with_fare"),
+        F.sum("fare_amount").alias("fare_amount"),
+    )
+    return _with_derived(collapsed)
 
 
 def with_trip_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -116,22 +126,44 @@ def rejected_trips(raw: DataFrame, settings: Settings) -> DataFrame:
 
 def rule_funnel(raw: DataFrame, settings: Settings) -> DataFrame:
     """Per rule, how many trips break it, break it first, and are left after it. One scan."""
+    rules = quality_rules(settings)
+    broken = (holds.eqNullSafe(False).alias(name) for name, holds in rules.items())
+    combinations = raw.groupBy(*broken).count()
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
     steps, passed = [], F.lit(True)
-    for number, (name, holds) in enumerate(quality_rules(settings).items(), start=1):
-        broken = holds.eqNullSafe(False)
+    for number, name in enumerate(rules, start=1):
         steps.append(
             F.struct(
                 F.lit(number).alias("rule_no"),
                 F.lit(name).alias("rule_name"),
-                F.count("*").alias("raw_rows"),
-                F.count_if(broken).alias("failing_rows"),
-                F.count_if(passed & broken).alias("first_failing_rows"),
-                F.count_if(passed & ~broken).alias("remaining_rows"),
+                rows_where(F.lit(True)).alias("raw_rows"),
+                rows_where(F.col(name)).alias("failing_rows"),
+                rows_where(passed & F.col(name)).alias("first_failing_rows"),
+                rows_where(passed & ~F.col(name)).alias("remaining_rows"),
             )
         )
-        passed &= ~broken
-    return raw.agg(F.array(*steps).alias("steps")).select(F.inline_outer("steps"))
+        passed &= ~F.col(name)
+    return combinations.agg(F.array(*steps).alias("steps")).select(F.inline_outer("steps"))
+
+
+def _with_derived(trips: DataFrame) -> DataFrame:
+    """Add all that follows from the `IDENTITY` of a trip."""
+    minutes = _minutes_between(F.col("pickup_ts"), F.col("dropoff_ts"))
+    return trips.withColumns(
+        {
+            "trip_id": trip_id(),
+            "pickup_date": F.to_date("pickup_ts"),
+            "pickup_hour": F.hour("pickup_ts"),
+            "pickup_day_of_week": F.dayofweek("pickup_ts"),
+            "pickup_month": F.month("pickup_ts"),
+            "trip_duration_minutes": minutes,
+            "avg_speed_mph": F.try_divide("trip_distance_miles", minutes / 60),
+        }
+    )
 
 
-def _duration_minutes() -> Column:
-    return seconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime") / 60
+def _minutes_between(start: Column, end: Column) -> Column:
+    return seconds_between(start, end) / 60

@@ -3,6 +3,8 @@
 The functions take one row per file, with ``file_name``, ``landed_at`` and the text in ``body``.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,7 +38,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         if column.name != "landed_at"
     }
     values["event_ts"] = parse_local_time(values["event_ts"])
-    return _lines(files).select(
+    return _lines(files, only=values).select(
         "file_name",
         "line_no",
         fields.isNull().alias("is_malformed"),
@@ -103,12 +105,12 @@ def _is_record(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def _lines(files: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
     # Spark copies a projection into every filter on its result, which would parse a line several
     # times. It does not reach into a generator, so the parse is wrapped in one of a single row.
     return (
         files.select("*", F.posexplode(_split_body()).alias("position", "line"))
         .where(_is_record(F.col("line")))
         .withColumn("line_no", F.col("position") + 1)
-        .withColumn("fields", F.explode(F.array(parse_object(F.col("line")))))
+        .withColumn("fields", F.explode(F.array(parse_object(F.col("line"), only))))
     )

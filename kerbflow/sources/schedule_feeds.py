@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import clock
-from kerbflow.functions.json_text import field_as, parse_object
+from kerbflow.functions.json_text import parse_field
 from kerbflow.operators.games import END, START
 from kerbflow.session import checkpointed
 from kerbflow.settings import HOUR, Settings
@@ -66,7 +66,7 @@ def _arena_games(body: Column) -> Column:
             venue=competition["venue"]["fullName"],
         )
 
-    return F.transform(field_as(body, "events", _ARENA_EVENTS), listed)
+    return F.transform(parse_field(body, "events", _ARENA_EVENTS), listed)
 
 
 def _ballpark_games(body: Column) -> Column:
@@ -79,7 +79,7 @@ def _ballpark_games(body: Column) -> Column:
             venue=game["venue"]["name"],
         )
 
-    games_per_date = field_as(body, "dates", _BALLPARK_DATES)["games"]
+    games_per_date = parse_field(body, "dates", _BALLPARK_DATES)["games"]
     return F.transform(F.flatten(F.array_compact(games_per_date)), listed)
 
 
@@ -105,7 +105,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     Unreadable responses are reported and do not stop the others. Bodies are parsed only once.
     """
-    games = _by_feed(lambda adapter: adapter.games(parse_object(F.col("body"))))
+    games = _by_feed(lambda adapter: adapter.games(F.col("body")))
     parsed = checkpointed(responses.select(*_RESPONSE_COLUMNS, games.alias("games")))
     unreadable = parsed.where(F.col("games").isNull()).select("fetch_id")
     if count := unreadable.count():

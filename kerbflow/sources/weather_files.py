@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.json_text import field_as, parse_object
+from kerbflow.functions.json_text import parse_field
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.storage.folders import Folder, Versions
 
@@ -24,8 +24,8 @@ def readings_from_pages(pages: DataFrame, current_year: int) -> DataFrame:
     The current year still changes, so its latest fetch counts. Another year is taken as it was
     first fetched. The choice is made on the keys alone, so the bodies need not be shuffled.
     """
-    body = parse_object(F.col("body"))
-    has_results = F.try_variant_get(body["results"], "$[0]", "variant").isNotNull()
+    body = F.col("body")
+    has_results = F.try_variant_get(parse_field(body, "results"), "$[0]", "variant").isNotNull()
     counting = F.when(F.col("request_year") == current_year, F.max("fetched_at"))
     fetches = (
         pages.where(has_results)
@@ -35,7 +35,7 @@ def readings_from_pages(pages: DataFrame, current_year: int) -> DataFrame:
     results = pages.join(broadcast_if_small(fetches), fetches.columns, "left_semi").select(
         "page_id",
         "request_year",
-        F.posexplode(field_as(body, "results", _RESULTS)).alias("position", "result"),
+        F.posexplode(parse_field(body, "results", _RESULTS)).alias("position", "result"),
     )
     return results.select(
         "page_id",
