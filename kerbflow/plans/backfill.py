@@ -1,6 +1,6 @@
 """Filling the landing area from saved responses and from extracts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,11 @@ def land(lake: Lakehouse, feed: feeds.Feed, rows: DataFrame) -> None:
         lake.landing.publish(feed, rows, allow_empty=not folder.names())
 
 
-def land_extracts(lake: Lakehouse, extracts: Extracts) -> None:
-    """Land everything that the daily run needs."""
-    side_by_side(lake.spark, lambda feed: land(lake, feed, extracts.read(feed)), DAILY_FEEDS)
+def land_extracts(
+    lake: Lakehouse, extracts: Extracts, wanted: Sequence[feeds.Feed] = DAILY_FEEDS
+) -> None:
+    """Land the extracts of the ``wanted`` feeds."""
+    side_by_side(lake.spark, lambda feed: land(lake, feed, extracts.read(feed)), wanted)
 
 
 def land_year_by_year(

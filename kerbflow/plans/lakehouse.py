@@ -4,6 +4,7 @@ from collections.abc import Callable
 from copy import copy
 from dataclasses import dataclass, fields
 from datetime import timedelta
+from enum import Enum
 from functools import partial
 from typing import Self
 
@@ -26,6 +27,16 @@ from kerbflow.streaming.sinks import run_to_end, start_appending, start_upsertin
 Storage = VersionedTable | AppendedTable
 
 
+class Upkeep(Enum):
+    """How a table is brought up to date."""
+
+    REBUILT = "replaced in full by a batch"
+    INGESTED = "extended by the new files of a feed"
+    MERGED = "merged with each monthly delivery"
+    APPENDED = "appended to by a stream"
+    UPSERTED = "upserted by a streaming aggregate"
+
+
 @dataclass(frozen=True)
 class Table:
     """The definition of a table, the same for every lakehouse.
@@ -35,9 +46,8 @@ class Table:
         build: Gives the table's rows from the lakehouse's inputs and other tables.
         audit: Sees the rows of a rebuild before they are published, and raises to refuse them.
         summaries: Small profiles of the table that the daily run reports.
-        feed: For a raw table, the landed files that it ingests.
-        appended: Whether a stream appends to the table, so that other streams can follow it.
-        upsert_key: For a streaming aggregate, the columns that identify a row.
+        feed: For an ingested table, the files that it takes in.
+        upsert_key: For an upserted table, the columns that identify a row.
         upsert_touches: Where a row can change its partition, an SQL expression that generates
             the partitions in which it may be found.
     """
@@ -46,18 +56,23 @@ class Table:
     layer: str
     comment: str
     build: Callable[["Lakehouse"], DataFrame]
+    upkeep: Upkeep = Upkeep.REBUILT
     partition_by: str | None = None
     audit: Callable[["Lakehouse", DataFrame], None] | None = None
     summaries: tuple[Callable[[DataFrame], DataFrame], ...] = ()
     feed: Feed | None = None
-    appended: bool = False
     upsert_key: tuple[str, ...] = ()
     upsert_touches: str | None = None
 
     @property
     def streamed(self) -> bool:
         """Whether the table is kept by a stream of ride requests."""
-        return self.appended or bool(self.upsert_key)
+        return self.upkeep in (Upkeep.APPENDED, Upkeep.UPSERTED)
+
+    def require(self, *upkeeps: Upkeep) -> None:
+        """Refuse to treat the table in a way that would break its own kind of upkeep."""
+        if self.upkeep not in upkeeps:
+            raise ValueError(f"{self.name} can only be {self.upkeep.value}")
 
 
 class Lakehouse:
@@ -96,14 +111,15 @@ class Lakehouse:
         if table.name not in self._storage:
             name = quote_name(self.namespace(table.layer), table.name)
             entry = CatalogEntry(self.spark, name, table.comment, table.partition_by)
-            kind = AppendedTable if table.appended else VersionedTable
+            kind = AppendedTable if table.upkeep is Upkeep.APPENDED else VersionedTable
             self._storage.setdefault(table.name, kind(self.root / table.layer / table.name, entry))
         return self._storage[table.name]
 
     def read(self, table: Table) -> DataFrame:
         """A table's stored rows. While a stream is being defined, appended tables are streams."""
-        storage = self.storage(table)
-        return storage.read_stream() if self.streaming and table.appended else storage.read()
+        if self.streaming and table.upkeep is Upkeep.APPENDED:
+            return self.storage(table).read_stream()
+        return self.storage(table).read()
 
     def sql_name(self, table: Table) -> str:
         """The name under which SQL finds a stored table, also in a catalog that is new to it."""
@@ -114,14 +130,14 @@ class Lakehouse:
 
     def rebuild(self, table: Table) -> DataFrame:
         """Replace a table in full, stamp its rows with the time, and return them as stored."""
-        if table.feed or table.streamed:
-            raise ValueError(f"{table.name} is kept by a stream and cannot be rebuilt")
+        table.require(Upkeep.REBUILT)
         rows = table.build(self).withColumn(UPDATED_TS, F.current_timestamp())
         self.storage(table).replace(rows, audit=table.audit and partial(table.audit, self))
         return self.read(table)
 
     def ingest(self, table: Table, full_refresh: bool = False) -> DataFrame:
         """Take newly landed files into a raw table, and return all its rows."""
+        table.require(Upkeep.INGESTED)
         ingest(self.landing, table.feed, self.storage(table), full_refresh)
         return self.read(table)
 
@@ -132,8 +148,9 @@ class Lakehouse:
         after_upsert: Callable[[], None] | None = None,
     ) -> StreamingQuery:
         """Start the stream that keeps a table. Without an ``interval`` it ends when caught up."""
+        table.require(Upkeep.APPENDED, Upkeep.UPSERTED)
         stream, storage = table.build(self._as_stream()), self.storage(table)
-        if table.appended:
+        if table.upkeep is Upkeep.APPENDED:
             return start_appending(stream, storage, interval)
         touches = F.expr(table.upsert_touches) if table.upsert_touches else None
         return start_upserting(stream, storage, table.upsert_key, interval, touches, after_upsert)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.operators.joins import union_all
 from kerbflow.plans import tables
-from kerbflow.plans.lakehouse import Lakehouse, Table
+from kerbflow.plans.lakehouse import Lakehouse, Table, Upkeep
 from kerbflow.streaming.sinks import run_to_end
 
 # Each in the order in which they depend on each other.
@@ -68,7 +68,7 @@ class LiveJob:
             for table in self.boards:
                 self.lake.rebuild(table)
             for table in self.streams:
-                if table.appended and self.lake.storage(table).exists():
+                if table.upkeep is Upkeep.APPENDED and self.lake.storage(table).exists():
                     self.lake.spark.catalog.refreshTable(self.lake.sql_name(table))
             self._refreshed_at = time.monotonic()
 

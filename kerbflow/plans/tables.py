@@ -23,7 +23,7 @@ from kerbflow.operators import (
     weather,
     zones,
 )
-from kerbflow.plans.lakehouse import Lakehouse, Table
+from kerbflow.plans.lakehouse import Lakehouse, Table, Upkeep
 from kerbflow.sources import feeds, request_files
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,8 @@ def _raw_table(name: str, feed: feeds.Feed, comment: str, **options: Any) -> Tab
     def build(lake: Lakehouse) -> DataFrame:
         return lake.inputs.read(feed)
 
-    return _define(Table(name, "bronze", comment, build, INGEST_BATCH, feed=feed, **options))
+    options |= {"upkeep": Upkeep.INGESTED, "partition_by": INGEST_BATCH, "feed": feed}
+    return _define(Table(name, "bronze", comment, build, **options))
 
 
 # Bronze: the landed files, unchanged and append-only.
@@ -189,7 +190,7 @@ def gold_event_od_flows(lake: Lakehouse) -> DataFrame:
     )
 
 
-@_table("gold", partition_by="_month")
+@_table("gold", upkeep=Upkeep.MERGED, partition_by="_month")
 def gold_zone_hour_merged(lake: Lakehouse) -> DataFrame:
     """Trips and revenue per date, hour and pickup zone, extended by each monthly delivery."""
     return demand.delivery_totals(lake.read(silver_trips))
@@ -198,31 +199,31 @@ def gold_zone_hour_merged(lake: Lakehouse) -> DataFrame:
 # Live: ride requests, in a namespace apart from the historical tables.
 
 
-@_table("live", appended=True)
+@_table("live", upkeep=Upkeep.APPENDED)
 def bronze_ride_requests(lake: Lakehouse) -> DataFrame:
     """Every delivery of a ride request, typed. Late, repeated and incomplete ones are kept."""
     return lake.inputs.ride_requests(lake.streaming)
 
 
-@_table("live", appended=True)
+@_table("live", upkeep=Upkeep.APPENDED)
 def bronze_request_files(lake: Lakehouse) -> DataFrame:
     """Every line of the landed request files, with the text of those that are malformed."""
     return request_files.parse_lines(lake.inputs.request_files(lake.streaming))
 
 
-@_table("live", appended=True, partition_by="event_date")
+@_table("live", upkeep=Upkeep.APPENDED, partition_by="event_date")
 def silver_ride_requests(lake: Lakehouse) -> DataFrame:
     """Ride requests with their date, their hour and the names of their zones."""
     return requests.enrich_requests(lake.read(bronze_ride_requests), lake.read(silver_zones))
 
 
-@_table("live", upsert_key=requests.WINDOW_KEY, partition_by="_window_date")
+@_table("live", upkeep=Upkeep.UPSERTED, upsert_key=requests.WINDOW_KEY, partition_by="_window_date")
 def live_window_counts(lake: Lakehouse) -> DataFrame:
     """Running requests and fares per window and pickup zone, corrected for late requests."""
     return requests.window_counts(lake.read(silver_ride_requests), lake.settings)
 
 
-@_table("live", appended=True)
+@_table("live", upkeep=Upkeep.APPENDED)
 def live_closed_windows(lake: Lakehouse) -> DataFrame:
     """Requests per window and pickup zone, written once when the window closes."""
     return requests.closed_window_counts(lake.read(bronze_ride_requests), lake.settings)
@@ -230,6 +231,7 @@ def live_closed_windows(lake: Lakehouse) -> DataFrame:
 
 @_table(
     "live",
+    upkeep=Upkeep.UPSERTED,
     upsert_key=("request_id",),
     partition_by="_landed_date",
     upsert_touches="explode(_delivery_dates)",

@@ -6,7 +6,6 @@ from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.plans import backfill, tables
 from kerbflow.plans.lakehouse import Table
 from kerbflow.queries.source import Source, open_source
-from kerbflow.sources import request_files
 
 
 def bronze_trips(spark: SparkSession, extracts: str) -> DataFrame:
@@ -39,11 +38,6 @@ def bronze_request_files(spark: SparkSession, source: Source) -> DataFrame:
     return without_bookkeeping(open_source(spark, source).catch_up(tables.bronze_request_files))
 
 
-def request_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
-    """The fields found in the request files, their types, and where each first appeared."""
-    return request_files.infer_fields(open_source(spark, source).inputs.request_files())
-
-
 def _backfill_history(spark: SparkSession, extracts: str, table: Table) -> DataFrame:
     lake = open_source(spark, extracts)
     history = lake.inputs.read(table.feed)

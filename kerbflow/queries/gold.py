@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.bookkeeping import without_bookkeeping
-from kerbflow.operators import demand, game_impact, games
+from kerbflow.operators import demand, games
 from kerbflow.plans import backfill, tables
 from kerbflow.plans.monthly import merge_new_deliveries
 from kerbflow.queries.source import Source, open_source
@@ -42,22 +42,6 @@ def gold_event_od_flows(spark: SparkSession, source: Source) -> DataFrame:
     return without_bookkeeping(open_source(spark, source).rebuild(tables.gold_event_od_flows))
 
 
-def demand_baseline_zero_filled(spark: SparkSession, source: Source) -> DataFrame:
-    """The baseline with the hours that had no trip counted as zeros."""
-    lake = open_source(spark, source)
-    return demand.zero_filled_baseline(lake.read(tables.gold_zone_hour_rollup))
-
-
-def event_trend_exact_buckets(spark: SparkSession, source: Source) -> DataFrame:
-    """Pickups in the true time range of each game bucket, against the clock-hour shortcut."""
-    lake = open_source(spark, source)
-    return game_impact.exact_bucket_counts(
-        games.hour_buckets(lake.read(tables.silver_sports_events)),
-        lake.read(tables.silver_venue_catchment),
-        lake.read(tables.silver_trips),
-    )
-
-
 def zone_hour_monthly_merge(spark: SparkSession, extracts: str) -> DataFrame:
     """Backfill hourly zone demand: land the trips, and merge in the new months after each year."""
     lake = open_source(spark, extracts)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.bookkeeping import without_bookkeeping
-from kerbflow.operators import surges
 from kerbflow.plans import tables
 from kerbflow.plans.lakehouse import Table
 from kerbflow.plans.live import BOARDS, LiveJob
@@ -39,23 +38,6 @@ def stream_request_dedup(spark: SparkSession, source: Source) -> DataFrame:
     return without_bookkeeping(open_source(spark, source).catch_up(tables.live_unique_requests))
 
 
-def surge_alert_history(spark: SparkSession, source: Source) -> DataFrame:
-    """The surge rules replayed, as a batch, over all requests: surges and their causes per day."""
-    lake = open_source(spark, source)
-    demand = surges.demand_vs_baseline(
-        lake.read(tables.live_window_counts),
-        lake.read(tables.gold_demand_baseline),
-        lake.read(tables.silver_zones),
-        lake.settings,
-    )
-    return surges.surge_history(
-        demand,
-        lake.read(tables.silver_sports_events),
-        lake.read(tables.silver_venue_catchment),
-        lake.read(tables.silver_weather),
-    )
-
-
 def _stream_into_boards(spark: SparkSession, source: Source, *boards: Table) -> DataFrame:
     lake = open_source(spark, source)
     LiveJob(lake, streams=[tables.live_window_counts], boards=boards).catch_up()

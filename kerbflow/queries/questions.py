@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.labels import CLEAR, FRIDAY, RAIN
 from kerbflow.operators import answers, surges
+from kerbflow.operators.zones import search_zones
 from kerbflow.plans import tables
 from kerbflow.queries.source import Source, open_source
 
+# Parts of the names of the districts around the venues, and the boroughs that have a venue.
+VENUE_DISTRICTS = ("highmarket", "lantern", "tidewright", "copperleaf", "marlspike", "old rope")
+VENUE_BOROUGHS = ("Aldermoor", "Brackwell", "Norhollow", "Quillhaven")
+
 
 def ask_friday_evening_zones(spark: SparkSession, source: Source, size: int = 5) -> DataFrame:
     """Which zones have the highest mean hourly demand on Friday evenings?"""
@@ -65,3 +70,13 @@ def ask_current_surges(spark: SparkSession, source: Source) -> DataFrame:
         lake.read(tables.silver_venue_catchment),
         lake.settings,
     )
+
+
+def zone_name_search(
+    spark: SparkSession,
+    source: Source,
+    fragments: Sequence[str] = VENUE_DISTRICTS,
+    boroughs: Sequence[str] = VENUE_BOROUGHS,
+) -> DataFrame:
+    """Which zones, going by their name or their borough, might belong to a venue's catchment?"""
+    return search_zones(open_source(spark, source).read(tables.silver_zones), fragments, boroughs)

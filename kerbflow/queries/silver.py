@@ -1,19 +1,12 @@
 """The cleaned tables. Each query stores its table, registers it and returns the stored rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.operators.layout import files_per_date_and_borough
-from kerbflow.operators.zones import search_zones
 from kerbflow.plans import tables
 from kerbflow.queries.source import Source, open_source
 
-# Parts of the names of the districts around the venues, and the boroughs that have a venue.
-VENUE_DISTRICTS = ("highmarket", "lantern", "tidewright", "copperleaf", "marlspike", "old rope")
-VENUE_BOROUGHS = ("Aldermoor", "Brackwell", "Norhollow", "Quillhaven")
-
 
 def silver_zones(spark: SparkSession, source: Source) -> DataFrame:
     """The zone dimension, with flags for airports and the core borough."""
@@ -54,13 +47,3 @@ def trips_clustered_layout(spark: SparkSession, source: Source) -> DataFrame:
     """Store the clean trips by date and borough, and show over how many files each group lies."""
     lake = open_source(spark, source)
     return files_per_date_and_borough(lake.rebuild(tables.silver_trips_clustered))
-
-
-def zone_name_search(
-    spark: SparkSession,
-    source: Source,
-    fragments: Sequence[str] = VENUE_DISTRICTS,
-    boroughs: Sequence[str] = VENUE_BOROUGHS,
-) -> DataFrame:
-    """Candidates for a venue's catchment, found by name or by borough. Nothing is stored."""
-    return search_zones(open_source(spark, source).read(tables.silver_zones), fragments, boroughs)

@@ -1,12 +1,20 @@
-"""Estimates and models on top of the cleaned tables."""
+"""Second opinions on the gold tables, and estimates and models on top of them."""
 
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.operators import circulation, estimates, forecast, games, regression
-from kerbflow.operators.demand import SLOT
+from kerbflow.operators import (
+    circulation,
+    demand,
+    estimates,
+    forecast,
+    game_impact,
+    games,
+    regression,
+    surges,
+)
 from kerbflow.plans import tables
 from kerbflow.queries.source import Source, open_source
 from kerbflow.session import checkpointed
@@ -14,6 +22,39 @@ from kerbflow.session import checkpointed
 log = logging.getLogger(__name__)
 
 
+def demand_baseline_zero_filled(spark: SparkSession, source: Source) -> DataFrame:
+    """The baseline with the hours that had no trip counted as zeros."""
+    lake = open_source(spark, source)
+    return demand.zero_filled_baseline(lake.read(tables.gold_zone_hour_rollup))
+
+
+def event_trend_exact_buckets(spark: SparkSession, source: Source) -> DataFrame:
+    """Pickups in the true time range of each game bucket, against the clock-hour shortcut."""
+    lake = open_source(spark, source)
+    return game_impact.exact_bucket_counts(
+        games.hour_buckets(lake.read(tables.silver_sports_events)),
+        lake.read(tables.silver_venue_catchment),
+        lake.read(tables.silver_trips),
+    )
+
+
+def surge_alert_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The surge rules replayed, as a batch, over all requests: surges and their causes per day."""
+    lake = open_source(spark, source)
+    banded = surges.demand_vs_baseline(
+        lake.read(tables.live_window_counts),
+        lake.read(tables.gold_demand_baseline),
+        lake.read(tables.silver_zones),
+        lake.settings,
+    )
+    return surges.surge_history(
+        banded,
+        lake.read(tables.silver_sports_events),
+        lake.read(tables.silver_venue_catchment),
+        lake.read(tables.silver_weather),
+    )
+
+
 def approx_trip_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each pickup zone's median and 90th-percentile amount and duration, estimated."""
     return estimates.trip_percentiles(open_source(spark, source).read(tables.silver_trips))
@@ -40,7 +81,7 @@ def demand_forecast(
     """Forecast the zone-hours from a day on, from those before it, and log the errors."""
     lake = open_source(spark, source)
     hours = forecast.with_conditions(
-        lake.read(tables.gold_zone_hour_rollup).select("pickup_date", *SLOT, "trip_count"),
+        lake.read(tables.gold_zone_hour_rollup).select("pickup_date", *demand.SLOT, "trip_count"),
         lake.read(tables.silver_weather),
         games.hour_buckets(lake.read(tables.silver_sports_events)),
         lake.read(tables.silver_venue_catchment),
