@@ -11,6 +11,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = date(1970, 1, 1)
+
 # Spark's casts accept many more spellings than the feeds may use, so the shape is checked first.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _LOCAL_TIME = _DATE + r"T\d\d:\d\d:\d\d"
@@ -32,6 +34,16 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return wall_seconds(end) - wall_seconds(start)
 
 
+def hour_number(time: str) -> Column:
+    """The clock hour of a time, counted from 1970. As a key it is cheaper than date and hour."""
+    return F.expr(f"floor(unix_timestamp({time}) / 3600)")
+
+
+def hour_start(number: Column) -> Column:
+    """The wall-clock time at which the hour with that `hour_number` begins."""
+    return F.timestamp_add("HOUR", number, wall_clock(_EPOCH))
+
+
 def interval_text(length: timedelta) -> str:
     """A duration in the form that windows, watermarks and triggers take."""
     return f"{length // timedelta(milliseconds=1)} milliseconds"
@@ -44,7 +56,7 @@ def as_utc_instant(time: Column | str) -> Column:
 
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock shows at ``instant``, in whole seconds."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), wall_clock(date(1970, 1, 1)))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), wall_clock(_EPOCH))
 
 
 def utc_to_local(utc: Column, time_zone: str) -> Column:

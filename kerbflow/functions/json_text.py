@@ -20,8 +20,12 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end_of_text"
+_END, _ERROR = "end_of_text", "text_with_error"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _ERROR,
+}
 _DIGITS = r"\A\d+\z"
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
@@ -40,14 +44,17 @@ def parse_object(text: Column, only: Iterable[str] | None = None) -> Column:
     if only is not None:
         shape = StructType([StructField(name, VariantType()) for name in (*only, _END)])
     mark = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]"))
-    elements = F.from_json(framed, ArrayType(shape), _STANDARD_JSON_ONLY)
+    framed = F.concat(
+        F.lit('{"values":['), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]}")
+    )
+    frame = StructType().add("values", ArrayType(shape)).add(_ERROR, StringType())
 
     def head_if_complete(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)[_END].try_cast("bigint") == mark, F.get(parsed, 0))
+        head, following = (F.get(parsed["values"], position) for position in (0, 1))
+        return F.when(parsed[_ERROR].isNull() & (following[_END].try_cast("bigint") == mark), head)
 
-    # Passing the array through a lambda makes Spark parse once instead of once per mention.
-    return F.transform(F.array(elements), head_if_complete)[0]
+    # Passing the result through a lambda makes Spark parse once instead of once per mention.
+    return F.transform(F.array(F.from_json(framed, frame, _STRICT)), head_if_complete)[0]
 
 
 def parse_field(text: Column, name: str, shape: str = "variant") -> Column:

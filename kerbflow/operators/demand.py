@@ -7,14 +7,15 @@ A *slot* is a zone's hour on one weekday of one month, across years. It has at m
 zone-hours a year, so its percentiles are read exactly from a sorted list.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbflow.functions.clock import hour_number, hour_start
 from kerbflow.functions.labels import WEATHER_LIFT_BANDS, Bands, day_type, time_of_day
 from kerbflow.functions.numbers import lift_pct, percentile_rank
-from kerbflow.operators.trips import collapse_repeats
+from kerbflow.operators.trips import repeated_trips
 from kerbflow.operators.zones import ATTRIBUTES, with_zone
 
 ZONE_HOUR = ("pickup_date", "pickup_hour", "pickup_location_id")
@@ -30,35 +31,46 @@ TRIP_MEANS: Mapping[str, str] = {
 }
 
 
-def zone_hour_demand(trips: DataFrame, zones: DataFrame, count_distinct: bool = False) -> DataFrame:
-    """Trips, revenue and mean measures per date, hour and pickup zone with at least one trip.
+def per_zone_hour(trips: DataFrame, *measures: Column, apart: Sequence[str] = ()) -> DataFrame:
+    """Aggregate trips by `ZONE_HOUR`, keeping the values of the columns ``apart`` apart."""
+    hour = hour_number("pickup_ts").alias("hour")
+    totals = trips.groupBy(hour, "pickup_location_id", *apart).agg(*measures)
+    start = hour_start(F.col("hour"))
+    return totals.select(
+        F.to_date(start).alias("pickup_date"), F.hour(start).alias("pickup_hour"), "*"
+    ).drop("hour")
 
-    Counting distinct trips as well means shuffling every trip, so it has to be asked for.
-    """
-    if count_distinct:
-        trips = collapse_repeats(trips)
-        copies, fares = F.col("copies"), F.sum("copies_with_fare")
-    else:
-        copies, fares = F.lit(1), F.count("fare_amount")
-
-    def mean(column: str) -> Column:
-        if column == "fare_amount":
-            return F.try_divide(F.sum(column), fares)
-        return F.sum(F.col(column) * copies) / F.sum(copies)
-
-    totals = trips.groupBy(*ZONE_HOUR).agg(
-        F.sum(copies).alias("trip_count"),
-        *([F.count("*").alias("distinct_trip_count")] if count_distinct else []),
-        *(mean(column).alias(name) for name, column in TRIP_MEANS.items()),
-        F.sum(F.col("total_amount") * copies).alias("total_revenue_amount"),
+
+def zone_hour_demand(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and mean measures per date, hour and pickup zone with at least one trip."""
+    totals = per_zone_hour(
+        trips,
+        F.count("*").alias("trip_count"),
+        *(F.avg(column).alias(name) for name, column in TRIP_MEANS.items()),
+        F.sum("total_amount").alias("total_revenue_amount"),
     )
-    dated = totals.select(
+    return totals.selectExpr(
         "pickup_date",
-        F.month("pickup_date").alias("pickup_month"),
-        F.dayofweek("pickup_date").alias("pickup_day_of_week"),
-        *totals.columns[1:],
+        "month(pickup_date) AS pickup_month",
+        "dayofweek(pickup_date) AS pickup_day_of_week",
+        "* EXCEPT (pickup_date)",
+    )
+
+
+def with_distinct_trips(zone_hours: DataFrame, trips: DataFrame) -> DataFrame:
+    """Put ``distinct_trip_count`` after ``trip_count``.
+
+    Finding repeats takes a shuffle of every trip, which is why the rollup goes without. Only the
+    few trips that are repeated go on from there, to be taken off their zone-hour's count.
+    """
+    surplus = per_zone_hour(repeated_trips(trips), F.expr("sum(row_count - 1) AS surplus_rows"))
+    columns = zone_hours.columns
+    place = columns.index("trip_count") + 1
+    return zone_hours.join(surplus, list(ZONE_HOUR), "left").selectExpr(
+        *columns[:place],
+        "trip_count - coalesce(surplus_rows, 0) AS distinct_trip_count",
+        *columns[place:],
     )
-    return with_zone(dated, zones, "pickup", ATTRIBUTES)
 
 
 def slot_percentile(percent: int, over: WindowSpec | None = None) -> Column:
@@ -159,11 +171,13 @@ def weather_impact(
 
 def delivery_totals(trips: DataFrame) -> DataFrame:
     """Zone-hour totals of whole monthly deliveries, in a form that `add_totals` can extend."""
-    per_delivery = trips.groupBy(*ZONE_HOUR, "source_year", "source_month").agg(
+    per_delivery = per_zone_hour(
+        trips,
         F.count("*").alias("trip_count"),
         F.sum("total_amount").alias("total_revenue_amount"),
         F.sum("trip_duration_minutes").alias("_total_duration_minutes"),
         F.lit(1).alias("delivery_count"),
+        apart=["source_year", "source_month"],
     )
     return _summed(per_delivery)
 

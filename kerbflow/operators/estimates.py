@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import year_month
 from kerbflow.operators.trips import IDENTITY
+from kerbflow.operators.zones import with_zone
 
 # A percentile is off by at most one in this many ranks.
 PERCENTILE_ACCURACY = 10_000
@@ -37,15 +38,22 @@ def trip_percentiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def distinct_trips_and_routes(trips: DataFrame) -> DataFrame:
+def distinct_trips_and_routes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Rows, different trips and different zone-to-zone routes per month and pickup borough."""
 
-    def distinct(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS))
+    def distinct(hashes: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashes, SKETCH_BITS))
 
-    sketched = trips.groupBy(F.trunc("pickup_date", "month").alias("month"), "pickup_borough").agg(
+    # Hashing in a step of its own keeps it in generated code, which the sketches are not.
+    hashed = with_zone(trips, zones, "pickup", ["borough"]).select(
+        F.trunc("pickup_date", "month").alias("month"),
+        "pickup_borough",
+        F.xxhash64(*IDENTITY).alias("trip"),
+        F.xxhash64("pickup_location_id", "dropoff_location_id").alias("route"),
+    )
+    sketched = hashed.groupBy("month", "pickup_borough").agg(
         F.count("*").alias("trip_rows"),
-        distinct(*IDENTITY).alias("approx_distinct_trips"),
-        distinct("pickup_location_id", "dropoff_location_id").alias("approx_distinct_routes"),
+        distinct("trip").alias("approx_distinct_trips"),
+        distinct("route").alias("approx_distinct_routes"),
     )
     return sketched.select(year_month("month").alias("year_month"), "*").drop("month")

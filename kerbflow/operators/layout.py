@@ -5,19 +5,27 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.trips import trip_id
 
+# About as many clean trips as make a Parquet file of 100 MB.
+ROWS_PER_FILE = 1_000_000
 
-def cluster_by_date_and_borough(trips: DataFrame) -> DataFrame:
-    """Arrange trips for a write that is partitioned by ``pickup_date``.
+
+def cluster_by_date_and_borough(trips: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Arrange enriched trips for a write that is partitioned by ``pickup_date``.
 
     A filter on dates then skips whole folders, and one on boroughs skips row groups and pages by
-    their statistics. The rebalance gathers quiet days into one task and spreads a heavy day over
-    many, by their measured size, without the extra pass that range partitioning would need.
+    their statistics. A quiet day becomes one file, sorted by borough. A day that fills several
+    files is first divided by borough, and the rebalance spreads each borough over as many tasks
+    as its measured size needs. Range partitioning could not split a run of equal trips.
 
     ``trip_id`` does not compress, so it is computed again instead of being shuffled.
     """
+    # Clean trips lie within the history, so this list is at most as long as that has days.
+    days = trips.groupBy("pickup_date").count().where(F.col("count") > rows_per_file)
+    is_heavy = F.col("pickup_date").isin([day for day, _ in days.collect()])
     return (
         trips.drop("trip_id")
-        .hint("rebalance", "pickup_date")
+        .withColumn("heavy_borough", F.when(is_heavy, F.col("pickup_borough")))
+        .hint("rebalance", "pickup_date", "heavy_borough")
         .sortWithinPartitions("pickup_date", "pickup_borough", "pickup_ts")
         .withColumn("trip_id", trip_id())
         .select(trips.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import parse_date
 from kerbflow.functions.numbers import rounded, rounded_mean
 from kerbflow.operators.games import START
-from kerbflow.operators.trips import IDENTITY, trip_id
+from kerbflow.operators.trips import repeated_trips, trip_id
 from kerbflow.settings import Settings
 
 TEAM = ("league", "team_name", "venue_name")
@@ -39,30 +39,35 @@ def catchment_coverage(catchment: DataFrame) -> DataFrame:
     )
 
 
-def trip_profile(trips: DataFrame) -> DataFrame:
+def trip_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """One row: the number of trips, their time bounds, and the ends without a borough."""
     ends = ("pickup", "dropoff")
-    return trips.agg(
-        F.count("*").alias("total_rows"),
+    bounds = [(bound, f"{end}_ts") for end in ends for bound in ("min", "max")]
+    routes = trips.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        F.count("*").alias("trips"),
+        *(F.expr(f"{bound}({time}) AS {bound}_{time}") for bound, time in bounds),
+    )
+    for end in ends:
+        routes = with_zone(routes, zones, end, ["borough"])
+    return routes.selectExpr(
+        "coalesce(sum(trips), 0) AS total_rows",
+        *(f"{bound}({bound}_{time}) AS {bound}_{time}" for bound, time in bounds),
         *(
-            bound(f"{end}_ts").alias(f"{name}_{end}_ts")
+            f"coalesce(sum(if({end}_borough IS NULL, trips, 0)), 0) AS missing_{end}_zone_rows"
             for end in ends
-            for name, bound in (("min", F.min), ("max", F.max))
         ),
-        *(_nulls(f"{end}_borough").alias(f"missing_{end}_zone_rows") for end in ends),
     )
 
 
-def trips_by_borough(trips: DataFrame) -> DataFrame:
+def trips_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per pickup borough."""
-    return trips.groupBy("pickup_borough").agg(F.count("*").alias("trip_count"))
+    return _pickups_by(trips, zones, "pickup_borough")
 
 
-def top_pickup_zones(trips: DataFrame, size: int = 20) -> DataFrame:
+def top_pickup_zones(trips: DataFrame, zones: DataFrame, size: int = 20) -> DataFrame:
     """The zone names with the most pickups. Ids that share a name and a borough merge."""
     name = ("pickup_zone", "pickup_borough")
-    counts = trips.groupBy(*name).agg(F.count("*").alias("trip_count"))
-    return top(counts, size, "trip_count", *name)
+    return top(_pickups_by(trips, zones, *name), size, "trip_count", *name)
 
 
 def impossible_dates(raw: DataFrame, trips: DataFrame, settings: Settings) -> DataFrame:
@@ -77,7 +82,7 @@ def impossible_dates(raw: DataFrame, trips: DataFrame, settings: Settings) -> Da
     return found.join(leaked, "pickup_date", "left").fillna({"clean_rows": 0})
 
 
-def repeated_trips(trips: DataFrame) -> DataFrame:
+def repeats(trips: DataFrame) -> DataFrame:
     """The trips that stand more than once, and the revenue that the extra rows add.
 
     Each monthly delivery is given one bit, and a trip's deliveries are counted as bits. An
@@ -90,10 +95,7 @@ def repeated_trips(trips: DataFrame) -> DataFrame:
         position = F.array_position(F.lit(deliveries[first : first + _BITS_PER_WORD]), delivery)
         bit = F.call_function("shiftleft", (position > 0).cast("long"), position.cast("int"))
         month_count += F.bit_count(F.bit_or(bit))
-    copies = trips.groupBy(*IDENTITY).agg(
-        F.count("*").alias("row_count"), month_count.alias("source_month_count")
-    )
-    return copies.where(F.col("row_count") > 1).select(
+    return repeated_trips(trips, month_count.alias("source_month_count")).select(
         trip_id().alias("trip_id"),
         "pickup_ts",
         "pickup_location_id",
@@ -221,6 +223,12 @@ def top_flows(flows: DataFrame, size: int = 50) -> DataFrame:
     )
 
 
+def _pickups_by(trips: DataFrame, zones: DataFrame, *names: str) -> DataFrame:
+    """Count by id first, so that a name is looked up once per zone and not once per trip."""
+    per_id = with_zone(trips.groupBy("pickup_location_id").count(), zones, "pickup")
+    return per_id.groupBy(*names).agg(F.sum("count").alias("trip_count"))
+
+
 def _nulls(column: str) -> Column:
     return F.count_if(F.col(column).isNull())
 

@@ -3,20 +3,16 @@
 One list of rules drives the filter, the quarantine and the funnel, so the three cannot disagree.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.bookkeeping import lineage_of
-from kerbflow.functions.clock import seconds_between, wall_clock
 from kerbflow.functions.numbers import plain_text
-from kerbflow.operators.zones import ATTRIBUTES, with_zone, zone_columns
+from kerbflow.operators.zones import ATTRIBUTES, with_zone
 from kerbflow.settings import Settings
 
 # Two clean rows are the same trip if they agree in these columns. `trip_id` is their hash, so
-# aggregations count distinct trips on the columns themselves and never compute or read the hash.
+# aggregations tell trips apart by the columns themselves and never compute or read the hash.
 IDENTITY = (
     "vendor_id",
     "pickup_ts",
@@ -28,28 +24,74 @@ IDENTITY = (
 )
 _DOUBLES = ("trip_distance_miles", "total_amount")
 
-# The raw columns that get a clearer name.
-_CLEAN_NAMES = {
-    "vendorid": "vendor_id",
-    "tpep_pickup_datetime": "pickup_ts",
-    "tpep_dropoff_datetime": "dropoff_ts",
-    "pulocationid": "pickup_location_id",
-    "dolocationid": "dropoff_location_id",
-    "trip_distance": "trip_distance_miles",
-    "ratecodeid": "rate_code_id",
-    "extra": "extra_amount",
-    "mta_tax": "mta_tax_amount",
-    "file_year": "source_year",
-    "file_month": "source_month",
-}
-
-# The columns of a clean trip, in order.
-_COLUMNS = """
-    trip_id vendor_id pickup_ts dropoff_ts pickup_date pickup_hour pickup_day_of_week pickup_month
-    pickup_location_id dropoff_location_id passenger_count trip_distance_miles rate_code_id
-    payment_type fare_amount extra_amount mta_tax_amount tip_amount tolls_amount
-    improvement_surcharge total_amount source_year source_month trip_duration_minutes avg_speed_mph
-""".split()
+_PICKUP, _DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
+_MINUTES = f"(unix_timestamp({_DROPOFF}) - unix_timestamp({_PICKUP})) / 60"
+
+# The columns of a trip, in terms of the meter's.
+_COLUMNS = (
+    "vendorid AS vendor_id",
+    f"{_PICKUP} AS pickup_ts",
+    f"{_DROPOFF} AS dropoff_ts",
+    f"to_date({_PICKUP}) AS pickup_date",
+    f"hour({_PICKUP}) AS pickup_hour",
+    f"dayofweek({_PICKUP}) AS pickup_day_of_week",
+    f"month({_PICKUP}) AS pickup_month",
+    "pulocationid AS pickup_location_id",
+    "dolocationid AS dropoff_location_id",
+    "passenger_count",
+    "trip_distance AS trip_distance_miles",
+    "ratecodeid AS rate_code_id",
+    "payment_type",
+    "fare_amount",
+    "extra AS extra_amount",
+    "mta_tax AS mta_tax_amount",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "total_amount",
+    "file_year AS source_year",
+    "file_month AS source_month",
+    f"{_MINUTES} AS trip_duration_minutes",
+    f"try_divide(trip_distance, {_MINUTES} / 60) AS avg_speed_mph",
+)
+
+
+def quality_rules(settings: Settings) -> dict[str, str]:
+    """What a raw trip must satisfy, under the name of the fault and in the order of the funnel.
+
+    A rule about times is null where a time is missing: that is the fault of another rule.
+    """
+    shortest, longest = settings.min_trip_minutes, settings.max_trip_minutes
+    return {
+        "pickup_missing": f"{_PICKUP} IS NOT NULL",
+        "dropoff_missing": f"{_DROPOFF} IS NOT NULL",
+        "pickup_too_early": f"{_PICKUP} >= TIMESTAMP_NTZ '{settings.history_start}'",
+        "pickup_too_late": f"{_PICKUP} < TIMESTAMP_NTZ '{settings.history_end()}'",
+        "dropoff_not_after_pickup": f"{_DROPOFF} > {_PICKUP}",
+        "pickup_zone_missing": "pulocationid IS NOT NULL",
+        "dropoff_zone_missing": "dolocationid IS NOT NULL",
+        "distance_not_positive": "trip_distance IS NOT NULL AND trip_distance > 0",
+        "duration_out_of_range": f"{_MINUTES} BETWEEN {shortest} AND {longest}",
+        "total_invalid": "total_amount IS NOT NULL AND total_amount >= 0",
+    }
+
+
+def typed_trips(raw: DataFrame) -> DataFrame:
+    """Raw trips under clearer names, with their calendar fields, duration and speed."""
+    return raw.selectExpr(*_COLUMNS, *lineage_of(raw))
+
+
+def clean_trips(raw: DataFrame, settings: Settings) -> DataFrame:
+    """The `typed_trips` that satisfy every rule. Repeated rows stay."""
+    return typed_trips(raw.where(_is_clean(settings)))
+
+
+def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Give clean trips their ``trip_id`` and all that is known about their two zones."""
+    enriched = trips.select(trip_id().alias("trip_id"), "*")
+    for role in ("pickup", "dropoff"):
+        enriched = with_zone(enriched, zones, role, ATTRIBUTES, after=enriched.columns[-1])
+    return enriched
 
 
 def trip_id() -> Column:
@@ -66,104 +108,47 @@ def distinct_trips() -> Column:
     return F.count_distinct(F.struct(*IDENTITY))
 
 
-def quality_rules(settings: Settings) -> dict[str, Column]:
-    """What a raw trip must satisfy, under the name of the fault and in the order of the funnel.
+def repeated_trips(trips: DataFrame, *measures: Column) -> DataFrame:
+    """The `IDENTITY` of each trip that has several rows, with its ``row_count`` and ``measures``.
 
-    A rule about times is null where a time is missing: that is the fault of another rule.
+    Copies are counted before the shuffle, so a trip may be repeated any number of times.
     """
-    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    distance, total = F.col("trip_distance"), F.col("total_amount")
-    return {
-        "pickup_missing": pickup.isNotNull(),
-        "dropoff_missing": dropoff.isNotNull(),
-        "pickup_too_early": pickup >= wall_clock(settings.history_start),
-        "pickup_too_late": pickup < wall_clock(settings.history_end()),
-        "dropoff_not_after_pickup": dropoff > pickup,
-        "pickup_zone_missing": F.col("pulocationid").isNotNull(),
-        "dropoff_zone_missing": F.col("dolocationid").isNotNull(),
-        "distance_not_positive": distance.isNotNull() & (distance > 0),
-        "duration_out_of_range": _minutes_between(pickup, dropoff).between(
-            settings.min_trip_minutes, settings.max_trip_minutes
-        ),
-        "total_invalid": total.isNotNull() & (total >= 0),
-    }
-
-
-def clean_trips(raw: DataFrame, settings: Settings) -> DataFrame:
-    """The raw trips that satisfy every rule, keyed and with derived measures. Repeats stay."""
-    kept = raw.where(reduce(and_, quality_rules(settings).values()))
-    return _with_derived(kept.withColumnsRenamed(_CLEAN_NAMES)).select(*_COLUMNS, *lineage_of(raw))
-
-
-def collapse_repeats(trips: DataFrame) -> DataFrame:
-    """One row per distinct trip: its ``copies``, how many have a fare, and the sum of those fares.
-
-    Only the `IDENTITY` is shuffled. What follows from it is derived again afterwards.
-    """
-    collapsed = trips.groupBy(*IDENTITY).agg(
-        F.count("*").alias("copies"),
-        F.count("fare_amount").alias("copies_with_fare"),
-        F.sum("fare_amount").alias("fare_amount"),
-    )
-    return _with_derived(collapsed)
-
-
-def with_trip_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Append everything that is known about the pickup zone and the drop-off zone."""
-    columns = trips.columns
-    for role in ("pickup", "dropoff"):
-        trips = with_zone(trips, zones, role, ATTRIBUTES)
-        columns = columns + zone_columns(role, ATTRIBUTES)
-    return trips.select(columns)
+    counted = trips.groupBy(*IDENTITY).agg(F.count("*").alias("row_count"), *measures)
+    return counted.where("row_count > 1")
 
 
 def rejected_trips(raw: DataFrame, settings: Settings) -> DataFrame:
     """The raw trips that `clean_trips` drops, unchanged, with every fault named in ``reasons``."""
-    rules = quality_rules(settings)
-    faults = (F.when(~holds, name) for name, holds in rules.items())
-    return raw.where(~reduce(and_, rules.values())).withColumn("reasons", F.concat_ws(",", *faults))
+    faults = (F.when(~F.expr(holds), name) for name, holds in quality_rules(settings).items())
+    return raw.where(~_is_clean(settings)).withColumn("reasons", F.concat_ws(",", *faults))
 
 
 def rule_funnel(raw: DataFrame, settings: Settings) -> DataFrame:
     """Per rule, how many trips break it, break it first, and are left after it. One scan."""
     rules = quality_rules(settings)
-    broken = (holds.eqNullSafe(False).alias(name) for name, holds in rules.items())
-    combinations = raw.groupBy(*broken).count()
+    faults = raw.selectExpr(*(f"({holds}) IS FALSE AS {name}" for name, holds in rules.items()))
+    combinations = faults.groupBy(*rules).count()
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
+    raw_rows = rows_where(F.lit(True))
     steps, passed = [], F.lit(True)
     for number, name in enumerate(rules, start=1):
+        broken = F.col(name)
         steps.append(
             F.struct(
                 F.lit(number).alias("rule_no"),
                 F.lit(name).alias("rule_name"),
-                rows_where(F.lit(True)).alias("raw_rows"),
-                rows_where(F.col(name)).alias("failing_rows"),
-                rows_where(passed & F.col(name)).alias("first_failing_rows"),
-                rows_where(passed & ~F.col(name)).alias("remaining_rows"),
+                raw_rows.alias("raw_rows"),
+                rows_where(broken).alias("failing_rows"),
+                rows_where(passed & broken).alias("first_failing_rows"),
+                rows_where(passed & ~broken).alias("remaining_rows"),
             )
         )
-        passed &= ~F.col(name)
+        passed &= ~broken
     return combinations.agg(F.array(*steps).alias("steps")).select(F.inline_outer("steps"))
 
 
-def _with_derived(trips: DataFrame) -> DataFrame:
-    """Add all that follows from the `IDENTITY` of a trip."""
-    minutes = _minutes_between(F.col("pickup_ts"), F.col("dropoff_ts"))
-    return trips.withColumns(
-        {
-            "trip_id": trip_id(),
-            "pickup_date": F.to_date("pickup_ts"),
-            "pickup_hour": F.hour("pickup_ts"),
-            "pickup_day_of_week": F.dayofweek("pickup_ts"),
-            "pickup_month": F.month("pickup_ts"),
-            "trip_duration_minutes": minutes,
-            "avg_speed_mph": F.try_divide("trip_distance_miles", minutes / 60),
-        }
-    )
-
-
-def _minutes_between(start: Column, end: Column) -> Column:
-    return seconds_between(start, end) / 60
+def _is_clean(settings: Settings) -> Column:
+    return F.expr(" AND ".join(f"({holds})" for holds in quality_rules(settings).values()))

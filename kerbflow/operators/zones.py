@@ -13,39 +13,37 @@ ATTRIBUTES = (*NAMES, "service_zone", "is_airport", "is_core")
 
 def clean_zones(lookup: DataFrame, city: City) -> DataFrame:
     """Strip the outer spaces of the landed lookup and flag airports and the core borough."""
-    texts = {name: F.trim(name) for name in ("borough", "zone_name", "service_zone")}
-    return lookup.select(
-        F.col("locationid").alias("location_id"),
-        *(text.alias(name) for name, text in texts.items()),
-        texts["zone_name"].isin(*city.airports).alias("is_airport"),
-        (texts["borough"] == city.core_borough).alias("is_core"),
+    texts = (f"trim({name}) AS {name}" for name in ("borough", "zone_name", "service_zone"))
+    return lookup.selectExpr("locationid AS location_id", *texts).withColumns(
+        {
+            "is_airport": F.col("zone_name").isin(*city.airports),
+            "is_core": F.col("borough") == city.core_borough,
+        }
     )
 
 
-def zone_columns(role: str, attributes: Sequence[str] = NAMES) -> list[str]:
-    """The names of the columns that `with_zone` adds."""
-    return [f"{role}_{attribute}" for attribute in attributes]
-
-
 def with_zone(
-    rows: DataFrame, zones: DataFrame, role: str, attributes: Sequence[str] = NAMES
+    rows: DataFrame,
+    zones: DataFrame,
+    role: str,
+    attributes: Sequence[str] = NAMES,
+    after: str | None = None,
 ) -> DataFrame:
-    """Put ``<role>_borough`` and so on after ``<role>_location_id``, null for an unknown zone."""
-    key, added = f"{role}_location_id", zone_columns(role, attributes)
-    lookup = (
-        _by_id(zones)
-        .withColumnRenamed("zone_name", "zone")
-        .select("location_id", *attributes)
-        .toDF(key, *added)
-    )
+    """Look up ``<role>_location_id`` and add ``<role>_borough`` and so on, null if it is unknown.
+
+    The new columns follow the id, or the column named by ``after``.
+    """
+    key = f"{role}_location_id"
+    added = {f"{role}_{name}": "zone_name" if name == "zone" else name for name in attributes}
+    lookup = zones.selectExpr(f"location_id AS {key}", *(f"{added[new]} AS {new}" for new in added))
     columns = rows.columns
-    after_key = columns.index(key) + 1
-    return rows.join(lookup, key, "left").select(*columns[:after_key], *added, *columns[after_key:])
+    place = columns.index(after or key) + 1
+    return rows.join(lookup, key, "left").selectExpr(*columns[:place], *added, *columns[place:])
 
 
 def name_catchment(catchment: DataFrame, zones: DataFrame) -> DataFrame:
     """Name the zones around each venue. A zone that the lookup lacks keeps its row."""
-    return catchment.join(_by_id(zones), "location_id", "left").select(
+    return catchment.join(zones, "location_id", "left").select(
         "venue_name", "location_id", "borough", "zone_name", "service_zone", "catchment_type"
     )
 
@@ -63,8 +61,3 @@ def search_zones(zones: DataFrame, fragments: Sequence[str], boroughs: Sequence[
         F.col("borough").isin(*boroughs).eqNullSafe(True).alias("in_venue_borough"),
     )
     return flagged.where(F.col("name_matches") | F.col("in_venue_borough"))
-
-
-def _by_id(zones: DataFrame) -> DataFrame:
-    """Tell Spark that ids are unique, so it drops a left join whose columns a query never uses."""
-    return zones.dropDuplicates(["location_id"])

@@ -1,12 +1,13 @@
 """The daily batch: ingest what has landed, then rebuild the cleaned and the analytical tables."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
+from kerbflow.operators import profiles
 from kerbflow.plans import tables
 from kerbflow.plans.lakehouse import Lakehouse, Table
 from kerbflow.session import side_by_side
@@ -33,6 +34,25 @@ LAYERS: dict[str, list[list[Table]]] = {
     ],
 }
 
+# Each summary with the tables that it reads. It is reported when the first has been written.
+SUMMARIES: dict[Callable[..., DataFrame], list[Table]] = {
+    profiles.landed_games: [tables.bronze_sports_events],
+    profiles.zone_profile: [tables.silver_zones],
+    profiles.weather_by_condition: [tables.silver_weather],
+    profiles.games_by_team: [tables.silver_sports_events],
+    profiles.trip_profile: [tables.silver_trips, tables.silver_zones],
+    profiles.trips_by_borough: [tables.silver_trips, tables.silver_zones],
+    profiles.top_pickup_zones: [tables.silver_trips, tables.silver_zones],
+    profiles.catchment_coverage: [tables.silver_venue_catchment],
+    profiles.flows_by_window: [tables.gold_event_od_flows],
+    profiles.top_borough_pairs: [tables.gold_event_od_flows],
+    profiles.baseline_by_borough: [tables.gold_demand_baseline],
+    profiles.baseline_by_daypart: [tables.gold_demand_baseline],
+    profiles.busiest_core_slots: [tables.gold_demand_baseline],
+    profiles.impact_by_condition: [tables.gold_weather_impact],
+    profiles.trend_by_phase: [tables.gold_event_trend],
+}
+
 # A summary is for reading in a log. The checks in `kerbflow.queries.quality` give them whole.
 SUMMARY_LINES = 50
 
@@ -70,9 +90,14 @@ def run_daily(
 
 def _update(lake: Lakehouse, full_refresh: Collection[Table], table: Table) -> TableReport:
     rows = lake.ingest(table, table in full_refresh) if table.feed else lake.rebuild(table)
-    summaries = {profile.__name__: profile(rows).take(SUMMARY_LINES) for profile in table.summaries}
-    report = TableReport(table, rows.count(), summaries)
-    log.info("%s holds %d rows", table.name, report.row_count)
-    for name, lines in summaries.items():
-        log.info("%s, %s:%s", table.name, name, "".join(f"\n  {row.asDict()}" for row in lines))
-    return report
+    row_count = rows.count()
+    log.info("%s holds %d rows", table.name, row_count)
+
+    def summarise(profile: Callable[..., DataFrame]) -> tuple[str, list[Row]]:
+        lines = profile(*map(lake.read, SUMMARIES[profile])).take(SUMMARY_LINES)
+        text = "".join(f"\n  {line.asDict()}" for line in lines)
+        log.info("%s, %s:%s", table.name, profile.__name__, text)
+        return profile.__name__, lines
+
+    due = [profile for profile, inputs in SUMMARIES.items() if inputs[0] == table]
+    return TableReport(table, row_count, dict(side_by_side(lake.spark, summarise, due)))

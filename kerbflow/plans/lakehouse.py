@@ -45,7 +45,6 @@ class Table:
         layer: A field of `Namespaces`. It is also the table's folder below the root.
         build: Gives the table's rows from the lakehouse's inputs and other tables.
         audit: Sees the rows of a rebuild before they are published, and raises to refuse them.
-        summaries: Small profiles of the table that the daily run reports.
         feed: For an ingested table, the files that it takes in.
         upsert_key: For an upserted table, the columns that identify a row.
         upsert_touches: Where a row can change its partition, an SQL expression that generates
@@ -59,7 +58,6 @@ class Table:
     upkeep: Upkeep = Upkeep.REBUILT
     partition_by: str | None = None
     audit: Callable[["Lakehouse", DataFrame], None] | None = None
-    summaries: tuple[Callable[[DataFrame], DataFrame], ...] = ()
     feed: Feed | None = None
     upsert_key: tuple[str, ...] = ()
     upsert_touches: str | None = None
@@ -115,6 +113,10 @@ class Lakehouse:
             self._storage.setdefault(table.name, kind(self.root / table.layer / table.name, entry))
         return self._storage[table.name]
 
+    def derives(self, table: Table) -> bool:
+        """Whether reading a table computes it on the spot. Only a sandbox ever does."""
+        return False
+
     def read(self, table: Table) -> DataFrame:
         """A table's stored rows. While a stream is being defined, appended tables are streams."""
         if self.streaming and table.upkeep is Upkeep.APPENDED:

@@ -1,38 +1,40 @@
 """Keeping hourly zone demand current by merging in new months instead of rereading all trips."""
 
 import logging
-
-from pyspark.sql.types import StructType
+from collections.abc import Iterable
 
 from kerbflow.operators.demand import add_totals, delivery_totals
 from kerbflow.operators.trips import clean_trips
 from kerbflow.plans.lakehouse import Lakehouse
 from kerbflow.plans.tables import gold_zone_hour_merged
-from kerbflow.sources import trip_files
-from kerbflow.sources.feeds import TRIPS
+from kerbflow.sources.feeds import Month
 
 log = logging.getLogger(__name__)
 
 
-def merge_new_deliveries(lake: Lakehouse) -> list[str]:
-    """Add the landed months that the table does not contain yet, and return their names.
+def merge_new_deliveries(lake: Lakehouse, offered: Iterable[Month] | None = None) -> list[Month]:
+    """Add the deliveries that the table does not contain yet, and return them.
 
-    A delivery may hold trips of any date, and only the calendar months that it touches are
-    rewritten. The list of merged deliveries is published with the rows, so none counts twice,
-    even if the run is stopped or the month is sent again in other files.
+    By default all that have landed are ``offered``. Only the new ones are read. A delivery may
+    hold trips of any date, and only the calendar months that it touches are rewritten. The list
+    of merged deliveries is published with the rows, so none counts twice, even if the run is
+    stopped or the month is sent again in other files.
     """
-    table, folder = lake.storage(gold_zone_hour_merged), lake.landing.folder_of(TRIPS).make()
-    merged = table.manifest().progress.get("deliveries", [])
-    new = [month for month in trip_files.landed_months(folder) if month not in merged]
-    paths = [(folder / month / name).path for month in new for name in (folder / month).names()]
-    raw = trip_files.read_files(folder, paths, StructType.fromDDL(TRIPS.schema))
-    totals = delivery_totals(clean_trips(raw, lake.settings))
-    progress = {"deliveries": merged + new}
-    if not merged:
-        table.replace(totals, progress)
-    elif new:
-        table.merge(totals, add_totals, progress)
+    table = lake.storage(gold_zone_hour_merged)
+    merged = {Month(*month) for month in table.manifest().progress.get("deliveries", [])}
+    new = sorted(set(lake.inputs.trip_months() if offered is None else offered) - merged)
+    if new or not table.exists():
+        totals = delivery_totals(clean_trips(lake.inputs.trips_of(new), lake.settings))
+        table.merge(totals, add_totals, progress={"deliveries": sorted(merged.union(new))})
     else:
         table.register()
     log.info("Merged %d new deliveries into the %d earlier ones", len(new), len(merged))
     return new
+
+
+def backfill_deliveries(lake: Lakehouse) -> None:
+    """Merge a long history in one run per year, so that a stop undoes little."""
+    months = lake.inputs.trip_months()
+    for year in sorted({month.year for month in months})[:-1]:
+        merge_new_deliveries(lake, (month for month in months if month.year <= year))
+    merge_new_deliveries(lake, months)

@@ -16,7 +16,6 @@ from kerbflow.operators import (
     game_impact,
     games,
     layout,
-    profiles,
     requests,
     surges,
     trips,
@@ -48,12 +47,11 @@ def _table(layer: str, **options: Any) -> Callable[[Callable[[Lakehouse], DataFr
     return define
 
 
-def _raw_table(name: str, feed: feeds.Feed, comment: str, **options: Any) -> Table:
+def _raw_table(name: str, feed: feeds.Feed, comment: str) -> Table:
     def build(lake: Lakehouse) -> DataFrame:
         return lake.inputs.read(feed)
 
-    options |= {"upkeep": Upkeep.INGESTED, "partition_by": INGEST_BATCH, "feed": feed}
-    return _define(Table(name, "bronze", comment, build, **options))
+    return _define(Table(name, "bronze", comment, build, Upkeep.INGESTED, INGEST_BATCH, feed=feed))
 
 
 # Bronze: the landed files, unchanged and append-only.
@@ -66,10 +64,7 @@ bronze_weather = _raw_table(
     "bronze_weather", feeds.WEATHER, "Weather readings as they landed, revisions included."
 )
 bronze_sports_events = _raw_table(
-    "bronze_sports_events",
-    feeds.SCHEDULE,
-    "The curated game schedule as it landed.",
-    summaries=(profiles.landed_games,),
+    "bronze_sports_events", feeds.SCHEDULE, "The curated game schedule as it landed."
 )
 
 
@@ -94,21 +89,24 @@ def _accounts_for_every_trip(lake: Lakehouse, rows: DataFrame) -> None:
     log.info("Quarantined %d of %d raw trips", rejected, raw)
 
 
-@_table("silver", audit=_ids_are_unique, summaries=(profiles.zone_profile,))
+@_table("silver", audit=_ids_are_unique)
 def silver_zones(lake: Lakehouse) -> DataFrame:
     """One row per taxi zone, with flags for airports and the core borough."""
     return zones.clean_zones(lake.read(bronze_zones), lake.settings.city)
 
 
-@_table(
-    "silver",
-    audit=_report_kept_trips,
-    summaries=(profiles.trip_profile, profiles.trips_by_borough, profiles.top_pickup_zones),
-)
+@_table("silver", audit=_report_kept_trips)
 def silver_trips(lake: Lakehouse) -> DataFrame:
     """Trips that pass the quality rules, with their zones. Repeated rows share a trip_id."""
     clean = trips.clean_trips(lake.read(bronze_trips), lake.settings)
-    return trips.with_trip_zones(clean, lake.read(silver_zones))
+    return trips.enrich_trips(clean, lake.read(silver_zones))
+
+
+def clean_trips(lake: Lakehouse) -> DataFrame:
+    """`silver_trips` for a reader of ids, times and measures. A sandbox then joins no names."""
+    if lake.derives(silver_trips):
+        return trips.clean_trips(lake.read(bronze_trips), lake.settings)
+    return lake.read(silver_trips)
 
 
 @_table("silver", partition_by="pickup_date")
@@ -123,19 +121,19 @@ def quarantine_trips(lake: Lakehouse) -> DataFrame:
     return trips.rejected_trips(lake.read(bronze_trips), lake.settings)
 
 
-@_table("silver", summaries=(profiles.weather_by_condition,))
+@_table("silver")
 def silver_weather(lake: Lakehouse) -> DataFrame:
     """The weather per day and station, in metric and US units, with the day's condition."""
     return weather.daily_weather(lake.read(bronze_weather))
 
 
-@_table("silver", summaries=(profiles.games_by_team,))
+@_table("silver")
 def silver_sports_events(lake: Lakehouse) -> DataFrame:
     """Home games in town, on the city's wall clock, with the window in which they are studied."""
     return games.clean_games(lake.read(bronze_sports_events), lake.settings)
 
 
-@_table("silver", summaries=(profiles.catchment_coverage,))
+@_table("silver")
 def silver_venue_catchment(lake: Lakehouse) -> DataFrame:
     """The primary and the nearby zones of each venue."""
     return zones.name_catchment(lake.inputs.read(feeds.CATCHMENT), lake.read(silver_zones))
@@ -147,45 +145,46 @@ def silver_venue_catchment(lake: Lakehouse) -> DataFrame:
 @_table("gold")
 def gold_zone_hour_rollup(lake: Lakehouse) -> DataFrame:
     """Trips, revenue and mean measures per date, hour and pickup zone."""
-    return demand.zone_hour_demand(lake.read(silver_trips), lake.read(silver_zones))
+    hours = demand.zone_hour_demand(clean_trips(lake))
+    return zones.with_zone(hours, lake.read(silver_zones), "pickup", zones.ATTRIBUTES)
 
 
-@_table(
-    "gold",
-    summaries=(
-        profiles.baseline_by_borough,
-        profiles.baseline_by_daypart,
-        profiles.busiest_core_slots,
-    ),
-)
+def zone_hours(lake: Lakehouse) -> DataFrame:
+    """`gold_zone_hour_rollup` for a reader that needs no zone names. A sandbox joins none."""
+    if lake.derives(gold_zone_hour_rollup):
+        return demand.zone_hour_demand(clean_trips(lake))
+    return lake.read(gold_zone_hour_rollup)
+
+
+@_table("gold")
 def gold_demand_baseline(lake: Lakehouse) -> DataFrame:
     """Normal demand per zone, month, weekday and hour, over the hours that had trips."""
-    return demand.demand_baseline(lake.read(gold_zone_hour_rollup), lake.read(silver_zones))
+    return demand.demand_baseline(zone_hours(lake), lake.read(silver_zones))
 
 
-@_table("gold", summaries=(profiles.impact_by_condition,))
+@_table("gold")
 def gold_weather_impact(lake: Lakehouse) -> DataFrame:
     """Each zone-hour's demand against its baseline, once per weather station of that day."""
     return demand.weather_impact(lake.read(gold_zone_hour_rollup), lake.read(silver_weather))
 
 
-@_table("gold", summaries=(profiles.trend_by_phase,))
+@_table("gold")
 def gold_event_trend(lake: Lakehouse) -> DataFrame:
     """Hourly pickups around each game in each catchment zone, against the baseline."""
     return game_impact.demand_trend(
         games.hour_buckets(lake.read(silver_sports_events)),
         lake.read(silver_venue_catchment),
-        lake.read(gold_zone_hour_rollup),
+        zone_hours(lake),
     )
 
 
-@_table("gold", summaries=(profiles.flows_by_window, profiles.top_borough_pairs))
+@_table("gold")
 def gold_event_od_flows(lake: Lakehouse) -> DataFrame:
     """Zone-to-zone trips into a venue's catchment before each game and out of it afterwards."""
     return game_impact.od_flows(
         lake.read(silver_sports_events),
         lake.read(silver_venue_catchment),
-        lake.read(silver_trips),
+        clean_trips(lake),
         lake.read(silver_zones),
     )
 
@@ -193,7 +192,7 @@ def gold_event_od_flows(lake: Lakehouse) -> DataFrame:
 @_table("gold", upkeep=Upkeep.MERGED, partition_by="_month")
 def gold_zone_hour_merged(lake: Lakehouse) -> DataFrame:
     """Trips and revenue per date, hour and pickup zone, extended by each monthly delivery."""
-    return demand.delivery_totals(lake.read(silver_trips))
+    return demand.delivery_totals(clean_trips(lake))
 
 
 # Live: ride requests, in a namespace apart from the historical tables.

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.operators import demand, games
-from kerbflow.plans import backfill, tables
-from kerbflow.plans.monthly import merge_new_deliveries
+from kerbflow.plans import tables
+from kerbflow.plans.monthly import backfill_deliveries
 from kerbflow.queries.source import Source, open_source
-from kerbflow.sources.feeds import TRIPS
 
 
 def gold_zone_hour_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Trips, distinct trips, revenue and mean measures per date, hour and pickup zone."""
     lake = open_source(spark, source)
-    trips, zones = lake.read(tables.silver_trips), lake.read(tables.silver_zones)
-    return demand.zone_hour_demand(trips, zones, count_distinct=True)
+    zone_hours = lake.read(tables.gold_zone_hour_rollup)
+    return demand.with_distinct_trips(zone_hours, tables.clean_trips(lake))
 
 
 def gold_demand_baseline(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,9 +41,8 @@ def gold_event_od_flows(spark: SparkSession, source: Source) -> DataFrame:
     return without_bookkeeping(open_source(spark, source).rebuild(tables.gold_event_od_flows))
 
 
-def zone_hour_monthly_merge(spark: SparkSession, extracts: str) -> DataFrame:
-    """Backfill hourly zone demand: land the trips, and merge in the new months after each year."""
-    lake = open_source(spark, extracts)
-    history = lake.inputs.read(TRIPS)
-    backfill.land_year_by_year(lake, TRIPS, history, process=lambda: merge_new_deliveries(lake))
+def zone_hour_monthly_merge(spark: SparkSession, source: Source) -> DataFrame:
+    """Merge the monthly deliveries of trips into the stored hourly zone demand, year by year."""
+    lake = open_source(spark, source)
+    backfill_deliveries(lake)
     return without_bookkeeping(lake.read(tables.gold_zone_hour_merged))

@@ -40,28 +40,31 @@ def dq_trip_funnel(spark: SparkSession, source: Source) -> DataFrame:
 def dq_trips_out_of_range(spark: SparkSession, source: Source) -> DataFrame:
     """The impossible pickup dates in the raw trips. None of their rows should be clean."""
     lake = open_source(spark, source)
-    raw, clean = lake.read(tables.bronze_trips), lake.read(tables.silver_trips)
+    raw, clean = lake.read(tables.bronze_trips), tables.clean_trips(lake)
     return profiles.impossible_dates(raw, clean, lake.settings)
 
 
 def dq_clean_trip_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The size, the time bounds and the zone coverage of the clean trips."""
-    return profiles.trip_profile(open_source(spark, source).read(tables.silver_trips))
+    lake = open_source(spark, source)
+    return profiles.trip_profile(tables.clean_trips(lake), lake.read(tables.silver_zones))
 
 
 def dq_trips_by_borough(spark: SparkSession, source: Source) -> DataFrame:
     """Clean trips per pickup borough."""
-    return profiles.trips_by_borough(open_source(spark, source).read(tables.silver_trips))
+    lake = open_source(spark, source)
+    return profiles.trips_by_borough(tables.clean_trips(lake), lake.read(tables.silver_zones))
 
 
 def dq_top_pickup_zones(spark: SparkSession, source: Source) -> DataFrame:
     """The twenty zone names with the most clean pickups."""
-    return profiles.top_pickup_zones(open_source(spark, source).read(tables.silver_trips))
+    lake = open_source(spark, source)
+    return profiles.top_pickup_zones(tables.clean_trips(lake), lake.read(tables.silver_zones))
 
 
 def dq_repeated_trip_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The trips that stand more than once in the clean table, and the revenue that they inflate."""
-    return profiles.repeated_trips(open_source(spark, source).read(tables.silver_trips))
+    return profiles.repeats(tables.clean_trips(open_source(spark, source)))
 
 
 def dq_zone_profile(spark: SparkSession, source: Source) -> DataFrame:

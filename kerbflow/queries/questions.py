@@ -32,7 +32,7 @@ def ask_snow_by_borough(
 def ask_revenue_rain_vs_clear(spark: SparkSession, source: Source) -> DataFrame:
     """How does revenue per trip and per day on rainy days compare with clear days?"""
     lake = open_source(spark, source)
-    trips, weather = lake.read(tables.silver_trips), lake.read(tables.silver_weather)
+    trips, weather = tables.clean_trips(lake), lake.read(tables.silver_weather)
     return answers.revenue_by_weather(trips, weather, [RAIN, CLEAR])
 
 

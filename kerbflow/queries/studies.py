@@ -24,8 +24,7 @@ log = logging.getLogger(__name__)
 
 def demand_baseline_zero_filled(spark: SparkSession, source: Source) -> DataFrame:
     """The baseline with the hours that had no trip counted as zeros."""
-    lake = open_source(spark, source)
-    return demand.zero_filled_baseline(lake.read(tables.gold_zone_hour_rollup))
+    return demand.zero_filled_baseline(tables.zone_hours(open_source(spark, source)))
 
 
 def event_trend_exact_buckets(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,7 +33,7 @@ def event_trend_exact_buckets(spark: SparkSession, source: Source) -> DataFrame:
     return game_impact.exact_bucket_counts(
         games.hour_buckets(lake.read(tables.silver_sports_events)),
         lake.read(tables.silver_venue_catchment),
-        lake.read(tables.silver_trips),
+        tables.clean_trips(lake),
     )
 
 
@@ -57,17 +56,19 @@ def surge_alert_history(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_trip_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each pickup zone's median and 90th-percentile amount and duration, estimated."""
-    return estimates.trip_percentiles(open_source(spark, source).read(tables.silver_trips))
+    return estimates.trip_percentiles(tables.clean_trips(open_source(spark, source)))
 
 
 def approx_distinct_trips(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct trips and routes per month and borough, estimated."""
-    return estimates.distinct_trips_and_routes(open_source(spark, source).read(tables.silver_trips))
+    lake = open_source(spark, source)
+    trips, zones = tables.clean_trips(lake), lake.read(tables.silver_zones)
+    return estimates.distinct_trips_and_routes(trips, zones)
 
 
 def zone_flow_steady_state(spark: SparkSession, source: Source) -> DataFrame:
     """Where cars gather if each takes its next fare where it dropped the last, against demand."""
-    return circulation.steady_state(open_source(spark, source).read(tables.silver_trips))
+    return circulation.steady_state(tables.clean_trips(open_source(spark, source)))
 
 
 def weather_lift_regression(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,7 +82,7 @@ def demand_forecast(
     """Forecast the zone-hours from a day on, from those before it, and log the errors."""
     lake = open_source(spark, source)
     hours = forecast.with_conditions(
-        lake.read(tables.gold_zone_hour_rollup).select("pickup_date", *demand.SLOT, "trip_count"),
+        tables.zone_hours(lake).select("pickup_date", *demand.SLOT, "trip_count"),
         lake.read(tables.silver_weather),
         games.hour_buckets(lake.read(tables.silver_sports_events)),
         lake.read(tables.silver_venue_catchment),

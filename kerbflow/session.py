@@ -8,6 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.storage.folders import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -36,11 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    in_use, configured = context.getCheckpointDir(), spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not (in_use or "").startswith(f"{Folder(spark, configured).path}/"):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="kerbflow-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbflow-"))
     return context.getCheckpointDir()
 
 
@@ -57,6 +62,6 @@ def side_by_side(
 
     All are seen to their end. Then the first error, if there is one, is raised.
     """
-    with ThreadPoolExecutor(len(items)) as threads:
+    with ThreadPoolExecutor(len(items) or 1) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]

@@ -1,11 +1,13 @@
 """A folder with one Parquet table per feed: the input of a backfill or of a one-off analysis."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.bookkeeping import with_lineage
 from kerbflow.functions.clock import parse_local_time
-from kerbflow.sources.feeds import REQUEST_FILES, REQUESTS, Feed
+from kerbflow.sources.feeds import REQUEST_FILES, REQUESTS, TRIPS, Feed, Month
 
 
 class Extracts:
@@ -23,6 +25,19 @@ class Extracts:
         pattern = f"{self.folder}/{{{feed.name}}}.parquet"
         return self.spark.readStream.schema(feed.schema).parquet(pattern)
 
+    def trip_months(self) -> list[Month]:
+        """The deliveries of trips, oldest first."""
+        filed = self.read(TRIPS).select("file_year", "file_month").distinct()
+        return sorted(Month(*row) for row in filed.collect())
+
+    def trips_of(self, months: Collection[Month]) -> DataFrame:
+        """The raw trips of some deliveries. Parquet's statistics let the scan skip the others."""
+        wanted = F.lit(False)
+        for year in sorted({month.year for month in months}):
+            numbers = [month.month for month in months if month.year == year]
+            wanted |= (F.col("file_year") == year) & F.col("file_month").isin(numbers)
+        return self.read(TRIPS).where(wanted)
+
     def request_files(self, streaming: bool = False) -> DataFrame:
         """One row per file of ride requests, with its whole text."""
         return with_lineage(self.read(REQUEST_FILES, streaming))

@@ -1,6 +1,7 @@
 """The feeds, with the file format and the columns in which each is delivered."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,13 @@ class Feed:
     republished: bool = False
 
 
+class Month(NamedTuple):
+    """One delivery of trips: the month under which they were filed, whenever they were driven."""
+
+    year: int
+    month: int
+
+
 TRIPS = Feed(
     "taxi_trips",
     "parquet",

@@ -1,6 +1,7 @@
 """The landing area, where files wait in their delivered format until they are ingested."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from kerbflow.functions.bookkeeping import RESCUED, with_lineage
 from kerbflow.functions.clock import utc_clock, utc_to_local
-from kerbflow.sources import request_files
-from kerbflow.sources.feeds import REQUEST_FILES, Feed
+from kerbflow.sources import request_files, trip_files
+from kerbflow.sources.feeds import REQUEST_FILES, TRIPS, Feed, Month
 from kerbflow.storage.folders import Folder, Versions
 
 log = logging.getLogger(__name__)
@@ -75,6 +76,14 @@ class Landing:
         folder = self.folder_of(feed).make()
         return self._reader(streaming=True).load(folder.path, "binaryFile", schema).select("path")
 
+    def trip_months(self) -> list[Month]:
+        """The deliveries of trips, oldest first."""
+        return sorted(trip_files.landed_months(self.folder_of(TRIPS)))
+
+    def trips_of(self, months: Collection[Month]) -> DataFrame:
+        """The raw trips of some deliveries. No file of another is opened."""
+        return trip_files.read_months(self.folder_of(TRIPS).make(), months)
+
     def request_files(self, streaming: bool = False) -> DataFrame:
         """One row per file of ride requests, with its whole text."""
         folder = self.folder_of(REQUEST_FILES).make()

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StructType
 
 from kerbflow.functions.bookkeeping import RESCUED, lineage_of, with_lineage
 from kerbflow.operators.joins import union_all
+from kerbflow.sources.feeds import TRIPS, Month
 from kerbflow.storage.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -20,32 +21,35 @@ _FOLDER_COLUMNS = {"year": "file_year", "month": "file_month"}
 _FOLDERS_ONLY = "year int, month int"
 
 
-def landed_months(folder: Folder) -> list[str]:
-    """The month folders that exist, like ``year=2024/month=01``, in order."""
-    return [
-        f"{year}/{month}"
+def landed_months(folder: Folder) -> dict[Month, str]:
+    """The months that have a folder, each with its path like ``year=2024/month=01``."""
+    return {
+        Month(int(year.removeprefix("year=")), int(month.removeprefix("month="))): f"{year}/{month}"
         for year in folder.names("year=")
         for month in (folder / year).names("month=")
-    ]
+    }
 
 
-def land_months(trips: DataFrame, folder: Folder) -> list[str]:
-    """Put trips into the folders of their ``file_year`` and ``file_month``; return the new ones.
+def land_months(trips: DataFrame, folder: Folder) -> list[Month]:
+    """Put trips into the folders of their ``file_year`` and ``file_month``; return the new months.
 
     A month that has landed is skipped. So that a stop cannot leave a part of one, months are
     written aside and then moved into place one by one. Nothing is shuffled.
     """
-    filed = trips.withColumns(
-        {"year": F.col("file_year"), "month": F.format_string("%02d", "file_month")}
-    ).drop(*_FOLDER_COLUMNS.values())
-    landed = F.format_string("year=%d/month=%s", "year", "month").isin(landed_months(folder))
+    if landed := [f"{year}/{month}" for year, month in landed_months(folder)]:
+        trips = trips.where(~F.expr("concat(file_year, '/', file_month)").isin(landed))
+    filed = trips.selectExpr(
+        "* EXCEPT (file_year, file_month)",
+        "file_year AS year",
+        "concat(if(file_month BETWEEN 0 AND 9, '0', ''), file_month) AS month",
+    )
     with folder.make().staging() as staged:
-        filed.where(~landed).write.parquet(staged.path, partitionBy=list(_FOLDER_COLUMNS))
+        filed.write.parquet(staged.path, partitionBy=list(_FOLDER_COLUMNS))
         months = landed_months(staged)
-        for month in months:
-            (staged / month).move_to(folder / month)
+        for path in months.values():
+            (staged / path).move_to(folder / path)
     log.info("Landed %d new months of trips", len(months))
-    return months
+    return sorted(months)
 
 
 def inventory(folder: Folder) -> DataFrame:
@@ -60,6 +64,13 @@ def inventory(folder: Folder) -> DataFrame:
     )
 
 
+def read_months(folder: Folder, months: Collection[Month]) -> DataFrame:
+    """The trips in the folders of some months."""
+    folders = (folder / path for month, path in landed_months(folder).items() if month in months)
+    paths = [(month / name).path for month in folders for name in month.names()]
+    return read_files(folder, paths, StructType.fromDDL(TRIPS.schema))
+
+
 def read_files(folder: Folder, paths: Sequence[str], known: StructType) -> DataFrame:
     """Read trip files of any generation as one table with the ``known`` columns and any new ones.
 

@@ -60,6 +60,8 @@ def land_years(
     with folder.make().staging() as staged:
         due = readings.where(~year.isin(closed)).withColumn("year", year)
         due.write.partitionBy("year").json(staged.path)
+        if not staged.names(_YEAR):
+            return {}
         read_back = folder.spark.read.schema("value string, year int").text(staged.path)
         counts = dict(sorted(read_back.groupBy("year").count().collect()))
         for written, count in counts.items():

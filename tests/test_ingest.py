@@ -115,7 +115,7 @@ def test_a_newly_published_list_replaces_the_raw_table(spark, lake):
 def test_monthly_merges_count_each_delivery_once(spark, lake, stop):
     december = trip("2023-12-31 23:00")
     first = deliver(lake, 1, [trip(minutes=10), december])
-    assert merge_new_deliveries(lake) == ["year=2024/month=01"]
+    assert merge_new_deliveries(lake) == [(2024, 1)]
 
     first.write_text("A merged delivery is not read again, so this does no harm.")
     deliver(lake, 1, [trip(minutes=10), december], name="sent again.parquet")

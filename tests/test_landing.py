@@ -61,10 +61,11 @@ VENUES = [
 
 
 def test_a_month_lands_once_and_the_inventory_matches_the_files(lake):
-    assert land_trips(lake, (2023, 1), (2023, 1)) == ["year=2023/month=01"]
+    assert land_trips(lake, (2023, 1), (2023, 1)) == [(2023, 1)]
     assert len(land_trips(lake, (2023, 1), (2023, 12), (2024, 2))) == 2
     assert land_trips(lake, (2023, 12), (2024, 2)) == []
     folder = lake.landing.folder_of(feeds.TRIPS)
+    assert (folder / "year=2023/month=01").exists()
     inventory = trip_files.inventory(folder)
     assert lookup(inventory, "file_year", "month_count", "row_count") == {2023: (2, 3), 2024: (1, 1)}
     for year in inventory.collect():
