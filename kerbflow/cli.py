@@ -1,6 +1,5 @@
 """Run the jobs of a taxi lakehouse."""
 
-import inspect
 import logging
 import tomllib
 from argparse import ArgumentParser, Namespace
@@ -15,19 +14,12 @@ from kerbflow.plans.inventory import storage_details
 from kerbflow.plans.lakehouse import Lakehouse, Table, Upkeep
 from kerbflow.plans.monthly import merge_new_deliveries
 from kerbflow.plans.serving import publish_views
-from kerbflow.queries import dashboards, quality, questions, studies
+from kerbflow.queries.index import REPORTS
 from kerbflow.session import start_session
 from kerbflow.settings import City, Namespaces, Settings
 from kerbflow.sources import feeds, trip_files
 from kerbflow.sources.extracts import Extracts
 
-REPORTS = {
-    name: function
-    for module in (dashboards, quality, questions, studies)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 _LINES_SHOWN = 100
 
 

@@ -69,14 +69,14 @@ def test_the_trip_id_hashes_the_identifying_columns_and_skips_a_missing_vendor(s
         "2024-01-19 18:10:00.25||2024-01-19 18:20:00.25||1||2||2.0||12.0": 1,
     }
     expected = {sha256(text.encode()).hexdigest(): count for text, count in texts.items()}
-    assert bag(clean(spark, rows), "trip_id") == expected
+    assert bag(clean(spark, rows).select(trips.trip_id())) == expected
 
 
 def test_repeats_are_traced_to_any_number_of_deliveries(spark):
     months = [(year, month) for year in range(2010, 2022) for month in range(1, 13)]
     everywhere = [trip(file_year=year, file_month=month) for year, month in months * 2]
     rows = [*everywhere, trip(origin=2), trip(origin=2, payment_type=2), trip(origin=3)]
-    found = profiles.repeated_trips(clean(spark, rows))
+    found = profiles.repeats(clean(spark, rows))
     columns = ("row_count", "source_month_count", "excess_revenue")
     assert lookup(found, "pickup_location_id", *columns) == {1: (288, 144, 3444), 2: (2, 1, 12)}
 

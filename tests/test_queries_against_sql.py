@@ -1,35 +1,14 @@
 """Every query that plain SQL can state gives exactly what that SQL gives."""
 
-import inspect
-
 import pytest
 
-from kerbflow.queries import (
-    bronze,
-    dashboards,
-    gold,
-    jobs,
-    landing,
-    live,
-    quality,
-    questions,
-    silver,
-    studies,
-    views,
-)
+from kerbflow.queries import landing
 from kerbflow.queries.crosscheck import duckdb_sql, has_sql
+from kerbflow.queries.index import QUERIES
 from kerbflow.sources.landing import EmptyDelivery
 from tests.compare import assert_same_rows, duckdb_over
 from tests.rows import ALL_FEEDS, write_extracts
 
-MODULES = (jobs, landing, bronze, silver, gold, live, views, dashboards, quality, questions, studies)
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # Rows that are added to the sample, made up for the test: copies with nulls scattered over them,
 # and one trip and one request repeated until they make up about a third of their tables.
 ODD_ROWS = {
