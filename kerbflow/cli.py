@@ -30,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     settings = Settings(as_of=options.as_of, city=options.city)
     namespaces = Namespaces.prefixed(options.prefix) if options.prefix else Namespaces()
-    options.run(Lakehouse(start_session(), options.root, settings, namespaces), options)
+    spark = start_session(web_ui=options.spark_ui)
+    options.run(Lakehouse(spark, options.root, settings, namespaces), options)
 
 
 def _land(lake: Lakehouse, options: Namespace) -> None:
@@ -40,6 +41,11 @@ def _land(lake: Lakehouse, options: Namespace) -> None:
     _show(trip_files.inventory(lake.landing.folder_of(feeds.TRIPS)).orderBy("file_year"))
 
 
+def _land_requests(lake: Lakehouse, options: Namespace) -> None:
+    """Land the ride requests of a folder of extracts as JSON lines, for the live job to read."""
+    backfill.land_extracts(lake, Extracts(lake.spark, options.extracts), [feeds.REQUESTS])
+
+
 def _land_weather(lake: Lakehouse, options: Namespace) -> None:
     """Turn the responses saved in landing/weather_pages into yearly files of readings."""
     backfill.land_weather_pages(lake, lake.landing.read(feeds.WEATHER_PAGES))
@@ -116,6 +122,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument(
         "--city", type=_read_city, default=City(), help="a TOML file that describes the city"
     )
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page meanwhile")
     commands = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[Lakehouse, Namespace], None]) -> ArgumentParser:
@@ -127,7 +134,8 @@ def _parser() -> ArgumentParser:
         names = [name for name, table in tables.BY_NAME.items() if wanted(table)]
         return {"nargs": "+", "choices": names, "metavar": "TABLE"}
 
-    command("land", _land).add_argument("extracts", help="the folder of Parquet extracts")
+    for name, run in (("land", _land), ("land-requests", _land_requests)):
+        command(name, run).add_argument("extracts", help="the folder of Parquet extracts")
     command("land-weather", _land_weather)
     command("land-schedule", _land_schedule)
 

@@ -34,16 +34,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return wall_seconds(end) - wall_seconds(start)
 
 
-def hour_number(time: str) -> Column:
-    """The clock hour of a time, counted from 1970. As a key it is cheaper than date and hour."""
-    return F.expr(f"floor(unix_timestamp({time}) / 3600)")
-
-
-def hour_start(number: Column) -> Column:
-    """The wall-clock time at which the hour with that `hour_number` begins."""
-    return F.timestamp_add("HOUR", number, wall_clock(_EPOCH))
-
-
 def interval_text(length: timedelta) -> str:
     """A duration in the form that windows, watermarks and triggers take."""
     return f"{length // timedelta(milliseconds=1)} milliseconds"

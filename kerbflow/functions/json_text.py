@@ -1,24 +1,14 @@
 """Strict reading of JSON that outside systems send.
 
-A text is parsed once, into variants. They keep the type that each value was written with, so one
-wrong value costs one column and not the whole row.
+Variants keep the type that each value was written with, so one wrong value costs one column and
+not the whole row.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    IntegralType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 _END, _ERROR = "end_of_text", "text_with_error"
 _STRICT = {
@@ -33,33 +23,21 @@ _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 def parse_object(text: Column, only: Iterable[str] | None = None) -> Column:
     """The fields of a text that is exactly one complete JSON object, else null.
 
-    They are looked up as ``fields[name]``. Naming the ``only`` ones of interest is faster; without
-    that, the result is a map of them all.
-
-    Spark's parsers stop at the end of the first value and ignore whatever follows it. So the text
-    is parsed as the head of an array, and only counts if the very next element is an end mark
-    that the text itself cannot contain, because it is the text's own hash.
+    They are variants, looked up as ``fields[name]``. Naming the ``only`` ones of interest is
+    faster; without that, the result is a map of them all.
     """
-    shape = MapType(StringType(), VariantType())
-    if only is not None:
-        shape = StructType([StructField(name, VariantType()) for name in (*only, _END)])
-    mark = F.xxhash64(text)
-    framed = F.concat(
-        F.lit('{"values":['), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]}")
-    )
-    frame = StructType().add("values", ArrayType(shape)).add(_ERROR, StringType())
-
-    def head_if_complete(parsed: Column) -> Column:
-        head, following = (F.get(parsed["values"], position) for position in (0, 1))
-        return F.when(parsed[_ERROR].isNull() & (following[_END].try_cast("bigint") == mark), head)
+    if only is None:
+        return _parse_whole(text, "map<string, variant>")
+    return _parse_whole(text, _struct_of(dict.fromkeys(only, "variant")))
 
-    # Passing the result through a lambda makes Spark parse once instead of once per mention.
-    return F.transform(F.array(F.from_json(framed, frame, _STRICT)), head_if_complete)[0]
 
+def parse_field(text: Column, name: str, shape: str) -> Column:
+    """One field of a complete JSON object. The parts that do not fit the ``shape`` become null.
 
-def parse_field(text: Column, name: str, shape: str = "variant") -> Column:
-    """One field of a complete JSON object. The parts that do not fit the ``shape`` become null."""
-    return F.try_variant_get(parse_object(text, only=[name])[name], "$", shape)
+    Nearly every text fits. Only the others take the way through a variant, which is slower.
+    """
+    fitting = _parse_whole(text, _struct_of({name: shape}))[name]
+    return F.coalesce(fitting, F.try_variant_get(parse_object(text, [name])[name], "$", shape))
 
 
 def kind_of(value: Column) -> Column:
@@ -95,3 +73,29 @@ def scalar_as(value: Column, data_type: DataType) -> Column:
     return F.when(bare, value.try_cast(data_type)).when(
         text.rlike(quoted), text.try_cast(data_type)
     )
+
+
+def _struct_of(types: Mapping[str, str]) -> str:
+    fields = "".join(f"`{name}`: {data_type}, " for name, data_type in types.items())
+    return f"struct<{fields}{_END}: bigint>"
+
+
+def _parse_whole(text: Column, shape: str) -> Column:
+    """The value of a text that is one JSON value of that shape and nothing more, else null.
+
+    Spark's parsers stop at the end of the first value and ignore whatever follows it. So the text
+    is parsed as the head of an array, and only counts if the very next element is an end mark
+    that the text itself cannot contain, because it is the text's own hash.
+    """
+    mark = F.xxhash64(text)
+    framed = F.concat(
+        F.lit('{"values":['), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]}")
+    )
+    frame = f"values array<{shape}>, {_ERROR} string"
+
+    def head_if_complete(parsed: Column) -> Column:
+        head, following = (F.get(parsed["values"], position) for position in (0, 1))
+        return F.when(parsed[_ERROR].isNull() & (following[_END].try_cast("bigint") == mark), head)
+
+    # Passing the result through a lambda makes Spark parse once instead of once per mention.
+    return F.transform(F.array(F.from_json(framed, frame, _STRICT)), head_if_complete)[0]

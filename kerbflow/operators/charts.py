@@ -21,13 +21,12 @@ def zone_demand(baseline: DataFrame) -> DataFrame:
     )
 
 
-def weekday_demand(zone_hours: DataFrame) -> DataFrame:
+def weekday_demand(borough_days: DataFrame) -> DataFrame:
     """The average day of each borough per day of the week, over all history."""
-    trips, revenue = F.sum("trip_count"), F.sum("total_revenue_amount")
-    days = F.count_distinct("pickup_date")
-    return zone_hours.groupBy(
+    days, trips, revenue = F.count("*"), F.sum("trip_count"), F.sum("total_revenue_amount")
+    return borough_days.groupBy(
         "pickup_borough",
-        "pickup_day_of_week",
+        F.dayofweek("pickup_date").alias("pickup_day_of_week"),
         F.date_format("pickup_date", "EEEE").alias("day_of_week_name"),
         (F.weekday("pickup_date") + 1).alias("day_of_week_sort"),
     ).agg(

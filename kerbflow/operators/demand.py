@@ -4,19 +4,17 @@ Trips are combined to zone-hours before the first shuffle, so a busy zone weighs
 quiet one from there on. The number of zone-hours is bound by the map and the calendar.
 
 A *slot* is a zone's hour on one weekday of one month, across years. It has at most five
-zone-hours a year, so its percentiles are read exactly from a sorted list.
+zone-hours a year, so ranking them gives exact percentiles and no slot can be a hot key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import hour_number, hour_start
 from kerbflow.functions.labels import WEATHER_LIFT_BANDS, Bands, day_type, time_of_day
 from kerbflow.functions.numbers import lift_pct, percentile_rank
 from kerbflow.operators.trips import repeated_trips
-from kerbflow.operators.zones import ATTRIBUTES, with_zone
 
 ZONE_HOUR = ("pickup_date", "pickup_hour", "pickup_location_id")
 SLOT = ("pickup_month", "pickup_day_of_week", "pickup_hour", "pickup_location_id")
@@ -31,20 +29,9 @@ TRIP_MEANS: Mapping[str, str] = {
 }
 
 
-def per_zone_hour(trips: DataFrame, *measures: Column, apart: Sequence[str] = ()) -> DataFrame:
-    """Aggregate trips by `ZONE_HOUR`, keeping the values of the columns ``apart`` apart."""
-    hour = hour_number("pickup_ts").alias("hour")
-    totals = trips.groupBy(hour, "pickup_location_id", *apart).agg(*measures)
-    start = hour_start(F.col("hour"))
-    return totals.select(
-        F.to_date(start).alias("pickup_date"), F.hour(start).alias("pickup_hour"), "*"
-    ).drop("hour")
-
-
 def zone_hour_demand(trips: DataFrame) -> DataFrame:
     """Trips, revenue and mean measures per date, hour and pickup zone with at least one trip."""
-    totals = per_zone_hour(
-        trips,
+    totals = trips.groupBy(*ZONE_HOUR).agg(
         F.count("*").alias("trip_count"),
         *(F.avg(column).alias(name) for name, column in TRIP_MEANS.items()),
         F.sum("total_amount").alias("total_revenue_amount"),
@@ -63,7 +50,12 @@ def with_distinct_trips(zone_hours: DataFrame, trips: DataFrame) -> DataFrame:
     Finding repeats takes a shuffle of every trip, which is why the rollup goes without. Only the
     few trips that are repeated go on from there, to be taken off their zone-hour's count.
     """
-    surplus = per_zone_hour(repeated_trips(trips), F.expr("sum(row_count - 1) AS surplus_rows"))
+    surplus = (
+        repeated_trips(trips)
+        .withColumns({"pickup_date": F.to_date("pickup_ts"), "pickup_hour": F.hour("pickup_ts")})
+        .groupBy(*ZONE_HOUR)
+        .agg(F.sum(F.col("row_count") - 1).alias("surplus_rows"))
+    )
     columns = zone_hours.columns
     place = columns.index("trip_count") + 1
     return zone_hours.join(surplus, list(ZONE_HOUR), "left").selectExpr(
@@ -73,26 +65,42 @@ def with_distinct_trips(zone_hours: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def slot_percentile(percent: int, over: WindowSpec | None = None) -> Column:
-    """The hourly count at a percentile of a slot, as an aggregate or over a window."""
-    counts = F.collect_list("trip_count")
-    counts = counts if over is None else counts.over(over)
-    return F.element_at(F.sort_array(counts), percentile_rank(F.size(counts), percent))
+def borough_day_demand(zone_hours: DataFrame) -> DataFrame:
+    """Trips, revenue, miles and minutes per date and pickup borough."""
+    trips = F.col("trip_count")
+    return zone_hours.groupBy("pickup_date", "pickup_borough").agg(
+        F.sum(trips).alias("trip_count"),
+        F.sum("total_revenue_amount").alias("total_revenue_amount"),
+        F.sum(F.col("avg_trip_distance_miles") * trips).alias("total_distance_miles"),
+        F.sum(F.col("avg_trip_duration_minutes") * trips).alias("total_duration_minutes"),
+    )
+
+
+def ranked_in_slot(zone_hours: DataFrame) -> DataFrame:
+    """Add the share of its slot's hours that are no busier than each, for `slot_quantile`."""
+    by_demand = Window.partitionBy(*SLOT).orderBy("trip_count")
+    return zone_hours.withColumn("share_no_busier", F.cume_dist().over(by_demand))
+
+
+def slot_quantile(share: float) -> Column:
+    """The lowest hourly count that covers that share of the hours `ranked_in_slot`."""
+    return F.min(F.when(F.col("share_no_busier") >= share, F.col("trip_count")))
 
 
-def demand_baseline(zone_hours: DataFrame, zones: DataFrame) -> DataFrame:
+def demand_baseline(zone_hours: DataFrame) -> DataFrame:
     """What is normal for each slot. Every hour with trips weighs the same; others do not count."""
-    slots = zone_hours.groupBy(*SLOT).agg(
+    hours = ranked_in_slot(zone_hours)
+    slots = hours.groupBy(*SLOT).agg(
         F.count("*").alias("observed_days"),
         F.avg("trip_count").alias("avg_trip_count"),
-        slot_percentile(50).alias("median_trip_count"),
-        slot_percentile(90).alias("p90_trip_count"),
+        slot_quantile(0.5).alias("median_trip_count"),
+        slot_quantile(0.9).alias("p90_trip_count"),
         F.min("trip_count").alias("min_trip_count"),
         F.max("trip_count").alias("max_trip_count"),
         *(F.avg(name).alias(name) for name in TRIP_MEANS),
         F.avg("total_revenue_amount").alias("avg_total_revenue_amount"),
     )
-    return with_zone(slots, zones, "pickup", ATTRIBUTES).withColumns(
+    return slots.withColumns(
         {
             "day_type": day_type(F.col("pickup_day_of_week")),
             "time_of_day": time_of_day(F.col("pickup_hour")),
@@ -113,7 +121,9 @@ def zero_filled_baseline(zone_hours: DataFrame) -> DataFrame:
         .groupBy("pickup_month", "pickup_day_of_week")
         .agg(F.count_distinct("pickup_date").alias("service_days"))
     )
-    slots = zone_hours.groupBy(*SLOT).agg(
+    # A slot's few hours lie in different tasks, so there is nothing to combine before the shuffle.
+    hours = zone_hours.repartition(*SLOT)
+    slots = hours.groupBy(*SLOT).agg(
         F.count("*").alias("observed_days"),
         F.sum("trip_count").alias("trips"),
         F.sort_array(F.collect_list("trip_count")).alias("counts"),
@@ -142,10 +152,11 @@ def weather_impact(
     The baseline is made of these same rows, so a window over the slot replaces a join to it.
     """
     slot = Window.partitionBy(*SLOT)
-    compared = zone_hours.withColumns(
+    hours = ranked_in_slot(zone_hours)
+    compared = hours.withColumns(
         {
             "baseline_avg_trip_count": F.avg("trip_count").over(slot),
-            "baseline_p90_trip_count": slot_percentile(90, over=slot),
+            "baseline_p90_trip_count": slot_quantile(0.9).over(slot),
         }
     ).withColumn("demand_lift_pct", lift_pct("trip_count", "baseline_avg_trip_count"))
     return compared.join(weather, F.col("pickup_date") == F.col("weather_date"), "left").select(
@@ -171,13 +182,11 @@ def weather_impact(
 
 def delivery_totals(trips: DataFrame) -> DataFrame:
     """Zone-hour totals of whole monthly deliveries, in a form that `add_totals` can extend."""
-    per_delivery = per_zone_hour(
-        trips,
+    per_delivery = trips.groupBy(*ZONE_HOUR, "source_year", "source_month").agg(
         F.count("*").alias("trip_count"),
         F.sum("total_amount").alias("total_revenue_amount"),
         F.sum("trip_duration_minutes").alias("_total_duration_minutes"),
         F.lit(1).alias("delivery_count"),
-        apart=["source_year", "source_month"],
     )
     return _summed(per_delivery)
 

@@ -47,6 +47,9 @@ _RIDGE = 1e-3
 # The model starts as if it had seen this many days on which the weather made no difference.
 WEATHER_PRIOR_DAYS = 10
 
+# This many rows of a few numbers are about 10 MB. A larger table of factors is joined by shuffle.
+MAX_BROADCAST_FACTORS = 200_000
+
 
 def with_conditions(
     zone_hours: DataFrame, weather: DataFrame, buckets: DataFrame, catchment: DataFrame
@@ -88,13 +91,13 @@ class DemandModel:
     @classmethod
     def fit(cls, history: DataFrame) -> "DemandModel":
         """Learn from zone-hours `with_conditions`. They are read several times."""
-        mean_count = history.agg(F.avg("trip_count")).first()[0]
         history = history.withColumn("observed", (F.col("trip_count") - 1).cast("double"))
+        mean_count, effective_days = _extent_of(history)
         pooled: dict[str, DataFrame] = {}
         for name, key in _POOLS.items():
             pooled[name] = _fit_factor(_with_expected(history, mean_count, pooled), key, name)
-        examples = checkpointed(_with_expected(history, mean_count, pooled))
-        conditions_factor = _fit_conditions(examples)
+        examples = _with_expected(history, mean_count, pooled)
+        conditions_factor = _fit_conditions(examples, effective_days)
         slots = _fit_factor(
             examples.withColumn("expected", F.col("expected") * conditions_factor),
             list(SLOT),
@@ -142,6 +145,17 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _extent_of(history: DataFrame) -> tuple[float | None, float | None]:
+    """The mean count, and how many equally busy days would be as much evidence as these days."""
+    days = history.groupBy("pickup_date").agg(
+        F.count("*").alias("hours"), F.sum("observed").alias("observed")
+    )
+    observed = F.sum("observed")
+    return days.agg(
+        1 + observed / F.sum("hours"), F.try_divide(observed**2, F.sum(F.col("observed") ** 2))
+    ).first()
+
+
 def _with_expected(
     hours: DataFrame, mean_count: float | None, pooled: dict[str, DataFrame]
 ) -> DataFrame:
@@ -160,25 +174,29 @@ def _fit_factor(examples: DataFrame, key: list[str], name: str, *also: Column) -
     far the true factors spread shows in the variance that chance alone does not explain.
     """
     observed, expected = F.col("observed"), F.col("expected")
-    totals = (F.sum(observed).alias("observed"), F.sum(expected).alias("expected"))
-    groups = checkpointed(examples.groupBy(key).agg(*totals, *also))
+    groups = _totals(examples, key, *also)
     unexplained = F.sum((observed - expected) ** 2 - expected)
-    spread = max(groups.agg(F.try_divide(unexplained, F.sum(expected**2))).first()[0] or 0.0, 0.0)
+    spread, size = groups.agg(
+        F.greatest(F.try_divide(unexplained, F.sum(expected**2)), F.lit(0.0)), F.count("*")
+    ).first()
     factor = (1 + spread * observed) / (1 + spread * expected)
-    return groups.withColumn(name, factor).drop("observed", "expected")
+    factors = groups.withColumn(name, factor).drop("observed", "expected")
+    return F.broadcast(factors) if size <= MAX_BROADCAST_FACTORS else factors
+
 
+def _totals(examples: DataFrame, key: list[str], *also: Column) -> DataFrame:
+    """The ``observed`` and ``expected`` trips per key, which is all that a Poisson fit needs."""
+    sums = (F.sum(name).alias(name) for name in ("observed", "expected"))
+    return checkpointed(examples.groupBy(key).agg(*sums, *also))
 
-def _fit_conditions(examples: DataFrame) -> Column:
+
+def _fit_conditions(examples: DataFrame, effective_days: float | None) -> Column:
     """Regress what is left on weather and games, and return the fit as an ordinary expression.
 
     All hours of a day share its weather, so the evidence on weather comes in days, not in trips.
     Lest one busy snow day pass for the effect of snow, the weather terms carry a penalty worth
     `WEATHER_PRIOR_DAYS`. Scaling a feature down is how it gets a heavier penalty than the rest.
     """
-    days = examples.groupBy("pickup_date").agg(F.sum("observed").alias("trips"))
-    (effective_days,) = days.agg(
-        F.try_divide(F.sum("trips") ** 2, F.sum(F.col("trips") ** 2))
-    ).first()
     if effective_days is None:
         return F.lit(1.0)
     weather_scale = sqrt(_RIDGE * effective_days / WEATHER_PRIOR_DAYS)
@@ -187,7 +205,7 @@ def _fit_conditions(examples: DataFrame) -> Column:
         family="poisson", labelCol="observed", offsetCol="offset", regParam=_RIDGE, tol=1e-2
     )
     fitted = regression.fit(
-        examples.withColumns(
+        _totals(examples, [*_GAME_FLAGS, *_CONDITIONS]).withColumns(
             {"offset": F.log("expected"), "features": array_to_vector(F.array(*features))}
         )
     )

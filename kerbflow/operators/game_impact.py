@@ -1,4 +1,9 @@
-"""What games do to demand: the hourly curve around a venue, and the flows to and from it."""
+"""What games do to demand: the hourly curve around a venue, and the flows to and from it.
+
+Trips meet the catchment and the games one after the other, each straight from its own table.
+Spark then knows their sizes before it moves a trip. It would take a join of the two to be as
+large as their product, and start to shuffle all trips by zone.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import wall_seconds
 from kerbflow.functions.labels import GAME_LIFT_BANDS, Bands
 from kerbflow.functions.numbers import lift_pct
-from kerbflow.operators.demand import SLOT, TRIP_MEANS, slot_percentile
+from kerbflow.operators.demand import SLOT, TRIP_MEANS, ranked_in_slot, slot_quantile
 from kerbflow.operators.games import END, GAME_COLUMNS, START
 from kerbflow.operators.joins import join_during
 from kerbflow.operators.trips import IDENTITY, distinct_trips
@@ -20,7 +25,11 @@ _BUCKET_SLOT = ("bucket_month", "bucket_day_of_week", "bucket_hour", CATCHMENT_Z
 
 
 def demand_trend(
-    buckets: DataFrame, catchment: DataFrame, zone_hours: DataFrame, bands: Bands = GAME_LIFT_BANDS
+    buckets: DataFrame,
+    catchment: DataFrame,
+    zone_hours: DataFrame,
+    zones: DataFrame,
+    bands: Bands = GAME_LIFT_BANDS,
 ) -> DataFrame:
     """Pickups per game, catchment zone and bucket, against the baseline and the game's mean hour.
 
@@ -42,7 +51,7 @@ def demand_trend(
         }
     )
     lift_within_game = lift_pct("pickup_trip_count", "event_day_avg_hourly_trip_count")
-    return compared.select(
+    return with_zone(compared, zones, "venue_catchment").select(
         *buckets.drop("bucket_date").columns,
         CATCHMENT_ZONE,
         "venue_catchment_borough",
@@ -113,21 +122,25 @@ def od_flows(
     a repeated trip counts once, though the means cover all its rows. Trips are read once and
     matched on ids and times alone; names and games are attached to the finished flows.
     """
-    periods = games.select(
-        *GAME_COLUMNS,
-        _per_direction(
-            opens_ts=("analysis_window_start_ts", END), closes_ts=(START, "analysis_window_end_ts")
-        ),
+
+    def flow_window(name: str, opens: str, closes: str) -> Column:
+        bounds = F.col(opens).alias("opens_ts"), F.col(closes).alias("closes_ts")
+        return F.struct(F.lit(name).alias("flow_window"), *bounds)
+
+    both_windows = F.array(
+        flow_window(INBOUND, "analysis_window_start_ts", START),
+        flow_window(OUTBOUND, END, "analysis_window_end_ts"),
     )
+    periods = games.select(*GAME_COLUMNS, F.inline(both_windows))
     period = ["venue_name", "flow_window", "opens_ts", "closes_ts"]
-    venue_zones = _catchment_zones(catchment)
-    at_venues = trips.select(
-        *IDENTITY,
-        "trip_duration_minutes",
-        _per_direction(**{CATCHMENT_ZONE: ("dropoff_location_id", "pickup_location_id")}),
-    ).join(venue_zones.select("venue_name", CATCHMENT_ZONE), CATCHMENT_ZONE)
+    trip_ends = trips.unpivot(
+        [*IDENTITY, "trip_duration_minutes"],
+        [F.col("dropoff_location_id").alias(INBOUND), F.col("pickup_location_id").alias(OUTBOUND)],
+        "flow_window",
+        CATCHMENT_ZONE,
+    )
     matched = join_during(
-        at_venues,
+        trip_ends.join(_catchment_zones(catchment), CATCHMENT_ZONE),
         periods.select(period).distinct(),
         on=["venue_name", "flow_window"],
         at="pickup_ts",
@@ -136,6 +149,7 @@ def od_flows(
     flows = matched.groupBy(
         *period,
         CATCHMENT_ZONE,
+        "catchment_type",
         F.col("pickup_location_id").alias("origin_location_id"),
         F.col("dropoff_location_id").alias("destination_location_id"),
     ).agg(
@@ -143,45 +157,19 @@ def od_flows(
         *(F.avg(TRIP_MEANS[name]).alias(name) for name in _MEANS),
     )
     direction = F.when(F.col("flow_window") == INBOUND, "Inbound to venue")
-    per_game = (
-        flows.join(periods, period)
-        .join(venue_zones, ["venue_name", CATCHMENT_ZONE])
-        .select(
-            *GAME_COLUMNS,
-            "flow_window",
-            direction.otherwise("Outbound from venue").alias("flow_direction"),
-            CATCHMENT_ZONE,
-            "venue_catchment_zone",
-            "catchment_type",
-            "origin_location_id",
-            "destination_location_id",
-            "trip_count",
-            *_MEANS,
-        )
-    )
-    return with_zone(with_zone(per_game, zones, "origin"), zones, "destination")
-
-
-def _per_direction(**columns: tuple[str, str]) -> Column:
-    """Make an inbound and an outbound row, taking each new column from the first or second name."""
-    rows = (
-        F.struct(
-            F.lit(window).alias("flow_window"),
-            *(F.col(sources[side]).alias(name) for name, sources in columns.items()),
-        )
-        for side, window in enumerate((INBOUND, OUTBOUND))
+    per_game = flows.join(periods, period).select(
+        *GAME_COLUMNS,
+        "flow_window",
+        direction.otherwise("Outbound from venue").alias("flow_direction"),
+        *flows.columns[len(period) :],
     )
-    return F.inline(F.array(*rows))
+    for role in ("venue_catchment", "origin", "destination"):
+        per_game = with_zone(per_game, zones, role)
+    return per_game.drop("venue_catchment_borough")
 
 
 def _catchment_zones(catchment: DataFrame) -> DataFrame:
-    return catchment.select(
-        "venue_name",
-        F.col("location_id").alias(CATCHMENT_ZONE),
-        F.col("borough").alias("venue_catchment_borough"),
-        F.col("zone_name").alias("venue_catchment_zone"),
-        "catchment_type",
-    )
+    return catchment.selectExpr("venue_name", f"location_id AS {CATCHMENT_ZONE}", "catchment_type")
 
 
 def _catchment_slots(zone_hours: DataFrame, catchment: DataFrame) -> DataFrame:
@@ -189,11 +177,11 @@ def _catchment_slots(zone_hours: DataFrame, catchment: DataFrame) -> DataFrame:
     near_venue = F.col("pickup_location_id") == F.col("location_id")
     dated_hour = F.struct("pickup_date", F.struct("trip_count", *_MEANS))
     return (
-        zone_hours.join(catchment, near_venue, "left_semi")
+        ranked_in_slot(zone_hours.join(catchment, near_venue, "left_semi"))
         .groupBy(*SLOT)
         .agg(
             F.avg("trip_count").alias("baseline_avg_trip_count"),
-            slot_percentile(90).alias("baseline_p90_trip_count"),
+            slot_quantile(0.9).alias("baseline_p90_trip_count"),
             F.map_from_entries(F.collect_list(dated_hour)).alias("hours_by_date"),
         )
         .withColumnsRenamed(dict(zip(SLOT, _BUCKET_SLOT, strict=True)))

@@ -1,9 +1,12 @@
 """Ride requests: enriched, counted per window and freed of repeats. Stream or batch."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import as_utc_instant, interval_text, utc_clock
+from kerbflow.functions.clock import as_utc_instant, interval_text, seconds_between, utc_clock
+from kerbflow.functions.numbers import rounded_mean
 from kerbflow.operators.zones import with_zone
 from kerbflow.settings import Settings
 
@@ -19,9 +22,9 @@ DELIVERY_ORDER = (
 )
 
 
-def enrich_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the date, the hour and the names of both zones. No request is dropped."""
-    dated = requests.select(
+def dated_requests(requests: DataFrame) -> DataFrame:
+    """The business columns of each request, with its date and its hour."""
+    return requests.select(
         "request_id",
         "event_ts",
         F.to_date("event_ts").alias("event_date"),
@@ -35,7 +38,11 @@ def enrich_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
         "request_status",
         "schema_version",
     )
-    return with_zone(with_zone(dated, zones, "pickup"), zones, "dropoff")
+
+
+def enrich_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the names of both zones. A request from or to an unknown zone stays."""
+    return with_zone(with_zone(requests, zones, "pickup"), zones, "dropoff")
 
 
 def window_counts(requests: DataFrame, settings: Settings) -> DataFrame:
@@ -80,6 +87,32 @@ def closed_window_counts(requests: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def arrival_delays(requests: DataFrame, settings: Settings) -> DataFrame:
+    """Per day of arrival, how long requests took to land, against the waits that are set.
+
+    A request that is later than the allowed lateness may find its window closed, and one that is
+    later than the horizon never shows on a live board.
+    """
+    delay = F.col("delay")
+
+    def later_than(wait: timedelta) -> Column:
+        return F.count_if(delay > wait.total_seconds())
+
+    return (
+        requests.withColumn("delay", seconds_between("event_ts", "_landed_at"))
+        .groupBy(F.to_date("_landed_at").alias("landed_date"))
+        .agg(
+            F.count("*").alias("delivery_count"),
+            F.count_if(delay.isNull()).alias("untimed_count"),
+            F.count_if(delay < 0).alias("early_count"),
+            later_than(settings.allowed_lateness).alias("late_count"),
+            later_than(settings.live_horizon).alias("beyond_horizon_count"),
+            rounded_mean("delay").alias("avg_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """One row per request id: its first delivery, and how often it was delivered.
 

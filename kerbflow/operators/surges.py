@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.bookkeeping import without_bookkeeping
-from kerbflow.functions.clock import seconds_between, wall_clock
+from kerbflow.functions.clock import interval_text, seconds_between, wall_clock
 from kerbflow.functions.labels import LIVE_RATIO_BANDS, SURGE_BANDS, WET_CONDITIONS, event_phase
 from kerbflow.functions.numbers import lift_pct, rounded
 from kerbflow.operators.demand import SLOT
@@ -116,6 +116,34 @@ def surge_history(
     )
 
 
+def surge_episodes(
+    demand: DataFrame, games: DataFrame, catchment: DataFrame, settings: Settings
+) -> DataFrame:
+    """One row per unbroken run of surging windows in a zone.
+
+    An evening's surge raises an alert every window, but it is one decision for a dispatcher.
+    """
+    run = F.session_window("window_start_ts", interval_text(settings.live_window))
+    requests, peak = F.sum("live_request_count"), F.max("demand_ratio")
+    episodes = (
+        _with_game_count(_surges(demand), games, catchment)
+        .groupBy(run, "pickup_location_id", "pickup_borough", "pickup_zone")
+        .agg(
+            F.count("*").alias("window_count"),
+            requests.alias("request_count"),
+            rounded(requests - F.sum("baseline_avg_trip_count")).alias("extra_requests"),
+            peak.alias("peak_demand_ratio"),
+            LIVE_RATIO_BANDS.label(peak).alias("peak_band"),
+            F.count_if(F.col("related_event_count") > 0).alias("windows_near_event"),
+        )
+    )
+    return episodes.selectExpr(
+        "session_window.start AS episode_start_ts",
+        "session_window.end AS episode_end_ts",
+        "* EXCEPT (session_window)",
+    )
+
+
 def current_surges(
     demand: DataFrame, games: DataFrame, catchment: DataFrame, settings: Settings
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.bookkeeping import lineage_of
-from kerbflow.functions.numbers import plain_text
+from kerbflow.functions.numbers import plain_text, rounded
 from kerbflow.operators.zones import ATTRIBUTES, with_zone
 from kerbflow.settings import Settings
 
@@ -27,15 +27,19 @@ _DOUBLES = ("trip_distance_miles", "total_amount")
 _PICKUP, _DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 _MINUTES = f"(unix_timestamp({_DROPOFF}) - unix_timestamp({_PICKUP})) / 60"
 
+# `to_date` and `hour` build a calendar object for every row, which doubles the time of a scan.
+_DATE = f"date_from_unix_date(int(floor(unix_timestamp({_PICKUP}) / 86400)))"
+_HOUR = f"int(pmod(unix_timestamp({_PICKUP}), 86400) div 3600)"
+
 # The columns of a trip, in terms of the meter's.
 _COLUMNS = (
     "vendorid AS vendor_id",
     f"{_PICKUP} AS pickup_ts",
     f"{_DROPOFF} AS dropoff_ts",
-    f"to_date({_PICKUP}) AS pickup_date",
-    f"hour({_PICKUP}) AS pickup_hour",
-    f"dayofweek({_PICKUP}) AS pickup_day_of_week",
-    f"month({_PICKUP}) AS pickup_month",
+    f"{_DATE} AS pickup_date",
+    f"{_HOUR} AS pickup_hour",
+    f"dayofweek({_DATE}) AS pickup_day_of_week",
+    f"month({_DATE}) AS pickup_month",
     "pulocationid AS pickup_location_id",
     "dolocationid AS dropoff_location_id",
     "passenger_count",
@@ -150,5 +154,27 @@ def rule_funnel(raw: DataFrame, settings: Settings) -> DataFrame:
     return combinations.agg(F.array(*steps).alias("steps")).select(F.inline_outer("steps"))
 
 
+def delivery_audit(raw: DataFrame, settings: Settings) -> DataFrame:
+    """Per monthly delivery, how much of it is clean and how much of that is from other months.
+
+    The funnel covers all history, in which one broken delivery would hardly show.
+    """
+    months_late = F.expr(f"12L * (file_year - year({_DATE})) + file_month - month({_DATE})")
+    clean_pickup = F.when(F.col("is_clean"), F.expr(_DATE))
+    return (
+        raw.withColumn("is_clean", _is_clean(settings))
+        .groupBy("file_year", "file_month")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if("is_clean").alias("clean_rows"),
+            rounded(100 * F.count_if("is_clean") / F.count("*")).alias("clean_pct"),
+            F.count_if(F.col("is_clean") & (months_late > 0)).alias("filed_late_rows"),
+            F.count_if(F.col("is_clean") & (months_late < 0)).alias("filed_early_rows"),
+            F.min(clean_pickup).alias("first_pickup_date"),
+            F.max(clean_pickup).alias("last_pickup_date"),
+        )
+    )
+
+
 def _is_clean(settings: Settings) -> Column:
     return F.expr(" AND ".join(f"({holds})" for holds in quality_rules(settings).values()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.operators.weather import reading_date
 from kerbflow.plans.lakehouse import Lakehouse
 from kerbflow.session import side_by_side
-from kerbflow.sources import feeds, schedule_feeds, trip_files, weather_files
+from kerbflow.sources import feeds, request_files, schedule_feeds, trip_files, weather_files
 from kerbflow.sources.extracts import Extracts
 
 # The feeds that the daily run reads.
@@ -18,14 +18,16 @@ DAILY_FEEDS = (feeds.TRIPS, feeds.ZONES, feeds.WEATHER, feeds.SCHEDULE, feeds.CA
 def land(lake: Lakehouse, feed: feeds.Feed, rows: DataFrame) -> None:
     """Land rows in the format and the folders of their feed.
 
-    Months of trips and past years of weather that have landed are skipped. A list is replaced,
-    but never by an empty one.
+    Months of trips, past years of weather and ride requests that have landed are skipped. A list
+    is replaced, but never by an empty one.
     """
     folder = lake.landing.folder_of(feed)
     if feed == feeds.TRIPS:
         trip_files.land_months(rows, folder)
     elif feed == feeds.WEATHER:
         weather_files.land_years(rows, _year(lake, feed), folder, lake.settings.now().year)
+    elif feed == feeds.REQUESTS:
+        request_files.land_requests(rows, lake.landing.folder_of(feeds.REQUEST_FILES))
     else:
         lake.landing.publish(feed, rows, allow_empty=not folder.names())
 

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -30,7 +29,12 @@ LAYERS: dict[str, list[list[Table]]] = {
     ],
     "gold": [
         [tables.gold_zone_hour_rollup, tables.gold_event_od_flows],
-        [tables.gold_demand_baseline, tables.gold_weather_impact, tables.gold_event_trend],
+        [
+            tables.gold_demand_baseline,
+            tables.gold_weather_impact,
+            tables.gold_event_trend,
+            tables.gold_borough_day_rollup,
+        ],
     ],
 }
 
@@ -67,7 +71,10 @@ class TableReport:
 
 
 def run_daily(
-    lake: Lakehouse, layers: Collection[str] = tuple(LAYERS), full_refresh: Collection[Table] = ()
+    lake: Lakehouse,
+    layers: Collection[str] = tuple(LAYERS),
+    full_refresh: Collection[Table] = (),
+    summarise: bool = True,
 ) -> list[TableReport]:
     """Run the given layers in their order, each from the stored tables of the one before.
 
@@ -77,22 +84,19 @@ def run_daily(
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers: {sorted(unknown)}")
-    lake.create_namespaces()
-    update = partial(_update, lake, full_refresh)
-    return [
-        report
-        for layer, steps in LAYERS.items()
-        if layer in layers
-        for step in steps
-        for report in side_by_side(lake.spark, update, step)
-    ]
 
+    def update(table: Table) -> TableReport:
+        rows = lake.ingest(table, table in full_refresh) if table.feed else lake.rebuild(table)
+        row_count = rows.count()
+        log.info("%s holds %d rows", table.name, row_count)
+        return TableReport(table, row_count, _summaries(lake, table) if summarise else {})
+
+    lake.create_namespaces()
+    steps = [step for layer in LAYERS if layer in layers for step in LAYERS[layer]]
+    return [report for step in steps for report in side_by_side(lake.spark, update, step)]
 
-def _update(lake: Lakehouse, full_refresh: Collection[Table], table: Table) -> TableReport:
-    rows = lake.ingest(table, table in full_refresh) if table.feed else lake.rebuild(table)
-    row_count = rows.count()
-    log.info("%s holds %d rows", table.name, row_count)
 
+def _summaries(lake: Lakehouse, table: Table) -> dict[str, list[Row]]:
     def summarise(profile: Callable[..., DataFrame]) -> tuple[str, list[Row]]:
         lines = profile(*map(lake.read, SUMMARIES[profile])).take(SUMMARY_LINES)
         text = "".join(f"\n  {line.asDict()}" for line in lines)
@@ -100,4 +104,4 @@ def _update(lake: Lakehouse, full_refresh: Collection[Table], table: Table) -> T
         return profile.__name__, lines
 
     due = [profile for profile, inputs in SUMMARIES.items() if inputs[0] == table]
-    return TableReport(table, row_count, dict(side_by_side(lake.spark, summarise, due)))
+    return dict(side_by_side(lake.spark, summarise, due))

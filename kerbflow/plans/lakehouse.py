@@ -44,6 +44,7 @@ class Table:
     Attributes:
         layer: A field of `Namespaces`. It is also the table's folder below the root.
         build: Gives the table's rows from the lakehouse's inputs and other tables.
+        unnamed: Gives the rows as they are before the names of their zones are looked up.
         audit: Sees the rows of a rebuild before they are published, and raises to refuse them.
         feed: For an ingested table, the files that it takes in.
         upsert_key: For an upserted table, the columns that identify a row.
@@ -61,6 +62,7 @@ class Table:
     feed: Feed | None = None
     upsert_key: tuple[str, ...] = ()
     upsert_touches: str | None = None
+    unnamed: Callable[["Lakehouse"], DataFrame] | None = None
 
     @property
     def streamed(self) -> bool:
@@ -113,12 +115,12 @@ class Lakehouse:
             self._storage.setdefault(table.name, kind(self.root / table.layer / table.name, entry))
         return self._storage[table.name]
 
-    def derives(self, table: Table) -> bool:
-        """Whether reading a table computes it on the spot. Only a sandbox ever does."""
-        return False
+    def read(self, table: Table, names: bool = True) -> DataFrame:
+        """A table's stored rows. While a stream is being defined, appended tables are streams.
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's stored rows. While a stream is being defined, appended tables are streams."""
+        A reader that gets by with the ids of zones says ``names=False``. That spares a sandbox
+        the joins, which Spark would make even if none of their columns were used.
+        """
         if self.streaming and table.upkeep is Upkeep.APPENDED:
             return self.storage(table).read_stream()
         return self.storage(table).read()

@@ -24,16 +24,17 @@ class Sandbox(Lakehouse):
         super().__init__(spark, root, settings, Namespaces.prefixed(name))
         self.inputs = Extracts(spark, folder)
 
-    def derives(self, table: Table) -> bool:
-        """Whether the table has not been stored."""
-        return table.name not in self._storage or not self.storage(table).exists()
-
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, names: bool = True) -> DataFrame:
         """A table's stored rows if it has any, else the rows that it would be given."""
-        return table.build(self) if self.derives(table) else super().read(table)
+        if self._has_stored(table):
+            return super().read(table)
+        return table.unnamed(self) if table.unnamed and not names else table.build(self)
 
     def sql_name(self, table: Table) -> str:
         """The name under which SQL finds a table, which is stored first if need be."""
-        if self.derives(table):
+        if not self._has_stored(table):
             self.rebuild(table)
         return super().sql_name(table)
+
+    def _has_stored(self, table: Table) -> bool:
+        return table.name in self._storage and self.storage(table).exists()

@@ -4,12 +4,13 @@ They are stored in the catalog as SQL text, one file each in ``views/``, so they
 current version of their tables. A file starts with the view's comment, and names tables and the
 functions ``rounded`` and ``at_least`` in braces.
 
-None reads single trips. The trip views aggregate the zone-hour rollup, so a click on a dashboard
-costs the same however many trips there are.
+None reads single trips. The trip views start from the rollups, so a click on a dashboard costs
+the same however many trips there are.
 """
 
 import re
 from collections.abc import Iterable
+from functools import partial
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from kerbflow.functions.numbers import SQL_FUNCTIONS
 from kerbflow.operators.joins import union_all
 from kerbflow.plans import tables
 from kerbflow.plans.lakehouse import Lakehouse
+from kerbflow.session import side_by_side
 from kerbflow.storage.catalog import quote_name, quote_text
 
 _DEFINITIONS = files(__package__) / "views"
@@ -29,7 +31,8 @@ VIEWS = tuple(sorted(file.name.removesuffix(".sql") for file in _DEFINITIONS.ite
 def publish_view(lake: Lakehouse, name: str) -> DataFrame:
     """Create or replace one of `VIEWS`, and return it as queried by its name."""
     comment, _, query = (_DEFINITIONS / f"{name}.sql").read_text("utf-8").partition("\n")
-    names = {used: _sql_name(lake, used) for used in set(re.findall(r"\{(\w+)\}", query))}
+    used = sorted(set(re.findall(r"\{(\w+)\}", query)))
+    names = dict(zip(used, side_by_side(lake.spark, partial(_sql_name, lake), used), strict=True))
     view = quote_name(lake.namespace("serving"), name)
     lake.spark.sql(
         f"CREATE OR REPLACE VIEW {view} COMMENT {quote_text(comment.removeprefix('-- '))} "

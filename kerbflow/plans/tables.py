@@ -82,7 +82,7 @@ def _report_kept_trips(lake: Lakehouse, rows: DataFrame) -> None:
 
 
 def _accounts_for_every_trip(lake: Lakehouse, rows: DataFrame) -> None:
-    raw, kept = lake.read(bronze_trips).count(), lake.read(silver_trips).count()
+    raw, kept = lake.read(bronze_trips).count(), lake.read(silver_trips, names=False).count()
     rejected = rows.count()
     if kept + rejected != raw:
         raise AuditFailed(f"{kept} kept and {rejected} rejected trips are not the {raw} raw ones")
@@ -95,18 +95,14 @@ def silver_zones(lake: Lakehouse) -> DataFrame:
     return zones.clean_zones(lake.read(bronze_zones), lake.settings.city)
 
 
-@_table("silver", audit=_report_kept_trips)
-def silver_trips(lake: Lakehouse) -> DataFrame:
-    """Trips that pass the quality rules, with their zones. Repeated rows share a trip_id."""
-    clean = trips.clean_trips(lake.read(bronze_trips), lake.settings)
-    return trips.enrich_trips(clean, lake.read(silver_zones))
+def _clean_trips(lake: Lakehouse) -> DataFrame:
+    return trips.clean_trips(lake.read(bronze_trips), lake.settings)
 
 
-def clean_trips(lake: Lakehouse) -> DataFrame:
-    """`silver_trips` for a reader of ids, times and measures. A sandbox then joins no names."""
-    if lake.derives(silver_trips):
-        return trips.clean_trips(lake.read(bronze_trips), lake.settings)
-    return lake.read(silver_trips)
+@_table("silver", unnamed=_clean_trips, audit=_report_kept_trips)
+def silver_trips(lake: Lakehouse) -> DataFrame:
+    """Trips that pass the quality rules, with their zones. Repeated rows share a trip_id."""
+    return trips.enrich_trips(_clean_trips(lake), lake.read(silver_zones))
 
 
 @_table("silver", partition_by="pickup_date")
@@ -133,33 +129,51 @@ def silver_sports_events(lake: Lakehouse) -> DataFrame:
     return games.clean_games(lake.read(bronze_sports_events), lake.settings)
 
 
-@_table("silver")
+def _catchment_list(lake: Lakehouse) -> DataFrame:
+    return lake.inputs.read(feeds.CATCHMENT)
+
+
+@_table("silver", unnamed=_catchment_list)
 def silver_venue_catchment(lake: Lakehouse) -> DataFrame:
     """The primary and the nearby zones of each venue."""
-    return zones.name_catchment(lake.inputs.read(feeds.CATCHMENT), lake.read(silver_zones))
+    return zones.name_catchment(_catchment_list(lake), lake.read(silver_zones))
 
 
-# Gold: only the rollup and the flows read single trips. The rest starts from the rollup.
+# Gold: only the zone-hour rollup and the flows read single trips. The rest starts from that rollup.
 
 
-@_table("gold")
+def _with_pickup_zone(lake: Lakehouse, rows: DataFrame) -> DataFrame:
+    return zones.with_zone(rows, lake.read(silver_zones), "pickup", zones.ATTRIBUTES)
+
+
+def _hourly_totals(lake: Lakehouse) -> DataFrame:
+    return demand.zone_hour_demand(lake.read(silver_trips, names=False))
+
+
+@_table("gold", unnamed=_hourly_totals)
 def gold_zone_hour_rollup(lake: Lakehouse) -> DataFrame:
     """Trips, revenue and mean measures per date, hour and pickup zone."""
-    hours = demand.zone_hour_demand(clean_trips(lake))
-    return zones.with_zone(hours, lake.read(silver_zones), "pickup", zones.ATTRIBUTES)
+    return _with_pickup_zone(lake, _hourly_totals(lake))
 
 
-def zone_hours(lake: Lakehouse) -> DataFrame:
-    """`gold_zone_hour_rollup` for a reader that needs no zone names. A sandbox joins none."""
-    if lake.derives(gold_zone_hour_rollup):
-        return demand.zone_hour_demand(clean_trips(lake))
-    return lake.read(gold_zone_hour_rollup)
+@_table("gold")
+def gold_borough_day_rollup(lake: Lakehouse) -> DataFrame:
+    """Trips, revenue, miles and minutes per date and pickup borough."""
+    return demand.borough_day_demand(lake.read(gold_zone_hour_rollup))
 
 
-@_table("gold")
+# Steps on the way to the other gold tables and the views, kept so that trips are read only once.
+ROLLUPS = (gold_zone_hour_rollup, gold_borough_day_rollup)
+
+
+def _slot_baselines(lake: Lakehouse) -> DataFrame:
+    return demand.demand_baseline(lake.read(gold_zone_hour_rollup, names=False))
+
+
+@_table("gold", unnamed=_slot_baselines)
 def gold_demand_baseline(lake: Lakehouse) -> DataFrame:
     """Normal demand per zone, month, weekday and hour, over the hours that had trips."""
-    return demand.demand_baseline(zone_hours(lake), lake.read(silver_zones))
+    return _with_pickup_zone(lake, _slot_baselines(lake))
 
 
 @_table("gold")
@@ -173,8 +187,9 @@ def gold_event_trend(lake: Lakehouse) -> DataFrame:
     """Hourly pickups around each game in each catchment zone, against the baseline."""
     return game_impact.demand_trend(
         games.hour_buckets(lake.read(silver_sports_events)),
-        lake.read(silver_venue_catchment),
-        zone_hours(lake),
+        lake.read(silver_venue_catchment, names=False),
+        lake.read(gold_zone_hour_rollup, names=False),
+        lake.read(silver_zones),
     )
 
 
@@ -183,8 +198,8 @@ def gold_event_od_flows(lake: Lakehouse) -> DataFrame:
     """Zone-to-zone trips into a venue's catchment before each game and out of it afterwards."""
     return game_impact.od_flows(
         lake.read(silver_sports_events),
-        lake.read(silver_venue_catchment),
-        clean_trips(lake),
+        lake.read(silver_venue_catchment, names=False),
+        lake.read(silver_trips, names=False),
         lake.read(silver_zones),
     )
 
@@ -192,7 +207,7 @@ def gold_event_od_flows(lake: Lakehouse) -> DataFrame:
 @_table("gold", upkeep=Upkeep.MERGED, partition_by="_month")
 def gold_zone_hour_merged(lake: Lakehouse) -> DataFrame:
     """Trips and revenue per date, hour and pickup zone, extended by each monthly delivery."""
-    return demand.delivery_totals(clean_trips(lake))
+    return demand.delivery_totals(lake.read(silver_trips, names=False))
 
 
 # Live: ride requests, in a namespace apart from the historical tables.
@@ -210,16 +225,20 @@ def bronze_request_files(lake: Lakehouse) -> DataFrame:
     return request_files.parse_lines(lake.inputs.request_files(lake.streaming))
 
 
-@_table("live", upkeep=Upkeep.APPENDED, partition_by="event_date")
+def _dated_requests(lake: Lakehouse) -> DataFrame:
+    return requests.dated_requests(lake.read(bronze_ride_requests))
+
+
+@_table("live", unnamed=_dated_requests, upkeep=Upkeep.APPENDED, partition_by="event_date")
 def silver_ride_requests(lake: Lakehouse) -> DataFrame:
     """Ride requests with their date, their hour and the names of their zones."""
-    return requests.enrich_requests(lake.read(bronze_ride_requests), lake.read(silver_zones))
+    return requests.enrich_requests(_dated_requests(lake), lake.read(silver_zones))
 
 
 @_table("live", upkeep=Upkeep.UPSERTED, upsert_key=requests.WINDOW_KEY, partition_by="_window_date")
 def live_window_counts(lake: Lakehouse) -> DataFrame:
     """Running requests and fares per window and pickup zone, corrected for late requests."""
-    return requests.window_counts(lake.read(silver_ride_requests), lake.settings)
+    return requests.window_counts(lake.read(silver_ride_requests, names=False), lake.settings)
 
 
 @_table("live", upkeep=Upkeep.APPENDED)
@@ -243,7 +262,7 @@ def live_unique_requests(lake: Lakehouse) -> DataFrame:
 def counts_in_horizon(lake: Lakehouse) -> DataFrame:
     """The part of `live_window_counts` that the live tables and dashboards show."""
     return surges.counts_in_horizon(
-        lake.read(live_window_counts), lake.read(silver_ride_requests), lake.settings
+        lake.read(live_window_counts), lake.read(silver_ride_requests, names=False), lake.settings
     )
 
 
@@ -252,7 +271,7 @@ def live_demand_vs_baseline(lake: Lakehouse) -> DataFrame:
     """Recent requests per window and pickup zone against the baseline, with an anomaly band."""
     return surges.demand_vs_baseline(
         counts_in_horizon(lake),
-        lake.read(gold_demand_baseline),
+        lake.read(gold_demand_baseline, names=False),
         lake.read(silver_zones),
         lake.settings,
     )
@@ -264,6 +283,6 @@ def live_surge_alerts(lake: Lakehouse) -> DataFrame:
     return surges.surge_alerts(
         lake.read(live_demand_vs_baseline),
         lake.read(silver_sports_events),
-        lake.read(silver_venue_catchment),
+        lake.read(silver_venue_catchment, names=False),
         lake.read(silver_weather),
     )

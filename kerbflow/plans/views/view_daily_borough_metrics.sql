@@ -1,26 +1,15 @@
 -- Trips, revenue, distance and duration per day and pickup borough.
-WITH days AS (
-  SELECT
-    pickup_date,
-    pickup_borough,
-    sum(trip_count) AS trips,
-    sum(total_revenue_amount) AS revenue,
-    sum(avg_trip_distance_miles * trip_count) AS miles,
-    sum(avg_trip_duration_minutes * trip_count) AS minutes
-  FROM {gold_zone_hour_rollup}
-  GROUP BY pickup_date, pickup_borough
-)
 SELECT
   pickup_date,
   date_format(pickup_date, 'yyyy-MM') AS year_month,
   year(pickup_date) AS pickup_year,
   month(pickup_date) AS pickup_month,
   pickup_borough,
-  trips AS trip_count,
-  {rounded}(revenue) AS total_revenue,
-  {rounded}(miles) AS total_distance_miles,
-  {rounded}(minutes) AS total_duration_minutes,
-  {rounded}(revenue / trips) AS avg_trip_amount,
-  {rounded}(miles / trips) AS avg_trip_distance_miles,
-  {rounded}(minutes / trips) AS avg_trip_duration_minutes
-FROM days
+  trip_count,
+  {rounded}(days.total_revenue_amount) AS total_revenue,
+  {rounded}(days.total_distance_miles) AS total_distance_miles,
+  {rounded}(days.total_duration_minutes) AS total_duration_minutes,
+  {rounded}(days.total_revenue_amount / trip_count) AS avg_trip_amount,
+  {rounded}(days.total_distance_miles / trip_count) AS avg_trip_distance_miles,
+  {rounded}(days.total_duration_minutes / trip_count) AS avg_trip_duration_minutes
+FROM {gold_borough_day_rollup} AS days

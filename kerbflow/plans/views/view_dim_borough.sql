@@ -1,4 +1,4 @@
 -- The boroughs that have pickups, for dashboard filters.
 SELECT DISTINCT pickup_borough
-FROM {gold_zone_hour_rollup}
+FROM {gold_borough_day_rollup}
 WHERE pickup_borough IS NOT NULL

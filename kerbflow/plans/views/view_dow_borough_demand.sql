@@ -1,24 +1,20 @@
 -- The average day per calendar month, pickup borough and day of the week.
 WITH weekdays AS (
   SELECT
-    min(pickup_date) AS sample_day,
+    date_format(pickup_date, 'yyyy-MM') AS year_month,
     pickup_borough,
-    pickup_day_of_week,
-    sum(trip_count) AS trips,
-    count(DISTINCT pickup_date) AS days,
+    dayofweek(pickup_date) AS pickup_day_of_week,
+    date_format(pickup_date, 'EEEE') AS day_of_week_name,
+    weekday(pickup_date) + 1 AS day_of_week_sort,
+    sum(trip_count) AS total_trip_count,
+    count(*) AS observed_days,
     sum(total_revenue_amount) AS revenue
-  FROM {gold_zone_hour_rollup}
-  GROUP BY trunc(pickup_date, 'month'), pickup_borough, pickup_day_of_week
+  FROM {gold_borough_day_rollup}
+  GROUP BY ALL
 )
 SELECT
-  date_format(sample_day, 'yyyy-MM') AS year_month,
-  pickup_borough,
-  pickup_day_of_week,
-  date_format(sample_day, 'EEEE') AS day_of_week_name,
-  weekday(sample_day) + 1 AS day_of_week_sort,
-  trips AS total_trip_count,
-  days AS observed_days,
-  {rounded}(trips / days) AS avg_daily_trip_count,
-  {rounded}(revenue / days) AS avg_daily_revenue,
-  {rounded}(revenue / trips) AS avg_trip_amount
+  * EXCEPT (revenue),
+  {rounded}(total_trip_count / observed_days) AS avg_daily_trip_count,
+  {rounded}(revenue / observed_days) AS avg_daily_revenue,
+  {rounded}(revenue / total_trip_count) AS avg_trip_amount
 FROM weekdays

@@ -5,8 +5,6 @@ SELECT
   count(DISTINCT pickup_date) AS active_days,
   {rounded}(sum(total_revenue_amount)) AS total_revenue,
   {rounded}(sum(total_revenue_amount) / sum(trip_count)) AS avg_trip_amount,
-  {rounded}(sum(avg_trip_duration_minutes * trip_count) / sum(trip_count))
-    AS avg_trip_duration_minutes,
-  {rounded}(sum(avg_trip_distance_miles * trip_count) / sum(trip_count))
-    AS avg_trip_distance_miles
-FROM {gold_zone_hour_rollup}
+  {rounded}(sum(total_duration_minutes) / sum(trip_count)) AS avg_trip_duration_minutes,
+  {rounded}(sum(total_distance_miles) / sum(trip_count)) AS avg_trip_distance_miles
+FROM {gold_borough_day_rollup}

@@ -1,23 +1,26 @@
 -- The mean and the 90th-percentile hour of each pickup zone per calendar month.
-WITH zone_months AS (
+WITH hours AS (
   SELECT
+    *,
     trunc(pickup_date, 'month') AS first_day,
-    pickup_borough,
-    pickup_zone,
-    pickup_location_id,
-    avg(trip_count) AS mean_count,
-    -- A month has at most 744 hours.
-    sort_array(collect_list(trip_count)) AS counts,
-    avg({rounded}(avg_total_amount)) AS mean_amount
+    {rounded}(avg_total_amount) AS displayed_amount
   FROM {gold_zone_hour_rollup}
-  GROUP BY trunc(pickup_date, 'month'), pickup_borough, pickup_zone, pickup_location_id
+),
+ranked AS (
+  -- A month has at most 744 hours, however busy the zone is.
+  SELECT
+    *,
+    cume_dist() OVER (PARTITION BY first_day, pickup_location_id ORDER BY trip_count)
+      AS share_no_busier
+  FROM hours
 )
 SELECT
   date_format(first_day, 'yyyy-MM') AS year_month,
   pickup_borough,
   pickup_zone,
   pickup_location_id,
-  {rounded}(mean_count) AS avg_hourly_demand,
-  element_at(counts, int(ceil(size(counts) * 9 / 10))) AS p90_hourly_demand,
-  {rounded}(mean_amount) AS avg_trip_amount
-FROM zone_months
+  {rounded}(avg(trip_count)) AS avg_hourly_demand,
+  min(trip_count) FILTER (WHERE share_no_busier >= 0.9) AS p90_hourly_demand,
+  {rounded}(avg(displayed_amount)) AS avg_trip_amount
+FROM ranked
+GROUP BY first_day, pickup_borough, pickup_zone, pickup_location_id

@@ -15,7 +15,7 @@ def dash_zone_demand_alltime(spark: SparkSession, source: Source) -> DataFrame:
 
 def dash_weekday_demand_alltime(spark: SparkSession, source: Source) -> DataFrame:
     """Each borough's average day per day of the week, over all history."""
-    return charts.weekday_demand(open_source(spark, source).read(tables.gold_zone_hour_rollup))
+    return charts.weekday_demand(open_source(spark, source).read(tables.gold_borough_day_rollup))
 
 
 def dash_event_demand_curve(spark: SparkSession, source: Source) -> DataFrame:

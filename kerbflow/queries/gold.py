@@ -13,7 +13,7 @@ def gold_zone_hour_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Trips, distinct trips, revenue and mean measures per date, hour and pickup zone."""
     lake = open_source(spark, source)
     zone_hours = lake.read(tables.gold_zone_hour_rollup)
-    return demand.with_distinct_trips(zone_hours, tables.clean_trips(lake))
+    return demand.with_distinct_trips(zone_hours, lake.read(tables.silver_trips, names=False))
 
 
 def gold_demand_baseline(spark: SparkSession, source: Source) -> DataFrame:

@@ -17,7 +17,7 @@ from kerbflow.session import side_by_side
 def daily_batch_run(spark: SparkSession, extracts: str) -> DataFrame:
     """Land the extracts, run the daily batch, and count the rows of each table as stored.
 
-    The zone-hour rollup is a working table of the gold layer and is not listed.
+    The rollups are working tables of the gold layer and are not listed.
     """
     lake = open_source(spark, extracts)
     land_extracts(lake, lake.inputs)
@@ -28,7 +28,7 @@ def daily_batch_run(spark: SparkSession, extracts: str) -> DataFrame:
             F.count("*").alias("row_count"),
         )
         for report in run_daily(lake)
-        if report.table != tables.gold_zone_hour_rollup
+        if report.table not in tables.ROLLUPS
     )
 
 
@@ -36,7 +36,7 @@ def table_storage_details(spark: SparkSession, extracts: str) -> DataFrame:
     """Land the extracts, run the daily batch, and describe how each table is stored."""
     lake = open_source(spark, extracts)
     land_extracts(lake, lake.inputs)
-    return storage_details(lake, (report.table for report in run_daily(lake)))
+    return storage_details(lake, (report.table for report in run_daily(lake, summarise=False)))
 
 
 def live_stream_run(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,7 +52,7 @@ def serving_views_publish(spark: SparkSession, extracts: str) -> DataFrame:
     for step in (
         [tables.gold_zone_hour_rollup, tables.gold_event_od_flows],
         [tables.gold_weather_impact, tables.gold_event_trend, tables.live_demand_vs_baseline],
-        [tables.live_surge_alerts],
+        [tables.live_surge_alerts, tables.gold_borough_day_rollup],
     ):
         side_by_side(spark, lake.rebuild, step)
     return publish_views(lake)

@@ -1,4 +1,4 @@
-"""Getting trips, weather responses and schedule responses into the landing area."""
+"""Getting trips, ride requests, and weather and schedule responses into the landing area."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.plans import backfill
 from kerbflow.queries.source import Source, open_source
-from kerbflow.sources import feeds, schedule_feeds, trip_files, weather_files
+from kerbflow.sources import feeds, request_files, schedule_feeds, trip_files, weather_files
 
 
 def land_trip_months(spark: SparkSession, extracts: str) -> DataFrame:
@@ -16,6 +16,13 @@ def land_trip_months(spark: SparkSession, extracts: str) -> DataFrame:
     return trip_files.inventory(lake.landing.folder_of(feeds.TRIPS))
 
 
+def land_request_files(spark: SparkSession, extracts: str) -> DataFrame:
+    """Land the ride requests as the JSON-lines files that the live job reads, and audit those."""
+    lake = open_source(spark, extracts)
+    backfill.land(lake, feeds.REQUESTS, lake.inputs.read(feeds.REQUESTS))
+    return request_files.audit_files(lake.landing.request_files())
+
+
 def land_weather_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Land the readings in the saved weather responses by year, and read them back."""
     lake = open_source(spark, source)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.operators import profiles
-from kerbflow.operators.trips import rule_funnel
+from kerbflow.operators.requests import arrival_delays
+from kerbflow.operators.trips import delivery_audit, rule_funnel
 from kerbflow.plans import tables
 from kerbflow.queries.source import Source, open_source
-from kerbflow.sources import request_files
+from kerbflow.sources import feeds, request_files, weather_files
 
 
 def request_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,6 +27,17 @@ def dq_latest_request_file(spark: SparkSession, source: Source) -> DataFrame:
     return without_bookkeeping(request_files.newest_file_lines(files))
 
 
+def dq_request_lateness(spark: SparkSession, source: Source) -> DataFrame:
+    """Per day, how late the ride requests arrived, to judge how long windows should stay open."""
+    lake = open_source(spark, source)
+    return arrival_delays(lake.read(tables.bronze_ride_requests), lake.settings)
+
+
+def dq_weather_fetches(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each fetch from the weather service brought all the results that it announced."""
+    return weather_files.audit_fetches(open_source(spark, source).inputs.read(feeds.WEATHER_PAGES))
+
+
 def dq_landed_events(spark: SparkSession, source: Source) -> DataFrame:
     """Rows of the raw schedule per year, league, team and venue."""
     return profiles.landed_games(open_source(spark, source).read(tables.bronze_sports_events))
@@ -37,34 +49,44 @@ def dq_trip_funnel(spark: SparkSession, source: Source) -> DataFrame:
     return rule_funnel(lake.read(tables.bronze_trips), lake.settings)
 
 
+def dq_trip_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """Raw and clean trips per monthly delivery, and those filed under another month."""
+    lake = open_source(spark, source)
+    return delivery_audit(lake.read(tables.bronze_trips), lake.settings)
+
+
 def dq_trips_out_of_range(spark: SparkSession, source: Source) -> DataFrame:
     """The impossible pickup dates in the raw trips. None of their rows should be clean."""
     lake = open_source(spark, source)
-    raw, clean = lake.read(tables.bronze_trips), tables.clean_trips(lake)
+    raw, clean = lake.read(tables.bronze_trips), lake.read(tables.silver_trips, names=False)
     return profiles.impossible_dates(raw, clean, lake.settings)
 
 
 def dq_clean_trip_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The size, the time bounds and the zone coverage of the clean trips."""
     lake = open_source(spark, source)
-    return profiles.trip_profile(tables.clean_trips(lake), lake.read(tables.silver_zones))
+    trips = lake.read(tables.silver_trips, names=False)
+    return profiles.trip_profile(trips, lake.read(tables.silver_zones))
 
 
 def dq_trips_by_borough(spark: SparkSession, source: Source) -> DataFrame:
     """Clean trips per pickup borough."""
     lake = open_source(spark, source)
-    return profiles.trips_by_borough(tables.clean_trips(lake), lake.read(tables.silver_zones))
+    trips = lake.read(tables.silver_trips, names=False)
+    return profiles.trips_by_borough(trips, lake.read(tables.silver_zones))
 
 
 def dq_top_pickup_zones(spark: SparkSession, source: Source) -> DataFrame:
     """The twenty zone names with the most clean pickups."""
     lake = open_source(spark, source)
-    return profiles.top_pickup_zones(tables.clean_trips(lake), lake.read(tables.silver_zones))
+    trips = lake.read(tables.silver_trips, names=False)
+    return profiles.top_pickup_zones(trips, lake.read(tables.silver_zones))
 
 
 def dq_repeated_trip_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The trips that stand more than once in the clean table, and the revenue that they inflate."""
-    return profiles.repeats(tables.clean_trips(open_source(spark, source)))
+    lake = open_source(spark, source)
+    return profiles.repeats(lake.read(tables.silver_trips, names=False))
 
 
 def dq_zone_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,7 +124,7 @@ def dq_baseline_top_slots(spark: SparkSession, source: Source) -> DataFrame:
 def dq_baseline_by_daypart(spark: SparkSession, source: Source) -> DataFrame:
     """The baseline per part of the day, on weekdays and at weekends."""
     lake = open_source(spark, source)
-    return profiles.baseline_by_daypart(lake.read(tables.gold_demand_baseline))
+    return profiles.baseline_by_daypart(lake.read(tables.gold_demand_baseline, names=False))
 
 
 def dq_weather_impact_by_condition(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,7 +32,7 @@ def ask_snow_by_borough(
 def ask_revenue_rain_vs_clear(spark: SparkSession, source: Source) -> DataFrame:
     """How does revenue per trip and per day on rainy days compare with clear days?"""
     lake = open_source(spark, source)
-    trips, weather = tables.clean_trips(lake), lake.read(tables.silver_weather)
+    trips, weather = lake.read(tables.silver_trips, names=False), lake.read(tables.silver_weather)
     return answers.revenue_by_weather(trips, weather, [RAIN, CLEAR])
 
 
@@ -67,7 +67,7 @@ def ask_current_surges(spark: SparkSession, source: Source) -> DataFrame:
     return surges.current_surges(
         lake.read(tables.live_demand_vs_baseline),
         lake.read(tables.silver_sports_events),
-        lake.read(tables.silver_venue_catchment),
+        lake.read(tables.silver_venue_catchment, names=False),
         lake.settings,
     )
 

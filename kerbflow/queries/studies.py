@@ -16,6 +16,7 @@ from kerbflow.operators import (
     surges,
 )
 from kerbflow.plans import tables
+from kerbflow.plans.lakehouse import Lakehouse
 from kerbflow.queries.source import Source, open_source
 from kerbflow.session import checkpointed
 
@@ -24,7 +25,8 @@ log = logging.getLogger(__name__)
 
 def demand_baseline_zero_filled(spark: SparkSession, source: Source) -> DataFrame:
     """The baseline with the hours that had no trip counted as zeros."""
-    return demand.zero_filled_baseline(tables.zone_hours(open_source(spark, source)))
+    lake = open_source(spark, source)
+    return demand.zero_filled_baseline(lake.read(tables.gold_zone_hour_rollup, names=False))
 
 
 def event_trend_exact_buckets(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,43 +34,50 @@ def event_trend_exact_buckets(spark: SparkSession, source: Source) -> DataFrame:
     lake = open_source(spark, source)
     return game_impact.exact_bucket_counts(
         games.hour_buckets(lake.read(tables.silver_sports_events)),
-        lake.read(tables.silver_venue_catchment),
-        tables.clean_trips(lake),
+        lake.read(tables.silver_venue_catchment, names=False),
+        lake.read(tables.silver_trips, names=False),
     )
 
 
 def surge_alert_history(spark: SparkSession, source: Source) -> DataFrame:
     """The surge rules replayed, as a batch, over all requests: surges and their causes per day."""
     lake = open_source(spark, source)
-    banded = surges.demand_vs_baseline(
-        lake.read(tables.live_window_counts),
-        lake.read(tables.gold_demand_baseline),
-        lake.read(tables.silver_zones),
-        lake.settings,
-    )
     return surges.surge_history(
-        banded,
+        _all_windows_banded(lake),
         lake.read(tables.silver_sports_events),
-        lake.read(tables.silver_venue_catchment),
+        lake.read(tables.silver_venue_catchment, names=False),
         lake.read(tables.silver_weather),
     )
 
 
+def surge_episodes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every unbroken run of surging windows in a zone: how long and how strong it was."""
+    lake = open_source(spark, source)
+    return surges.surge_episodes(
+        _all_windows_banded(lake),
+        lake.read(tables.silver_sports_events),
+        lake.read(tables.silver_venue_catchment, names=False),
+        lake.settings,
+    )
+
+
 def approx_trip_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each pickup zone's median and 90th-percentile amount and duration, estimated."""
-    return estimates.trip_percentiles(tables.clean_trips(open_source(spark, source)))
+    lake = open_source(spark, source)
+    return estimates.trip_percentiles(lake.read(tables.silver_trips, names=False))
 
 
 def approx_distinct_trips(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct trips and routes per month and borough, estimated."""
     lake = open_source(spark, source)
-    trips, zones = tables.clean_trips(lake), lake.read(tables.silver_zones)
+    trips, zones = lake.read(tables.silver_trips, names=False), lake.read(tables.silver_zones)
     return estimates.distinct_trips_and_routes(trips, zones)
 
 
 def zone_flow_steady_state(spark: SparkSession, source: Source) -> DataFrame:
     """Where cars gather if each takes its next fare where it dropped the last, against demand."""
-    return circulation.steady_state(tables.clean_trips(open_source(spark, source)))
+    lake = open_source(spark, source)
+    return circulation.steady_state(lake.read(tables.silver_trips, names=False))
 
 
 def weather_lift_regression(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,12 +90,23 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast the zone-hours from a day on, from those before it, and log the errors."""
     lake = open_source(spark, source)
+    zone_hours = lake.read(tables.gold_zone_hour_rollup, names=False)
     hours = forecast.with_conditions(
-        tables.zone_hours(lake).select("pickup_date", *demand.SLOT, "trip_count"),
+        zone_hours.select("pickup_date", *demand.SLOT, "trip_count"),
         lake.read(tables.silver_weather),
         games.hour_buckets(lake.read(tables.silver_sports_events)),
-        lake.read(tables.silver_venue_catchment),
+        lake.read(tables.silver_venue_catchment, names=False),
     )
     predicted = checkpointed(forecast.backtest(hours, first_held_out_day))
     log.info("Held-out errors: %s", forecast.forecast_errors(predicted).first().asDict())
     return predicted
+
+
+def _all_windows_banded(lake: Lakehouse) -> DataFrame:
+    """Live demand against the baseline as if the horizon reached back to the first request."""
+    return surges.demand_vs_baseline(
+        lake.read(tables.live_window_counts),
+        lake.read(tables.gold_demand_baseline, names=False),
+        lake.read(tables.silver_zones),
+        lake.settings,
+    )

@@ -23,9 +23,9 @@ DEFAULTS = {
 }
 
 
-def start_session(app_name: str = "kerbflow") -> SparkSession:
+def start_session(app_name: str = "kerbflow", web_ui: bool = False) -> SparkSession:
     """Start a session, adding `DEFAULTS` wherever the deployment has set nothing."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
     for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not (in_use or "").startswith(f"{Folder(spark, configured).path}/"):
             context.setCheckpointDir(configured)
     elif not in_use:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbflow-"))
     return context.getCheckpointDir()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.bookkeeping import with_lineage
 from kerbflow.functions.clock import parse_local_time
+from kerbflow.functions.evaluation import computed_once
 from kerbflow.sources.feeds import REQUEST_FILES, REQUESTS, TRIPS, Feed, Month
 
 
@@ -18,12 +19,17 @@ class Extracts:
         self.folder = str(folder).rstrip("/")
 
     def read(self, feed: Feed, streaming: bool = False) -> DataFrame:
-        """All rows of a feed."""
-        if not streaming:
-            return self.spark.read.schema(feed.schema).parquet(f"{self.folder}/{feed.name}.parquet")
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        pattern = f"{self.folder}/{{{feed.name}}}.parquet"
-        return self.spark.readStream.schema(feed.schema).parquet(pattern)
+        """All rows of a feed.
+
+        JSON texts compress so well that an extract with too few splits to occupy the cluster can
+        still be a lot of parsing. Only such an extract is spread over all cores first.
+        """
+        batch = self.spark.read.schema(feed.schema).parquet(f"{self.folder}/{feed.name}.parquet")
+        rows = self._stream(feed) if streaming else batch
+        cores = self.spark.sparkContext.defaultParallelism
+        if "body" in batch.columns and batch.rdd.getNumPartitions() < cores:
+            return rows.repartition(cores)
+        return rows
 
     def trip_months(self) -> list[Month]:
         """The deliveries of trips, oldest first."""
@@ -46,6 +52,11 @@ class Extracts:
         """One typed row per delivery of a ride request."""
         return (
             with_lineage(self.read(REQUESTS, streaming))
-            .withColumn("event_ts", parse_local_time(F.col("event_ts")))
+            .withColumn("event_ts", computed_once(parse_local_time(F.col("event_ts"))))
             .withColumnRenamed("landed_at", "_landed_at")
         )
+
+    def _stream(self, feed: Feed) -> DataFrame:
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        pattern = f"{self.folder}/{{{feed.name}}}.parquet"
+        return self.spark.readStream.schema(feed.schema).parquet(pattern)

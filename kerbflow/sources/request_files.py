@@ -1,19 +1,27 @@
 """JSON-lines files of ride requests, with their broken lines, wrong types and new fields.
 
-The functions take one row per file, with ``file_name``, ``landed_at`` and the text in ``body``.
+They are read as one row per file, with ``file_name``, ``landed_at`` and the text in ``body``.
 """
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.functions.bookkeeping import RESCUED, lineage_of
-from kerbflow.functions.clock import parse_local_time
+from kerbflow.functions.clock import parse_local_time, wall_clock
+from kerbflow.functions.evaluation import computed_once
 from kerbflow.functions.json_text import kind_of, parse_object, scalar_as
 from kerbflow.functions.labels import first_label
 from kerbflow.sources.feeds import REQUESTS
+from kerbflow.storage.folders import Folder
+
+# A file is read as one value, so those written here are kept to a few megabytes.
+LINES_PER_FILE = 10_000
+
+_UNTIL, _TIME_IN_NAME = "until-", "%Y%m%dT%H%M%S.%f"
 
 # A field has the first of these types that covers all its values, and failing that it is text.
 _TYPE_COVERS = {
@@ -25,6 +33,24 @@ _TYPE_COVERS = {
 }
 
 
+def land_requests(requests: DataFrame, folder: Folder) -> None:
+    """Write extracted requests as the files that their sender would have delivered.
+
+    They land together, in a folder that is named for the last arrival among them. A later call
+    lands only what arrived after that, so overlapping extracts double nothing.
+    """
+    if landed := folder.names(_UNTIL):
+        until = datetime.strptime(landed[-1], _UNTIL + _TIME_IN_NAME)
+        requests = requests.where(F.col("landed_at") > wall_clock(until))
+    (newest,) = requests.agg(F.max("landed_at")).first()
+    if newest is None:
+        return
+    with folder.make().staging() as staged:
+        writer = requests.drop("landed_at").write.option("maxRecordsPerFile", LINES_PER_FILE)
+        writer.json(staged.path)
+        staged.move_to(folder / newest.strftime(_UNTIL + _TIME_IN_NAME))
+
+
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per line that is not blank, with the request fields in their types.
 
@@ -106,11 +132,9 @@ def _is_record(line: Column) -> Column:
 
 
 def _lines(files: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
-    # Spark copies a projection into every filter on its result, which would parse a line several
-    # times. It does not reach into a generator, so the parse is wrapped in one of a single row.
     return (
         files.select("*", F.posexplode(_split_body()).alias("position", "line"))
         .where(_is_record(F.col("line")))
         .withColumn("line_no", F.col("position") + 1)
-        .withColumn("fields", F.explode(F.array(parse_object(F.col("line"), only))))
+        .withColumn("fields", computed_once(parse_object(F.col("line"), only)))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import clock
+from kerbflow.functions.evaluation import computed_once
 from kerbflow.functions.json_text import parse_field
 from kerbflow.operators.games import END, START
 from kerbflow.session import checkpointed
@@ -126,7 +127,7 @@ def home_games(parsed: DataFrame, settings: Settings) -> DataFrame:
     listings = (
         parsed.select(*_RESPONSE_COLUMNS, F.posexplode("games").alias("position", "game"))
         .where("game.is_home")
-        .withColumn("event_start_ts_utc", clock.parse_to_utc(with_seconds))
+        .withColumn("event_start_ts_utc", computed_once(clock.parse_to_utc(with_seconds)))
         .withColumn(START, clock.utc_to_local(utc, settings.city.time_zone))
         .where(F.to_date(local) >= settings.history_start)
         .where(F.year(local) <= settings.now().year)

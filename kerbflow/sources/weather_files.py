@@ -24,18 +24,16 @@ def readings_from_pages(pages: DataFrame, current_year: int) -> DataFrame:
     The current year still changes, so its latest fetch counts. Another year is taken as it was
     first fetched. The choice is made on the keys alone, so the bodies need not be shuffled.
     """
-    body = F.col("body")
-    has_results = F.try_variant_get(parse_field(body, "results"), "$[0]", "variant").isNotNull()
     counting = F.when(F.col("request_year") == current_year, F.max("fetched_at"))
     fetches = (
-        pages.where(has_results)
+        pages.withColumn("fetched_at", F.when(_result_count() > 0, F.col("fetched_at")))
         .groupBy("station", "request_year")
         .agg(counting.otherwise(F.min("fetched_at")).alias("fetched_at"))
     )
     results = pages.join(broadcast_if_small(fetches), fetches.columns, "left_semi").select(
         "page_id",
         "request_year",
-        F.posexplode(parse_field(body, "results", _RESULTS)).alias("position", "result"),
+        F.posexplode(parse_field(F.col("body"), "results", _RESULTS)).alias("position", "result"),
     )
     return results.select(
         "page_id",
@@ -48,6 +46,26 @@ def readings_from_pages(pages: DataFrame, current_year: int) -> DataFrame:
     )
 
 
+def audit_fetches(pages: DataFrame) -> DataFrame:
+    """Per fetch, the results that the service announced against those on its readable pages.
+
+    A past year lands once and for good, so one that lost a page would keep its gap unnoticed.
+    """
+    announced = F.get_json_object("body", "$.metadata.resultset.count").try_cast("bigint")
+    readable = F.col("results").isNotNull()
+    return (
+        pages.withColumn("results", _result_count())
+        .groupBy("station", "request_year", "fetched_at")
+        .agg(
+            F.count("*").alias("page_count"),
+            F.count_if(~readable).alias("unreadable_pages"),
+            F.max(F.when(readable, announced)).alias("announced_results"),
+            F.coalesce(F.sum("results"), F.lit(0)).alias("received_results"),
+        )
+        .withColumn("is_complete", F.expr("announced_results <=> received_results"))
+    )
+
+
 def land_years(
     readings: DataFrame, year: Column, folder: Folder, current_year: int
 ) -> dict[int, int]:
@@ -78,6 +96,11 @@ def read_years(folder: Folder, schema: str) -> DataFrame:
     return folder.spark.read.schema(schema).json(paths)
 
 
+def _result_count() -> Column:
+    """The number of a page's results, whose content is skipped. Null if it is unreadable."""
+    return F.array_size(parse_field(F.col("body"), "results", "array<struct<>>"))
+
+
 def _landed_years(folder: Folder) -> list[int]:
     years = (int(name.removeprefix(_YEAR)) for name in folder.names(_YEAR))
     return [year for year in years if _versions(folder, year).current()]

@@ -136,14 +136,15 @@ class VersionedTable:
         unless ``touches`` says which ones may hold its key.
         """
         if not self.manifest().partitions:
-            self.replace(changes, progress)
+            self.replace(self._in_few_files(changes), progress)
             return
         partition = F.col(self.entry.partition_by)
         changes = changes.persist()
         try:
             values = changes.select(partition if touches is None else touches).distinct()
             touched = [value for (value,) in values.collect()]
-            merged = combine(self.read().where(partition.isin(touched)), changes)
+            stored = self.read().where(partition.isin(touched))
+            merged = self._in_few_files(combine(stored, changes))
             self.replace_partitions(merged, progress, emptied={str(value) for value in touched})
         finally:
             changes.unpersist()
@@ -177,6 +178,10 @@ class VersionedTable:
             manifest.write_to(staged)
         self._announce(manifest)
 
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Keep each task from writing a sliver of each partition. Large ones are still split."""
+        return rows.hint("rebalance", self.entry.partition_by)
+
     def _announce(self, manifest: Manifest) -> None:
         self.register()
         self._recent_states.append(manifest.versions_in_use())

@@ -62,6 +62,17 @@ def test_the_funnel_agrees_with_the_reasons(raw):
     assert remaining == len(CASES) - len(faults)
 
 
+def test_a_delivery_is_audited_by_its_folder_and_not_by_its_pickups(spark):
+    pickups = ["2023-12-31 23:59", "2024-01-19 18:00", "2024-02-01 00:00", "2009-01-01 00:00"]
+    rows = [trip(pickup, file_year=2024, file_month=1) for pickup in pickups]
+    rows.append(trip(file_month=2, tpep_pickup_datetime=None))
+    audit = trips.delivery_audit(frame(spark, feeds.TRIPS.schema, rows), SETTINGS)
+    assert lookup(audit, "file_month", *audit.columns[2:]) == {
+        1: (4, 3, 75, 1, 1, date(2023, 12, 31), date(2024, 2, 1)),
+        2: (1, 0, 0, 0, 0, None, None),
+    }
+
+
 def test_the_trip_id_hashes_the_identifying_columns_and_skips_a_missing_vendor(spark):
     rows = [trip(), trip(payment_type=2), trip("2024-01-19 18:10:00.250", vendorid=None)]
     texts = {

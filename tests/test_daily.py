@@ -40,6 +40,7 @@ COUNTS = {
     "silver_sports_events": 1,
     "silver_venue_catchment": 2,
     "gold_zone_hour_rollup": 2,
+    "gold_borough_day_rollup": 1,
     "gold_demand_baseline": 2,
     "gold_weather_impact": 2,
     "gold_event_trend": 20,
@@ -53,6 +54,7 @@ def inputs(extracts):
         taxi_trips=[trip(), trip("2024-01-19 22:00"), trip(minutes=0)],
         weather_readings=readings(PRCP=1.0, SNOW=0.0),
         sports_events=[game()],
+        ride_requests=[request(request_id="extracted")],
     )
 
 
@@ -106,7 +108,8 @@ def test_layers_run_alone_and_views_follow_without_being_published_again(spark,
         run_daily(landed, ["gold"])
     for layer in ("bronze", "silver", "gold"):
         with_another_catalog = reopened(landed, namespaces=Namespaces.prefixed(f"t{uuid4().hex}"))
-        assert {report.table.layer for report in run_daily(with_another_catalog, [layer])} == {layer}
+        reports = run_daily(with_another_catalog, [layer])
+        assert {report.table.layer for report in reports} == {layer}
     assert bag(publish_view(landed, "view_executive_kpis"), "total_trips") == {2: 1}
 
     backfill.land(landed, feeds.TRIPS, frame(spark, feeds.TRIPS.schema, [trip("2024-02-01 08:00")]))
@@ -148,12 +151,16 @@ def test_the_command_line_goes_from_extracts_to_reports(spark, lake, inputs, tmp
     run("rebuild quarantine_trips silver_trips_clustered")
     run("merge-months")
     drop_file(lake, feeds.REQUEST_FILES, "1.json", [request("2025-01-17T18:05:00")] * 2)
+    run(f"land-requests {inputs}")
     run("live --also live_unique_requests live_closed_windows bronze_request_files")
 
     published, described = run("views"), run("describe")
     assert [view for view in VIEWS if view not in published] == []
     assert [name for name in tables.BY_NAME if name not in described] == []
     assert "bronze_zones/version=1" in run("superseded")
+    unique = lake.read(tables.live_unique_requests)
+    assert bag(unique, "request_id", "delivery_count") == {("r1", 2): 1, ("extracted", 1): 1}
+    assert "Historical sample" in run("report view_executive_kpis")
     assert "Snow" in run("report dq_weather_by_condition")
     assert "1.json" in run("report dq_request_file_audit")
     assert "Highmarket" in run("report dash_demand_ratio_rank")

@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from math import ceil
 
 import pytest
 
+from kerbflow.operators import demand
 from kerbflow.operators.joins import join_during
 from kerbflow.queries import gold, studies, views
 from tests.compare import bag, lookup
@@ -39,6 +41,23 @@ def test_the_baseline_weighs_every_observed_hour_the_same(spark, extracts):
     }
 
 
+def test_slot_percentiles_are_exact_for_any_number_of_days_and_with_ties(spark):
+    chance = random.Random(5)
+    slots = {days: sorted(chance.choices(range(1, 2 * days), k=days)) for days in range(1, 61)}
+    rows = [
+        dict.fromkeys(demand.SLOT, days) | {"trip_count": count}
+        for days, counts in slots.items()
+        for count in counts
+    ]
+    hours = frame(spark, ", ".join(f"{name} int" for name in rows[0]), rows)
+    quantiles = demand.slot_quantile(0.5).alias("p50"), demand.slot_quantile(0.9).alias("p90")
+    found = demand.ranked_in_slot(hours).groupBy("pickup_hour").agg(*quantiles)
+    assert lookup(found, "pickup_hour", "p50", "p90") == {
+        days: (counts[ceil(days / 2) - 1], counts[ceil(9 * days / 10) - 1])
+        for days, counts in slots.items()
+    }
+
+
 def test_the_zero_filled_baseline_counts_the_days_on_which_others_had_trips(spark, extracts):
     slots = studies.demand_baseline_zero_filled(spark, extracts(taxi_trips=TRIPS))
     assert lookup(slots, "pickup_location_id", *slots.columns[4:]) == {
@@ -60,7 +79,10 @@ def test_an_hour_appears_once_per_station_and_once_without_weather(spark, extrac
 
 
 def test_a_bucket_takes_the_clock_hour_in_which_it_starts(spark, extracts):
-    schedule = [game("busy", "2024-01-19T19:05:00-05:00"), game("idle", "2025-01-10T19:00:00-05:00")]
+    schedule = [
+        game("busy", "2024-01-19T19:05:00-05:00"),
+        game("idle", "2025-01-10T19:00:00-05:00"),
+    ]
     folder = extracts(taxi_trips=TRIPS, sports_events=schedule)
     last_hour_before = "venue_catchment_location_id = 1 AND relative_hour_from_start = -1"
 

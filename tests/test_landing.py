@@ -1,13 +1,15 @@
-"""Landing trips, weather and schedules. The responses, also the broken ones, are made up."""
+"""Landing trips, requests, weather and schedules. All responses are made up for the tests."""
 
 import json
 from hashlib import sha256
 
 import pytest
 
+from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.plans import backfill
-from kerbflow.queries import landing
-from kerbflow.sources import feeds, trip_files, weather_files
+from kerbflow.queries import landing, quality
+from kerbflow.sources import feeds, request_files, trip_files, weather_files
+from kerbflow.sources.extracts import Extracts
 from kerbflow.sources.landing import EmptyDelivery
 from kerbflow.storage.folders import Folder
 from tests.compare import bag, duckdb_over, lookup
@@ -38,7 +40,8 @@ def arena_event(event_id="1", date="2024-01-20T00:30Z", venue="Lantern Hall", si
         for side, name in sides or [("home", "Comets"), ("away", "Voles")]
     ]
     competition = {"date": "2024-07-01T23:00Z", "venue": {"fullName": venue}}
-    return {"id": event_id, "date": date, "competitions": [competition | {"competitors": competitors}]}
+    competition["competitors"] = competitors
+    return {"id": event_id, "date": date, "competitions": [competition]}
 
 
 def response(fetch_id, body, feed="arena"):
@@ -67,7 +70,8 @@ def test_a_month_lands_once_and_the_inventory_matches_the_files(lake):
     folder = lake.landing.folder_of(feeds.TRIPS)
     assert (folder / "year=2023/month=01").exists()
     inventory = trip_files.inventory(folder)
-    assert lookup(inventory, "file_year", "month_count", "row_count") == {2023: (2, 3), 2024: (1, 1)}
+    per_year = lookup(inventory, "file_year", "month_count", "row_count")
+    assert per_year == {2023: (2, 3), 2024: (1, 1)}
     for year in inventory.collect():
         files = list(local_path(folder).glob(f"year={year.file_year}/*/*.parquet"))
         assert year.file_count == len(files)
@@ -108,6 +112,48 @@ def test_the_current_year_takes_its_last_fetch_and_a_past_year_its_first(spark,
     assert bag(landed, "page_id", "result_no", "obs_value") == dict.fromkeys(expected, 1)
 
 
+def test_a_result_of_the_wrong_shape_costs_only_its_own_values(spark, extracts):
+    results = [{"value": 1}, {"value": "2.5"}, {"value": "trace", "station": "A"}, 17, None]
+    odd = page(1, 2024, 10, body=json.dumps({"results": results}))
+    landed = landing.land_weather_pages(spark, extracts(weather_pages=[odd]))
+    assert lookup(landed, "result_no", "station", "obs_value") == {
+        1: (None, 1),
+        2: (None, 2.5),
+        3: ("A", None),
+        4: (None, None),
+        5: (None, None),
+    }
+
+
+def test_a_fetch_is_complete_only_with_all_the_results_that_it_announced(spark, extracts):
+    def part(page_id, day, size):
+        body = {"metadata": {"resultset": {"count": 3}}, "results": [{}] * size}
+        return page(page_id, 2024, day, body=json.dumps(body))
+
+    cut_off = page(4, 2024, 11, body='{"metadata": {"resultset": {"count": 9}}, "results": [')
+    pages = [part(1, 10, 2), part(2, 10, 1), part(3, 11, 2), cut_off, page(5, 2024, 12, body=None)]
+    audit = quality.dq_weather_fetches(spark, extracts(weather_pages=pages))
+    assert lookup(audit, "fetched_at", *audit.columns[3:]) == {
+        at("2025-01-10"): (2, 0, 3, 3, True),
+        at("2025-01-11"): (2, 1, 3, 2, False),
+        at("2025-01-12"): (1, 1, None, 0, False),
+    }
+
+
+def test_requests_come_back_from_their_files_and_land_only_once(spark, samples, lake, monkeypatch):
+    monkeypatch.setattr(request_files, "LINES_PER_FILE", 100)
+    sample = Extracts(spark, samples / "sf0.001")
+    requests = sample.read(feeds.REQUESTS)
+    for extract in (requests.where("landed_at < '2025-01-18'"), requests, requests):
+        backfill.land(lake, feeds.REQUESTS, extract)
+    landed, expected = lake.landing.ride_requests(), sample.ride_requests()
+    assert bag(without_bookkeeping(landed)) == bag(without_bookkeeping(expected))
+    assert len(lake.landing.folder_of(feeds.REQUEST_FILES).names()) == 2
+
+    sizes = bag(landing.land_request_files(spark, sample.folder), "record_count")
+    assert (max(sizes), sum(sizes.elements())) == (100, requests.count())
+
+
 def test_a_later_run_replaces_the_current_year_and_leaves_past_years(spark, lake):
     def land(*pages):
         return backfill.land_weather_pages(lake, frame(spark, feeds.WEATHER_PAGES.schema, pages))
@@ -124,7 +170,9 @@ def test_arena_responses_give_the_teams_home_games(spark, extracts, caplog):
         arena_event("away", sides=[("home", "Voles"), ("away", "Comets")]),
         arena_event("plain", venue="LANTERN HALL by Sponsor"),
         arena_event("undated", date=None, venue=""),
-        arena_event("moved", venue="Far Dome", sides=[("away", "A"), ("home", "Comets"), ("away", "B")]),
+        arena_event(
+            "moved", venue="Far Dome", sides=[("away", "A"), ("home", "Comets"), ("away", "B")]
+        ),
         arena_event("", sides=[("home", "Comets")]),
         arena_event("still 2019", date="2020-01-01T04:59Z"),
         arena_event("still 2025", date="2026-01-01T04:59Z"),

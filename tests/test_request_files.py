@@ -3,7 +3,7 @@
 import json
 import random
 
-from kerbflow.functions.json_text import parse_object
+from kerbflow.functions.json_text import parse_field, parse_object
 from kerbflow.sources import feeds, request_files
 from tests.compare import bag, lookup
 from tests.rows import at, evaluate, frame
@@ -48,6 +48,9 @@ def test_a_text_counts_as_an_object_exactly_when_the_standard_says_so(spark):
         found = evaluate(spark, "string", texts, lambda text: parse_object(text, only).isNotNull())
         assert [text for text, ok in zip(texts, found) if ok != is_json_object(text)] == []
 
+    ids = evaluate(spark, "string", texts, lambda text: parse_field(text, "id", "string"))
+    assert ids == [json.loads(text).get("id") if is_json_object(text) else None for text in texts]
+
 
 def test_blank_lines_are_counted_but_not_kept_and_malformed_ones_keep_their_text(spark):
     body = '{"request_id": "a"}\r\n\n \t\n{"request_id": "b\n17\n{"Request_Id": "c", "new": {}}'

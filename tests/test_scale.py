@@ -56,6 +56,14 @@ def trip_scans(plan):
     return [line for line in plan if "FileScan" in line and "taxi_trips" in line]
 
 
+def paths_to_the_trips(node) -> list[list[str]]:
+    """For each scan of the trips, the names of the operators from it up to ``node``."""
+    children = [node.children().apply(n) for n in range(node.children().size())]
+    if not children:
+        return [[node.nodeName()]] if "taxi_trips" in node.toString() else []
+    return [[*path, node.nodeName()] for child in children for path in paths_to_the_trips(child)]
+
+
 @pytest.mark.parametrize("table", OVER_TRIPS, ids=lambda table: table.name)
 def test_trips_are_scanned_once_filtered_early_and_joined_on_keys(sandbox, table):
     plan = executed_plan(sandbox.read(table))
@@ -68,7 +76,12 @@ def test_trips_are_scanned_once_filtered_early_and_joined_on_keys(sandbox, table
 
 @pytest.mark.parametrize(
     "query",
-    [quality.dq_trip_funnel, studies.demand_baseline_zero_filled, studies.event_trend_exact_buckets],
+    [
+        quality.dq_trip_funnel,
+        quality.dq_trip_deliveries,
+        studies.demand_baseline_zero_filled,
+        studies.event_trend_exact_buckets,
+    ],
 )
 def test_a_report_scans_trips_once_and_joins_no_names_that_it_does_not_show(spark, sandbox, query):
     plan = executed_plan(query(spark, sandbox))
@@ -82,6 +95,27 @@ def test_cleaning_shuffles_no_trips(sandbox):
     assert "Exchange" not in "".join(above_the_trips)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.dq_od_top_flows,
+        quality.dq_event_trend_by_phase,
+        quality.dq_weather_impact_by_condition,
+        quality.dq_clean_trip_profile,
+        quality.dq_repeated_trip_ids,
+        studies.event_trend_exact_buckets,
+        studies.approx_distinct_trips,
+        studies.surge_episodes,
+    ],
+)
+def test_trips_are_combined_before_their_first_shuffle(spark, samples, query):
+    """Checked on the plan as it starts, because a shuffle that has begun is not taken back."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        planned = query(spark, str(samples / "sf0.1"))._jdf.queryExecution().executedPlan()
+    (path,) = paths_to_the_trips(planned.initialPlan())
+    assert path[path.index("Exchange") - 1].endswith("Aggregate"), path
+
+
 @pytest.mark.parametrize("table", OVER_TRIPS, ids=lambda table: table.name)
 def test_nothing_depends_on_a_lookup_being_small(spark, sandbox, table):
     expected = duckdb_over(sandbox.inputs.folder).sql(duckdb_sql(table.name)).to_arrow_table()
@@ -99,15 +133,18 @@ def test_a_computed_side_is_broadcast_only_if_it_measures_small(spark, max_bytes
         assert joined.count() == 100
 
 
-def test_json_is_parsed_once_per_plan(sandbox):
+def test_json_and_times_are_parsed_once_per_plan(sandbox):
     files, pages = sandbox.inputs.request_files(), sandbox.inputs.read(feeds.WEATHER_PAGES)
-    for rows in (
-        request_files.sound_requests(files),
-        request_files.infer_fields(files),
-        weather_files.readings_from_pages(pages, 2025),
-    ):
+    for rows in (request_files.sound_requests(files), request_files.infer_fields(files)):
         assert "".join(executed_plan(rows)).count("from_json(") == 1
 
+    plan = "".join(executed_plan(weather_files.readings_from_pages(pages, 2025)))
+    _, typed, fallback = plan.split("from_json(")
+    assert "coalesce(transform(array(from_json(" in plan
+    assert "VariantType" not in typed and "VariantType" in fallback
+
+    assert "".join(executed_plan(tables.counts_in_horizon(sandbox))).count("RLIKE(") == 1
+
 
 def test_the_clustered_layout_changes_no_row_and_lets_a_date_filter_skip_files(spark, sandbox):
     groups = silver.trips_clustered_layout(spark, sandbox)

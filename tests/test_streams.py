@@ -4,7 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from threading import Event
 
 import pyarrow.parquet as pq
@@ -75,7 +75,8 @@ def test_upserts_do_not_depend_on_order_batches_or_stops(spark, samples, extract
 
 
 def test_the_live_job_does_not_depend_on_order_batches_or_stops(spark, samples, extracts):
-    folder = extracts(**{feed.name: sample_rows(samples, feed.name) for feed in backfill.DAILY_FEEDS})
+    history = {feed.name: sample_rows(samples, feed.name) for feed in backfill.DAILY_FEEDS}
+    folder = extracts(**history)
     lake = Sandbox(spark, folder, SETTINGS)
     lake.rebuild(tables.gold_demand_baseline)
     for number, rows in enumerate(shuffled_thirds(samples)):
@@ -146,7 +147,7 @@ def test_the_continuous_job_follows_files_as_they_land(spark, built_lake):
     job.result()
     assert spark.streams.active == []
     enriched = spark.table(lake.sql_name(tables.silver_ride_requests))
-    assert bag(enriched, "event_date", "pickup_zone") == {(at("2025-01-18").date(), "Highmarket"): 3}
+    assert bag(enriched, "event_date", "pickup_zone") == {(date(2025, 1, 18), "Highmarket"): 3}
 
     two_days_on = reopened(lake, settings=replace(SETTINGS, as_of=at("2025-01-20 18:00")))
     LiveJob(two_days_on).catch_up()

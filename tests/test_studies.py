@@ -68,7 +68,9 @@ def test_one_more_step_leaves_the_steady_state_unchanged(spark, direct_solve_max
     counts = np.zeros((9, 9))
     np.add.at(counts, tuple(zip(*routes, strict=True)), 1)
     demand = counts.sum(axis=1) / len(routes)
-    step = np.array([0.85 * row / row.sum() + 0.15 * demand if row.any() else demand for row in counts])
+    step = np.array(
+        [0.85 * row / row.sum() + 0.15 * demand if row.any() else demand for row in counts]
+    )
     np.testing.assert_allclose(shares.pickup_share, demand)
     np.testing.assert_allclose(shares.steady_share @ step, shares.steady_share, atol=1e-9)
     assert shares.steady_share.sum() == pytest.approx(1)
@@ -173,4 +175,5 @@ def test_the_forecast_learns_weather_and_games_and_never_sees_the_future(spark,
 def test_the_forecast_copes_with_next_to_no_history(spark, extracts, history, expected):
     rows = [trip("2023-05-01 10:00")] * history + [trip(origin=999)]
     found = studies.demand_forecast(spark, extracts(taxi_trips=rows))
-    assert list(bag(found, "baseline_trip_count", "predicted_trip_count")) == [pytest.approx(expected)]
+    (estimates,) = bag(found, "baseline_trip_count", "predicted_trip_count")
+    assert estimates == pytest.approx(expected)

@@ -7,7 +7,7 @@ import pytest
 
 from kerbflow import Sandbox
 from kerbflow.plans import tables
-from kerbflow.queries import questions, studies
+from kerbflow.queries import quality, questions, studies
 from tests.compare import bag, lookup
 from tests.rows import SETTINGS, at, game, readings, request, trip
 
@@ -93,7 +93,10 @@ def test_a_game_is_related_only_if_its_window_holds_the_whole_quarter_hour(spark
             game("until 15:40", "2025-01-18T09:10:00-05:00"),
             game("from 15:05", "2025-01-18T19:05:00-05:00"),
         ],
-        weather_readings=readings("2025-01-18", "A", PRCP=1.0) + readings("2025-01-18", "B", PRCP=0),
+        weather_readings=[
+            *readings("2025-01-18", "A", PRCP=1.0),
+            *readings("2025-01-18", "B", PRCP=0.0),
+        ],
     )
     alerts = Sandbox(spark, folder, SETTINGS).read(tables.live_surge_alerts)
     assert bag(alerts, "window_start_ts", "related_event_id", "event_phase") == {
@@ -117,3 +120,29 @@ def test_a_run_of_surges_ends_at_a_normal_or_an_empty_window(spark, extracts):
         1: (at("2025-01-18 17:15"), 0),
         2: (at("2025-01-18 17:45"), 0),
     }
+
+
+def test_touching_surges_are_one_episode_and_any_gap_starts_another(spark, extracts):
+    rows = [
+        *requests_at(1, at_1445=2, at_1500=5, at_1515=1, at_1530=2),
+        *requests_at(2, at_1500=2, at_1530=3),
+    ]
+    schedule = [game(start="2025-01-18T19:00:00-05:00")]
+    folder = extracts(taxi_trips=NORMAL, ride_requests=rows, sports_events=schedule)
+    episodes = {
+        (row.pickup_location_id, f"{row.episode_start_ts:%H%M}-{row.episode_end_ts:%H%M}"): row[5:]
+        for row in studies.surge_episodes(spark, folder).collect()
+    }
+    assert episodes == {
+        (1, "1445-1515"): (2, 7, 5, 5, "Critical", 1),
+        (1, "1530-1545"): (1, 2, 1, 2, "Critical", 1),
+        (2, "1500-1515"): (1, 2, 1, 2, "Critical", 0),
+        (2, "1530-1545"): (1, 3, 2, 3, "Critical", 0),
+    }
+
+
+def test_a_request_is_late_only_beyond_the_allowed_wait(spark, extracts):
+    times = ["18T18:00:01", "18T18:00:00", "18T17:50:00", "18T17:49:59", "17T17:59:59"]
+    rows = [request(f"2025-01-{time}") for time in times] + [request("pending")]
+    (day,) = quality.dq_request_lateness(spark, extracts(ride_requests=rows)).collect()
+    assert day[1:] == (6, 1, 1, 2, 1, 17520.2, 86401)
