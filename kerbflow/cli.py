@@ -48,7 +48,7 @@ def _land_requests(lake: Lakehouse, options: Namespace) -> None:
 
 def _land_weather(lake: Lakehouse, options: Namespace) -> None:
     """Turn the responses saved in landing/weather_pages into yearly files of readings."""
-    backfill.land_weather_pages(lake, lake.landing.read(feeds.WEATHER_PAGES))
+    backfill.land_weather_pages(lake, lake.landing.read(feeds.WEATHER_PAGES), options.reopen)
 
 
 def _land_schedule(lake: Lakehouse, options: Namespace) -> None:
@@ -136,7 +136,9 @@ def _parser() -> ArgumentParser:
 
     for name, run in (("land", _land), ("land-requests", _land_requests)):
         command(name, run).add_argument("extracts", help="the folder of Parquet extracts")
-    command("land-weather", _land_weather)
+    command("land-weather", _land_weather).add_argument(
+        "--reopen", nargs="+", type=int, default=[], metavar="YEAR", help="replace past years too"
+    )
     command("land-schedule", _land_schedule)
 
     batch = command("daily", _daily)

@@ -1,128 +1,110 @@
 """Forecasting the demand of a zone-hour from the calendar, the weather and the games.
 
 Only hours with a trip exist in the data, so the model describes the trips beyond the first. It is
-a product of factors, each fitted to what the earlier ones leave unexplained:
-
-1. The weekday of the month, the hour of the week, the zone, and the zone's own hour. These pool
-   many slots, so they are steady where one slot has seen only a handful of trips.
-2. The day's weather and the games nearby, by Poisson regression.
-3. The slot itself.
+a Poisson model made of `FACTORS`, each fitted to what the earlier ones leave unexplained. Fitting
+one takes a single aggregation, and it stays a distributed table.
 
 A factor departs from 1 only as far as the trips behind it justify. Busy slots thus end up close to
-their own history, and quiet ones close to the pooled estimate.
+their own history, and quiet ones close to what their zone, day and hour suggest.
 
-For a slot that has been seen before, the forecast is the average of that product and the slot's
-plain mean. The two err in different ways, so their average is the safer forecast, above all when
-the history is short (Bates and Granger, 1969).
+The forecast is the average of that model and the plain baseline. The two err in different ways,
+so their average is the safer forecast, above all when the history is short (Bates and Granger,
+1969).
 """
 
 from dataclasses import dataclass
 from datetime import date
-from math import sqrt
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions import labels
 from kerbflow.operators.demand import SLOT, ZONE_HOUR
 from kerbflow.session import checkpointed
 
-_CONDITIONS = {"snow": labels.SNOW, "rain": labels.RAIN, "cold": labels.COLD, "hot": labels.HOT}
-_PHASES = {"before": labels.PRE_EVENT, "during": labels.DURING_EVENT, "after": labels.POST_EVENT}
-_GAME_FLAGS = {
-    f"{when}_game_{catchment_type}": (phase, catchment_type)
-    for when, phase in _PHASES.items()
-    for catchment_type in ("primary", "nearby")
-}
-_POOLS = {
+# Each factor with the columns that it depends on, in the order in which they are fitted.
+FACTORS = {
+    "zone_factor": ["pickup_location_id"],
     "day_factor": ["pickup_month", "pickup_day_of_week"],
     "hour_factor": ["pickup_day_of_week", "pickup_hour"],
-    "zone_factor": ["pickup_location_id"],
     "zone_hour_factor": ["pickup_location_id", "pickup_hour"],
+    "weather_factor": ["weather"],
+    "game_factor": ["game"],
+    "slot_factor": list(SLOT),
 }
-_RIDGE = 1e-3
 
-# The model starts as if it had seen this many days on which the weather made no difference.
-WEATHER_PRIOR_DAYS = 10
+# The model starts as if it had seen this many days on which weather and games made no difference.
+PRIOR_DAYS = 3
+
+# A factor takes an hour to be at most this many times as busy as the earlier ones expect. A freak
+# hour, such as one trip delivered thousands of times, would else drag along all that it shares.
+MAX_SURPRISE = 10
 
-# This many rows of a few numbers are about 10 MB. A larger table of factors is joined by shuffle.
-MAX_BROADCAST_FACTORS = 200_000
+# This many rows of a few numbers are about 10 MB. A larger factor is joined by a shuffle.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def with_conditions(
     zone_hours: DataFrame, weather: DataFrame, buckets: DataFrame, catchment: DataFrame
 ) -> DataFrame:
-    """Add the share of stations that report each condition, and flags for the games nearby."""
+    """Add the ``weather`` that most stations report, and how the hour lies to a nearby ``game``."""
     days = weather.groupBy(F.col("weather_date").alias("pickup_date")).agg(
-        *(
-            F.avg((F.col("weather_condition") == condition).cast("double")).alias(name)
-            for name, condition in _CONDITIONS.items()
-        )
+        F.mode("weather_condition", deterministic=True).alias("weather")
     )
-    hours = buckets.join(catchment, "venue_name").withColumnsRenamed(
-        dict(zip(("bucket_date", "bucket_hour", "location_id"), ZONE_HOUR, strict=True))
-    )
-    games = hours.groupBy(*ZONE_HOUR).agg(
-        *(
-            F.bool_or((F.col("event_phase") == phase) & (F.col("catchment_type") == kind))
-            .cast("double")
-            .alias(name)
-            for name, (phase, kind) in _GAME_FLAGS.items()
-        )
+    games = (
+        buckets.join(catchment, "venue_name")
+        .groupBy("bucket_date", "bucket_hour", "location_id")
+        .agg(F.max(F.concat_ws(" ", "catchment_type", "event_phase")))
+        .toDF(*ZONE_HOUR, "game")
     )
     return (
         zone_hours.join(days, "pickup_date", "left")
         .join(games, list(ZONE_HOUR), "left")
-        .fillna(0.0, [*_CONDITIONS, *_GAME_FLAGS])
+        .fillna({"weather": "unknown", "game": "none"})
     )
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A fitted model. Its tables have at most one row per slot and stay distributed."""
+    """The mean hourly count of the history, and a table for each of the `FACTORS`."""
 
     mean_count: float | None
-    pooled_factors: dict[str, DataFrame]
-    conditions_factor: Column
-    slots: DataFrame
+    factors: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, history: DataFrame) -> "DemandModel":
-        """Learn from zone-hours `with_conditions`. They are read several times."""
+        """Learn from zone-hours `with_conditions`. They are read once per factor."""
         history = history.withColumn("observed", (F.col("trip_count") - 1).cast("double"))
-        mean_count, effective_days = _extent_of(history)
-        pooled: dict[str, DataFrame] = {}
-        for name, key in _POOLS.items():
-            pooled[name] = _fit_factor(_with_expected(history, mean_count, pooled), key, name)
-        examples = _with_expected(history, mean_count, pooled)
-        conditions_factor = _fit_conditions(examples, effective_days)
-        slots = _fit_factor(
-            examples.withColumn("expected", F.col("expected") * conditions_factor),
-            list(SLOT),
-            "slot_factor",
-            F.avg("trip_count").alias("slot_mean"),
-        )
-        return cls(mean_count, pooled, conditions_factor, slots)
+        mean_count, typical_day = _level_of(history)
+        model = cls(mean_count, {})
+        for name, key in FACTORS.items():
+            # Evidence on these two comes in days, not in trips: one busy snow day proves little.
+            is_daily = name in ("weather_factor", "game_factor")
+            prior_trips = PRIOR_DAYS * typical_day if is_daily and typical_day else None
+            fitted = _fit_factor(model._with_expected(history), key, name, prior_trips)
+            model = cls(mean_count, model.factors | {name: fitted})
+        return model
 
     def predict(self, hours: DataFrame) -> DataFrame:
         """Add the plain baseline and the forecast to zone-hours `with_conditions`.
 
         The baseline is the slot's mean or, for a slot never seen, the mean of all history.
         """
-        extra = F.col("expected") * self.conditions_factor * F.coalesce("slot_factor", F.lit(1.0))
-        modelled = 1 + extra
-        return (
-            _with_expected(hours, self.mean_count, self.pooled_factors)
-            .join(self.slots, list(SLOT), "left")
-            .select(
-                *hours.columns,
-                F.coalesce("slot_mean", F.lit(self.mean_count)).alias("baseline_trip_count"),
-                ((modelled + F.coalesce("slot_mean", modelled)) / 2).alias("predicted_trip_count"),
-            )
+        baseline = F.coalesce("slot_mean", F.lit(self.mean_count))
+        modelled = 1 + F.col("expected")
+        return self._with_expected(hours).select(
+            *hours.columns,
+            baseline.alias("baseline_trip_count"),
+            ((modelled + F.coalesce(baseline, modelled)) / 2).alias("predicted_trip_count"),
         )
 
+    def _with_expected(self, hours: DataFrame) -> DataFrame:
+        """Add the trips beyond the first that the factors so far lead one to expect."""
+        expected = F.lit((self.mean_count or 1.0) - 1)
+        for name, factor in self.factors.items():
+            hours = hours.join(factor, FACTORS[name], "left")
+            expected *= F.coalesce(name, F.lit(1.0))
+        return hours.withColumn("expected", expected)
+
 
 def backtest(hours: DataFrame, first_held_out_day: date) -> DataFrame:
     """Fit on the zone-hours `with_conditions` before a day, and forecast all the later ones."""
@@ -145,69 +127,37 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _extent_of(history: DataFrame) -> tuple[float | None, float | None]:
-    """The mean count, and how many equally busy days would be as much evidence as these days."""
+def _level_of(history: DataFrame) -> tuple[float | None, float | None]:
+    """The mean hourly count, and the size of the day on which the typical trip was observed."""
     days = history.groupBy("pickup_date").agg(
         F.count("*").alias("hours"), F.sum("observed").alias("observed")
     )
-    observed = F.sum("observed")
+    observed = F.col("observed")
     return days.agg(
-        1 + observed / F.sum("hours"), F.try_divide(observed**2, F.sum(F.col("observed") ** 2))
+        1 + F.sum(observed) / F.sum("hours"), F.try_divide(F.sum(observed**2), F.sum(observed))
     ).first()
 
 
-def _with_expected(
-    hours: DataFrame, mean_count: float | None, pooled: dict[str, DataFrame]
+def _fit_factor(
+    examples: DataFrame, key: list[str], name: str, prior_trips: float | None
 ) -> DataFrame:
-    """Add the extra trips that the given pooled factors lead one to expect."""
-    expected = F.lit((mean_count or 1.0) - 1)
-    for name, factors in pooled.items():
-        hours = hours.join(factors, _POOLS[name], "left")
-        expected *= F.coalesce(name, F.lit(1.0))
-    return hours.withColumn("expected", expected).drop(*pooled)
-
-
-def _fit_factor(examples: DataFrame, key: list[str], name: str, *also: Column) -> DataFrame:
     """Per ``key``, the factor between the ``observed`` and the ``expected`` trips.
 
-    This is the empirical Bayes estimate for Poisson counts with gamma-distributed factors. How
-    far the true factors spread shows in the variance that chance alone does not explain.
+    This is the Bayes estimate for Poisson counts with gamma-distributed factors. The prior weighs
+    as much as ``prior_trips``. Without those it is learned: how far the true factors spread shows
+    in the variance that chance alone does not explain.
     """
     observed, expected = F.col("observed"), F.col("expected")
-    groups = _totals(examples, key, *also)
-    unexplained = F.sum((observed - expected) ** 2 - expected)
-    spread, size = groups.agg(
-        F.greatest(F.try_divide(unexplained, F.sum(expected**2)), F.lit(0.0)), F.count("*")
-    ).first()
+    totals: list[Column] = [
+        F.sum(F.least(observed, MAX_SURPRISE * (1 + expected))).alias("observed"),
+        F.sum(expected).alias("expected"),
+    ]
+    if name == "slot_factor":
+        totals.append(F.avg("trip_count").alias("slot_mean"))
+    groups = checkpointed(examples.groupBy(key).agg(*totals))
+    unexplained = F.try_divide(F.sum((observed - expected) ** 2 - expected), F.sum(expected**2))
+    size, learned_spread = groups.agg(F.count("*"), F.greatest(unexplained, F.lit(0.0))).first()
+    spread = 1 / prior_trips if prior_trips else learned_spread
     factor = (1 + spread * observed) / (1 + spread * expected)
     factors = groups.withColumn(name, factor).drop("observed", "expected")
-    return F.broadcast(factors) if size <= MAX_BROADCAST_FACTORS else factors
-
-
-def _totals(examples: DataFrame, key: list[str], *also: Column) -> DataFrame:
-    """The ``observed`` and ``expected`` trips per key, which is all that a Poisson fit needs."""
-    sums = (F.sum(name).alias(name) for name in ("observed", "expected"))
-    return checkpointed(examples.groupBy(key).agg(*sums, *also))
-
-
-def _fit_conditions(examples: DataFrame, effective_days: float | None) -> Column:
-    """Regress what is left on weather and games, and return the fit as an ordinary expression.
-
-    All hours of a day share its weather, so the evidence on weather comes in days, not in trips.
-    Lest one busy snow day pass for the effect of snow, the weather terms carry a penalty worth
-    `WEATHER_PRIOR_DAYS`. Scaling a feature down is how it gets a heavier penalty than the rest.
-    """
-    if effective_days is None:
-        return F.lit(1.0)
-    weather_scale = sqrt(_RIDGE * effective_days / WEATHER_PRIOR_DAYS)
-    features = [*map(F.col, _GAME_FLAGS), *(F.col(name) * weather_scale for name in _CONDITIONS)]
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="observed", offsetCol="offset", regParam=_RIDGE, tol=1e-2
-    )
-    fitted = regression.fit(
-        _totals(examples, [*_GAME_FLAGS, *_CONDITIONS]).withColumns(
-            {"offset": F.log("expected"), "features": array_to_vector(F.array(*features))}
-        )
-    )
-    terms = (x * float(weight) for x, weight in zip(features, fitted.coefficients, strict=True))
-    return F.exp(fitted.intercept + sum(terms))
+    return F.broadcast(factors) if size <= MAX_BROADCAST_ROWS else factors

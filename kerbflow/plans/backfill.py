@@ -25,7 +25,7 @@ def land(lake: Lakehouse, feed: feeds.Feed, rows: DataFrame) -> None:
     if feed == feeds.TRIPS:
         trip_files.land_months(rows, folder)
     elif feed == feeds.WEATHER:
-        weather_files.land_years(rows, _year(lake, feed), folder, lake.settings.now().year)
+        weather_files.land_years(rows, _year(lake, feed), folder, [lake.settings.now().year])
     elif feed == feeds.REQUESTS:
         request_files.land_requests(rows, lake.landing.folder_of(feeds.REQUEST_FILES))
     else:
@@ -56,12 +56,17 @@ def land_year_by_year(
         process()
 
 
-def land_weather_pages(lake: Lakehouse, pages: DataFrame) -> dict[int, int]:
-    """Land the readings in saved weather responses, and return the count of each year written."""
-    this_year = lake.settings.now().year
-    readings = weather_files.readings_from_pages(pages, this_year)
+def land_weather_pages(
+    lake: Lakehouse, pages: DataFrame, reopen: Sequence[int] = ()
+) -> dict[int, int]:
+    """Land the readings in saved weather responses, and return the count of each year written.
+
+    The current year is replaced by its latest fetch, and so are the past years in ``reopen``.
+    """
+    open_years = {lake.settings.now().year, *reopen}
+    readings = weather_files.readings_from_pages(pages, open_years)
     folder = lake.landing.folder_of(feeds.WEATHER)
-    return weather_files.land_years(readings, F.col("request_year"), folder, this_year)
+    return weather_files.land_years(readings, F.col("request_year"), folder, open_years)
 
 
 def land_schedule(lake: Lakehouse, responses: DataFrame, venues: DataFrame) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.bookkeeping import UPDATED_TS
+from kerbflow.plans.glossary import COLUMN_COMMENTS
 from kerbflow.settings import Namespaces, Settings
 from kerbflow.sources.extracts import Extracts
 from kerbflow.sources.feeds import Feed
@@ -110,7 +111,9 @@ class Lakehouse:
         """The place where a table is kept, whether or not it has been written yet."""
         if table.name not in self._storage:
             name = quote_name(self.namespace(table.layer), table.name)
-            entry = CatalogEntry(self.spark, name, table.comment, table.partition_by)
+            entry = CatalogEntry(
+                self.spark, name, table.comment, table.partition_by, COLUMN_COMMENTS
+            )
             kind = AppendedTable if table.upkeep is Upkeep.APPENDED else VersionedTable
             self._storage.setdefault(table.name, kind(self.root / table.layer / table.name, entry))
         return self._storage[table.name]

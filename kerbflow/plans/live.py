@@ -6,8 +6,8 @@ counts of the live horizon, which takes the same small effort however many reque
 """
 
 import time
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 from threading import Event, RLock
 
@@ -45,19 +45,32 @@ class LiveJob:
         self._refresh_unless_done_since(started)
 
     def run_continuously(self, interval: timedelta, stop: Event | None = None) -> None:
-        """Process requests as they arrive, until ``stop`` is set or one of the streams fails."""
+        """Process requests as they arrive, until ``stop`` is set or one of the streams fails.
+
+        A stream keeps joining the version of the zones that it started with, so the streams are
+        started again whenever the daily run has published another.
+        """
         stop = stop or Event()
+        zones = self.lake.storage(tables.silver_zones)
+        while not stop.is_set():
+            in_use = zones.manifest().version
+            with self._running(interval) as queries:
+                while not stop.wait(interval.total_seconds()):
+                    if ended := [query for query in queries if not query.isActive]:
+                        raise ended[0].exception() or RuntimeError("A live stream was stopped")
+                    if zones.manifest().version != in_use:
+                        break
+                    # The horizon moves on, and the baseline may be rebuilt, while no request comes.
+                    self._refresh_unless_done_since(time.monotonic() - 2 * interval.total_seconds())
+
+    @contextmanager
+    def _running(self, interval: timedelta) -> Iterator[list[StreamingQuery]]:
         with ExitStack() as running:
             queries = []
             for table in self.streams:
                 queries.append(self._start(table, interval))
                 running.callback(queries[-1].stop)
-            while not stop.wait(interval.total_seconds()):
-                for query in queries:
-                    if not query.isActive:
-                        raise query.exception() or RuntimeError("A live stream was stopped")
-                # The horizon moves on, and the baseline may be rebuilt, while no request comes.
-                self._refresh_unless_done_since(time.monotonic() - 2 * interval.total_seconds())
+            yield queries
 
     def _start(self, table: Table, interval: timedelta | None) -> StreamingQuery:
         after_upsert = self._refresh if table == tables.live_window_counts else None

@@ -86,20 +86,23 @@ class Landing:
 
     def request_files(self, streaming: bool = False) -> DataFrame:
         """One row per file of ride requests, with its whole text."""
+        return self._request_texts(streaming, wholetext=True)
+
+    def ride_requests(self, streaming: bool = False) -> DataFrame:
+        """One typed row per delivery of a ride request. A large file is split over many tasks."""
+        return request_files.sound_requests(self._request_texts(streaming, wholetext=False))
+
+    def _request_texts(self, streaming: bool, wholetext: bool) -> DataFrame:
         folder = self.folder_of(REQUEST_FILES).make()
-        files = self._reader(streaming).text(folder.path, wholetext=True)
+        texts = self._reader(streaming).text(folder.path, wholetext, lineSep="\n")
         modified = utc_clock(F.col("_metadata.file_modification_time"))
         return (
-            with_lineage(files)
+            with_lineage(texts)
             .withColumn("file_name", F.col("_metadata.file_name"))
             .withColumn("landed_at", utc_to_local(modified, self.time_zone))
             .withColumnRenamed("value", "body")
         )
 
-    def ride_requests(self, streaming: bool = False) -> DataFrame:
-        """One typed row per delivery of a ride request."""
-        return request_files.sound_requests(self.request_files(streaming))
-
     def _load(self, feed: Feed, folder: Folder, streaming: bool = False) -> DataFrame:
         schema, options = f"{feed.schema}, {RESCUED} string", _READ_OPTIONS.get(feed.format, {})
         return self._reader(streaming).load(folder.path, feed.format, schema, **options)

@@ -1,6 +1,7 @@
 """From the weather service's paged responses to one folder of readings per year."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ _RESULTS = "array<struct<date: string, station: string, datatype: string, value:
 _YEAR = "year="
 
 
-def readings_from_pages(pages: DataFrame, current_year: int) -> DataFrame:
+def readings_from_pages(pages: DataFrame, open_years: Collection[int]) -> DataFrame:
     """The results of one fetch per station and year, among the fetches that returned any.
 
-    The current year still changes, so its latest fetch counts. Another year is taken as it was
+    The ``open_years`` still change, so their latest fetch counts. Another year is taken as it was
     first fetched. The choice is made on the keys alone, so the bodies need not be shuffled.
     """
-    counting = F.when(F.col("request_year") == current_year, F.max("fetched_at"))
+    counting = F.when(F.col("request_year").isin(*open_years), F.max("fetched_at"))
     fetches = (
         pages.withColumn("fetched_at", F.when(_result_count() > 0, F.col("fetched_at")))
         .groupBy("station", "request_year")
@@ -49,7 +50,7 @@ def readings_from_pages(pages: DataFrame, current_year: int) -> DataFrame:
 def audit_fetches(pages: DataFrame) -> DataFrame:
     """Per fetch, the results that the service announced against those on its readable pages.
 
-    A past year lands once and for good, so one that lost a page would keep its gap unnoticed.
+    A past year lands only once, so one that lost a page keeps its gap until it is reopened.
     """
     announced = F.get_json_object("body", "$.metadata.resultset.count").try_cast("bigint")
     readable = F.col("results").isNotNull()
@@ -67,14 +68,14 @@ def audit_fetches(pages: DataFrame) -> DataFrame:
 
 
 def land_years(
-    readings: DataFrame, year: Column, folder: Folder, current_year: int
+    readings: DataFrame, year: Column, folder: Folder, open_years: Collection[int]
 ) -> dict[int, int]:
     """Write readings as JSON lines by ``year``, and return the count of each year written.
 
-    The current year is replaced; any other is left as it is once it has landed. A replacement is
-    a new version with new file names, so ingestion notices it and picks up the new days.
+    The ``open_years`` are replaced; any other is left as it is once it has landed. A replacement
+    is a new version with new file names, so ingestion notices it and picks up the new days.
     """
-    closed = [landed for landed in _landed_years(folder) if landed != current_year]
+    closed = [landed for landed in _landed_years(folder) if landed not in open_years]
     with folder.make().staging() as staged:
         due = readings.where(~year.isin(closed)).withColumn("year", year)
         due.write.partitionBy("year").json(staged.path)

@@ -1,10 +1,10 @@
 """Making stored folders queryable by name."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def quote_name(*parts: str) -> str:
@@ -32,6 +32,7 @@ class CatalogEntry:
     name: str
     comment: str
     partition_by: str | None = None
+    column_comments: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether the catalog knows the name."""
@@ -58,10 +59,17 @@ class CatalogEntry:
     def _has(self, schema: StructType) -> bool:
         return self.spark.table(self.name).schema.simpleString() == schema.simpleString()
 
+    def _described(self, schema: StructType) -> StructType:
+        def described(column: StructField) -> StructField:
+            comment = self.column_comments.get(column.name)
+            return StructField(column.name, column.dataType, True, comment and {"comment": comment})
+
+        return StructType([described(column) for column in schema.toNullable()])
+
     def _declare(self, location: str, schema: StructType, partitions: Mapping[str, str]) -> None:
         column = self.partition_by and quote_name(self.partition_by)
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CREATE TABLE {self.name} ({self._described(schema).toDDL()}) USING parquet "
             + (f"PARTITIONED BY ({column}) " if column else "")
             + f"LOCATION {quote_text(location)} COMMENT {quote_text(self.comment)}"
         )

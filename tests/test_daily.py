@@ -9,6 +9,7 @@ import pytest
 from kerbflow import Namespaces, cli
 from kerbflow.plans import backfill, tables
 from kerbflow.plans.daily import run_daily
+from kerbflow.plans.glossary import COLUMN_COMMENTS
 from kerbflow.plans.inventory import storage_details
 from kerbflow.plans.serving import VIEWS, publish_view
 from kerbflow.sources import feeds
@@ -158,6 +159,12 @@ def test_the_command_line_goes_from_extracts_to_reports(spark, lake, inputs, tmp
     assert [view for view in VIEWS if view not in published] == []
     assert [name for name in tables.BY_NAME if name not in described] == []
     assert "bronze_zones/version=1" in run("superseded")
+    assert COLUMN_COMMENTS == {
+        column.name: column.metadata["comment"]
+        for table in tables.BY_NAME.values()
+        for column in spark.table(lake.sql_name(table)).schema
+        if "comment" in column.metadata
+    }
     unique = lake.read(tables.live_unique_requests)
     assert bag(unique, "request_id", "delivery_count") == {("r1", 2): 1, ("extracted", 1): 1}
     assert "Historical sample" in run("report view_executive_kpis")

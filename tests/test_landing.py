@@ -155,14 +155,21 @@ def test_requests_come_back_from_their_files_and_land_only_once(spark, samples,
 
 
 def test_a_later_run_replaces_the_current_year_and_leaves_past_years(spark, lake):
-    def land(*pages):
-        return backfill.land_weather_pages(lake, frame(spark, feeds.WEATHER_PAGES.schema, pages))
+    def land(*pages, **options):
+        saved = frame(spark, feeds.WEATHER_PAGES.schema, pages)
+        return backfill.land_weather_pages(lake, saved, **options)
+
+    def landed_values():
+        folder = lake.landing.folder_of(feeds.WEATHER)
+        return bag(weather_files.read_years(folder, feeds.WEATHER.schema), "obs_value")
 
     assert land(page(1, 2024, 10, 1.0), page(2, 2025, 10, 2.0)) == {2024: 1, 2025: 1}
     later = land(page(3, 2024, 11, 3.0), page(4, 2025, 11, 4.0, 4.0), page(5, 2023, 11, 5.0))
     assert later == {2023: 1, 2025: 2}
-    landed = weather_files.read_years(lake.landing.folder_of(feeds.WEATHER), feeds.WEATHER.schema)
-    assert bag(landed, "obs_value") == {1.0: 1, 4.0: 2, 5.0: 1}
+    assert landed_values() == {1.0: 1, 4.0: 2, 5.0: 1}
+
+    assert land(page(1, 2024, 10, 1.0), page(3, 2024, 11, 3.0), reopen=[2024]) == {2024: 1}
+    assert landed_values() == {3.0: 1, 4.0: 2, 5.0: 1}
 
 
 def test_arena_responses_give_the_teams_home_games(spark, extracts, caplog):

@@ -1,5 +1,7 @@
 """Every query that plain SQL can state gives exactly what that SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kerbflow.queries import landing
@@ -47,16 +49,39 @@ def empty_extracts(spark, tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("empty"), taxi_zones=[], venue_catchment=[])
 
 
+def results_ahead(request, spark, folder):
+    """Start the queries of all selected tests that use a fixture, a few at a time."""
+    items = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in items]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as threads:
+        yield {name: threads.submit(run, name) for name in names}
+        threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def rough_results(request, spark, rough_extracts):
+    yield from results_ahead(request, spark, rough_extracts)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_extracts):
+    yield from results_ahead(request, spark, empty_extracts)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_on_a_sample_with_odd_rows(spark, rough_extracts, name):
+def test_on_a_sample_with_odd_rows(rough_extracts, rough_results, name):
     expected = duckdb_over(rough_extracts).sql(duckdb_sql(name)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, rough_extracts).toArrow(), expected)
+    assert_same_rows(rough_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "land_sports_schedule"])
-def test_on_empty_tables(spark, empty_extracts, name):
-    result = QUERIES[name](spark, empty_extracts).toArrow()
+def test_on_empty_tables(empty_extracts, empty_results, name):
+    result = empty_results[name].result()
     if has_sql(name):
         assert_same_rows(result, duckdb_over(empty_extracts).sql(duckdb_sql(name)).to_arrow_table())
     elif name != "table_storage_details":

@@ -138,7 +138,7 @@ def test_json_and_times_are_parsed_once_per_plan(sandbox):
     for rows in (request_files.sound_requests(files), request_files.infer_fields(files)):
         assert "".join(executed_plan(rows)).count("from_json(") == 1
 
-    plan = "".join(executed_plan(weather_files.readings_from_pages(pages, 2025)))
+    plan = "".join(executed_plan(weather_files.readings_from_pages(pages, [2025])))
     _, typed, fallback = plan.split("from_json(")
     assert "coalesce(transform(array(from_json(" in plan
     assert "VariantType" not in typed and "VariantType" in fallback

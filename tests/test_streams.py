@@ -22,7 +22,7 @@ from kerbflow.sources.extracts import Extracts
 from kerbflow.storage.folders import Folder, Versions
 from tests.compare import assert_same_rows, bag, duckdb_over, lookup
 from tests.faults import reopened, stopped_at
-from tests.rows import SETTINGS, add_to_extract, at, drop_file, request, trip
+from tests.rows import SETTINGS, add_to_extract, at, drop_file, frame, request, trip
 
 
 def sample_rows(samples, name):
@@ -159,6 +159,37 @@ def test_the_continuous_job_follows_files_as_they_land(spark, built_lake):
     }
 
 
+def test_the_continuous_job_takes_up_a_rebuilt_zone_table(spark, built_lake):
+    lake, stop = built_lake, Event()
+    enriched = lake.storage(tables.silver_ride_requests)
+
+    def runs():
+        return {query.runId for query in spark.streams.active}
+
+    def names():
+        return enriched.exists() and bag(enriched.read(), "pickup_zone")
+
+    with ThreadPoolExecutor(1) as thread:
+        job = thread.submit(LiveJob(lake).run_continuously, timedelta(seconds=1), stop)
+        try:
+            drop_file(lake, feeds.REQUEST_FILES, "1.json", [request()])
+            wait_until(lambda: names() == {"Highmarket": 1} and len(runs()) == 3, job)
+            earlier_runs, daily = runs(), reopened(lake)
+            renamed = [{"locationid": 1, "zone_name": "Newmarket"}]
+            backfill.land(daily, feeds.ZONES, frame(spark, feeds.ZONES.schema, renamed))
+            daily.ingest(tables.bronze_zones)
+            daily.rebuild(tables.silver_zones)
+            wait_until(lambda: len(runs() - earlier_runs) == 3, job)
+            drop_file(lake, feeds.REQUEST_FILES, "2.json", [request()])
+            wait_until(lambda: names() == {"Highmarket": 1, "Newmarket": 1}, job)
+        finally:
+            stop.set()
+    job.result()
+    LiveJob(lake).catch_up()
+    demand = lake.read(tables.live_demand_vs_baseline)
+    assert bag(demand, "pickup_zone", "live_request_count") == {("Newmarket", 2): 1}
+
+
 def test_one_failed_stream_ends_the_continuous_job(spark, extracts):
     lake = Sandbox(spark, extracts(ride_requests=[request()]), SETTINGS)
     with stopped_at(type(lake.storage(tables.live_window_counts)), "merge"):

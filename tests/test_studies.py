@@ -1,6 +1,7 @@
 """Estimates and models, against brute force and held-out data."""
 
 import random
+import shutil
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,8 +13,9 @@ from kerbflow.operators import circulation, forecast, games, regression
 from kerbflow.plans import tables
 from kerbflow.queries import studies
 from kerbflow.queries.crosscheck import duckdb_sql
+from kerbflow.sources import feeds
 from tests.compare import bag, duckdb_over, lookup
-from tests.rows import SETTINGS, frame, game, readings, trip
+from tests.rows import SETTINGS, add_to_extract, frame, game, readings, trip
 
 
 @pytest.fixture(scope="module")
@@ -138,6 +140,16 @@ def test_the_forecast_holds_up_against_the_plain_baseline(spark, samples, scale,
     assert errors.model_rmse < allowed * errors.baseline_rmse
 
 
+@pytest.mark.parametrize("zone", [140, 33], ids=["busy zone", "quiet zone"])
+def test_a_trip_that_makes_a_third_of_all_rows_spoils_no_forecast(spark, sample, tmp_path, zone):
+    for name in ("weather_readings", "sports_events", "venue_catchment"):
+        shutil.copy(f"{sample}/{name}.parquet", tmp_path)
+    add_to_extract(tmp_path, feeds.TRIPS, [trip("2023-06-14 04:10", origin=zone)] * 25_000)
+    shutil.copy(f"{sample}/taxi_trips.parquet", tmp_path / "taxi_trips.parquet")
+    errors = forecast.forecast_errors(studies.demand_forecast(spark, str(tmp_path))).first()
+    assert errors.model_rmse < errors.baseline_rmse
+
+
 def test_the_forecast_learns_weather_and_games_and_never_sees_the_future(spark, extracts):
     days = [date(2023, 1, 1) + timedelta(days=n) for n in range(500)]
     rainy, with_game = set(days[::3]), set(days[::5])
