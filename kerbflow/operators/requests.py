@@ -10,8 +10,6 @@ from kerbflow.functions.numbers import rounded_mean
 from kerbflow.operators.zones import with_zone
 from kerbflow.settings import Settings
 
-WINDOW_KEY = ("window_start_ts", "pickup_location_id")
-
 # Among the deliveries of a request, the first is the smallest in these columns, nulls last.
 DELIVERY_ORDER = (
     "landed_at",
@@ -46,24 +44,28 @@ def enrich_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def window_counts(requests: DataFrame, settings: Settings) -> DataFrame:
-    """Requests and fares per window and pickup zone. Requests without a time are left out.
+    """Requests and fares per window and pickup zone."""
+    return add_up_windows(in_windows(requests, settings))
 
-    On a stream this has no watermark, so a request counts however late it comes. The state is
-    one small row per window and zone, whatever the number of requests.
-    """
+
+def in_windows(requests: DataFrame, settings: Settings) -> DataFrame:
+    """What each request adds to its window and pickup zone. Those without a time add nothing."""
     window = F.window("event_ts", interval_text(settings.live_window))
-    totals = requests.groupBy(window, "pickup_location_id").agg(
-        F.count("*").alias("request_count"),
-        F.sum("estimated_fare_amount").alias("estimated_fare_total"),
-    )
-    return totals.select(
+    return requests.withColumn("window", window).select(
         F.col("window.start").alias("window_start_ts"),
         F.col("window.end").alias("window_end_ts"),
         "pickup_location_id",
-        "request_count",
-        "estimated_fare_total",
-        F.to_date("window.start").alias("_window_date"),
+        F.lit(1).alias("request_count"),
+        F.col("estimated_fare_amount").alias("estimated_fare_total"),
+    )
+
+
+def add_up_windows(parts: DataFrame) -> DataFrame:
+    """One row per window and pickup zone, from requests `in_windows` or from earlier results."""
+    totals = parts.groupBy("window_start_ts", "window_end_ts", "pickup_location_id").agg(
+        *(F.sum(name).alias(name) for name in ("request_count", "estimated_fare_total"))
     )
+    return totals.withColumn("_window_date", F.to_date("window_start_ts"))
 
 
 def closed_window_counts(requests: DataFrame, settings: Settings) -> DataFrame:

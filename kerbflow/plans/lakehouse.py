@@ -23,7 +23,7 @@ from kerbflow.storage.catalog import CatalogEntry, create_namespace, quote_name
 from kerbflow.storage.folders import Folder
 from kerbflow.storage.versioned import VersionedTable
 from kerbflow.streaming.ingest import ingest
-from kerbflow.streaming.sinks import run_to_end, start_appending, start_upserting
+from kerbflow.streaming.sinks import run_to_end, start_appending, start_summing, start_upserting
 
 Storage = VersionedTable | AppendedTable
 
@@ -35,9 +35,13 @@ class Upkeep(Enum):
     INGESTED = "extended by the new files of a feed"
     MERGED = "merged with each monthly delivery"
     APPENDED = "appended to by a stream"
+    SUMMED = "added to by each batch of a stream"
     UPSERTED = "upserted by a streaming aggregate"
 
 
+_STREAMED = (Upkeep.APPENDED, Upkeep.SUMMED, Upkeep.UPSERTED)
+
+
 @dataclass(frozen=True)
 class Table:
     """The definition of a table, the same for every lakehouse.
@@ -48,9 +52,10 @@ class Table:
         unnamed: Gives the rows as they are before the names of their zones are looked up.
         audit: Sees the rows of a rebuild before they are published, and raises to refuse them.
         feed: For an ingested table, the files that it takes in.
+        add_up: For a summed table, turns the parts that ``build`` gives into one row per key.
         upsert_key: For an upserted table, the columns that identify a row.
-        upsert_touches: Where a row can change its partition, an SQL expression that generates
-            the partitions in which it may be found.
+        upsert_touches: For an upserted table, an SQL expression that generates the partitions in
+            which an earlier state of a row may be found.
     """
 
     name: str
@@ -61,6 +66,7 @@ class Table:
     partition_by: str | None = None
     audit: Callable[["Lakehouse", DataFrame], None] | None = None
     feed: Feed | None = None
+    add_up: Callable[[DataFrame], DataFrame] | None = None
     upsert_key: tuple[str, ...] = ()
     upsert_touches: str | None = None
     unnamed: Callable[["Lakehouse"], DataFrame] | None = None
@@ -68,7 +74,7 @@ class Table:
     @property
     def streamed(self) -> bool:
         """Whether the table is kept by a stream of ride requests."""
-        return self.upkeep in (Upkeep.APPENDED, Upkeep.UPSERTED)
+        return self.upkeep in _STREAMED
 
     def require(self, *upkeeps: Upkeep) -> None:
         """Refuse to treat the table in a way that would break its own kind of upkeep."""
@@ -152,15 +158,20 @@ class Lakehouse:
         self,
         table: Table,
         interval: timedelta | None = None,
-        after_upsert: Callable[[], None] | None = None,
+        after_batch: Callable[[], None] | None = None,
     ) -> StreamingQuery:
-        """Start the stream that keeps a table. Without an ``interval`` it ends when caught up."""
-        table.require(Upkeep.APPENDED, Upkeep.UPSERTED)
+        """Start the stream that keeps a table. Without an ``interval`` it ends when caught up.
+
+        ``after_batch`` is called each time that a summed table has changed.
+        """
+        table.require(*_STREAMED)
         stream, storage = table.build(self._as_stream()), self.storage(table)
         if table.upkeep is Upkeep.APPENDED:
             return start_appending(stream, storage, interval)
-        touches = F.expr(table.upsert_touches) if table.upsert_touches else None
-        return start_upserting(stream, storage, table.upsert_key, interval, touches, after_upsert)
+        if table.upkeep is Upkeep.SUMMED:
+            return start_summing(stream, storage, table.add_up, interval, after_batch)
+        touches = F.expr(table.upsert_touches)
+        return start_upserting(stream, storage, table.upsert_key, touches, interval)
 
     def catch_up(self, table: Table) -> DataFrame:
         """Run a table's stream over the input that is there, and return all its rows."""

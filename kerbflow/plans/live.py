@@ -73,8 +73,8 @@ class LiveJob:
             yield queries
 
     def _start(self, table: Table, interval: timedelta | None) -> StreamingQuery:
-        after_upsert = self._refresh if table == tables.live_window_counts else None
-        return self.lake.start(table, interval, after_upsert)
+        after_batch = self._refresh if table == tables.live_window_counts else None
+        return self.lake.start(table, interval, after_batch)
 
     def _refresh(self) -> None:
         with self._refreshing:

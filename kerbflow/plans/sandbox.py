@@ -28,7 +28,8 @@ class Sandbox(Lakehouse):
         """A table's stored rows if it has any, else the rows that it would be given."""
         if self._has_stored(table):
             return super().read(table)
-        return table.unnamed(self) if table.unnamed and not names else table.build(self)
+        rows = table.unnamed(self) if table.unnamed and not names else table.build(self)
+        return table.add_up(rows) if table.add_up else rows
 
     def sql_name(self, table: Table) -> str:
         """The name under which SQL finds a table, which is stored first if need be."""

@@ -235,10 +235,10 @@ def silver_ride_requests(lake: Lakehouse) -> DataFrame:
     return requests.enrich_requests(_dated_requests(lake), lake.read(silver_zones))
 
 
-@_table("live", upkeep=Upkeep.UPSERTED, upsert_key=requests.WINDOW_KEY, partition_by="_window_date")
+@_table("live", upkeep=Upkeep.SUMMED, add_up=requests.add_up_windows, partition_by="_window_date")
 def live_window_counts(lake: Lakehouse) -> DataFrame:
     """Running requests and fares per window and pickup zone, corrected for late requests."""
-    return requests.window_counts(lake.read(silver_ride_requests, names=False), lake.settings)
+    return requests.in_windows(lake.read(silver_ride_requests, names=False), lake.settings)
 
 
 @_table("live", upkeep=Upkeep.APPENDED)

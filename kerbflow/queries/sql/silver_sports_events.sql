@@ -1,5 +1,18 @@
-WITH timed AS (
+WITH readable AS (
   SELECT * REPLACE (
+    regexp_extract(event_start_ts_utc, shape) AS event_start_ts_utc,
+    regexp_extract(event_start_ts_local, shape) AS event_start_ts_local,
+    regexp_extract(event_date_local, '^\d{4}-\d\d-\d\d$') AS event_date_local,
+    regexp_extract(estimated_event_end_ts_local, shape) AS estimated_event_end_ts_local
+  )
+  FROM (
+    SELECT *, '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)$' AS shape
+    FROM sports_events
+  )
+  WHERE is_home_event AND include_in_taxi_analysis
+),
+timed AS (
+  SELECT * EXCLUDE (shape) REPLACE (
     timezone('UTC', try_cast(event_start_ts_utc AS TIMESTAMPTZ)) AS event_start_ts_utc,
     timezone('America/New_York', try_cast(event_start_ts_local AS TIMESTAMPTZ))
       AS event_start_ts_local,
@@ -7,10 +20,7 @@ WITH timed AS (
     timezone('America/New_York', try_cast(estimated_event_end_ts_local AS TIMESTAMPTZ))
       AS estimated_event_end_ts_local
   )
-  FROM sports_events
-  WHERE is_home_event AND include_in_taxi_analysis
-    AND regexp_full_match(event_start_ts_local, '.{10}T.{8}(Z|[+-]..:..)')
-    AND regexp_full_match(estimated_event_end_ts_local, '.{10}T.{8}(Z|[+-]..:..)')
+  FROM readable
 )
 SELECT
   *,

@@ -1,5 +1,5 @@
 SELECT
-  try_strptime(left(obs_date, 10), '%Y-%m-%d')::DATE AS weather_date,
+  try_cast(regexp_extract(obs_date, '^\d{4}-\d\d-\d\d') AS DATE) AS weather_date,
   station AS station_id,
   coalesce(max(obs_value) FILTER (datatype = 'PRCP'), 0) AS precipitation_mm,
   precipitation_mm / 25.4 AS precipitation_inches,

@@ -22,7 +22,12 @@ _WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
 _READ_OPTIONS = {
-    "csv": {**_CSV, "multiLine": "true", "nullValue": "\0", "columnNameOfCorruptRecord": RESCUED},
+    "csv": {
+        **_CSV,
+        "multiLine": "true",
+        "nullValue": "\0null\0",
+        "columnNameOfCorruptRecord": RESCUED,
+    },
     "json": {"columnNameOfCorruptRecord": RESCUED},
 }
 

@@ -27,17 +27,42 @@ def start_appending(
     return table.start(_triggered(stream, interval), stream.schema)
 
 
+def start_summing(
+    parts: DataFrame,
+    table: VersionedTable,
+    add_up: Callable[[DataFrame], DataFrame],
+    interval: timedelta | None = None,
+    after_batch: Callable[[], None] | None = None,
+) -> StreamingQuery:
+    """Keep a table equal to ``add_up`` of a whole stream, by adding each batch to the stored sums.
+
+    The table is all the state there is, so a row counts however late it comes and yet the stream
+    remembers nothing. Only the partitions that a batch adds to are read and rewritten.
+    """
+
+    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return add_up(stored.unionByName(arrived))
+
+    def commit(batch: DataFrame, position: Progress) -> None:
+        table.merge(add_up(batch), add, position)
+        if after_batch:
+            after_batch()
+
+    table.create(add_up(parts).schema)
+    return start_committing(parts, table, commit, interval)
+
+
 def start_upserting(
     aggregate: DataFrame,
     table: VersionedTable,
     key: Sequence[str],
+    touches: Column,
     interval: timedelta | None = None,
-    touches: Column | None = None,
-    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate: insert its new rows and update changed ones.
 
-    Only the partitions with a change are rewritten; `VersionedTable.merge` explains ``touches``.
+    This is for keys that say nothing about their partition. The aggregate's state serves as the
+    index: ``touches`` generates the partitions that may hold a row, and only those are rewritten.
     """
 
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -46,8 +71,6 @@ def start_upserting(
 
     def commit(changed: DataFrame, position: Progress) -> None:
         table.merge(changed, upsert, position, touches)
-        if after_batch:
-            after_batch()
 
     table.create(aggregate.schema)
     return start_committing(aggregate, table, commit, interval, output_mode="update")

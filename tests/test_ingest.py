@@ -76,6 +76,7 @@ def test_columns_may_come_go_and_change_their_type(spark, lake, in_one_run):
 
 def test_any_text_survives_the_way_through_csv(spark, lake):
     texts = [None, "", " padded ", "N/A", "null", 'a, "b"', "back\\slash\\", "two\nlines", "#É"]
+    texts += ["two\r\nlines", "\0", "\ufeff", "long" * 20_000]
     zones = [
         {"locationid": n, "borough": text, "service_zone": text} for n, text in enumerate(texts)
     ]

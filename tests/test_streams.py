@@ -58,7 +58,7 @@ def wait_until(condition, job):
         (tables.live_unique_requests, "stream_request_dedup"),
     ],
 )
-def test_upserts_do_not_depend_on_order_batches_or_stops(spark, samples, extracts, table, name):
+def test_merges_do_not_depend_on_order_batches_or_stops(spark, samples, extracts, table, name):
     folder = extracts()
     lake = Sandbox(spark, folder, SETTINGS)
     first, second, third = shuffled_thirds(samples)
@@ -90,6 +90,20 @@ def test_the_live_job_does_not_depend_on_order_batches_or_stops(spark, samples,
         assert_as_in_sql(lake, tables.BY_NAME[name], name)
 
 
+def test_a_late_request_corrects_its_own_day_without_any_streaming_state(spark, extracts):
+    folder = extracts(ride_requests=[request(), request("2024-06-01T08:00:00")])
+    lake = Sandbox(spark, folder, SETTINGS)
+    lake.catch_up(tables.live_window_counts)
+    add_to_extract(folder, feeds.REQUESTS, [request("2024-06-01T08:14:59")])
+    stream = lake.start(tables.live_window_counts)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators == []
+    counts = lake.storage(tables.live_window_counts)
+    assert bag(counts.read(), "request_count", "estimated_fare_total") == {(1, 10): 1, (2, 20): 1}
+    assert counts.manifest().partitions == {"2025-01-18": 2, "2024-06-01": 3}
+    assert len(counts.read().inputFiles()) == 2
+
+
 def test_a_first_delivery_that_is_read_last_takes_the_place_of_the_others(spark, extracts):
     folder = extracts(ride_requests=[request(), request(), request(request_id=None)])
     lake = Sandbox(spark, folder, SETTINGS)
