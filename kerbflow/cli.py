@@ -13,11 +13,11 @@ from kerbflow.plans import backfill, daily, live, tables
 from kerbflow.plans.inventory import storage_details
 from kerbflow.plans.lakehouse import Lakehouse, Table, Upkeep
 from kerbflow.plans.monthly import merge_new_deliveries
-from kerbflow.plans.serving import publish_views
+from kerbflow.plans.serving import publish_views, register_all
 from kerbflow.queries.index import REPORTS
 from kerbflow.session import start_session
 from kerbflow.settings import City, Namespaces, Settings
-from kerbflow.sources import feeds, trip_files
+from kerbflow.sources import feeds, trip_files, weather_files
 from kerbflow.sources.extracts import Extracts
 
 _LINES_SHOWN = 100
@@ -49,6 +49,7 @@ def _land_requests(lake: Lakehouse, options: Namespace) -> None:
 def _land_weather(lake: Lakehouse, options: Namespace) -> None:
     """Turn the responses saved in landing/weather_pages into yearly files of readings."""
     backfill.land_weather_pages(lake, lake.landing.read(feeds.WEATHER_PAGES), options.reopen)
+    _show(weather_files.inventory(lake.landing.folder_of(feeds.WEATHER)).orderBy("file_year"))
 
 
 def _land_schedule(lake: Lakehouse, options: Namespace) -> None:
@@ -90,7 +91,7 @@ def _views(lake: Lakehouse, options: Namespace) -> None:
 
 def _describe(lake: Lakehouse, options: Namespace) -> None:
     """Show where and how each stored table is kept."""
-    stored = [table for table in tables.BY_NAME.values() if lake.storage(table).exists()]
+    stored = tables.stored_in(lake)
     if not stored:
         raise SystemExit(f"No table is stored in {lake.root.path}")
     storage_details(lake, stored).show(len(stored), truncate=False, vertical=True)
@@ -105,11 +106,13 @@ def _superseded(lake: Lakehouse, options: Namespace) -> None:
 
 def _report(lake: Lakehouse, options: Namespace) -> None:
     """Run a dashboard tile, a quality check, a question or a study on the stored tables."""
-    result = REPORTS[options.name](lake.spark, lake)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(REPORTS[options.name](lake.spark, lake), options.output)
+
+
+def _sql(lake: Lakehouse, options: Namespace) -> None:
+    """Run a SQL query on the stored tables and their views, such as serving.view_dim_month."""
+    register_all(lake)
+    _deliver(lake.spark.sql(options.query), options.output)
 
 
 def _parser() -> ArgumentParser:
@@ -174,7 +177,10 @@ def _parser() -> ArgumentParser:
     command("superseded", _superseded)
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
-    report.add_argument("--output", help="write the whole result to this new Parquet folder")
+    sql = command("sql", _sql)
+    sql.add_argument("query")
+    for asking in (report, sql):
+        asking.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser
 
 
@@ -187,5 +193,12 @@ def _tables(names: Sequence[str]) -> list[Table]:
     return [tables.BY_NAME[name] for name in names]
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 def _show(result: DataFrame) -> None:
     result.show(_LINES_SHOWN, truncate=False)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import wall_seconds
 from kerbflow.functions.labels import GAME_LIFT_BANDS, Bands
-from kerbflow.functions.numbers import lift_pct
-from kerbflow.operators.demand import SLOT, TRIP_MEANS, ranked_in_slot, slot_quantile
+from kerbflow.functions.numbers import lift_pct, rounded
+from kerbflow.operators.demand import SLOT, TRIP_MEANS, ZONE_HOUR, ranked_in_slot, slot_quantile
 from kerbflow.operators.games import END, GAME_COLUMNS, START
 from kerbflow.operators.joins import join_during
 from kerbflow.operators.trips import IDENTITY, distinct_trips
@@ -69,6 +69,43 @@ def demand_trend(
     )
 
 
+def lift_over_game_free_hours(
+    buckets: DataFrame, catchment: DataFrame, zone_hours: DataFrame
+) -> DataFrame:
+    """Per venue and phase, the lift over the baseline beside that over hours without any game.
+
+    The baseline contains the game hours themselves, so it hides much of the effect of a venue
+    that is in use every week. Like the baseline, this counts only hours with trips, and of those
+    only the ones whose slot has also been seen without a game.
+    """
+    game_hours = buckets.join(catchment, "venue_name").withColumnsRenamed(
+        dict(zip(("bucket_date", "bucket_hour", "location_id"), ZONE_HOUR, strict=True))
+    )
+    has_game = game_hours.groupBy(*ZONE_HOUR).agg(F.lit(True).alias("has_game"))
+    trips, slot = F.col("trip_count"), Window.partitionBy(*SLOT)
+    compared = (
+        _near_venues(zone_hours, catchment)
+        .join(has_game, list(ZONE_HOUR), "left")
+        .withColumn("usual", F.avg(trips).over(slot))
+        .withColumn("game_free", F.avg(F.when(F.col("has_game").isNull(), trips)).over(slot))
+        .where(F.col("game_free").isNotNull())
+    )
+    key = ("venue_name", "catchment_type", "event_phase")
+    sums = (F.sum(name).alias(name) for name in ("trip_count", "usual", "game_free"))
+    return (
+        compared.join(game_hours, list(ZONE_HOUR))
+        .groupBy(*key)
+        .agg(F.count("*").alias("game_hours"), *sums)
+        .select(
+            *key,
+            "game_hours",
+            "trip_count",
+            rounded(lift_pct("trip_count", "usual")).alias("demand_lift_pct"),
+            rounded(lift_pct("trip_count", "game_free")).alias("game_free_lift_pct"),
+        )
+    )
+
+
 def exact_bucket_counts(buckets: DataFrame, catchment: DataFrame, trips: DataFrame) -> DataFrame:
     """Pickups in each bucket's true time range, beside those of the clock hour in which it starts.
 
@@ -172,12 +209,16 @@ def _catchment_zones(catchment: DataFrame) -> DataFrame:
     return catchment.selectExpr("venue_name", f"location_id AS {CATCHMENT_ZONE}", "catchment_type")
 
 
+def _near_venues(zone_hours: DataFrame, catchment: DataFrame) -> DataFrame:
+    in_catchment = F.col("pickup_location_id") == F.col("location_id")
+    return zone_hours.join(catchment, in_catchment, "left_semi")
+
+
 def _catchment_slots(zone_hours: DataFrame, catchment: DataFrame) -> DataFrame:
     """Each catchment slot's baseline together with its few hours, so one join brings both."""
-    near_venue = F.col("pickup_location_id") == F.col("location_id")
     dated_hour = F.struct("pickup_date", F.struct("trip_count", *_MEANS))
     return (
-        ranked_in_slot(zone_hours.join(catchment, near_venue, "left_semi"))
+        ranked_in_slot(_near_venues(zone_hours, catchment))
         .groupBy(*SLOT)
         .agg(
             F.avg("trip_count").alias("baseline_avg_trip_count"),

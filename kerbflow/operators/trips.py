@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.bookkeeping import lineage_of
+from kerbflow.functions.clock import year_month
 from kerbflow.functions.numbers import plain_text, rounded
 from kerbflow.operators.zones import ATTRIBUTES, with_zone
 from kerbflow.settings import Settings
@@ -127,6 +128,29 @@ def rejected_trips(raw: DataFrame, settings: Settings) -> DataFrame:
     return raw.where(~_is_clean(settings)).withColumn("reasons", F.concat_ws(",", *faults))
 
 
+def reversed_charges(raw: DataFrame, settings: Settings) -> DataFrame:
+    """Per pickup month, the refunds, and the revenue of the clean trips that they take back.
+
+    A refund repeats its trip with a negative total. Cleaning rejects the refund and keeps the
+    trip, so revenue is overstated by that much. One refund cancels at most one row.
+    """
+    is_refund = F.col("total_amount") < 0
+    either_sign = _is_clean(settings, ignoring="total_invalid") & is_refund.isNotNull()
+    refunded = (
+        typed_trips(raw.where(either_sign))
+        .withColumns({"is_refund": is_refund, "total_amount": F.abs("total_amount")})
+        .groupBy(*IDENTITY)
+        .agg(F.count_if("is_refund").alias("refunds"), F.count("*").alias("row_count"))
+        .where("refunds > 0")
+    )
+    cancelled = F.least("refunds", F.col("row_count") - F.col("refunds"))
+    return refunded.groupBy(year_month(F.to_date("pickup_ts")).alias("year_month")).agg(
+        F.sum("refunds").alias("refund_rows"),
+        F.sum(cancelled).alias("cancelled_trips"),
+        rounded(F.sum(cancelled * F.col("total_amount"))).alias("overstated_revenue"),
+    )
+
+
 def rule_funnel(raw: DataFrame, settings: Settings) -> DataFrame:
     """Per rule, how many trips break it, break it first, and are left after it. One scan."""
     rules = quality_rules(settings)
@@ -176,5 +200,6 @@ def delivery_audit(raw: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _is_clean(settings: Settings) -> Column:
-    return F.expr(" AND ".join(f"({holds})" for holds in quality_rules(settings).values()))
+def _is_clean(settings: Settings, ignoring: str | None = None) -> Column:
+    rules = (holds for name, holds in quality_rules(settings).items() if name != ignoring)
+    return F.expr(" AND ".join(f"({holds})" for holds in rules))

@@ -23,15 +23,18 @@ from kerbflow.plans.lakehouse import Lakehouse
 from kerbflow.session import side_by_side
 from kerbflow.storage.catalog import quote_name, quote_text
 
-_DEFINITIONS = files(__package__) / "views"
+_DEFINITIONS = {
+    file.name.removesuffix(".sql"): file.read_text("utf-8")
+    for file in (files(__package__) / "views").iterdir()
+}
 
-VIEWS = tuple(sorted(file.name.removesuffix(".sql") for file in _DEFINITIONS.iterdir()))
+VIEWS = tuple(sorted(_DEFINITIONS))
 
 
 def publish_view(lake: Lakehouse, name: str) -> DataFrame:
     """Create or replace one of `VIEWS`, and return it as queried by its name."""
-    comment, _, query = (_DEFINITIONS / f"{name}.sql").read_text("utf-8").partition("\n")
-    used = sorted(set(re.findall(r"\{(\w+)\}", query)))
+    comment, _, query = _DEFINITIONS[name].partition("\n")
+    used = sorted(_names_in(name))
     names = dict(zip(used, side_by_side(lake.spark, partial(_sql_name, lake), used), strict=True))
     view = quote_name(lake.namespace("serving"), name)
     lake.spark.sql(
@@ -55,6 +58,19 @@ def publish_views(lake: Lakehouse, names: Iterable[str] = VIEWS) -> DataFrame:
     return union_all(probe(name) for name in names)
 
 
+def register_all(lake: Lakehouse) -> None:
+    """Tell a catalog that lacks them of every stored table, and of each view that those serve."""
+    stored = {table.name: lake.sql_name(table) for table in tables.stored_in(lake)}
+    for name in VIEWS:
+        is_known = lake.spark.catalog.tableExists(quote_name(lake.namespace("serving"), name))
+        if not is_known and _names_in(name) <= {*stored, *SQL_FUNCTIONS}:
+            publish_view(lake, name)
+
+
+def _names_in(view: str) -> set[str]:
+    return set(re.findall(r"\{(\w+)\}", _DEFINITIONS[view]))
+
+
 def _sql_name(lake: Lakehouse, name: str) -> str:
     if name not in SQL_FUNCTIONS:
         return lake.sql_name(tables.BY_NAME[name])

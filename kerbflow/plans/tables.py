@@ -34,6 +34,11 @@ class AuditFailed(ValueError):
     """A rebuilt table failed its check, so the earlier version stays in place."""
 
 
+def stored_in(lake: Lakehouse) -> list[Table]:
+    """The tables that have been written to a lakehouse."""
+    return [table for table in BY_NAME.values() if lake.storage(table).exists()]
+
+
 def _define(table: Table) -> Table:
     BY_NAME[table.name] = table
     return table

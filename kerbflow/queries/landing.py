@@ -31,6 +31,13 @@ def land_weather_pages(spark: SparkSession, source: Source) -> DataFrame:
     return weather_files.read_years(folder, weather_files.PAGE_READINGS_SCHEMA)
 
 
+def land_weather_inventory(spark: SparkSession, source: Source) -> DataFrame:
+    """Land the readings in the saved weather responses, and take the inventory by year."""
+    lake = open_source(spark, source)
+    backfill.land_weather_pages(lake, lake.inputs.read(feeds.WEATHER_PAGES))
+    return weather_files.inventory(lake.landing.folder_of(feeds.WEATHER))
+
+
 def land_sports_schedule(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the home games of both schedule feeds, each once, and read them back."""
     lake = open_source(spark, source)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.operators import profiles
 from kerbflow.operators.requests import arrival_delays
-from kerbflow.operators.trips import delivery_audit, rule_funnel
+from kerbflow.operators.trips import delivery_audit, reversed_charges, rule_funnel
 from kerbflow.plans import tables
 from kerbflow.queries.source import Source, open_source
 from kerbflow.sources import feeds, request_files, weather_files
@@ -28,7 +28,7 @@ def dq_latest_request_file(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dq_request_lateness(spark: SparkSession, source: Source) -> DataFrame:
-    """Per day, how late the ride requests arrived, to judge how long windows should stay open."""
+    """Per day, how late the ride requests arrived, to decide how long windows should stay open."""
     lake = open_source(spark, source)
     return arrival_delays(lake.read(tables.bronze_ride_requests), lake.settings)
 
@@ -89,6 +89,12 @@ def dq_repeated_trip_ids(spark: SparkSession, source: Source) -> DataFrame:
     return profiles.repeats(lake.read(tables.silver_trips, names=False))
 
 
+def dq_reversed_charges(spark: SparkSession, source: Source) -> DataFrame:
+    """Per month, the clean trips that were refunded and yet count as revenue."""
+    lake = open_source(spark, source)
+    return reversed_charges(lake.read(tables.bronze_trips), lake.settings)
+
+
 def dq_zone_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Zones per borough and service zone, and whether their ids are unique."""
     return profiles.zone_profile(open_source(spark, source).read(tables.silver_zones))

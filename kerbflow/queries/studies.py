@@ -39,6 +39,16 @@ def event_trend_exact_buckets(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def event_lift_game_free(spark: SparkSession, source: Source) -> DataFrame:
+    """The lift of games over the usual baseline, and over one that leaves the game hours out."""
+    lake = open_source(spark, source)
+    return game_impact.lift_over_game_free_hours(
+        games.hour_buckets(lake.read(tables.silver_sports_events)),
+        lake.read(tables.silver_venue_catchment, names=False),
+        lake.read(tables.gold_zone_hour_rollup, names=False),
+    )
+
+
 def surge_alert_history(spark: SparkSession, source: Source) -> DataFrame:
     """The surge rules replayed, as a batch, over all requests: surges and their causes per day."""
     lake = open_source(spark, source)

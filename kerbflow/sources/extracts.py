@@ -9,6 +9,7 @@ from kerbflow.functions.bookkeeping import with_lineage
 from kerbflow.functions.clock import parse_local_time
 from kerbflow.functions.evaluation import computed_once
 from kerbflow.sources.feeds import REQUEST_FILES, REQUESTS, TRIPS, Feed, Month
+from kerbflow.sources.trip_files import filed_under
 
 
 class Extracts:
@@ -38,11 +39,7 @@ class Extracts:
 
     def trips_of(self, months: Collection[Month]) -> DataFrame:
         """The raw trips of some deliveries. Parquet's statistics let the scan skip the others."""
-        wanted = F.lit(False)
-        for year in sorted({month.year for month in months}):
-            numbers = [month.month for month in months if month.year == year]
-            wanted |= (F.col("file_year") == year) & F.col("file_month").isin(numbers)
-        return self.read(TRIPS).where(wanted)
+        return self.read(TRIPS).where(filed_under(months))
 
     def request_files(self, streaming: bool = False) -> DataFrame:
         """One row per file of ride requests, with its whole text."""

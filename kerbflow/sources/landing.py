@@ -91,11 +91,12 @@ class Landing:
 
     def request_files(self, streaming: bool = False) -> DataFrame:
         """One row per file of ride requests, with its whole text."""
-        return self._request_texts(streaming, wholetext=True)
+        return self._request_texts(streaming, wholetext=True).withColumnRenamed("value", "body")
 
     def ride_requests(self, streaming: bool = False) -> DataFrame:
         """One typed row per delivery of a ride request. A large file is split over many tasks."""
-        return request_files.sound_requests(self._request_texts(streaming, wholetext=False))
+        lines = self._request_texts(streaming, wholetext=False).withColumnRenamed("value", "line")
+        return request_files.sound_requests(lines)
 
     def _request_texts(self, streaming: bool, wholetext: bool) -> DataFrame:
         folder = self.folder_of(REQUEST_FILES).make()
@@ -105,7 +106,6 @@ class Landing:
             with_lineage(texts)
             .withColumn("file_name", F.col("_metadata.file_name"))
             .withColumn("landed_at", utc_to_local(modified, self.time_zone))
-            .withColumnRenamed("value", "body")
         )
 
     def _load(self, feed: Feed, folder: Folder, streaming: bool = False) -> DataFrame:

@@ -21,6 +21,9 @@ from kerbflow.storage.folders import Folder
 # A file is read as one value, so those written here are kept to a few megabytes.
 LINES_PER_FILE = 10_000
 
+# The lines of a larger file are spread over the cluster before they are parsed.
+LARGE_FILE_BYTES = 4 * 2**20
+
 _UNTIL, _TIME_IN_NAME = "until-", "%Y%m%dT%H%M%S.%f"
 
 # A field has the first of these types that covers all its values, and failing that it is text.
@@ -58,34 +61,31 @@ def parse_lines(files: DataFrame) -> DataFrame:
     flagged ``is_malformed`` and keeps its text for inspection.
     """
     fields = F.col("fields")
-    values = {
-        column.name: scalar_as(fields[column.name], column.dataType)
-        for column in StructType.fromDDL(REQUESTS.schema)
-        if column.name != "landed_at"
-    }
-    values["event_ts"] = parse_local_time(values["event_ts"])
-    return _lines(files, only=values).select(
+    return _with_fields(_lines(files), _request_schema().names).select(
         "file_name",
         "line_no",
         fields.isNull().alias("is_malformed"),
-        *(value.alias(name) for name, value in values.items()),
+        *_request_values(),
         F.when(fields.isNull(), F.col("line")).alias(RESCUED),
         F.col("landed_at").alias("_landed_at"),
         *lineage_of(files),
     )
 
 
-def sound_requests(files: DataFrame) -> DataFrame:
-    """The requests in the lines that are JSON objects."""
-    lines = parse_lines(files).where(~F.col("is_malformed"))
-    return lines.drop("file_name", "line_no", "is_malformed", RESCUED)
+def sound_requests(lines: DataFrame) -> DataFrame:
+    """The requests in rows that hold one ``line`` each, where that is a JSON object."""
+    return (
+        _with_fields(lines, _request_schema().names)
+        .where(F.col("fields").isNotNull())
+        .select(*_request_values(), F.col("landed_at").alias("_landed_at"), *lineage_of(lines))
+    )
 
 
 def infer_fields(files: DataFrame) -> DataFrame:
     """Each top-level field that ever has a value: its type, its count and its first file."""
     name, kind = F.col("field_name"), F.col("kind")
     values = (
-        _lines(files)
+        _with_fields(_lines(files))
         .withColumn("field_name", F.explode(F.array_distinct(F.map_keys("fields"))))
         .select("file_name", name, kind_of(F.col("fields")[name]).alias("kind"))
     )
@@ -131,10 +131,36 @@ def _is_record(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _lines(files: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
+def _lines(files: DataFrame) -> DataFrame:
+    """The lines that are not blank, numbered. Only those of large files are shuffled."""
+
+    def lines_where(condition: Column) -> DataFrame:
+        numbered = F.posexplode(_split_body()).alias("position", "line")
+        return files.where(condition).select("*", numbered).drop("body")
+
+    is_large = F.octet_length("body") > LARGE_FILE_BYTES
     return (
-        files.select("*", F.posexplode(_split_body()).alias("position", "line"))
+        lines_where(~is_large)
+        .unionByName(lines_where(is_large).repartition("file_name", "position"))
         .where(_is_record(F.col("line")))
         .withColumn("line_no", F.col("position") + 1)
-        .withColumn("fields", computed_once(parse_object(F.col("line"), only)))
     )
+
+
+def _with_fields(lines: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
+    return lines.withColumn("fields", computed_once(parse_object(F.col("line"), only)))
+
+
+def _request_schema() -> StructType:
+    """The fields that a sender writes. The time of arrival is not one of them."""
+    columns = StructType.fromDDL(REQUESTS.schema)
+    return StructType([column for column in columns if column.name != "landed_at"])
+
+
+def _request_values() -> list[Column]:
+    values = {
+        column.name: scalar_as(F.col("fields")[column.name], column.dataType)
+        for column in _request_schema()
+    }
+    values["event_ts"] = parse_local_time(values["event_ts"])
+    return [value.alias(name) for name, value in values.items()]

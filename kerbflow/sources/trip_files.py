@@ -30,15 +30,22 @@ def landed_months(folder: Folder) -> dict[Month, str]:
     }
 
 
+def filed_under(months: Collection[Month]) -> Column:
+    """Whether a raw trip is from one of these deliveries, in a form that reaches the scan."""
+    found = F.lit(False)
+    for year in sorted({month.year for month in months}):
+        numbers = [month.month for month in months if month.year == year]
+        found |= (F.col("file_year") == year) & F.col("file_month").isin(numbers)
+    return found
+
+
 def land_months(trips: DataFrame, folder: Folder) -> list[Month]:
     """Put trips into the folders of their ``file_year`` and ``file_month``; return the new months.
 
     A month that has landed is skipped. So that a stop cannot leave a part of one, months are
     written aside and then moved into place one by one. Nothing is shuffled.
     """
-    if landed := [f"{year}/{month}" for year, month in landed_months(folder)]:
-        trips = trips.where(~F.expr("concat(file_year, '/', file_month)").isin(landed))
-    filed = trips.selectExpr(
+    filed = trips.where(~filed_under(landed_months(folder))).selectExpr(
         "* EXCEPT (file_year, file_month)",
         "file_year AS year",
         "concat(if(file_month BETWEEN 0 AND 9, '0', ''), file_month) AS month",

@@ -92,9 +92,19 @@ def land_years(
 
 def read_years(folder: Folder, schema: str) -> DataFrame:
     """The current readings of every landed year."""
-    years = (_versions(folder, year) for year in _landed_years(folder))
-    paths = [versions[versions.current()].path for versions in years]
-    return folder.spark.read.schema(schema).json(paths)
+    return folder.spark.read.schema(schema).json(_current_paths(folder))
+
+
+def inventory(folder: Folder) -> DataFrame:
+    """Readings, files and megabytes of every landed year, counted without parsing a line."""
+    lines = folder.spark.read.text(_current_paths(folder))
+    files = lines.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    year = F.regexp_extract("file_path", rf".*/{_YEAR}(-?\d+)/", 1).cast("int")
+    return files.groupBy(year.alias("file_year")).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("file_count"),
+        (F.sum("file_size") / 2**20).alias("size_mb"),
+    )
 
 
 def _result_count() -> Column:
@@ -102,6 +112,11 @@ def _result_count() -> Column:
     return F.array_size(parse_field(F.col("body"), "results", "array<struct<>>"))
 
 
+def _current_paths(folder: Folder) -> list[str]:
+    years = (_versions(folder, year) for year in _landed_years(folder))
+    return [versions[versions.current()].path for versions in years]
+
+
 def _landed_years(folder: Folder) -> list[int]:
     years = (int(name.removeprefix(_YEAR)) for name in folder.names(_YEAR))
     return [year for year in years if _versions(folder, year).current()]

@@ -73,6 +73,23 @@ def test_a_delivery_is_audited_by_its_folder_and_not_by_its_pickups(spark):
     }
 
 
+def test_a_refund_cancels_one_row_of_its_own_trip(spark):
+    def charged(times, refunds, **changes):
+        return [trip(**changes)] * times + [trip(total_amount=-12.0, **changes)] * refunds
+
+    rows = [
+        *charged(3, 1),
+        *charged(1, 2, vendorid=None),
+        *charged(1, 0, origin=7),
+        *charged(0, 1, pickup="2024-02-01 10:00"),
+        *charged(1, 1, trip_distance=0.0),
+        trip(total_amount=-5.0),
+        trip(total_amount=None),
+    ]
+    found = trips.reversed_charges(frame(spark, feeds.TRIPS.schema, rows), SETTINGS)
+    assert bag(found) == {("2024-01", 4, 2, 24): 1, ("2024-02", 1, 0, 0): 1}
+
+
 def test_the_trip_id_hashes_the_identifying_columns_and_skips_a_missing_vendor(spark):
     rows = [trip(), trip(payment_type=2), trip("2024-01-19 18:10:00.250", vendorid=None)]
     texts = {

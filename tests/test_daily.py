@@ -148,6 +148,10 @@ def test_the_command_line_goes_from_extracts_to_reports(spark, lake, inputs, tmp
     (tmp_path / "weather_pages.parquet").rename(local_path(lake.landing.folder) / "weather_pages")
     run("land-weather")
     run("daily")
+    in_another_catalog = ["--root", lake.root.path, "--prefix", f"{prefix}2", "sql"]
+    query = f"FROM {prefix}2_serving.view_dim_month NATURAL JOIN {prefix}2_silver.silver_trips"
+    cli.main([*in_another_catalog, f"SELECT month_label || ' ' || pickup_zone {query}"])
+    assert "Jan 2024 Highmarket" in capsys.readouterr().out
     run("daily --layers bronze --full-refresh bronze_zones")
     run("rebuild quarantine_trips silver_trips_clustered")
     run("merge-months")

@@ -99,6 +99,14 @@ def test_a_bucket_takes_the_clock_hour_in_which_it_starts(spark, extracts):
     assert lookup(exact, "relative_hour_from_start", *columns) == {-2: (5, 0), -1: (5, 10)}
 
 
+def test_the_game_free_lift_leaves_out_the_hours_of_every_game(spark, extracts):
+    schedule = [game(day, f"{day}T19:00:00-05:00") for day in ("2024-01-12", "2024-01-19")]
+    never_without_a_game = trip("2024-01-19 22:00")
+    folder = extracts(taxi_trips=[*TRIPS, never_without_a_game], sports_events=schedule)
+    (row,) = studies.event_lift_game_free(spark, folder).collect()
+    assert tuple(row) == ("Lantern Hall", "primary", "Pre-event", 2, 13, 62.5, 333.33)
+
+
 def test_flow_windows_include_their_start_and_not_their_end(spark, extracts):
     inbound = ["14:59:59", "15:00:00", "18:59:59", "19:00:00"]
     outbound = ["19 21:29:59", "19 21:30:00", "20 01:29:59", "20 01:30:00"]

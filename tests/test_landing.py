@@ -8,6 +8,7 @@ import pytest
 from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.plans import backfill
 from kerbflow.queries import landing, quality
+from kerbflow.queries.crosscheck import duckdb_sql
 from kerbflow.sources import feeds, request_files, trip_files, weather_files
 from kerbflow.sources.extracts import Extracts
 from kerbflow.sources.landing import EmptyDelivery
@@ -170,6 +171,15 @@ def test_a_later_run_replaces_the_current_year_and_leaves_past_years(spark, lake
 
     assert land(page(1, 2024, 10, 1.0), page(3, 2024, 11, 3.0), reopen=[2024]) == {2024: 1}
     assert landed_values() == {3.0: 1, 4.0: 2, 5.0: 1}
+    inventory = weather_files.inventory(lake.landing.folder_of(feeds.WEATHER))
+    assert lookup(inventory, "file_year", "row_count") == {2023: 1, 2024: 1, 2025: 2}
+
+
+def test_the_weather_inventory_counts_every_landed_reading(spark, samples):
+    landed = duckdb_over(samples / "sf0.01").sql(duckdb_sql("land_weather_pages"))
+    inventory = landing.land_weather_inventory(spark, str(samples / "sf0.01"))
+    expected = dict(landed.aggregate("request_year, count(*)").fetchall())
+    assert lookup(inventory, "file_year", "row_count") == expected
 
 
 def test_arena_responses_give_the_teams_home_games(spark, extracts, caplog):

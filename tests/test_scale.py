@@ -12,7 +12,7 @@ from kerbflow import Sandbox
 from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.plans import tables
-from kerbflow.queries import quality, silver, studies
+from kerbflow.queries import bronze, quality, silver, studies
 from kerbflow.queries.crosscheck import duckdb_sql
 from kerbflow.session import shared_folder
 from kerbflow.sources import feeds, request_files, weather_files
@@ -103,6 +103,8 @@ def test_cleaning_shuffles_no_trips(sandbox):
         quality.dq_weather_impact_by_condition,
         quality.dq_clean_trip_profile,
         quality.dq_repeated_trip_ids,
+        quality.dq_reversed_charges,
+        studies.event_lift_game_free,
         studies.event_trend_exact_buckets,
         studies.approx_distinct_trips,
         studies.surge_episodes,
@@ -135,7 +137,11 @@ def test_a_computed_side_is_broadcast_only_if_it_measures_small(spark, max_bytes
 
 def test_json_and_times_are_parsed_once_per_plan(sandbox):
     files, pages = sandbox.inputs.request_files(), sandbox.inputs.read(feeds.WEATHER_PAGES)
-    for rows in (request_files.sound_requests(files), request_files.infer_fields(files)):
+    for rows in (
+        request_files.sound_requests(files.withColumnRenamed("body", "line")),
+        request_files.parse_lines(files).where("NOT is_malformed"),
+        request_files.infer_fields(files),
+    ):
         assert "".join(executed_plan(rows)).count("from_json(") == 1
 
     plan = "".join(executed_plan(weather_files.readings_from_pages(pages, [2025])))
@@ -146,6 +152,21 @@ def test_json_and_times_are_parsed_once_per_plan(sandbox):
     assert "".join(executed_plan(tables.counts_in_horizon(sandbox))).count("RLIKE(") == 1
 
 
+def test_only_the_lines_of_a_large_request_file_are_spread(spark, extracts, monkeypatch):
+    monkeypatch.setattr(request_files, "LARGE_FILE_BYTES", 10_000)
+    sizes = {"small": 100, "large": 2_000}
+    files = [
+        {"file_name": name, "body": "".join(f'{{"passenger_count": {n}}}\n' for n in range(size))}
+        for name, size in sizes.items()
+    ]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        lines = bronze.bronze_request_files(spark, extracts(request_files=files))
+    assert bag(lines.where("line_no = passenger_count + 1"), "file_name") == sizes
+    written_by = lines.selectExpr("file_name", "input_file_name()").distinct()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert bag(written_by, "file_name") == {"small": 1, "large": tasks}
+
+
 def test_the_clustered_layout_changes_no_row_and_lets_a_date_filter_skip_files(spark, sandbox):
     groups = silver.trips_clustered_layout(spark, sandbox)
     stored = sandbox.read(tables.silver_trips_clustered)
