@@ -162,8 +162,6 @@ def weather_impact(
     return compared.join(weather, F.col("pickup_date") == F.col("weather_date"), "left").select(
         "pickup_date",
         *SLOT,
-        "pickup_borough",
-        "pickup_zone",
         "station_id",
         "weather_condition",
         "precipitation_inches",

@@ -25,11 +25,7 @@ _BUCKET_SLOT = ("bucket_month", "bucket_day_of_week", "bucket_hour", CATCHMENT_Z
 
 
 def demand_trend(
-    buckets: DataFrame,
-    catchment: DataFrame,
-    zone_hours: DataFrame,
-    zones: DataFrame,
-    bands: Bands = GAME_LIFT_BANDS,
+    buckets: DataFrame, catchment: DataFrame, zone_hours: DataFrame, bands: Bands = GAME_LIFT_BANDS
 ) -> DataFrame:
     """Pickups per game, catchment zone and bucket, against the baseline and the game's mean hour.
 
@@ -51,11 +47,9 @@ def demand_trend(
         }
     )
     lift_within_game = lift_pct("pickup_trip_count", "event_day_avg_hourly_trip_count")
-    return with_zone(compared, zones, "venue_catchment").select(
+    return compared.select(
         *buckets.drop("bucket_date").columns,
         CATCHMENT_ZONE,
-        "venue_catchment_borough",
-        "venue_catchment_zone",
         "catchment_type",
         "pickup_trip_count",
         *(hour[name].alias(name) for name in _MEANS),
@@ -150,14 +144,12 @@ def exact_bucket_counts(buckets: DataFrame, catchment: DataFrame, trips: DataFra
     )
 
 
-def od_flows(
-    games: DataFrame, catchment: DataFrame, trips: DataFrame, zones: DataFrame
-) -> DataFrame:
+def od_flows(games: DataFrame, catchment: DataFrame, trips: DataFrame) -> DataFrame:
     """Zone-to-zone flows into a venue's catchment before each game and out of it afterwards.
 
     The pickup time decides in both directions. A trip counts for every game that it matches, and
     a repeated trip counts once, though the means cover all its rows. Trips are read once and
-    matched on ids and times alone; names and games are attached to the finished flows.
+    matched on ids and times alone; the games are attached to the finished flows.
     """
 
     def flow_window(name: str, opens: str, closes: str) -> Column:
@@ -194,15 +186,18 @@ def od_flows(
         *(F.avg(TRIP_MEANS[name]).alias(name) for name in _MEANS),
     )
     direction = F.when(F.col("flow_window") == INBOUND, "Inbound to venue")
-    per_game = flows.join(periods, period).select(
+    return flows.join(periods, period).select(
         *GAME_COLUMNS,
         "flow_window",
         direction.otherwise("Outbound from venue").alias("flow_direction"),
         *flows.columns[len(period) :],
     )
-    for role in ("venue_catchment", "origin", "destination"):
-        per_game = with_zone(per_game, zones, role)
-    return per_game.drop("venue_catchment_borough")
+
+
+def name_flows(flows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the names of the catchment zone, the origin and the destination."""
+    flows = with_zone(flows, zones, "venue_catchment", ["zone"])
+    return with_zone(with_zone(flows, zones, "origin"), zones, "destination")
 
 
 def _catchment_zones(catchment: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Every table of the lakehouse and what it is made of.
 
 A function's name is the table's name and its docstring is the table's comment in the catalog.
+Tables are computed on the ids of zones, and get the names of those in a last step.
 """
 
 import logging
@@ -181,34 +182,45 @@ def gold_demand_baseline(lake: Lakehouse) -> DataFrame:
     return _with_pickup_zone(lake, _slot_baselines(lake))
 
 
-@_table("gold")
+def _weather_lifts(lake: Lakehouse) -> DataFrame:
+    zone_hours = lake.read(gold_zone_hour_rollup, names=False)
+    return demand.weather_impact(zone_hours, lake.read(silver_weather))
+
+
+@_table("gold", unnamed=_weather_lifts)
 def gold_weather_impact(lake: Lakehouse) -> DataFrame:
     """Each zone-hour's demand against its baseline, once per weather station of that day."""
-    return demand.weather_impact(lake.read(gold_zone_hour_rollup), lake.read(silver_weather))
+    return zones.with_zone(_weather_lifts(lake), lake.read(silver_zones), "pickup")
 
 
-@_table("gold")
-def gold_event_trend(lake: Lakehouse) -> DataFrame:
-    """Hourly pickups around each game in each catchment zone, against the baseline."""
+def _game_curves(lake: Lakehouse) -> DataFrame:
     return game_impact.demand_trend(
         games.hour_buckets(lake.read(silver_sports_events)),
         lake.read(silver_venue_catchment, names=False),
         lake.read(gold_zone_hour_rollup, names=False),
-        lake.read(silver_zones),
     )
 
 
-@_table("gold")
-def gold_event_od_flows(lake: Lakehouse) -> DataFrame:
-    """Zone-to-zone trips into a venue's catchment before each game and out of it afterwards."""
+@_table("gold", unnamed=_game_curves)
+def gold_event_trend(lake: Lakehouse) -> DataFrame:
+    """Hourly pickups around each game in each catchment zone, against the baseline."""
+    return zones.with_zone(_game_curves(lake), lake.read(silver_zones), "venue_catchment")
+
+
+def _game_flows(lake: Lakehouse) -> DataFrame:
     return game_impact.od_flows(
         lake.read(silver_sports_events),
         lake.read(silver_venue_catchment, names=False),
         lake.read(silver_trips, names=False),
-        lake.read(silver_zones),
     )
 
 
+@_table("gold", unnamed=_game_flows)
+def gold_event_od_flows(lake: Lakehouse) -> DataFrame:
+    """Zone-to-zone trips into a venue's catchment before each game and out of it afterwards."""
+    return game_impact.name_flows(_game_flows(lake), lake.read(silver_zones))
+
+
 @_table("gold", upkeep=Upkeep.MERGED, partition_by="_month")
 def gold_zone_hour_merged(lake: Lakehouse) -> DataFrame:
     """Trips and revenue per date, hour and pickup zone, extended by each monthly delivery."""

@@ -20,7 +20,8 @@ def dash_weekday_demand_alltime(spark: SparkSession, source: Source) -> DataFram
 
 def dash_event_demand_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The typical surge around each team's games, hour by hour."""
-    return charts.game_curve(open_source(spark, source).read(tables.gold_event_trend))
+    lake = open_source(spark, source)
+    return charts.game_curve(lake.read(tables.gold_event_trend, names=False))
 
 
 def dash_od_borough_matrix(spark: SparkSession, source: Source) -> DataFrame:

@@ -135,17 +135,20 @@ def dq_baseline_by_daypart(spark: SparkSession, source: Source) -> DataFrame:
 
 def dq_weather_impact_by_condition(spark: SparkSession, source: Source) -> DataFrame:
     """The city-wide effect of each weather condition on demand and speed."""
-    return profiles.impact_by_condition(open_source(spark, source).read(tables.gold_weather_impact))
+    lake = open_source(spark, source)
+    return profiles.impact_by_condition(lake.read(tables.gold_weather_impact, names=False))
 
 
 def dq_event_trend_by_phase(spark: SparkSession, source: Source) -> DataFrame:
     """Demand and lift before, during and after the games of each venue."""
-    return profiles.trend_by_phase(open_source(spark, source).read(tables.gold_event_trend))
+    lake = open_source(spark, source)
+    return profiles.trend_by_phase(lake.read(tables.gold_event_trend, names=False))
 
 
 def dq_od_by_window(spark: SparkSession, source: Source) -> DataFrame:
     """The total inbound and outbound game traffic of each venue."""
-    return profiles.flows_by_window(open_source(spark, source).read(tables.gold_event_od_flows))
+    lake = open_source(spark, source)
+    return profiles.flows_by_window(lake.read(tables.gold_event_od_flows, names=False))
 
 
 def dq_od_top_borough_pairs(spark: SparkSession, source: Source) -> DataFrame:

@@ -40,7 +40,7 @@ def ask_venue_surge(
     spark: SparkSession, source: Source, team: str = "Aldermoor Comets", venue: str = "Lantern Hall"
 ) -> DataFrame:
     """How does demand rise and fall around one team's games at one venue?"""
-    trend = open_source(spark, source).read(tables.gold_event_trend)
+    trend = open_source(spark, source).read(tables.gold_event_trend, names=False)
     return answers.venue_surge(trend, team, venue)
 
 

@@ -79,6 +79,10 @@ def test_trips_are_scanned_once_filtered_early_and_joined_on_keys(sandbox, table
     [
         quality.dq_trip_funnel,
         quality.dq_trip_deliveries,
+        quality.dq_baseline_by_daypart,
+        quality.dq_weather_impact_by_condition,
+        quality.dq_event_trend_by_phase,
+        quality.dq_od_by_window,
         studies.demand_baseline_zero_filled,
         studies.event_trend_exact_buckets,
     ],
