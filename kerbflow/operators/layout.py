@@ -1,9 +1,13 @@
 """Arranging trips on disk so that a filter on dates and boroughs reads little else."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.trips import trip_id
+from kerbflow.session import checkpointed
 
 # About as many clean trips as make a Parquet file of 100 MB.
 ROWS_PER_FILE = 1_000_000
@@ -14,18 +18,32 @@ def cluster_by_date_and_borough(trips: DataFrame, rows_per_file: int = ROWS_PER_
 
     A filter on dates then skips whole folders, and one on boroughs skips row groups and pages by
     their statistics. A quiet day becomes one file, sorted by borough. A day that fills several
-    files is first divided by borough, and the rebalance spreads each borough over as many tasks
-    as its measured size needs. Range partitioning could not split a run of equal trips.
+    files is divided by borough, and each borough is dealt to as many tasks as its rows need.
 
-    ``trip_id`` does not compress, so it is computed again instead of being shuffled.
+    The rows are counted because their size misleads: copies of one trip shrink to almost nothing
+    in a shuffle, so adaptive execution would leave any number of them to one task.
     """
-    # Clean trips lie within the history, so this list is at most as long as that has days.
-    days = trips.groupBy("pickup_date").count().where(F.col("count") > rows_per_file)
-    is_heavy = F.col("pickup_date").isin([day for day, _ in days.collect()])
+    groups = checkpointed(trips.groupBy("pickup_date", "pickup_borough").count())
+    (total,) = groups.agg(F.coalesce(F.sum("count"), F.lit(0))).first()
+    tasks = max(ceil(total / rows_per_file), trips.sparkSession.sparkContext.defaultParallelism)
+
+    is_heavy_day = F.sum("count").over(Window.partitionBy("pickup_date")) > rows_per_file
+    shares = groups.select(
+        F.col("pickup_date").alias("day"),
+        F.col("pickup_borough").alias("borough"),
+        F.hash("pickup_date", F.when(is_heavy_day, F.col("pickup_borough"))).alias("first_task"),
+        F.ceil(F.col("count") / rows_per_file).alias("task_count"),
+    )
+    same_group = F.expr("pickup_date = day AND pickup_borough <=> borough")
+    # The input partition tells copies apart and, unlike a random salt, is the same in a retry.
+    salt = F.hash("pickup_ts").cast("long") + F.spark_partition_id()
+    task = F.pmod(F.col("first_task") + F.pmod(salt, "task_count"), F.lit(tasks))
+
+    # ``trip_id`` does not compress, so it is computed again instead of being shuffled.
     return (
-        trips.drop("trip_id")
-        .withColumn("heavy_borough", F.when(is_heavy, F.col("pickup_borough")))
-        .hint("rebalance", "pickup_date", "heavy_borough")
+        trips.join(broadcast_if_small(shares), same_group)
+        .select(*trips.drop("trip_id").columns, task.cast("int").alias("task"))
+        .repartitionById(tasks, "task")
         .sortWithinPartitions("pickup_date", "pickup_borough", "pickup_ts")
         .withColumn("trip_id", trip_id())
         .select(trips.columns)

@@ -136,7 +136,10 @@ class VersionedTable:
         unless ``touches`` says which ones may hold its key.
         """
         if not self.manifest().partitions:
-            self.replace(self._in_few_files(changes), progress)
+            # Starting from the table keeps the write out of a stream's session, which may not
+            # be able to rebalance.
+            first_rows = self.read().unionByName(changes) if self.exists() else changes
+            self.replace(self._in_few_files(first_rows), progress)
             return
         partition = F.col(self.entry.partition_by)
         changes = changes.persist()

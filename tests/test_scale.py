@@ -1,6 +1,7 @@
 """The properties of plans and layouts that only matter once the tables are large."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date
 from types import SimpleNamespace
@@ -10,14 +11,15 @@ import pytest
 
 from kerbflow import Sandbox
 from kerbflow.functions.bookkeeping import without_bookkeeping
+from kerbflow.operators import layout
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.plans import tables
-from kerbflow.queries import bronze, quality, silver, studies
+from kerbflow.queries import bronze, live, quality, silver, studies
 from kerbflow.queries.crosscheck import duckdb_sql
 from kerbflow.session import shared_folder
 from kerbflow.sources import feeds, request_files, weather_files
 from tests.compare import assert_same_rows, bag, duckdb_over
-from tests.rows import SETTINGS, add_to_extract, local_path, trip
+from tests.rows import SETTINGS, add_to_extract, local_path, request, trip
 
 OVER_TRIPS = [
     tables.silver_trips,
@@ -190,18 +192,26 @@ def test_the_clustered_layout_changes_no_row_and_lets_a_date_filter_skip_files(s
     assert boroughs == sorted(boroughs)
 
 
-def test_the_clustered_layout_spreads_a_heavy_day_over_several_tasks(spark, extracts):
-    folder = extracts(taxi_trips=[trip("2024-01-01 10:00")])
+def test_the_clustered_layout_deals_the_copies_of_one_trip_to_several_tasks(spark, extracts):
+    quiet_day = [trip("2024-01-01 10:00", origin=zone) for zone in (1, 2, 999)]
+    folder = extracts(taxi_trips=quiet_day)
     for _ in range(8):
         add_to_extract(folder, feeds.TRIPS, [trip()] * 5_000)
-    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
-        groups = silver.trips_clustered_layout(spark, folder)
-    assert bag(groups.selectExpr("pickup_date", "trip_count", "file_count > 1")) == {
-        (date(2024, 1, 1), 1, False): 1,
-        (date(2024, 1, 19), 40_000, True): 1,
+    with configured(spark, {"spark.sql.files.minPartitionNum": 16}):
+        trips = Sandbox(spark, folder, SETTINGS).read(tables.silver_trips)
+        arranged = layout.cluster_by_date_and_borough(trips, rows_per_file=10_000)
+        per_task = bag(arranged.selectExpr("pickup_date", "spark_partition_id()"))
+    assert Counter((day, rows) for (day, _), rows in per_task.items()) == {
+        (date(2024, 1, 1), 3): 1,
+        (date(2024, 1, 19), 10_000): 4,
     }
 
 
+def test_a_small_day_of_unique_requests_is_one_file(spark, extracts):
+    folder = extracts(ride_requests=[request(request_id=str(number)) for number in range(100)])
+    assert len(live.stream_request_dedup(spark, folder).inputFiles()) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
