@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.weather import reading_date
@@ -15,17 +15,27 @@ from kerbflow.sources.extracts import Extracts
 DAILY_FEEDS = (feeds.TRIPS, feeds.ZONES, feeds.WEATHER, feeds.SCHEDULE, feeds.CATCHMENT)
 
 
-def land(lake: Lakehouse, feed: feeds.Feed, rows: DataFrame) -> None:
+def land(
+    lake: Lakehouse,
+    feed: feeds.Feed,
+    rows: DataFrame,
+    between_years: Callable[[], object] | None = None,
+) -> None:
     """Land rows in the format and the folders of their feed.
 
     Months of trips, past years of weather and ride requests that have landed are skipped. A list
     is replaced, but never by an empty one.
+
+    Trips and weather appear one year after the other. Ingesting ``between_years`` keeps every run
+    of a long backfill small, and makes the early years usable while the later ones still load.
     """
-    folder = lake.landing.folder_of(feed)
+    folder, this_year = lake.landing.folder_of(feed), lake.settings.now().year
     if feed == feeds.TRIPS:
-        trip_files.land_months(rows, folder)
+        trip_files.land_months(rows, folder, between_years)
     elif feed == feeds.WEATHER:
-        weather_files.land_years(rows, _year(lake, feed), folder, [lake.settings.now().year])
+        # An undated reading goes with the current year.
+        year = F.coalesce(F.year(reading_date()), F.lit(this_year))
+        weather_files.land_years(rows, year, folder, [this_year], between_years)
     elif feed == feeds.REQUESTS:
         request_files.land_requests(rows, lake.landing.folder_of(feeds.REQUEST_FILES))
     else:
@@ -39,23 +49,6 @@ def land_extracts(
     side_by_side(lake.spark, lambda feed: land(lake, feed, extracts.read(feed)), wanted)
 
 
-def land_year_by_year(
-    lake: Lakehouse, feed: feeds.Feed, rows: DataFrame, process: Callable[[], object]
-) -> None:
-    """Land a history of trips or weather one year at a time, and ``process`` after each.
-
-    That keeps every run to the size of a year, and the early years are usable while the later
-    ones still load. Without any rows, it still processes once.
-    """
-    year = _year(lake, feed)
-    years = sorted(value for (value,) in rows.select(year).distinct().collect())
-    for value in years:
-        land(lake, feed, rows.where(year == value))
-        process()
-    if not years:
-        process()
-
-
 def land_weather_pages(
     lake: Lakehouse, pages: DataFrame, reopen: Sequence[int] = ()
 ) -> dict[int, int]:
@@ -78,10 +71,3 @@ def land_schedule(lake: Lakehouse, responses: DataFrame, venues: DataFrame) -> i
     schedule = schedule_feeds.curate_schedule(games, venues, lake.settings)
     as_text = schedule_feeds.with_times_as_text(schedule, lake.settings.city.time_zone)
     return lake.landing.publish(feeds.SCHEDULE, as_text)
-
-
-def _year(lake: Lakehouse, feed: feeds.Feed) -> Column:
-    """The year under which a row is filed. An undated reading goes with the current one."""
-    if feed == feeds.TRIPS:
-        return F.col("file_year")
-    return F.coalesce(F.year(reading_date()), F.lit(lake.settings.now().year))

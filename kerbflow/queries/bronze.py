@@ -1,5 +1,7 @@
 """The raw tables. Each query ingests its feed through a stream and returns the stored rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.bookkeeping import without_bookkeeping
@@ -10,22 +12,22 @@ from kerbflow.queries.source import Source, open_source
 
 def bronze_trips(spark: SparkSession, extracts: str) -> DataFrame:
     """Backfill the trips: land them as monthly Parquet files, and ingest after each year."""
-    return _backfill_history(spark, extracts, tables.bronze_trips)
+    return _land_and_ingest(spark, extracts, tables.bronze_trips)
 
 
 def bronze_weather(spark: SparkSession, extracts: str) -> DataFrame:
     """Backfill the weather readings: land them as JSON lines, and ingest after each year."""
-    return _backfill_history(spark, extracts, tables.bronze_weather)
+    return _land_and_ingest(spark, extracts, tables.bronze_weather)
 
 
 def bronze_zones(spark: SparkSession, extracts: str) -> DataFrame:
     """Land the zone lookup as CSV and ingest it."""
-    return _load_list(spark, extracts, tables.bronze_zones)
+    return _land_and_ingest(spark, extracts, tables.bronze_zones)
 
 
 def bronze_sports_events(spark: SparkSession, extracts: str) -> DataFrame:
     """Land the curated game schedule as JSON lines and ingest it."""
-    return _load_list(spark, extracts, tables.bronze_sports_events)
+    return _land_and_ingest(spark, extracts, tables.bronze_sports_events)
 
 
 def bronze_ride_requests(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,14 +40,8 @@ def bronze_request_files(spark: SparkSession, source: Source) -> DataFrame:
     return without_bookkeeping(open_source(spark, source).catch_up(tables.bronze_request_files))
 
 
-def _backfill_history(spark: SparkSession, extracts: str, table: Table) -> DataFrame:
-    lake = open_source(spark, extracts)
-    history = lake.inputs.read(table.feed)
-    backfill.land_year_by_year(lake, table.feed, history, process=lambda: lake.ingest(table))
-    return without_bookkeeping(lake.read(table))
-
-
-def _load_list(spark: SparkSession, extracts: str, table: Table) -> DataFrame:
+def _land_and_ingest(spark: SparkSession, extracts: str, table: Table) -> DataFrame:
     lake = open_source(spark, extracts)
-    backfill.land(lake, table.feed, lake.inputs.read(table.feed))
-    return without_bookkeeping(lake.ingest(table))
+    ingest = partial(lake.ingest, table)
+    backfill.land(lake, table.feed, lake.inputs.read(table.feed), between_years=ingest)
+    return without_bookkeeping(ingest())

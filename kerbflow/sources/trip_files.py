@@ -2,7 +2,8 @@
 
 import logging
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -39,7 +40,9 @@ def filed_under(months: Collection[Month]) -> Column:
     return found
 
 
-def land_months(trips: DataFrame, folder: Folder) -> list[Month]:
+def land_months(
+    trips: DataFrame, folder: Folder, between_years: Callable[[], object] | None = None
+) -> list[Month]:
     """Put trips into the folders of their ``file_year`` and ``file_month``; return the new months.
 
     A month that has landed is skipped. So that a stop cannot leave a part of one, months are
@@ -53,8 +56,10 @@ def land_months(trips: DataFrame, folder: Folder) -> list[Month]:
     with folder.make().staging() as staged:
         filed.write.parquet(staged.path, partitionBy=list(_FOLDER_COLUMNS))
         months = landed_months(staged)
-        for path in months.values():
-            (staged / path).move_to(folder / path)
+        for earlier, month in pairwise([None, *sorted(months)]):
+            if between_years and earlier and earlier.year != month.year:
+                between_years()
+            (staged / months[month]).move_to(folder / months[month])
     log.info("Landed %d new months of trips", len(months))
     return sorted(months)
 

@@ -1,7 +1,7 @@
 """From the weather service's paged responses to one folder of readings per year."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +68,11 @@ def audit_fetches(pages: DataFrame) -> DataFrame:
 
 
 def land_years(
-    readings: DataFrame, year: Column, folder: Folder, open_years: Collection[int]
+    readings: DataFrame,
+    year: Column,
+    folder: Folder,
+    open_years: Collection[int],
+    between_years: Callable[[], object] | None = None,
 ) -> dict[int, int]:
     """Write readings as JSON lines by ``year``, and return the count of each year written.
 
@@ -84,6 +88,8 @@ def land_years(
         read_back = folder.spark.read.schema("value string, year int").text(staged.path)
         counts = dict(sorted(read_back.groupBy("year").count().collect()))
         for written, count in counts.items():
+            if between_years and written != min(counts):
+                between_years()
             versions = _versions(folder, written)
             (staged / f"{_YEAR}{written}").move_to(versions[versions.current() + 1])
             log.info("Landed %d weather readings for %d", count, written)

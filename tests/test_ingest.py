@@ -41,6 +41,20 @@ def test_only_new_files_are_appended_and_rows_know_their_file(lake):
         assert row._source_file.endswith(str(first)) and row._ingest_ts == ingested_at
 
 
+@pytest.mark.parametrize("table", [tables.bronze_trips, tables.bronze_weather])
+def test_a_backfill_can_be_ingested_one_year_at_a_time(spark, lake, table):
+    days = ["2022-05-01", "2022-11-01", "2023-01-01", "2024-01-01"]
+    rows = [trip(day) | readings(day, PRCP=1.0)[0] for day in days]
+    counts = []
+
+    def ingest():
+        counts.append(lake.ingest(table).count())
+
+    backfill.land(lake, table.feed, frame(spark, table.feed.schema, rows), between_years=ingest)
+    ingest()
+    assert counts == [2, 3, 4]
+
+
 @pytest.mark.parametrize("stop", STOPS)
 def test_a_stopped_ingestion_resumes_without_lost_or_doubled_rows(spark, lake, stop):
     for month in (1, 2):
