@@ -5,9 +5,9 @@ columns and the result columns after them. An input column named like a result i
 integers. Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so that executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import kerbflow
+
+# Tasks carry the code that they use, so that executors need not have the library installed.
+cloudpickle.register_pickle_by_value(kerbflow)

@@ -45,8 +45,8 @@ def looked_up(rows: DataFrame, keys: list[Column], table: DataFrame) -> tuple[Da
     each key at most. Rows without a match get null.
     """
     *names, value = (spare_name() for _ in table.columns)
-    matches = [key == F.col(name) for key, name in zip(keys, names, strict=True)]
-    return rows.join(table.toDF(*names, value), matches, "left").drop(*names), value
+    keyed = rows.withColumns(dict(zip(names, keys, strict=True)))
+    return keyed.join(table.toDF(*names, value), names, "left").drop(*names), value
 
 
 def spare_name() -> str:

@@ -10,7 +10,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.llm import decontamination, language, quality, tokenizer
+from kerbflow.llm import (
+    decontamination,
+    jaccard,
+    language,
+    main_text,
+    neighbour_graph,
+    neighbour_search,
+    personal_data,
+    quality,
+    substrings,
+    suffixes,
+    tokenizer,
+)
 from kerbflow.llm.piece_model import PieceModel, read_piece_model
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -61,6 +73,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles, and a similarity of 0.8."""
+    docs = read_table(spark, folder, "documents")
+    grouped = jaccard.group_near_duplicates(docs, threshold=0.8, shingle_words=5)
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language, and whether it was held out from fitting."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
@@ -81,6 +100,58 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the rules' spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    kinds = [rule.kind for rule in personal_data.RULES]
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, folder, "embeddings")
+    index = neighbour_graph.build_index(embeddings)
+    return neighbour_search.search(index, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article, without the furniture around it."""
+    extracted = main_text.extract_main_text(read_table(spark, folder, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared_lines")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the runs of 20 words that occurred before."""
+    cut = substrings.remove_repeated_passages(read_table(spark, folder, "documents"), min_words=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur twice."""
+    docs = read_table(spark, folder, "documents")
+    return suffixes.remove_repeated_bytes(docs, min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves this remainder. Null is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
