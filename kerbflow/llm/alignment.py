@@ -1,10 +1,27 @@
 """Longest common subsequence in linear space (Hirschberg, 1975)."""
 
+from itertools import takewhile
+from operator import eq
+
 import numpy as np
 
 
 def common_positions(ours: list[int], theirs: list[int]) -> list[int]:
-    """The positions in ``ours`` of a longest subsequence that ``theirs`` has too."""
+    """The positions in ``ours`` of a longest subsequence that ``theirs`` has too.
+
+    Of equally long ones, it is one that holds the items with which both begin and both end.
+    """
+    head = _agreeing(ours, theirs)
+    tail = _agreeing(ours[head:][::-1], theirs[head:][::-1])
+    inner = _by_halves(ours[head : len(ours) - tail], theirs[head : len(theirs) - tail])
+    return [*range(head), *(head + at for at in inner), *range(len(ours) - tail, len(ours))]
+
+
+def _agreeing(ours: list[int], theirs: list[int]) -> int:
+    return sum(takewhile(bool, map(eq, ours, theirs)))
+
+
+def _by_halves(ours: list[int], theirs: list[int]) -> list[int]:
     both = set(ours).intersection(theirs)
     positions = [at for at, item in enumerate(ours) if item in both]
     ours, theirs = [ours[at] for at in positions], [item for item in theirs if item in both]

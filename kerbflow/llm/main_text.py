@@ -23,8 +23,9 @@ from kerbflow.llm import arrays, frames
 from kerbflow.llm.alignment import common_positions
 from kerbflow.llm.html_lines import Line, Zone, page_lines
 
-# Inside a marked article, a line is template only if all of this many partners or more have it.
-ARTICLE_QUORUM = 3
+# A line is template if most partners have it, or this many, as at the border of two sections.
+# Inside a marked article all partners must have it, and they must be at least this many.
+QUORUM = 3
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://)?(?:[^/?#@]*+@)?([^/?#:]*+)[^/?#]*+([^#]*+)"
 
@@ -112,10 +113,10 @@ def _extract(markup: str, partners: list[bytes] | None, trust_markup: bool) -> t
             voters += 1
 
     marked = content & (zones > Zone.UNMARKED)
-    unanimous = marked & (votes == voters) & (voters >= ARTICLE_QUORUM)
+    unanimous = marked & (votes == voters) & (voters >= QUORUM)
     sizes = np.array([len(line.text) for line in lines], int)
     # If most of an article is shared, the partners are revisions of it.
     unanimous &= 2 * sizes[unanimous].sum() < sizes[marked].sum()
-    template = np.where(marked, unanimous, 2 * votes > voters)
+    template = np.where(marked, unanimous, (2 * votes > voters) | (votes >= QUORUM))
     kept = (line.text for line, stays in zip(lines, content & ~template) if stays)
     return " ".join(kept), int(template.sum())

@@ -82,7 +82,7 @@ def find_personal_data(
 
     A span has a ``kind``, and a ``start`` and ``end`` in code points. Spans are sorted by start,
     and then in the order of `RULES`. All matches of the rules stay, also where kinds overlap. A
-    string that bootstrapping finds is a `LEARNED` span wherever it occurs outside those.
+    seed, or a string that bootstrapping finds, is a `LEARNED` span wherever it occurs outside those.
 
     ``seeds`` may list further known identifiers, as ``value`` and ``kind``. A pattern is trusted
     with ``min_support`` known strings of one kind and a score of ``min_confidence``. Few ``rounds``

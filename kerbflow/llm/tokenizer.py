@@ -192,13 +192,20 @@ class Decoder:
         ids, offsets = values.to_numpy().copy(), offsets_of(counts)
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.visible):
             raise ValueError(f"Token ids must lie between 0 and {len(self.visible) - 1}")
-        shown = np.append(np.flatnonzero(self.visible[ids]), len(ids))
+        visible = self.visible[ids]
+        shown = np.append(np.flatnonzero(visible), len(ids))
         first = shown[np.searchsorted(shown, offsets[:-1])]
         ids[first[first < offsets[1:]]] += len(self.visible)
         pieces = Texts(self.surfaces.take(ids))
-        texts = cut_at(pieces.data, pieces.offsets[offsets])
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in texts.tolist())
-            return pa.array([text.translate(_REPLACEMENTS) for text in escaped])
+        # The bytes on the two sides of a control id do not make one character.
+        bounds = np.union1d(offsets, np.flatnonzero(~visible))
+        parts = _as_text(cut_at(pieces.data, pieces.offsets[bounds]))
+        return pc.binary_join(as_lists(parts, np.diff(np.searchsorted(bounds, offsets))), "")
+
+
+def _as_text(column: pa.Array) -> pa.Array:
+    try:
+        return column.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (value.decode(errors="surrogateescape") for value in column.tolist())
+        return pa.array([text.translate(_REPLACEMENTS) for text in escaped])
