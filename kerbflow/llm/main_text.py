@@ -7,11 +7,12 @@ shared lines are deleted. Several partners vote, so that one near copy cannot er
 Differencing cannot see furniture that changes from page to page, such as reader comments, and a
 page may have no partner. What is left is therefore also held against what its markup says.
 
-Pairing moves only eight bytes per line. A host is spread over range partitions, so it may hold any
-share of the pages.
+Pairing moves only a page's *outline*, a few bytes for each line. A host is spread over range
+partitions, so it may hold any share of the pages.
 """
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from kerbflow.llm.html_lines import Line, Zone, page_lines
 # Inside a marked article all partners must have it, and they must be at least this many.
 QUORUM = 3
 
+_OUTLINE = np.dtype([("hash", "<u8"), ("length", "<u4"), ("zone", "u1")])
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://)?(?:[^/?#@]*+@)?([^/?#:]*+)[^/?#]*+([^#]*+)"
 
 
@@ -53,31 +55,50 @@ def extract_main_text(
 
     def kernel(batches: frames.Batches) -> Iterator[list]:
         for batch in frames.sliced(batches, "html"):
-            rows = zip(batch["html"].tolist(), batch["partners"].tolist())
+            rows = zip(batch["html"].tolist(), batch["template"].tolist())
             yield list(zip(*(_extract(*row, trust_markup) for row in rows)))
 
-    pages, found = frames.looked_up(pages, [host, digest], _partners(located, reach))
+    templates = _templates(_outlines(located, trust_markup), reach)
+    pages, found = frames.looked_up(pages, [host, digest], templates)
     schema = "text string, n_shared_lines long"
-    return frames.with_computed(pages, kernel, schema, html=markup, partners=F.col(found)).drop(found)
+    return frames.with_computed(pages, kernel, schema, html=markup, template=F.col(found)).drop(found)
 
 
-def _partners(pages: DataFrame, reach: int) -> DataFrame:
-    """For each ``host`` and ``digest``, the outlines of the pages next to it."""
+def _outlines(pages: DataFrame, trust_markup: bool) -> DataFrame:
+    """For each ``host`` and ``digest``, the page's outline and its first path."""
+
+    def outline(markup: str) -> bytes:
+        facts = [
+            (xxhash.xxh3_64_intdigest(f"{line.block} {line.text}".encode()), len(line.text), line.zone)
+            for line in _lines(markup, trust_markup)
+        ]
+        return np.array(facts, _OUTLINE).tobytes()
 
     def kernel(batches: frames.Batches) -> Iterator[list]:
         for batch in frames.sliced(batches, "html"):
-            yield [[_outline(page_lines(markup)) for markup in batch["html"].tolist()]]
+            yield [list(map(outline, batch["html"].tolist()))]
 
     outlines = frames.with_computed(pages, kernel, "outline binary", html=F.col("html"))
-    outlines = outlines.groupBy("host", "digest", "outline").agg(F.min("path").alias("path"))
+    return outlines.groupBy("host", "digest", "outline").agg(F.min("path").alias("path"))
+
+
+def _templates(outlines: DataFrame, reach: int) -> DataFrame:
+    """For each ``host`` and ``digest``, the numbers of the lines that its partners share."""
+
+    def kernel(batches: frames.Batches) -> Iterator[list]:
+        for batch in frames.sliced(batches, "own"):
+            yield [list(map(_shared_lines, batch["own"].tolist(), batch["partners"].tolist()))]
+
     offered = _numbered(outlines, "host", "path", "digest").withColumn(
         "step", F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
     )
-    gathered = offered.groupBy("host", F.col("number") + F.col("step")).agg(
-        F.expr("max(digest) FILTER (WHERE step = 0) AS digest"),
+    paired = offered.groupBy("host", F.col("number") + F.col("step")).agg(
+        F.expr("max((digest, outline)) FILTER (WHERE step = 0) AS own"),
         F.expr("collect_list(outline) FILTER (WHERE step != 0) AS partners"),
     )
-    return frames.settled(gathered.where("digest IS NOT NULL").select("host", "digest", "partners"))
+    sides = {"own": F.col("own.outline"), "partners": F.col("partners")}
+    aligned = frames.with_computed(paired.where("own IS NOT NULL"), kernel, "lines array<int>", **sides)
+    return frames.settled(aligned.select("host", "own.digest", "lines"))
 
 
 def _numbered(rows: DataFrame, *order: str) -> DataFrame:
@@ -92,31 +113,39 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     return shifted.withColumn("number", F.col("number") + F.col("shift"))
 
 
-def _outline(lines: list[Line]) -> bytes:
-    """A 64-bit hash of each line and its kind of block."""
-    return b"".join(xxhash.xxh3_64_digest(f"{line.block} {line.text}".encode()) for line in lines)
-
-
-def _extract(markup: str, partners: list[bytes] | None, trust_markup: bool) -> tuple[str, int]:
-    """A page's main text, and the number of lines that differencing deleted."""
-    lines = page_lines(markup)
-    zones = np.array([line.zone if trust_markup else Zone.UNMARKED for line in lines], int)
-    content = zones == zones.max(initial=Zone.UNMARKED)
-    outline = np.frombuffer(_outline(lines), np.int64).tolist()
-
+def _shared_lines(own: bytes, partners: list[bytes]) -> list[int]:
+    """Align a page's outline with each partner's, and count the votes."""
+    lines = np.frombuffer(own, _OUTLINE)
+    content, hashes = _content(lines["zone"]), lines["hash"].tolist()
     votes, voters = np.zeros(len(lines), int), 0
-    for partner in partners or ():
-        shared = common_positions(outline, np.frombuffer(partner, np.int64).tolist())
+    for partner in partners:
+        shared = common_positions(hashes, np.frombuffer(partner, _OUTLINE)["hash"].tolist())
         # A partner that has all the content is a copy, and says nothing about the template.
         if content[shared].sum() < content.sum():
             votes[shared] += 1
             voters += 1
 
-    marked = content & (zones > Zone.UNMARKED)
+    marked = content & (lines["zone"] > Zone.UNMARKED)
     unanimous = marked & (votes == voters) & (voters >= QUORUM)
-    sizes = np.array([len(line.text) for line in lines], int)
     # If most of an article is shared, the partners are revisions of it.
-    unanimous &= 2 * sizes[unanimous].sum() < sizes[marked].sum()
-    template = np.where(marked, unanimous, (2 * votes > voters) | (votes >= QUORUM))
-    kept = (line.text for line, stays in zip(lines, content & ~template) if stays)
-    return " ".join(kept), int(template.sum())
+    unanimous &= 2 * lines["length"][unanimous].sum() < lines["length"][marked].sum()
+    is_shared = np.where(marked, unanimous, (2 * votes > voters) | (votes >= QUORUM))
+    return np.flatnonzero(is_shared).tolist()
+
+
+def _extract(markup: str, template: list[int] | None, trust_markup: bool) -> tuple[str, int]:
+    """A page's main text, and the number of lines that differencing deleted."""
+    lines, template = _lines(markup, trust_markup), template or []
+    stays = _content(np.array([line.zone for line in lines], int))
+    stays[template] = False
+    return " ".join(line.text for line in compress(lines, stays)), len(template)
+
+
+def _lines(markup: str, trust_markup: bool) -> list[Line]:
+    lines = page_lines(markup)
+    return lines if trust_markup else [line._replace(zone=Zone.UNMARKED) for line in lines]
+
+
+def _content(zones: np.ndarray) -> np.ndarray:
+    """The lines of the most specific zone that a page has, unless that is furniture."""
+    return zones == zones.max(initial=Zone.UNMARKED)
