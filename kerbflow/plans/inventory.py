@@ -1,6 +1,5 @@
 """What the catalog and the file system say about the stored tables."""
 
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ def storage_details(lake: Lakehouse, tables: Iterable[Table]) -> DataFrame:
 
 def _details(lake: Lakehouse, table: Table) -> DataFrame:
     name, storage = lake.sql_name(table), lake.storage(table)
-    described = json.loads(lake.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    described = storage.entry.details()
     schema = lake.spark.table(name).schema
     reader = lake.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     last_change = utc_clock(F.max("modificationTime"))

@@ -1,8 +1,10 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,23 +15,33 @@ from kerbflow.storage.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Defaults for sessions that this library starts. No result depends on them.
-DEFAULTS = {
-    # Request ids stay in streaming state for good, which soon outgrows the heap.
+# Streaming state in RocksDB, for state that would outgrow the heap. No result depends on it.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_CHANGING_SETTINGS = Lock()
 
 
 def start_session(app_name: str = "kerbflow", web_ui: bool = False) -> SparkSession:
-    """Start a session, adding `DEFAULTS` wherever the deployment has set nothing."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    """Start a session, or join the one that is running."""
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, unless another store is set.
+
+    A stream takes a copy of the settings when it starts, so the session gets its own back.
+    """
+    with _CHANGING_SETTINGS, ExitStack() as restore:
+        for key, value in _STATE_ON_DISK.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                restore.callback(spark.conf.unset, key)
+        yield
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +67,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """`checkpointed` for a job of many steps: nothing of the way to ``rows`` is carried along.
+
+    Spark would keep the shuffle files until a garbage collection, which lets such a job fill the
+    disks. It would also keep its estimate of the size, which multiplies with every join, so that
+    after a dozen steps planning spends minutes on a number with millions of digits.
+    """
+    spark, stored = rows.sparkSession, checkpointed(rows)._jdf
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    contents, schema = stored.logicalPlan().rdd(), stored.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(contents, schema, False), spark)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

@@ -1,6 +1,7 @@
 """Making stored folders queryable by name."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -39,25 +40,39 @@ class CatalogEntry:
         return self.spark.catalog.tableExists(self.name)
 
     def point_at(
-        self, location: str, schema: StructType, partitions: Mapping[str, str] | None = None
+        self,
+        location: str,
+        schema: StructType,
+        partitions: Mapping[str, str] | None = None,
+        has_moved: Callable[[str, str], bool] | None = None,
     ) -> None:
         """Make the name show a folder, or the folders that ``partitions`` gives for each value.
 
-        An unpartitioned table whose definition stays the same is moved in one step, so dashboards
-        that poll it never miss it. Any other is declared anew.
+        A table whose definition stays the same is altered in place, so dashboards that poll it
+        never miss it. ``has_moved(value, location)`` then says whether a partition lies elsewhere
+        than it did when the table had that location. Any other table is declared anew.
         """
-        if self.exists():
-            known = self.spark.catalog.getTable(self.name)
-            if known.tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is taken by a {known.tableType.lower()} relation")
-            if not self.partition_by and known.description == self.comment and self._has(schema):
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quote_text(location)}")
-                return
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self._declare(location, schema, partitions or {})
+        partitions = partitions or {}
+        known = self.exists() and self.details()
+        if known and known["type"] != "EXTERNAL":
+            raise ValueError(f"{self.name} is taken by a {known['type'].lower()} relation")
+        if not known or known.get("comment") != self.comment or not self._has(schema):
+            if known:
+                self.spark.sql(f"DROP TABLE {self.name}")
+            self._declare(location, schema, partitions)
+            return
+        if self.partition_by and has_moved:
+            self._update_partitions(partitions, lambda value: has_moved(value, known["location"]))
+        self._alter(f"SET LOCATION {quote_text(location)}")
+
+    def details(self) -> dict:
+        """All that the catalog says about the table."""
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
 
     def _has(self, schema: StructType) -> bool:
-        return self.spark.table(self.name).schema.simpleString() == schema.simpleString()
+        partition_last = sorted(schema, key=lambda column: column.name == self.partition_by)
+        as_declared = StructType(partition_last)
+        return self.spark.table(self.name).schema.simpleString() == as_declared.simpleString()
 
     def _described(self, schema: StructType) -> StructType:
         def described(column: StructField) -> StructField:
@@ -73,9 +88,29 @@ class CatalogEntry:
             + (f"PARTITIONED BY ({column}) " if column else "")
             + f"LOCATION {quote_text(location)} COMMENT {quote_text(self.comment)}"
         )
-        if partitions:
-            clauses = " ".join(
-                f"PARTITION ({column} = {quote_text(value)}) LOCATION {quote_text(folder)}"
-                for value, folder in partitions.items()
-            )
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {clauses}")
+        self._add_partitions(partitions)
+
+    def _update_partitions(
+        self, partitions: Mapping[str, str], has_moved: Callable[[str], bool]
+    ) -> None:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        present = {name.partition("=")[2] for (name,) in listed}
+        self._add_partitions({value: partitions[value] for value in partitions.keys() - present})
+        for value in filter(has_moved, present & partitions.keys()):
+            self._alter(f"{self._partition(value)} SET LOCATION {quote_text(partitions[value])}")
+        if gone := present - partitions.keys():
+            self._alter(f"DROP {', '.join(map(self._partition, gone))}")
+
+    def _add_partitions(self, partitions: Mapping[str, str]) -> None:
+        added = [
+            f"{self._partition(value)} LOCATION {quote_text(folder)}"
+            for value, folder in partitions.items()
+        ]
+        if added:
+            self._alter(f"ADD {' '.join(added)}")
+
+    def _partition(self, value: str) -> str:
+        return f"PARTITION ({quote_name(self.partition_by)} = {quote_text(value)})"
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")

@@ -1,6 +1,7 @@
 """Folders on the cluster's file system, and publishing them in one step."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import copy
 from uuid import uuid4
@@ -37,7 +38,11 @@ class Folder:
         if not self.exists():
             return []
         entries = self._files.listStatus(self._new_path(self.path))
-        names = (entry.getPath().getName() for entry in entries)
+        # One text for all entries, since each call into the JVM costs more than listing one.
+        jvm = self.spark._jvm
+        listed = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        paths = jvm.scala.Predef.genericWrapArray(listed).mkString("\0")
+        names = (path.rpartition("/")[2] for path in paths.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix) and not _is_hidden(name))
 
     def read_text(self, name: str) -> str:
@@ -120,6 +125,11 @@ class Versions:
         self._published_here &= keep
 
 
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """The paths in a form that Spark's readers do not take for patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def _is_hidden(name: str) -> bool:
     """Spark's rule: a leading dot hides, and so does an underscore unless it names a partition."""
     return name.startswith(".") or (name.startswith("_") and "=" not in name)

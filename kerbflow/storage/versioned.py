@@ -5,6 +5,7 @@ from collections import deque
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,12 +71,18 @@ class VersionedTable:
         current = self._versions.current()
         return Manifest.read_from(self._versions[current]) if current else Manifest()
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the frame that is returned."""
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """The current rows, or those of some ``partitions``, for which no other folder is listed.
+
+        Later writes do not change the frame that is returned.
+        """
         manifest = self._written_manifest()
         schema = StructType.fromJson(manifest.schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*self._data_folders(manifest)).to(schema)
+        if partitions is None:
+            return reader.parquet(*self._data_folders(manifest)).to(schema)
+        folders = map(self._partition_folders(manifest).get, map(str, partitions))
+        return reader.parquet(*filter(None, folders)).to(schema)
 
     def data_folders(self) -> list[str]:
         """The folders that hold the current rows."""
@@ -146,8 +153,7 @@ class VersionedTable:
         try:
             values = changes.select(partition if touches is None else touches).distinct()
             touched = [value for (value,) in values.collect()]
-            stored = self.read().where(partition.isin(touched))
-            merged = self._in_few_files(combine(stored, changes))
+            merged = self._in_few_files(combine(self.read(touched), changes))
             self.replace_partitions(merged, progress, emptied={str(value) for value in touched})
         finally:
             changes.unpersist()
@@ -155,10 +161,16 @@ class VersionedTable:
     def register(self) -> None:
         """Point the catalog at the current state."""
         manifest = self._written_manifest()
+
+        def has_moved(value: str, shown: str) -> bool:
+            folder, _, version = unquote(shown).rpartition("/version=")
+            return folder != self.folder.path or manifest.partitions[value] > int(version)
+
         self.entry.point_at(
             self._versions[manifest.version].path,
             StructType.fromJson(manifest.schema),
             self._partition_folders(manifest),
+            has_moved,
         )
 
     def _write(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow.functions.clock import interval_text
+from kerbflow.session import state_on_disk
 from kerbflow.storage.appended import AppendedTable
 from kerbflow.storage.versioned import Progress, VersionedTable
 
@@ -63,6 +64,7 @@ def start_upserting(
 
     This is for keys that say nothing about their partition. The aggregate's state serves as the
     index: ``touches`` generates the partitions that may hold a row, and only those are rewritten.
+    That state has a row for every key, so it is kept on disk.
     """
 
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def start_upserting(
         table.merge(changed, upsert, position, touches)
 
     table.create(aggregate.schema)
-    return start_committing(aggregate, table, commit, interval, output_mode="update")
+    with state_on_disk(aggregate.sparkSession):
+        return start_committing(aggregate, table, commit, interval, output_mode="update")
 
 
 def start_committing(

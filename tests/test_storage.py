@@ -66,6 +66,20 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, lake):
     assert table.manifest().partitions == {"1": 1, "2": 2, "3": 2}
 
 
+def test_a_merge_neither_lists_other_partitions_nor_drops_the_table(spark, lake, monkeypatch):
+    open_table(lake, "day").replace(days(spark, *((day, 0) for day in range(40))))
+    table, statements, run = open_table(lake, "day"), [], spark.sql
+    monkeypatch.setattr(
+        spark, "sql", lambda statement: statements.append(statement) or run(statement)
+    )
+    untouched = local_path(table.folder) / "version=1/day=7"
+    hidden = untouched.rename(untouched.with_name(".day=7"))
+    table.merge(days(spark, (39, 1), (40, 1)), DataFrame.unionByName)
+    hidden.rename(untouched)
+    assert "DROP" not in "".join(statements) and "".join(statements).count("PARTITION (") == 2
+    assert_holds(table, *((day, 0) for day in range(40)), (39, 1), (40, 1))
+
+
 def test_a_merge_can_empty_a_partition_or_change_nothing(spark, lake):
     table = open_table(lake, "day")
     table.replace(days(spark, (1, 1), (2, 2)))
