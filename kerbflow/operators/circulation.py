@@ -4,28 +4,19 @@ This is personalised PageRank over zones (Page et al., 1999). With probability `
 takes a random trip out of its zone. Otherwise, and always in a zone without pickups, it drives
 empty to a zone chosen by that zone's share of all pickups.
 
-Both kinds of empty ride end up in the same proportions, so the steady state is proportional to
-the solution of ``visits = pickup_share + follow * visits * transitions``, in which zones without
-pickups need no special treatment.
+Trips are combined to routes once. The power iteration then joins only those.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.session import checkpointed
+from kerbflow.session import checkpointed, settled
 
-# Up to this many zones the equations fill at most 8 MB, and one task solves them outright.
-DIRECT_SOLVE_MAX_ZONES = 1_000
-
-# The iteration for larger maps ends when the shares are provably this close, in total.
+# The iteration ends when the shares are provably this close, in total.
 TOLERANCE = 1e-9
 
 
-def steady_state(
-    trips: DataFrame, follow: float = 0.85, direct_solve_max_zones: int = DIRECT_SOLVE_MAX_ZONES
-) -> DataFrame:
+def steady_state(trips: DataFrame, follow: float = 0.85) -> DataFrame:
     """Each zone's share of the pickups beside its share of the cars in the long run."""
     if not 0 <= follow < 1:
         raise ValueError("follow must be at least 0 and less than 1")
@@ -36,31 +27,7 @@ def steady_state(
         ).agg(F.count("*").alias("trips"))
     )
     zones = routes.select(F.explode(F.array("origin", "destination")).alias("location_id"))
-    zones = zones.distinct()
-    if zones.count() <= direct_solve_max_zones:
-        return _solve_directly(routes, follow)
-    return _iterate(routes, zones, follow)
-
-
-def _solve_directly(routes: DataFrame, follow: float) -> DataFrame:
-    def solve(table: pd.DataFrame) -> pd.DataFrame:
-        ids = np.union1d(table["origin"], table["destination"])
-        trips = np.zeros((len(ids), len(ids)))
-        origins, destinations = (ids.searchsorted(table[end]) for end in ("origin", "destination"))
-        trips[origins, destinations] = table["trips"]
-        pickups = trips.sum(axis=1)
-        transitions = trips / np.maximum(pickups, 1)[:, None]
-        visits = np.linalg.solve(np.eye(len(ids)) - follow * transitions.T, pickups)
-        return pd.DataFrame(
-            {
-                "location_id": ids,
-                "pickup_share": pickups / pickups.sum(),
-                "steady_share": visits / visits.sum(),
-            }
-        )
-
-    schema = "location_id bigint, pickup_share double, steady_share double"
-    return routes.groupBy().applyInPandas(solve, schema)
+    return _iterate(routes, zones.distinct(), follow)
 
 
 def _iterate(routes: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
@@ -79,8 +46,8 @@ def _iterate(routes: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
     state, change = checkpointed(state), 1.0
     # Each step shrinks the error by the factor `follow`, which bounds what is left of it.
     while change * follow / (1 - follow) > TOLERANCE:
-        state = checkpointed(_step(state, transitions))
-        change = state.agg(F.sum("change")).first()[0]
+        state = settled(_step(state, transitions))
+        change = state.agg(F.sum("change")).first()[0] or 0.0
     return state.drop("change")
 
 
