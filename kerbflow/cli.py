@@ -10,9 +10,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from kerbflow.plans import backfill, daily, live, tables
+from kerbflow.plans.bootstrap import Deliveries, bootstrap
 from kerbflow.plans.inventory import storage_details
 from kerbflow.plans.lakehouse import Lakehouse, Table, Upkeep
 from kerbflow.plans.monthly import merge_new_deliveries
+from kerbflow.plans.reconciliation import reconcile_trips
 from kerbflow.plans.serving import publish_views, register_all
 from kerbflow.queries.index import REPORTS
 from kerbflow.session import start_session
@@ -58,13 +60,23 @@ def _land_schedule(lake: Lakehouse, options: Namespace) -> None:
     backfill.land_schedule(lake, responses, venues)
 
 
+def _bootstrap(lake: Lakehouse, options: Namespace) -> None:
+    """Land extracted trips, zones, weather pages and schedule responses, ingest and clean them."""
+    _show(bootstrap(lake, Deliveries.of(Extracts(lake.spark, options.extracts))))
+
+
 def _daily(lake: Lakehouse, options: Namespace) -> None:
-    """Ingest the new files, then rebuild the silver and the gold tables."""
+    """Ingest the new files, then rebuild the silver tables, the quarantine and the gold tables."""
     daily.run_daily(lake, options.layers, _tables(options.full_refresh))
 
 
+def _reconcile(lake: Lakehouse, options: Namespace) -> None:
+    """Account for every raw trip in the clean table, the quarantine and the gold layer."""
+    _deliver(reconcile_trips(lake).orderBy("year_month", "pickup_borough"), options.output)
+
+
 def _rebuild(lake: Lakehouse, options: Namespace) -> None:
-    """Rebuild single tables, such as the quarantine or the clustered trips."""
+    """Rebuild single tables from the stored tables that they are made of."""
     for table in _tables(options.tables):
         lake.rebuild(table)
 
@@ -137,7 +149,8 @@ def _parser() -> ArgumentParser:
         names = [name for name, table in tables.BY_NAME.items() if wanted(table)]
         return {"nargs": "+", "choices": names, "metavar": "TABLE"}
 
-    for name, run in (("land", _land), ("land-requests", _land_requests)):
+    from_extracts = {"land": _land, "land-requests": _land_requests, "bootstrap": _bootstrap}
+    for name, run in from_extracts.items():
         command(name, run).add_argument("extracts", help="the folder of Parquet extracts")
     command("land-weather", _land_weather).add_argument(
         "--reopen", nargs="+", type=int, default=[], metavar="YEAR", help="replace past years too"
@@ -169,7 +182,7 @@ def _parser() -> ArgumentParser:
         "--also",
         default=[],
         help="also keep any of: %(choices)s",
-        **table_names(lambda table: table.streamed and table not in live.STREAMS),
+        **table_names(lambda table: table in live.OPTIONAL_STREAMS),
     )
 
     command("views", _views)
@@ -179,7 +192,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     sql = command("sql", _sql)
     sql.add_argument("query")
-    for asking in (report, sql):
+    for asking in (report, sql, command("reconcile", _reconcile)):
         asking.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser
 

@@ -1,5 +1,7 @@
 """Columns that say where a row came from and when. Their names start with an underscore."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,6 @@ def lineage_of(rows: DataFrame) -> list[str]:
     return [name for name in (SOURCE_FILE, INGEST_TS) if name in rows.columns]
 
 
-def without_bookkeeping(rows: DataFrame) -> DataFrame:
-    """Only the business columns."""
-    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+def without_bookkeeping(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """Only the business columns, and those to ``keep``."""
+    return rows.drop(*(name for name in rows.columns if name.startswith("_") and name not in keep))

@@ -1,34 +1,52 @@
 """Strict reading of JSON that outside systems send.
 
-Variants keep the type that each value was written with, so one wrong value costs one column and
-not the whole row.
+Whether a text is one JSON object is decided without converting any value. Each value is kept as
+the token that was written, so a wrong one costs one column and not the whole row.
 """
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
+from kerbflow.functions.evaluation import computed_once
+from kerbflow.functions.labels import first_label
+
 _END, _ERROR = "end_of_text", "text_with_error"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _ERROR,
 }
-_DIGITS = r"\A\d+\z"
-_NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+# Read as text, `17` and `"17"` would look alike. So each string gets a mark before it is parsed.
+_MARK = "'"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+
+# A field has the first of these types that covers all its values, and failing that it is text.
+_TYPE_COVERS = {
+    "bigint": ("bigint",),
+    "double": ("bigint", "double"),
+    "boolean": ("boolean",),
+    "struct": ("struct",),
+    "array": ("array",),
+}
 
 
 def parse_object(text: Column, only: Iterable[str] | None = None) -> Column:
     """The fields of a text that is exactly one complete JSON object, else null.
 
-    They are variants, looked up as ``fields[name]``. Naming the ``only`` ones of interest is
-    faster; without that, the result is a map of them all.
+    `token_of` looks one up. Naming the ``only`` ones of interest is faster.
     """
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
     if only is None:
-        return _parse_whole(text, "map<string, variant>")
-    return _parse_whole(text, _struct_of(dict.fromkeys(only, "variant")))
+        return _parse_whole(marked, "map<string, string>", F.lit("end"))
+    return _parse_whole(marked, _struct_of({_MARK + name: "string" for name in only}), F.lit("end"))
+
+
+def token_of(fields: Column, name: str) -> Column:
+    """One value of `parse_object`, for `kind_of` and `scalar_as`."""
+    return fields[_MARK + name]
 
 
 def parse_field(text: Column, name: str, shape: str) -> Column:
@@ -36,66 +54,82 @@ def parse_field(text: Column, name: str, shape: str) -> Column:
 
     Nearly every text fits. Only the others take the way through a variant, which is slower.
     """
-    fitting = _parse_whole(text, _struct_of({name: shape}))[name]
-    return F.coalesce(fitting, F.try_variant_get(parse_object(text, [name])[name], "$", shape))
+    fitting, variant = (
+        _parse_whole(text, _struct_of({name: wanted}), F.xxhash64(text).cast("string"))[name]
+        for wanted in (shape, "variant")
+    )
+    return F.coalesce(fitting, F.try_variant_get(variant, "$", shape))
 
 
-def kind_of(value: Column) -> Column:
+def kind_of(token: Column) -> Column:
     """How a value was written: bigint, double, boolean, string, struct or array. Null for null."""
-    written = F.schema_of_variant(value)
-    family = F.substring_index(F.substring_index(written, "<", 1), "(", 1)
-    # A variant holds an integer that is too long for 64 bits as a decimal without a scale.
-    long_integer = (family == "DECIMAL") & written.rlike(r"\((19|[23]\d),0\)")
     return (
-        F.when(long_integer, "bigint")
-        .when(family == "DECIMAL", "double")
-        .when(family == "OBJECT", "struct")
-        .when(family != "VOID", F.lower(family))
+        F.when(token.startswith(_MARK), "string")
+        .when(token.startswith("{"), "struct")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
+        .when(token.rlike(r"\A-?\d+\z"), "bigint")
+        .when(token.isNotNull(), "double")
     )
 
 
-def scalar_as(value: Column, data_type: DataType) -> Column:
+def scalar_as(token: Column, data_type: DataType) -> Column:
     """Read a value as text, whole number or double, or as null if it was not written as one.
 
     A number may come in quotes. Nothing else is converted: ``1.5`` is no whole number, ``true``
     is no number and ``17`` is no text.
     """
-    written = F.schema_of_variant(value)
-    text = F.when(written == "STRING", value.try_cast("string"))
     if isinstance(data_type, StringType):
-        return text
+        return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
     if isinstance(data_type, IntegralType):
-        bare, quoted = written == "BIGINT", _DIGITS
+        shape = rf"\A[-{_MARK}]?\d+\z"
     elif isinstance(data_type, DoubleType):
-        bare, quoted = written.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), _NUMBER
+        shape = rf"\A{_MARK}?-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
     else:
         raise TypeError(f"No JSON scalar reads as {data_type.simpleString()}")
-    return F.when(bare, value.try_cast(data_type)).when(
-        text.rlike(quoted), text.try_cast(data_type)
+    return F.when(token.rlike(shape), F.ltrim(token, F.lit(_MARK)).try_cast(data_type))
+
+
+def field_types(lines: DataFrame) -> DataFrame:
+    """Each top-level field that has a value in some ``line``: its type, count and first file."""
+    name, kind = F.col("field_name"), F.col("kind")
+    values = (
+        lines.withColumn("fields", computed_once(parse_object(F.col("line"))))
+        .withColumn("field_name", F.explode(F.array_distinct(F.map_keys("fields"))))
+        .select("file_name", name, kind_of(F.col("fields")[name]).alias("kind"))
+    )
+    # Counting per file first leaves the minimum of a text, which needs a sort, very few rows.
+    per_file = values.groupBy(values.columns).agg(F.count(kind).alias("values"))
+    covers = ((label, F.bool_and(kind.isin(*kinds))) for label, kinds in _TYPE_COVERS.items())
+    return (
+        per_file.where(F.col("values") > 0)
+        .groupBy(F.substr(name, F.lit(2)).alias("field_name"))
+        .agg(
+            first_label(covers, otherwise="string").alias("inferred_type"),
+            F.sum("values").alias("value_count"),
+            F.min("file_name").alias("first_file"),
+        )
     )
 
 
 def _struct_of(types: Mapping[str, str]) -> str:
     fields = "".join(f"`{name}`: {data_type}, " for name, data_type in types.items())
-    return f"struct<{fields}{_END}: bigint>"
+    return f"struct<{fields}{_END}: string>"
 
 
-def _parse_whole(text: Column, shape: str) -> Column:
+def _parse_whole(text: Column, shape: str, end: Column) -> Column:
     """The value of a text that is one JSON value of that shape and nothing more, else null.
 
     Spark's parsers stop at the end of the first value and ignore whatever follows it. So the text
-    is parsed as the head of an array, and only counts if the very next element is an end mark
-    that the text itself cannot contain, because it is the text's own hash.
+    is parsed as the head of an array, and only counts if the very next element holds ``end`` under
+    the name `_END`, which the text itself must be unable to say.
     """
-    mark = F.xxhash64(text)
-    framed = F.concat(
-        F.lit('{"values":['), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]}")
-    )
+    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END}":"'), end, F.lit('"}]}'))
     frame = f"values array<{shape}>, {_ERROR} string"
 
     def head_if_complete(parsed: Column) -> Column:
         head, following = (F.get(parsed["values"], position) for position in (0, 1))
-        return F.when(parsed[_ERROR].isNull() & (following[_END].try_cast("bigint") == mark), head)
+        return F.when(parsed[_ERROR].isNull() & (following[_END] == end), head)
 
     # Passing the result through a lambda makes Spark parse once instead of once per mention.
     return F.transform(F.array(F.from_json(framed, frame, _STRICT)), head_if_complete)[0]

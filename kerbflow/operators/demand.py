@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.labels import WEATHER_LIFT_BANDS, Bands, day_type, time_of_day
 from kerbflow.functions.numbers import lift_pct, percentile_rank
-from kerbflow.operators.trips import repeated_trips
+from kerbflow.operators.trips import IDENTITY, with_derived_columns
 
 ZONE_HOUR = ("pickup_date", "pickup_hour", "pickup_location_id")
 SLOT = ("pickup_month", "pickup_day_of_week", "pickup_hour", "pickup_location_id")
@@ -36,33 +36,30 @@ def zone_hour_demand(trips: DataFrame) -> DataFrame:
         *(F.avg(column).alias(name) for name, column in TRIP_MEANS.items()),
         F.sum("total_amount").alias("total_revenue_amount"),
     )
-    return totals.selectExpr(
-        "pickup_date",
-        "month(pickup_date) AS pickup_month",
-        "dayofweek(pickup_date) AS pickup_day_of_week",
-        "* EXCEPT (pickup_date)",
-    )
+    return _with_calendar(totals)
 
 
-def with_distinct_trips(zone_hours: DataFrame, trips: DataFrame) -> DataFrame:
-    """Put ``distinct_trip_count`` after ``trip_count``.
+def zone_hour_demand_with_repeats(trips: DataFrame) -> DataFrame:
+    """`zone_hour_demand` with a ``distinct_trip_count``, from one scan.
 
-    Finding repeats takes a shuffle of every trip, which is why the rollup goes without. Only the
-    few trips that are repeated go on from there, to be taken off their zone-hour's count.
+    Finding repeats takes a shuffle of every trip, which is why the rollup goes without. Only a
+    trip's identity and fare are shuffled, and the rest is derived from those afterwards.
     """
-    surplus = (
-        repeated_trips(trips)
-        .withColumns({"pickup_date": F.to_date("pickup_ts"), "pickup_hour": F.hour("pickup_ts")})
-        .groupBy(*ZONE_HOUR)
-        .agg(F.sum(F.col("row_count") - 1).alias("surplus_rows"))
+    rows = F.col("rows")
+    distinct = trips.groupBy(*IDENTITY).agg(
+        F.count("*").alias("rows"),
+        F.sum("fare_amount").alias("fare_total"),
+        F.count("fare_amount").alias("fares"),
     )
-    columns = zone_hours.columns
-    place = columns.index("trip_count") + 1
-    return zone_hours.join(surplus, list(ZONE_HOUR), "left").selectExpr(
-        *columns[:place],
-        "trip_count - coalesce(surplus_rows, 0) AS distinct_trip_count",
-        *columns[place:],
+    means = {name: F.sum(F.col(column) * rows) / F.sum(rows) for name, column in TRIP_MEANS.items()}
+    means["avg_fare_amount"] = F.try_divide(F.sum("fare_total"), F.sum("fares"))
+    totals = with_derived_columns(distinct).groupBy(*ZONE_HOUR).agg(
+        F.sum(rows).alias("trip_count"),
+        F.count("*").alias("distinct_trip_count"),
+        *(mean.alias(name) for name, mean in means.items()),
+        F.sum(F.col("total_amount") * rows).alias("total_revenue_amount"),
     )
+    return _with_calendar(totals)
 
 
 def borough_day_demand(zone_hours: DataFrame) -> DataFrame:
@@ -194,6 +191,15 @@ def add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return _summed(stored.unionByName(arrived))
 
 
+def _with_calendar(zone_hours: DataFrame) -> DataFrame:
+    return zone_hours.selectExpr(
+        "pickup_date",
+        "month(pickup_date) AS pickup_month",
+        "dayofweek(pickup_date) AS pickup_day_of_week",
+        "* EXCEPT (pickup_date)",
+    )
+
+
 def _summed(parts: DataFrame) -> DataFrame:
     trips, minutes = F.sum("trip_count"), F.sum("_total_duration_minutes")
     return parts.groupBy(*ZONE_HOUR).agg(

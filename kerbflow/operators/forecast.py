@@ -1,8 +1,11 @@
 """Forecasting the demand of a zone-hour from the calendar, the weather and the games.
 
-Only hours with a trip exist in the data, so the model describes the trips beyond the first. It is
-a Poisson model made of `FACTORS`, each fitted to what the earlier ones leave unexplained. Fitting
-one takes a single aggregation, and it stays a distributed table.
+Only hours with a trip exist in the data, so the model describes the distinct trips beyond the
+first. It is a Poisson model made of `FACTORS`, each fitted to what the earlier ones leave
+unexplained. Fitting one takes a single aggregation, and it stays a distributed table.
+
+Repeated rows are modelled apart, by the rows per trip of the median day. So every real peak counts
+in full, and one trip that was delivered thousands of times drags no factor along.
 
 A factor departs from 1 only as far as the trips behind it justify. Busy slots thus end up close to
 their own history, and quiet ones close to what their zone, day and hour suggest.
@@ -12,16 +15,17 @@ so their average is the safer forecast, above all when the history is short (Bat
 1969).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.demand import SLOT, ZONE_HOUR
-from kerbflow.session import checkpointed
+from kerbflow.session import checkpointed, side_by_side
 
-# Each factor with the columns that it depends on, in the order in which they are fitted.
+# Each factor with the columns that it depends on.
 FACTORS = {
     "zone_factor": ["pickup_location_id"],
     "day_factor": ["pickup_month", "pickup_day_of_week"],
@@ -32,12 +36,24 @@ FACTORS = {
     "slot_factor": list(SLOT),
 }
 
-# The model starts as if it had seen this many days on which weather and games made no difference.
-PRIOR_DAYS = 3
+_CALENDAR = ("zone_factor", "day_factor", "hour_factor", "zone_hour_factor")
+_CONDITIONS = ("weather_factor", "game_factor")
+
+
+@dataclass(frozen=True)
+class Design:
+    """The order of the factors, and how many days without any effect of conditions to assume."""
+
+    order: tuple[str, ...]
+    prior_days: int
+
 
-# A factor takes an hour to be at most this many times as busy as the earlier ones expect. A freak
-# hour, such as one trip delivered thousands of times, would else drag along all that it shares.
-MAX_SURPRISE = 10
+# The candidates among which `choose_design` picks, on the history alone.
+DESIGNS = [
+    Design((*first, *second, "slot_factor"), prior_days)
+    for first, second in permutations((_CALENDAR, _CONDITIONS))
+    for prior_days in (10, 1)
+]
 
 # This many rows of a few numbers are about 10 MB. A larger factor is joined by a shuffle.
 MAX_BROADCAST_ROWS = 200_000
@@ -65,23 +81,24 @@ def with_conditions(
 
 @dataclass(frozen=True)
 class DemandModel:
-    """The mean hourly count of the history, and a table for each of the `FACTORS`."""
+    """The level of the history, and a table for each of the `FACTORS`."""
 
     mean_count: float | None
+    mean_further_trips: float
+    rows_per_trip: float
     factors: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, history: DataFrame) -> "DemandModel":
+    def fit(cls, history: DataFrame, design: Design) -> "DemandModel":
         """Learn from zone-hours `with_conditions`. They are read once per factor."""
-        history = history.withColumn("observed", (F.col("trip_count") - 1).cast("double"))
-        mean_count, typical_day = _level_of(history)
-        model = cls(mean_count, {})
-        for name, key in FACTORS.items():
-            # Evidence on these two comes in days, not in trips: one busy snow day proves little.
-            is_daily = name in ("weather_factor", "game_factor")
-            prior_trips = PRIOR_DAYS * typical_day if is_daily and typical_day else None
-            fitted = _fit_factor(model._with_expected(history), key, name, prior_trips)
-            model = cls(mean_count, model.factors | {name: fitted})
+        history = history.withColumn("observed", (F.col("distinct_trip_count") - 1).cast("double"))
+        mean_count, further, rows_per_trip, typical_day = _level_of(history)
+        model = cls(mean_count, further or 0.0, rows_per_trip or 1.0, {})
+        for name in design.order:
+            # Evidence on conditions comes in days, not in trips: one busy snow day proves little.
+            prior_trips = design.prior_days * (typical_day or 0) if name in _CONDITIONS else None
+            fitted = _fit_factor(model._with_expected(history), FACTORS[name], name, prior_trips)
+            model = replace(model, factors=model.factors | {name: fitted})
         return model
 
     def predict(self, hours: DataFrame) -> DataFrame:
@@ -90,7 +107,7 @@ class DemandModel:
         The baseline is the slot's mean or, for a slot never seen, the mean of all history.
         """
         baseline = F.coalesce("slot_mean", F.lit(self.mean_count))
-        modelled = 1 + F.col("expected")
+        modelled = (1 + F.col("expected")) * self.rows_per_trip
         return self._with_expected(hours).select(
             *hours.columns,
             baseline.alias("baseline_trip_count"),
@@ -99,21 +116,39 @@ class DemandModel:
 
     def _with_expected(self, hours: DataFrame) -> DataFrame:
         """Add the trips beyond the first that the factors so far lead one to expect."""
-        expected = F.lit((self.mean_count or 1.0) - 1)
+        expected = F.lit(self.mean_further_trips)
         for name, factor in self.factors.items():
             hours = hours.join(factor, FACTORS[name], "left")
             expected *= F.coalesce(name, F.lit(1.0))
         return hours.withColumn("expected", expected)
 
 
-def backtest(hours: DataFrame, first_held_out_day: date) -> DataFrame:
-    """Fit on the zone-hours `with_conditions` before a day, and forecast all the later ones."""
+def backtest(hours: DataFrame, first_held_out_day: date, design: Design | None = None) -> DataFrame:
+    """Fit on the zone-hours `with_conditions` before a day, and forecast all the later ones.
+
+    Without a ``design``, one is chosen on the earlier hours too.
+    """
     hours = checkpointed(hours)
     held_out = F.col("pickup_date") >= first_held_out_day
-    forecast = DemandModel.fit(hours.where(~held_out)).predict(hours.where(held_out))
+    history = hours.where(~held_out)
+    model = DemandModel.fit(history, design or choose_design(history))
+    forecast = model.predict(hours.where(held_out))
     return forecast.select(*ZONE_HOUR, "trip_count", "baseline_trip_count", "predicted_trip_count")
 
 
+def choose_design(history: DataFrame) -> Design:
+    """The first of `DESIGNS` that best forecasts every fourth day of the history from the rest."""
+    held_back = F.pmod(F.unix_date("pickup_date"), F.lit(4)) == 0
+
+    def error_of(design: Design) -> float:
+        model = DemandModel.fit(history.where(~held_back), design)
+        errors = forecast_errors(model.predict(history.where(held_back))).first()
+        return round(errors.model_rmse or 0.0, 9)
+
+    errors = side_by_side(history.sparkSession, error_of, DESIGNS)
+    return DESIGNS[errors.index(min(errors))]
+
+
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """One row: the root mean squared and the mean absolute error of model and baseline."""
     errors = {
@@ -127,14 +162,19 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _level_of(history: DataFrame) -> tuple[float | None, float | None]:
-    """The mean hourly count, and the size of the day on which the typical trip was observed."""
+def _level_of(history: DataFrame) -> tuple[float | None, ...]:
+    """The levels of `DemandModel`, and the size of the day on which the typical trip was seen."""
     days = history.groupBy("pickup_date").agg(
-        F.count("*").alias("hours"), F.sum("observed").alias("observed")
+        F.count("*").alias("hours"),
+        F.sum("trip_count").alias("rows"),
+        F.sum("observed").alias("observed"),
     )
     observed = F.col("observed")
     return days.agg(
-        1 + F.sum(observed) / F.sum("hours"), F.try_divide(F.sum(observed**2), F.sum(observed))
+        F.sum("rows") / F.sum("hours"),
+        F.sum(observed) / F.sum("hours"),
+        F.median(F.col("rows") / (F.col("hours") + observed)),
+        F.try_divide(F.sum(observed**2), F.sum(observed)),
     ).first()
 
 
@@ -148,10 +188,7 @@ def _fit_factor(
     in the variance that chance alone does not explain.
     """
     observed, expected = F.col("observed"), F.col("expected")
-    totals: list[Column] = [
-        F.sum(F.least(observed, MAX_SURPRISE * (1 + expected))).alias("observed"),
-        F.sum(expected).alias("expected"),
-    ]
+    totals = [F.sum(observed).alias("observed"), F.sum(expected).alias("expected")]
     if name == "slot_factor":
         totals.append(F.avg("trip_count").alias("slot_mean"))
     groups = checkpointed(examples.groupBy(key).agg(*totals))

@@ -9,9 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import wall_seconds
-from kerbflow.functions.labels import GAME_LIFT_BANDS, Bands
+from kerbflow.functions.labels import GAME_LIFT_BANDS, POST_EVENT, Bands
 from kerbflow.functions.numbers import lift_pct, rounded
-from kerbflow.operators.demand import SLOT, TRIP_MEANS, ZONE_HOUR, ranked_in_slot, slot_quantile
+from kerbflow.operators.demand import (
+    SLOT,
+    TRIP_MEANS,
+    ZONE_HOUR,
+    ranked_in_slot,
+    slot_quantile,
+    zero_filled_baseline,
+)
 from kerbflow.operators.games import END, GAME_COLUMNS, START
 from kerbflow.operators.joins import join_during
 from kerbflow.operators.trips import IDENTITY, distinct_trips
@@ -63,6 +70,54 @@ def demand_trend(
     )
 
 
+def post_game_zones(
+    buckets: DataFrame, zone_hours: DataFrame, catchment: DataFrame, zones: DataFrame
+) -> DataFrame:
+    """Per venue and zone of the whole city, the pickups after games against those to be expected.
+
+    It shows which zones really belong in the hand-made catchment. An hour in which two games let
+    out counts once, and only days on which the fleet worked count at all.
+    """
+    clock_hour, calendar = ["pickup_date", "pickup_hour"], list(SLOT[:-1])
+    hours = (
+        buckets.where((F.col("event_phase") == POST_EVENT) & F.col("venue_name").isNotNull())
+        .select("venue_name", "bucket_date", "bucket_month", "bucket_day_of_week", "bucket_hour")
+        .toDF("venue_name", "pickup_date", *calendar)
+        .distinct()
+        .join(zone_hours.select("pickup_date").distinct(), "pickup_date", "left_semi")
+    )
+    key = ("venue_name", F.col("pickup_location_id").alias("location_id"))
+    pickups = hours.join(zone_hours, clock_hour)
+    seen = pickups.groupBy(*key).agg(F.sum("trip_count").alias("trip_count"))
+    slots = hours.groupBy("venue_name", *calendar).count()
+    expected = (
+        slots.join(zero_filled_baseline(zone_hours), calendar)
+        .groupBy(*key)
+        .agg(F.sum(F.col("count") * F.col("avg_trip_count")).alias("expected_trip_count"))
+    )
+    ratio = F.col("trip_count") / F.col("expected_trip_count")
+    hour_counts = slots.groupBy("venue_name").agg(F.sum("count").alias("post_game_hours"))
+    venue_and_zone = ["venue_name", "location_id"]
+    return (
+        seen.join(expected, venue_and_zone)
+        .join(hour_counts, "venue_name")
+        .join(catchment.select(*venue_and_zone, "catchment_type"), venue_and_zone, "left")
+        .join(zones, "location_id", "left")
+        .select(
+            "venue_name",
+            "location_id",
+            "borough",
+            "zone_name",
+            "catchment_type",
+            "post_game_hours",
+            "trip_count",
+            "expected_trip_count",
+            ratio.alias("demand_ratio"),
+            GAME_LIFT_BANDS.label(100 * (ratio - 1)).alias("demand_lift_band"),
+        )
+    )
+
+
 def lift_over_game_free_hours(
     buckets: DataFrame, catchment: DataFrame, zone_hours: DataFrame
 ) -> DataFrame:

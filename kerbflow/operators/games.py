@@ -35,7 +35,7 @@ def clean_games(schedule: DataFrame, settings: Settings) -> DataFrame:
         return utc_to_local(parse_to_utc(F.col(column)), settings.city.time_zone)
 
     return (
-        schedule.select(*without_bookkeeping(schedule).columns, *lineage_of(schedule))
+        without_bookkeeping(schedule, keep=lineage_of(schedule))
         .where(F.col("is_home_event") & F.col("include_in_taxi_analysis"))
         .withColumns(
             {

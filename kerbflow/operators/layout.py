@@ -1,58 +1,65 @@
-"""Arranging trips on disk so that a filter on dates and boroughs reads little else."""
+"""Arranging tables on disk so that a filter on pickup dates and boroughs reads little else.
 
+Rows are written in the order of date and borough, and each file gets one range of that order. A
+filter then skips whole files, and pages within the others, by their Parquet statistics. Unlike a
+folder for each day, this gives files of the same size however many trips a day has.
+"""
+
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.operators.joins import broadcast_if_small
-from kerbflow.operators.trips import trip_id
-from kerbflow.session import checkpointed
+
+CLUSTER_KEY = ("pickup_date", "pickup_borough")
 
 # About as many clean trips as make a Parquet file of 100 MB.
 ROWS_PER_FILE = 1_000_000
 
 
-def cluster_by_date_and_borough(trips: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Arrange enriched trips for a write that is partitioned by ``pickup_date``.
+def cluster_aggregate(rows: DataFrame) -> DataFrame:
+    """Order an aggregate, which has few rows for any key, by those of `CLUSTER_KEY` that it has."""
+    return rows.orderBy([n for n in (*CLUSTER_KEY, "pickup_location_id") if n in rows.columns])
+
 
-    A filter on dates then skips whole folders, and one on boroughs skips row groups and pages by
-    their statistics. A quiet day becomes one file, sorted by borough. A day that fills several
-    files is divided by borough, and each borough is dealt to as many tasks as its rows need.
+def cluster_trips(
+    trips: DataFrame,
+    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> DataFrame:
+    """Order trips by `CLUSTER_KEY`, dealing each group to as many tasks as its rows need.
 
     The rows are counted because their size misleads: copies of one trip shrink to almost nothing
-    in a shuffle, so adaptive execution would leave any number of them to one task.
+    in a shuffle, so adaptive execution would leave any number of them to one task. Counting reads
+    few columns, and gives one row for each day of the calendar and borough.
+
+    ``widen`` adds columns after the shuffle, and must not shuffle itself.
     """
-    groups = checkpointed(trips.groupBy("pickup_date", "pickup_borough").count())
-    (total,) = groups.agg(F.coalesce(F.sum("count"), F.lit(0))).first()
+    size = F.col("count")
+    earlier = F.sum(size).over(Window.orderBy(*CLUSTER_KEY)) - size
+    groups = trips.groupBy(*CLUSTER_KEY).count().withColumn("earlier", earlier)
+    groups = broadcast_if_small(groups.toDF("day", "borough", "count", "earlier"))
+    (total,) = groups.agg(F.coalesce(F.sum(size), F.lit(1))).first()
     tasks = max(ceil(total / rows_per_file), trips.sparkSession.sparkContext.defaultParallelism)
+    per_task = ceil(total / tasks)
 
-    is_heavy_day = F.sum("count").over(Window.partitionBy("pickup_date")) > rows_per_file
-    shares = groups.select(
-        F.col("pickup_date").alias("day"),
-        F.col("pickup_borough").alias("borough"),
-        F.hash("pickup_date", F.when(is_heavy_day, F.col("pickup_borough"))).alias("first_task"),
-        F.ceil(F.col("count") / rows_per_file).alias("task_count"),
-    )
-    same_group = F.expr("pickup_date = day AND pickup_borough <=> borough")
     # The input partition tells copies apart and, unlike a random salt, is the same in a retry.
     salt = F.hash("pickup_ts").cast("long") + F.spark_partition_id()
-    task = F.pmod(F.col("first_task") + F.pmod(salt, "task_count"), F.lit(tasks))
-
-    # ``trip_id`` does not compress, so it is computed again instead of being shuffled.
-    return (
-        trips.join(broadcast_if_small(shares), same_group)
-        .select(*trips.drop("trip_id").columns, task.cast("int").alias("task"))
+    task = F.floor(F.col("earlier") / per_task) + F.pmod(salt, F.ceil(size / rows_per_file))
+    dealt = (
+        trips.join(groups, F.expr("pickup_date = day AND pickup_borough <=> borough"))
+        .select(*trips.columns, task.cast("int").alias("task"))
         .repartitionById(tasks, "task")
-        .sortWithinPartitions("pickup_date", "pickup_borough", "pickup_ts")
-        .withColumn("trip_id", trip_id())
-        .select(trips.columns)
+        .drop("task")
     )
+    return widen(dealt).sortWithinPartitions(*CLUSTER_KEY, "pickup_ts")
 
 
 def files_per_date_and_borough(stored_trips: DataFrame) -> DataFrame:
     """Trips and revenue per date and borough of a stored table, and over how many files."""
-    return stored_trips.groupBy("pickup_date", "pickup_borough").agg(
+    return stored_trips.groupBy(*CLUSTER_KEY).agg(
         F.count("*").alias("trip_count"),
         F.sum("total_amount").alias("total_revenue"),
         F.count_distinct("_metadata.file_path").alias("file_count"),

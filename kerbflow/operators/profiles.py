@@ -16,6 +16,8 @@ from kerbflow.settings import Settings
 TEAM = ("league", "team_name", "venue_name")
 
 _BITS_PER_WORD = 63
+_ENDS = ("pickup", "dropoff")
+_BOUNDS = [(bound, f"{end}_ts") for end in _ENDS for bound in ("min", "max")]
 
 
 def top(rows: DataFrame, size: int, by: str, *ties: str) -> DataFrame:
@@ -40,35 +42,37 @@ def catchment_coverage(catchment: DataFrame) -> DataFrame:
     )
 
 
-def trip_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row: the number of trips, their time bounds, and the ends without a borough."""
-    ends = ("pickup", "dropoff")
-    bounds = [(bound, f"{end}_ts") for end in ends for bound in ("min", "max")]
-    routes = trips.groupBy("pickup_location_id", "dropoff_location_id").agg(
+def route_totals(trips: DataFrame) -> DataFrame:
+    """Trips and their time bounds per pair of zones: all that the summaries of trips need."""
+    return trips.groupBy("pickup_location_id", "dropoff_location_id").agg(
         F.count("*").alias("trips"),
-        *(F.expr(f"{bound}({time}) AS {bound}_{time}") for bound, time in bounds),
+        *(F.expr(f"{bound}({time}) AS {bound}_{time}") for bound, time in _BOUNDS),
     )
-    for end in ends:
+
+
+def trip_profile(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row from `route_totals`: the trips, their time bounds, and the ends without a borough."""
+    for end in _ENDS:
         routes = with_zone(routes, zones, end, ["borough"])
     return routes.selectExpr(
         "coalesce(sum(trips), 0) AS total_rows",
-        *(f"{bound}({bound}_{time}) AS {bound}_{time}" for bound, time in bounds),
+        *(f"{bound}({bound}_{time}) AS {bound}_{time}" for bound, time in _BOUNDS),
         *(
             f"coalesce(sum(if({end}_borough IS NULL, trips, 0)), 0) AS missing_{end}_zone_rows"
-            for end in ends
+            for end in _ENDS
         ),
     )
 
 
-def trips_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips per pickup borough."""
-    return _pickups_by(trips, zones, "pickup_borough")
+def trips_by_borough(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per pickup borough, from `route_totals`."""
+    return _pickups_by(routes, zones, "pickup_borough")
 
 
-def top_pickup_zones(trips: DataFrame, zones: DataFrame, size: int = 20) -> DataFrame:
-    """The zone names with the most pickups. Ids that share a name and a borough merge."""
+def top_pickup_zones(routes: DataFrame, zones: DataFrame, size: int = 20) -> DataFrame:
+    """The zone names with the most pickups in `route_totals`. Ids of one name and borough merge."""
     name = ("pickup_zone", "pickup_borough")
-    return top(_pickups_by(trips, zones, *name), size, "trip_count", *name)
+    return top(_pickups_by(routes, zones, *name), size, "trip_count", *name)
 
 
 def impossible_dates(raw: DataFrame, trips: DataFrame, settings: Settings) -> DataFrame:
@@ -224,10 +228,9 @@ def top_flows(flows: DataFrame, size: int = 50) -> DataFrame:
     )
 
 
-def _pickups_by(trips: DataFrame, zones: DataFrame, *names: str) -> DataFrame:
-    """Count by id first, so that a name is looked up once per zone and not once per trip."""
-    per_id = with_zone(trips.groupBy("pickup_location_id").count(), zones, "pickup")
-    return per_id.groupBy(*names).agg(F.sum("count").alias("trip_count"))
+def _pickups_by(routes: DataFrame, zones: DataFrame, *names: str) -> DataFrame:
+    named = with_zone(routes, zones, "pickup")
+    return named.groupBy(*names).agg(F.sum("trips").alias("trip_count"))
 
 
 def _nulls(column: str) -> Column:

@@ -5,10 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import as_utc_instant, interval_text, seconds_between, utc_clock
+from kerbflow.functions.clock import (
+    as_utc_instant,
+    interval_text,
+    seconds_between,
+    utc_clock,
+    wall_seconds,
+)
 from kerbflow.functions.numbers import rounded_mean
 from kerbflow.operators.zones import with_zone
-from kerbflow.settings import Settings
+from kerbflow.settings import HOUR, Settings
 
 # Among the deliveries of a request, the first is the smallest in these columns, nulls last.
 DELIVERY_ORDER = (
@@ -19,6 +25,9 @@ DELIVERY_ORDER = (
     "estimated_fare_amount",
 )
 
+# A watermark starts at 1970 and takes anything earlier as late, so times are moved by whole days.
+_CLEAR_OF_THE_EPOCH = timedelta(days=720_000)
+
 
 def dated_requests(requests: DataFrame) -> DataFrame:
     """The business columns of each request, with its date and its hour."""
@@ -74,16 +83,17 @@ def closed_window_counts(requests: DataFrame, settings: Settings) -> DataFrame:
     A window closes, and its state is dropped, when a request has been seen that is the allowed
     lateness past its end. Requests that come after that are not counted.
     """
+    instant = as_utc_instant(F.col("event_ts") + _CLEAR_OF_THE_EPOCH)
     counts = (
         requests.where(F.col("event_ts").isNotNull())
-        .select(as_utc_instant("event_ts").alias("instant"), "pickup_location_id")
+        .select(instant.alias("instant"), "pickup_location_id")
         .withWatermark("instant", interval_text(settings.allowed_lateness))
         .groupBy(F.window("instant", interval_text(settings.live_window)), "pickup_location_id")
         .count()
     )
     return counts.select(
-        utc_clock(F.col("window.start")).alias("window_start_ts"),
-        utc_clock(F.col("window.end")).alias("window_end_ts"),
+        (utc_clock(F.col("window.start")) - _CLEAR_OF_THE_EPOCH).alias("window_start_ts"),
+        (utc_clock(F.col("window.end")) - _CLEAR_OF_THE_EPOCH).alias("window_end_ts"),
         "pickup_location_id",
         F.col("count").alias("request_count"),
     )
@@ -119,14 +129,19 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
     """One row per request id: its first delivery, and how often it was delivered.
 
     A minimum and a count do not depend on the order of reading, and they combine before the
-    shuffle however often one id repeats. ``_delivery_dates`` lists the days on which the id
-    came, which are the only partitions in which a table can hold an earlier row for it.
+    shuffle however often one id repeats. ``_delivery_hours`` lists the hours in which the id
+    came, which are the only partitions in which a table can hold an earlier row for it. New ids
+    all land in the current hour, so a batch rewrites little more than that.
     """
     nulls_last = (
         part
         for name in DELIVERY_ORDER
         for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))
     )
+
+    def hour_of(time: str) -> Column:
+        return F.floor(wall_seconds(time) / HOUR.total_seconds())
+
     per_request = (
         requests.where(F.col("request_id").isNotNull())
         .withColumnRenamed("_landed_at", "landed_at")
@@ -134,13 +149,13 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
         .agg(
             F.min(F.struct(*nulls_last)).alias("first"),
             F.count("*").alias("delivery_count"),
-            F.collect_set(F.to_date("landed_at")).alias("_delivery_dates"),
+            F.collect_set(hour_of("landed_at")).alias("_delivery_hours"),
         )
     )
     return per_request.select(
         "request_id",
         *(f"first.{name}" for name in DELIVERY_ORDER),
         "delivery_count",
-        "_delivery_dates",
-        F.to_date("first.landed_at").alias("_landed_date"),
+        "_delivery_hours",
+        hour_of("first.landed_at").alias("_landed_hour"),
     )

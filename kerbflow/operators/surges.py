@@ -40,13 +40,8 @@ def counts_in_horizon(counts: DataFrame, requests: DataFrame, settings: Settings
     return whole.unionByName(window_counts(remainder, settings))
 
 
-def demand_vs_baseline(
-    counts: DataFrame, baseline: DataFrame, zones: DataFrame, settings: Settings
-) -> DataFrame:
-    """Compare each window's requests with its share of the slot's normal hour.
-
-    The band follows the ratio as displayed, so that the two never seem to disagree.
-    """
+def with_window_baseline(counts: DataFrame, baseline: DataFrame, settings: Settings) -> DataFrame:
+    """Add each window's share of its slot's normal hour, null where the slot has no baseline."""
     start = F.col("window_start_ts")
     in_slots = counts.withColumns(
         {
@@ -57,13 +52,28 @@ def demand_vs_baseline(
     )
     per_window = F.col("avg_trip_count") / (HOUR / settings.live_window)
     expected = baseline.select(*SLOT, per_window.alias("baseline_avg_trip_count"))
-    compared = in_slots.join(expected, list(SLOT), "left").select(
+    return in_slots.join(expected, list(SLOT), "left")
+
+
+def demand_ratio(requests: Column) -> Column:
+    """Requests as a multiple of the window's baseline, as it is displayed."""
+    return rounded(F.try_divide(requests, "baseline_avg_trip_count"))
+
+
+def demand_vs_baseline(
+    counts: DataFrame, baseline: DataFrame, zones: DataFrame, settings: Settings
+) -> DataFrame:
+    """Compare each window's requests with its share of the slot's normal hour.
+
+    The band follows the ratio as displayed, so that the two never seem to disagree.
+    """
+    compared = with_window_baseline(counts, baseline, settings).select(
         "window_start_ts",
         "window_end_ts",
         "pickup_location_id",
         F.col("request_count").alias("live_request_count"),
         "baseline_avg_trip_count",
-        rounded(F.try_divide("request_count", "baseline_avg_trip_count")).alias("demand_ratio"),
+        demand_ratio(F.col("request_count")).alias("demand_ratio"),
         rounded(lift_pct("request_count", "baseline_avg_trip_count"), 1).alias("demand_lift_pct"),
     )
     return with_zone(compared, zones, "pickup").withColumn(

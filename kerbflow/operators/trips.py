@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.bookkeeping import lineage_of
-from kerbflow.functions.clock import year_month
+from kerbflow.functions.clock import seconds_between, year_month
 from kerbflow.functions.numbers import plain_text, rounded
+from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.zones import ATTRIBUTES, with_zone
 from kerbflow.settings import Settings
 
@@ -99,6 +100,19 @@ def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return enriched
 
 
+def with_derived_columns(identities: DataFrame) -> DataFrame:
+    """Rows that have a trip's `IDENTITY`, with the date, hour, duration and speed that follow."""
+    minutes = seconds_between("pickup_ts", "dropoff_ts") / 60
+    return identities.withColumns(
+        {
+            "pickup_date": F.to_date("pickup_ts"),
+            "pickup_hour": F.hour("pickup_ts"),
+            "trip_duration_minutes": minutes,
+            "avg_speed_mph": F.try_divide("trip_distance_miles", minutes / 60),
+        }
+    )
+
+
 def trip_id() -> Column:
     """The SHA-256 of a clean trip's `IDENTITY`. Repeated rows share it."""
     parts = (
@@ -133,12 +147,18 @@ def reversed_charges(raw: DataFrame, settings: Settings) -> DataFrame:
 
     A refund repeats its trip with a negative total. Cleaning rejects the refund and keeps the
     trip, so revenue is overstated by that much. One refund cancels at most one row.
+
+    Refunds are few. Their hashes are found first, and only trips with one of those go on.
     """
     is_refund = F.col("total_amount") < 0
     either_sign = _is_clean(settings, ignoring="total_invalid") & is_refund.isNotNull()
+    charges = typed_trips(raw.where(either_sign)).withColumns(
+        {"is_refund": is_refund, "total_amount": F.abs("total_amount")}
+    )
+    charges = charges.withColumn("hash", F.xxhash64(*IDENTITY))
+    hashes = broadcast_if_small(charges.where("is_refund").select("hash").distinct())
     refunded = (
-        typed_trips(raw.where(either_sign))
-        .withColumns({"is_refund": is_refund, "total_amount": F.abs("total_amount")})
+        charges.join(hashes, "hash", "left_semi")
         .groupBy(*IDENTITY)
         .agg(F.count_if("is_refund").alias("refunds"), F.count("*").alias("row_count"))
         .where("refunds > 0")

@@ -1,16 +1,20 @@
 """Filling the landing area from saved responses and from extracts."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.weather import reading_date
+from kerbflow.plans import tables
 from kerbflow.plans.lakehouse import Lakehouse
 from kerbflow.session import side_by_side
 from kerbflow.sources import feeds, request_files, schedule_feeds, trip_files, weather_files
 from kerbflow.sources.extracts import Extracts
 
+log = logging.getLogger(__name__)
+
 # The feeds that the daily run reads.
 DAILY_FEEDS = (feeds.TRIPS, feeds.ZONES, feeds.WEATHER, feeds.SCHEDULE, feeds.CATCHMENT)
 
@@ -62,12 +66,26 @@ def land_weather_pages(
     return weather_files.land_years(readings, F.col("request_year"), folder, open_years)
 
 
-def land_schedule(lake: Lakehouse, responses: DataFrame, venues: DataFrame) -> int:
+def parse_schedules(lake: Lakehouse, responses: DataFrame) -> DataFrame:
+    """Parse saved schedule responses, and add every unreadable one to the quarantine, once."""
+    parsed = schedule_feeds.parse_responses(responses)
+    failed = schedule_feeds.unreadable(parsed)
+    if count := failed.count():
+        quarantine = lake.storage(tables.quarantine_schedule_responses)
+        known = failed.union(quarantine.read()) if quarantine.exists() else failed
+        quarantine.replace(known.distinct())
+        log.warning("Skipped %d unreadable schedule responses: %s", count, quarantine.entry.name)
+    return parsed
+
+
+def land_schedule(
+    lake: Lakehouse, responses: DataFrame, venues: DataFrame, allow_empty: bool = False
+) -> int:
     """Curate saved schedule responses and publish the result. Returns the number of games.
 
     Without a single game the feeds must be broken, so it raises and keeps the old schedule.
     """
-    games = schedule_feeds.home_games(schedule_feeds.parse_responses(responses), lake.settings)
+    games = schedule_feeds.home_games(parse_schedules(lake, responses), lake.settings)
     schedule = schedule_feeds.curate_schedule(games, venues, lake.settings)
     as_text = schedule_feeds.with_times_as_text(schedule, lake.settings.city.time_zone)
-    return lake.landing.publish(feeds.SCHEDULE, as_text)
+    return lake.landing.publish(feeds.SCHEDULE, as_text, allow_empty)

@@ -1,7 +1,7 @@
 """The daily batch: ingest what has landed, then rebuild the cleaned and the analytical tables."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from kerbflow.operators import profiles
 from kerbflow.plans import tables
 from kerbflow.plans.lakehouse import Lakehouse, Table
-from kerbflow.session import side_by_side
+from kerbflow.session import checkpointed, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ LAYERS: dict[str, list[list[Table]]] = {
         [tables.silver_zones, tables.silver_weather, tables.silver_sports_events],
         [tables.silver_trips, tables.silver_venue_catchment],
     ],
+    "quarantine": [[tables.quarantine_trips]],
     "gold": [
         [tables.gold_zone_hour_rollup, tables.gold_event_od_flows],
         [
@@ -39,6 +40,7 @@ LAYERS: dict[str, list[list[Table]]] = {
 }
 
 # Each summary with the tables that it reads. It is reported when the first has been written.
+# All are per team, borough or the like, or top lists, so none grows with the number of trips.
 SUMMARIES: dict[Callable[..., DataFrame], list[Table]] = {
     profiles.landed_games: [tables.bronze_sports_events],
     profiles.zone_profile: [tables.silver_zones],
@@ -57,9 +59,6 @@ SUMMARIES: dict[Callable[..., DataFrame], list[Table]] = {
     profiles.trend_by_phase: [tables.gold_event_trend],
 }
 
-# A summary is for reading in a log. The checks in `kerbflow.queries.quality` give them whole.
-SUMMARY_LINES = 50
-
 
 @dataclass(frozen=True)
 class TableReport:
@@ -84,6 +83,17 @@ def run_daily(
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers: {sorted(unknown)}")
+    steps = [step for layer in LAYERS if layer in layers for step in LAYERS[layer]]
+    return run_steps(lake, steps, full_refresh, summarise)
+
+
+def run_steps(
+    lake: Lakehouse,
+    steps: Sequence[Sequence[Table]],
+    full_refresh: Collection[Table] = (),
+    summarise: bool = True,
+) -> list[TableReport]:
+    """Ingest or rebuild the tables of one step after the other, those of a step side by side."""
 
     def update(table: Table) -> TableReport:
         rows = lake.ingest(table, table in full_refresh) if table.feed else lake.rebuild(table)
@@ -92,13 +102,16 @@ def run_daily(
         return TableReport(table, row_count, _summaries(lake, table) if summarise else {})
 
     lake.create_namespaces()
-    steps = [step for layer in LAYERS if layer in layers for step in LAYERS[layer]]
     return [report for step in steps for report in side_by_side(lake.spark, update, step)]
 
 
 def _summaries(lake: Lakehouse, table: Table) -> dict[str, list[Row]]:
+    rows = lake.read(table)
+    if table == tables.silver_trips:
+        rows = checkpointed(profiles.route_totals(rows))
+
     def summarise(profile: Callable[..., DataFrame]) -> tuple[str, list[Row]]:
-        lines = profile(*map(lake.read, SUMMARIES[profile])).take(SUMMARY_LINES)
+        lines = profile(rows, *map(lake.read, SUMMARIES[profile][1:])).collect()
         text = "".join(f"\n  {line.asDict()}" for line in lines)
         log.info("%s, %s:%s", table.name, profile.__name__, text)
         return profile.__name__, lines

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from copy import copy
 from dataclasses import dataclass, fields
-from datetime import timedelta
+from datetime import date, timedelta
 from enum import Enum
 from functools import partial
 from typing import Self
@@ -37,6 +37,7 @@ class Upkeep(Enum):
     APPENDED = "appended to by a stream"
     SUMMED = "added to by each batch of a stream"
     UPSERTED = "upserted by a streaming aggregate"
+    RECORDED = "written by the job that finds its rows"
 
 
 _STREAMED = (Upkeep.APPENDED, Upkeep.SUMMED, Upkeep.UPSERTED)
@@ -50,6 +51,7 @@ class Table:
         layer: A field of `Namespaces`. It is also the table's folder below the root.
         build: Gives the table's rows from the lakehouse's inputs and other tables.
         unnamed: Gives the rows as they are before the names of their zones are looked up.
+        clustered: Gives the rows in the order in which a rebuild stores them.
         audit: Sees the rows of a rebuild before they are published, and raises to refuse them.
         feed: For an ingested table, the files that it takes in.
         add_up: For a summed table, turns the parts that ``build`` gives into one row per key.
@@ -70,11 +72,7 @@ class Table:
     upsert_key: tuple[str, ...] = ()
     upsert_touches: str | None = None
     unnamed: Callable[["Lakehouse"], DataFrame] | None = None
-
-    @property
-    def streamed(self) -> bool:
-        """Whether the table is kept by a stream of ride requests."""
-        return self.upkeep in _STREAMED
+    clustered: Callable[["Lakehouse"], DataFrame] | None = None
 
     def require(self, *upkeeps: Upkeep) -> None:
         """Refuse to treat the table in a way that would break its own kind of upkeep."""
@@ -134,6 +132,12 @@ class Lakehouse:
             return self.storage(table).read_stream()
         return self.storage(table).read()
 
+    def read_since(self, table: Table, first_day: date) -> DataFrame:
+        """A table that is partitioned by date. Days before the first may be left out, unlisted."""
+        days = self.storage(table).manifest().partitions
+        recent = [day for day in days if day >= first_day.isoformat()]
+        return self.storage(table).read(recent) if days else self.read(table)
+
     def sql_name(self, table: Table) -> str:
         """The name under which SQL finds a stored table, also in a catalog that is new to it."""
         storage = self.storage(table)
@@ -144,7 +148,7 @@ class Lakehouse:
     def rebuild(self, table: Table) -> DataFrame:
         """Replace a table in full, stamp its rows with the time, and return them as stored."""
         table.require(Upkeep.REBUILT)
-        rows = table.build(self).withColumn(UPDATED_TS, F.current_timestamp())
+        rows = (table.clustered or table.build)(self).withColumn(UPDATED_TS, F.current_timestamp())
         self.storage(table).replace(rows, audit=table.audit and partial(table.audit, self))
         return self.read(table)
 

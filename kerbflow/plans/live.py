@@ -15,15 +15,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.functions.bookkeeping import RESCUED
 from kerbflow.operators.joins import union_all
 from kerbflow.plans import tables
 from kerbflow.plans.lakehouse import Lakehouse, Table, Upkeep
+from kerbflow.plans.notices import start_notices
+from kerbflow.session import side_by_side
 from kerbflow.streaming.sinks import run_to_end
 
 # Each in the order in which they depend on each other.
 STREAMS = (tables.bronze_ride_requests, tables.silver_ride_requests, tables.live_window_counts)
 BOARDS = (tables.live_demand_vs_baseline, tables.live_surge_alerts)
 
+OPTIONAL_STREAMS = (
+    tables.bronze_request_files,
+    tables.live_closed_windows,
+    tables.live_unique_requests,
+    tables.live_surge_notices,
+)
+
+# The tables of the daily run that each board reads.
+_STATIC_INPUTS = {
+    tables.live_demand_vs_baseline: (tables.gold_demand_baseline, tables.silver_zones),
+    tables.live_surge_alerts: (
+        tables.silver_sports_events,
+        tables.silver_venue_catchment,
+        tables.silver_weather,
+    ),
+}
+
 
 class LiveJob:
     """Keeps the ``streams`` current, and remakes the ``boards`` whenever the counts change."""
@@ -39,6 +59,7 @@ class LiveJob:
 
     def catch_up(self) -> None:
         """Process the requests that have arrived, and return."""
+        self._require_static_inputs()
         started = time.monotonic()
         for table in self.streams:
             run_to_end(self._start(table, interval=None))
@@ -50,6 +71,7 @@ class LiveJob:
         A stream keeps joining the version of the zones that it started with, so the streams are
         started again whenever the daily run has published another.
         """
+        self._require_static_inputs()
         stop = stop or Event()
         zones = self.lake.storage(tables.silver_zones)
         while not stop.is_set():
@@ -63,6 +85,11 @@ class LiveJob:
                     # The horizon moves on, and the baseline may be rebuilt, while no request comes.
                     self._refresh_unless_done_since(time.monotonic() - 2 * interval.total_seconds())
 
+    def _require_static_inputs(self) -> None:
+        """Fail early if the daily run has not stored them. A sandbox stores them now, and once."""
+        needed = [table for board in self.boards for table in _STATIC_INPUTS[board]]
+        side_by_side(self.lake.spark, self.lake.sql_name, needed)
+
     @contextmanager
     def _running(self, interval: timedelta) -> Iterator[list[StreamingQuery]]:
         with ExitStack() as running:
@@ -73,6 +100,8 @@ class LiveJob:
             yield queries
 
     def _start(self, table: Table, interval: timedelta | None) -> StreamingQuery:
+        if table == tables.live_surge_notices:
+            return start_notices(self.lake, interval)
         after_batch = self._refresh if table == tables.live_window_counts else None
         return self.lake.start(table, interval, after_batch)
 
@@ -92,10 +121,15 @@ class LiveJob:
 
 
 def request_totals(lake: Lakehouse) -> DataFrame:
-    """The rows of the request tables and the boards, and how many requests those stand for."""
+    """The rows of the request tables and the boards, and how many requests those stand for.
+
+    Where the raw table has more rows than requests, the others are broken lines.
+    """
+    weights = dict.fromkeys(BOARDS, F.col("live_request_count"))
+    weights[tables.bronze_ride_requests] = F.col(RESCUED).isNull().cast("int")
 
     def totals(table: Table) -> DataFrame:
-        requests = F.col("live_request_count") if table in BOARDS else F.lit(1)
+        requests = weights.get(table, F.lit(1))
         return lake.read(table).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),

@@ -11,20 +11,22 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.bookkeeping import INGEST_BATCH
+from kerbflow.functions.bookkeeping import INGEST_BATCH, RESCUED
 from kerbflow.operators import (
     demand,
     game_impact,
     games,
     layout,
+    notices,
     requests,
     surges,
     trips,
     weather,
     zones,
 )
+from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.plans.lakehouse import Lakehouse, Table, Upkeep
-from kerbflow.sources import feeds, request_files
+from kerbflow.sources import feeds, request_files, schedule_feeds
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +55,16 @@ def _table(layer: str, **options: Any) -> Callable[[Callable[[Lakehouse], DataFr
     return define
 
 
+def _clustered_gold(**options: Any) -> Callable[[Callable[[Lakehouse], DataFrame]], Table]:
+    def define(build: Callable[[Lakehouse], DataFrame]) -> Table:
+        def clustered(lake: Lakehouse) -> DataFrame:
+            return layout.cluster_aggregate(build(lake))
+
+        return _table("gold", clustered=clustered, **options)(build)
+
+    return define
+
+
 def _raw_table(name: str, feed: feeds.Feed, comment: str) -> Table:
     def build(lake: Lakehouse) -> DataFrame:
         return lake.inputs.read(feed)
@@ -105,24 +117,36 @@ def _clean_trips(lake: Lakehouse) -> DataFrame:
     return trips.clean_trips(lake.read(bronze_trips), lake.settings)
 
 
-@_table("silver", unnamed=_clean_trips, audit=_report_kept_trips)
+def _clustered_trips(lake: Lakehouse) -> DataFrame:
+    """Ids and names take more room than the rest of a trip, so they are added after the shuffle."""
+    clean, lookup = _clean_trips(lake), broadcast_if_small(lake.read(silver_zones))
+    located = zones.with_zone(clean, lookup, "pickup", ["borough"])
+
+    def enriched(rows: DataFrame) -> DataFrame:
+        return trips.enrich_trips(rows.select(clean.columns), lookup)
+
+    return layout.cluster_trips(located, enriched)
+
+
+@_table("silver", unnamed=_clean_trips, clustered=_clustered_trips, audit=_report_kept_trips)
 def silver_trips(lake: Lakehouse) -> DataFrame:
     """Trips that pass the quality rules, with their zones. Repeated rows share a trip_id."""
     return trips.enrich_trips(_clean_trips(lake), lake.read(silver_zones))
 
 
-@_table("silver", partition_by="pickup_date")
-def silver_trips_clustered(lake: Lakehouse) -> DataFrame:
-    """The clean trips, laid out for filters on pickup date and borough."""
-    return layout.cluster_by_date_and_borough(lake.read(silver_trips))
-
-
 @_table("quarantine", audit=_accounts_for_every_trip)
 def quarantine_trips(lake: Lakehouse) -> DataFrame:
     """Raw trips that break a quality rule, with the names of all the rules that they break."""
     return trips.rejected_trips(lake.read(bronze_trips), lake.settings)
 
 
+@_table("quarantine", upkeep=Upkeep.RECORDED)
+def quarantine_schedule_responses(lake: Lakehouse) -> DataFrame:
+    """The fetches of a team's schedule whose response could not be read."""
+    responses = lake.inputs.read(feeds.SCHEDULE_RESPONSES)
+    return schedule_feeds.unreadable(schedule_feeds.parse_responses(responses))
+
+
 @_table("silver")
 def silver_weather(lake: Lakehouse) -> DataFrame:
     """The weather per day and station, in metric and US units, with the day's condition."""
@@ -156,13 +180,13 @@ def _hourly_totals(lake: Lakehouse) -> DataFrame:
     return demand.zone_hour_demand(lake.read(silver_trips, names=False))
 
 
-@_table("gold", unnamed=_hourly_totals)
+@_clustered_gold(unnamed=_hourly_totals)
 def gold_zone_hour_rollup(lake: Lakehouse) -> DataFrame:
     """Trips, revenue and mean measures per date, hour and pickup zone."""
     return _with_pickup_zone(lake, _hourly_totals(lake))
 
 
-@_table("gold")
+@_clustered_gold()
 def gold_borough_day_rollup(lake: Lakehouse) -> DataFrame:
     """Trips, revenue, miles and minutes per date and pickup borough."""
     return demand.borough_day_demand(lake.read(gold_zone_hour_rollup))
@@ -176,7 +200,7 @@ def _slot_baselines(lake: Lakehouse) -> DataFrame:
     return demand.demand_baseline(lake.read(gold_zone_hour_rollup, names=False))
 
 
-@_table("gold", unnamed=_slot_baselines)
+@_clustered_gold(unnamed=_slot_baselines)
 def gold_demand_baseline(lake: Lakehouse) -> DataFrame:
     """Normal demand per zone, month, weekday and hour, over the hours that had trips."""
     return _with_pickup_zone(lake, _slot_baselines(lake))
@@ -187,7 +211,7 @@ def _weather_lifts(lake: Lakehouse) -> DataFrame:
     return demand.weather_impact(zone_hours, lake.read(silver_weather))
 
 
-@_table("gold", unnamed=_weather_lifts)
+@_clustered_gold(unnamed=_weather_lifts)
 def gold_weather_impact(lake: Lakehouse) -> DataFrame:
     """Each zone-hour's demand against its baseline, once per weather station of that day."""
     return zones.with_zone(_weather_lifts(lake), lake.read(silver_zones), "pickup")
@@ -232,7 +256,7 @@ def gold_zone_hour_merged(lake: Lakehouse) -> DataFrame:
 
 @_table("live", upkeep=Upkeep.APPENDED)
 def bronze_ride_requests(lake: Lakehouse) -> DataFrame:
-    """Every delivery of a ride request, typed. Late, repeated and incomplete ones are kept."""
+    """Every delivery of a ride request, typed. Late, repeated and broken ones are kept."""
     return lake.inputs.ride_requests(lake.streaming)
 
 
@@ -242,8 +266,13 @@ def bronze_request_files(lake: Lakehouse) -> DataFrame:
     return request_files.parse_lines(lake.inputs.request_files(lake.streaming))
 
 
+def sound_requests(lake: Lakehouse) -> DataFrame:
+    """The rows of `bronze_ride_requests` that are not broken lines."""
+    return lake.read(bronze_ride_requests).where(F.col(RESCUED).isNull())
+
+
 def _dated_requests(lake: Lakehouse) -> DataFrame:
-    return requests.dated_requests(lake.read(bronze_ride_requests))
+    return requests.dated_requests(sound_requests(lake))
 
 
 @_table("live", unnamed=_dated_requests, upkeep=Upkeep.APPENDED, partition_by="event_date")
@@ -261,26 +290,45 @@ def live_window_counts(lake: Lakehouse) -> DataFrame:
 @_table("live", upkeep=Upkeep.APPENDED)
 def live_closed_windows(lake: Lakehouse) -> DataFrame:
     """Requests per window and pickup zone, written once when the window closes."""
-    return requests.closed_window_counts(lake.read(bronze_ride_requests), lake.settings)
+    return requests.closed_window_counts(sound_requests(lake), lake.settings)
 
 
 @_table(
     "live",
     upkeep=Upkeep.UPSERTED,
     upsert_key=("request_id",),
-    partition_by="_landed_date",
-    upsert_touches="explode(_delivery_dates)",
+    partition_by="_landed_hour",
+    upsert_touches="explode(_delivery_hours)",
 )
 def live_unique_requests(lake: Lakehouse) -> DataFrame:
     """One row per ride request: its first delivery, and how often it was delivered."""
-    return requests.first_deliveries(lake.read(bronze_ride_requests))
+    return requests.first_deliveries(sound_requests(lake))
+
+
+def _arrivals(lake: Lakehouse) -> DataFrame:
+    baseline = lake.read(gold_demand_baseline, names=False)
+    return notices.arrivals(sound_requests(lake), baseline, lake.settings)
+
+
+@_table("live", upkeep=Upkeep.RECORDED, partition_by="_window_date")
+def live_notice_ledger(lake: Lakehouse) -> DataFrame:
+    """The requests per window and pickup zone that the surge notices have taken into account."""
+    return notices.ledger_totals(_arrivals(lake))
+
+
+@_table("live", upkeep=Upkeep.RECORDED, partition_by="_raised_date")
+def live_surge_notices(lake: Lakehouse) -> DataFrame:
+    """Each time that a zone's window rose into a surge band, and when that became known."""
+    empty_ledger = live_notice_ledger.build(lake).limit(0)
+    return notices.raised_notices(_arrivals(lake), empty_ledger, lake.settings)
 
 
 def counts_in_horizon(lake: Lakehouse) -> DataFrame:
     """The part of `live_window_counts` that the live tables and dashboards show."""
-    return surges.counts_in_horizon(
-        lake.read(live_window_counts), lake.read(silver_ride_requests, names=False), lake.settings
-    )
+    first_day = (lake.settings.now() - lake.settings.live_horizon).date()
+    counts = lake.read_since(live_window_counts, first_day)
+    enriched = lake.read(silver_ride_requests, names=False)
+    return surges.counts_in_horizon(counts, enriched, lake.settings)
 
 
 @_table("live")

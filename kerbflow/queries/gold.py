@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.bookkeeping import without_bookkeeping
-from kerbflow.operators import demand, games
+from kerbflow.operators import demand, games, zones
 from kerbflow.plans import tables
 from kerbflow.plans.monthly import backfill_deliveries
 from kerbflow.queries.source import Source, open_source
@@ -12,8 +12,8 @@ from kerbflow.queries.source import Source, open_source
 def gold_zone_hour_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Trips, distinct trips, revenue and mean measures per date, hour and pickup zone."""
     lake = open_source(spark, source)
-    zone_hours = lake.read(tables.gold_zone_hour_rollup)
-    return demand.with_distinct_trips(zone_hours, lake.read(tables.silver_trips, names=False))
+    zone_hours = demand.zone_hour_demand_with_repeats(lake.read(tables.silver_trips, names=False))
+    return zones.with_zone(zone_hours, lake.read(tables.silver_zones), "pickup", zones.ATTRIBUTES)
 
 
 def gold_demand_baseline(spark: SparkSession, source: Source) -> DataFrame:

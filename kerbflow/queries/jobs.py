@@ -17,7 +17,7 @@ from kerbflow.session import side_by_side
 def daily_batch_run(spark: SparkSession, extracts: str) -> DataFrame:
     """Land the extracts, run the daily batch, and count the rows of each table as stored.
 
-    The rollups are working tables of the gold layer and are not listed.
+    The quarantine and the rollups, which are working tables, are refreshed too but not listed.
     """
     lake = open_source(spark, extracts)
     land_extracts(lake, lake.inputs)
@@ -28,7 +28,7 @@ def daily_batch_run(spark: SparkSession, extracts: str) -> DataFrame:
             F.count("*").alias("row_count"),
         )
         for report in run_daily(lake)
-        if report.table not in tables.ROLLUPS
+        if report.table not in (*tables.ROLLUPS, tables.quarantine_trips)
     )
 
 

@@ -61,5 +61,5 @@ def parse_ballpark_schedules(spark: SparkSession, source: Source) -> DataFrame:
 def _home_games(spark: SparkSession, source: Source, feed: str) -> DataFrame:
     lake = open_source(spark, source)
     responses = lake.inputs.read(feeds.SCHEDULE_RESPONSES).where(F.col("feed") == feed)
-    games = schedule_feeds.home_games(schedule_feeds.parse_responses(responses), lake.settings)
+    games = schedule_feeds.home_games(backfill.parse_schedules(lake, responses), lake.settings)
     return games.drop("feed", "home_venue")

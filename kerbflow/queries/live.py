@@ -6,7 +6,9 @@ from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.plans import tables
 from kerbflow.plans.lakehouse import Table
 from kerbflow.plans.live import BOARDS, LiveJob
+from kerbflow.plans.notices import replay_notices
 from kerbflow.queries.source import Source, open_source
+from kerbflow.sources import feeds
 
 
 def live_demand_vs_baseline(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,6 +40,13 @@ def stream_request_dedup(spark: SparkSession, source: Source) -> DataFrame:
     return without_bookkeeping(open_source(spark, source).catch_up(tables.live_unique_requests))
 
 
+def stream_surge_notices(spark: SparkSession, extracts: str) -> DataFrame:
+    """Replay the requests as they arrived: one notice for each surge band that a window enters."""
+    lake = open_source(spark, extracts)
+    replay_notices(lake, lake.inputs.read(feeds.REQUESTS))
+    return without_bookkeeping(lake.read(tables.live_surge_notices))
+
+
 def _stream_into_boards(spark: SparkSession, source: Source, *boards: Table) -> DataFrame:
     lake = open_source(spark, source)
     LiveJob(lake, streams=[tables.live_window_counts], boards=boards).catch_up()

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.bookkeeping import without_bookkeeping
-from kerbflow.operators import profiles
+from kerbflow.functions.json_text import field_types
+from kerbflow.operators import profiles, schedule_history
 from kerbflow.operators.requests import arrival_delays
 from kerbflow.operators.trips import delivery_audit, reversed_charges, rule_funnel
-from kerbflow.plans import tables
+from kerbflow.plans import backfill, tables
 from kerbflow.queries.source import Source, open_source
-from kerbflow.sources import feeds, request_files, weather_files
+from kerbflow.sources import feeds, request_files, schedule_feeds, weather_files
 
 
 def request_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
     """The fields found in the request files, their types, and where each first appeared."""
-    return request_files.infer_fields(open_source(spark, source).inputs.request_files())
+    return field_types(open_source(spark, source).inputs.request_lines())
 
 
 def dq_request_file_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,7 +31,7 @@ def dq_latest_request_file(spark: SparkSession, source: Source) -> DataFrame:
 def dq_request_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """Per day, how late the ride requests arrived, to decide how long windows should stay open."""
     lake = open_source(spark, source)
-    return arrival_delays(lake.read(tables.bronze_ride_requests), lake.settings)
+    return arrival_delays(tables.sound_requests(lake), lake.settings)
 
 
 def dq_weather_fetches(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,6 +39,16 @@ def dq_weather_fetches(spark: SparkSession, source: Source) -> DataFrame:
     return weather_files.audit_fetches(open_source(spark, source).inputs.read(feeds.WEATHER_PAGES))
 
 
+def dq_schedule_fetches(spark: SparkSession, source: Source) -> DataFrame:
+    """Per team and season, the fetches of its schedule that failed, and its home games."""
+    return schedule_history.fetch_report(*_responses_and_games(spark, source))
+
+
+def schedule_change_log(spark: SparkSession, source: Source) -> DataFrame:
+    """The games that were announced, dropped, postponed or moved from one fetch to the next."""
+    return schedule_history.change_log(*_responses_and_games(spark, source))
+
+
 def dq_landed_events(spark: SparkSession, source: Source) -> DataFrame:
     """Rows of the raw schedule per year, league, team and venue."""
     return profiles.landed_games(open_source(spark, source).read(tables.bronze_sports_events))
@@ -65,22 +76,22 @@ def dq_trips_out_of_range(spark: SparkSession, source: Source) -> DataFrame:
 def dq_clean_trip_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The size, the time bounds and the zone coverage of the clean trips."""
     lake = open_source(spark, source)
-    trips = lake.read(tables.silver_trips, names=False)
-    return profiles.trip_profile(trips, lake.read(tables.silver_zones))
+    routes = profiles.route_totals(lake.read(tables.silver_trips, names=False))
+    return profiles.trip_profile(routes, lake.read(tables.silver_zones))
 
 
 def dq_trips_by_borough(spark: SparkSession, source: Source) -> DataFrame:
     """Clean trips per pickup borough."""
     lake = open_source(spark, source)
-    trips = lake.read(tables.silver_trips, names=False)
-    return profiles.trips_by_borough(trips, lake.read(tables.silver_zones))
+    routes = profiles.route_totals(lake.read(tables.silver_trips, names=False))
+    return profiles.trips_by_borough(routes, lake.read(tables.silver_zones))
 
 
 def dq_top_pickup_zones(spark: SparkSession, source: Source) -> DataFrame:
     """The twenty zone names with the most clean pickups."""
     lake = open_source(spark, source)
-    trips = lake.read(tables.silver_trips, names=False)
-    return profiles.top_pickup_zones(trips, lake.read(tables.silver_zones))
+    routes = profiles.route_totals(lake.read(tables.silver_trips, names=False))
+    return profiles.top_pickup_zones(routes, lake.read(tables.silver_zones))
 
 
 def dq_repeated_trip_ids(spark: SparkSession, source: Source) -> DataFrame:
@@ -159,3 +170,9 @@ def dq_od_top_borough_pairs(spark: SparkSession, source: Source) -> DataFrame:
 def dq_od_top_flows(spark: SparkSession, source: Source) -> DataFrame:
     """The fifty largest zone-to-zone flows of single games."""
     return profiles.top_flows(open_source(spark, source).read(tables.gold_event_od_flows))
+
+
+def _responses_and_games(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    lake = open_source(spark, source)
+    parsed = backfill.parse_schedules(lake, lake.inputs.read(feeds.SCHEDULE_RESPONSES))
+    return parsed, schedule_feeds.home_games(parsed, lake.settings)

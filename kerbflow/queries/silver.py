@@ -46,4 +46,4 @@ def quarantine_trips(spark: SparkSession, source: Source) -> DataFrame:
 def trips_clustered_layout(spark: SparkSession, source: Source) -> DataFrame:
     """Store the clean trips by date and borough, and show over how many files each group lies."""
     lake = open_source(spark, source)
-    return files_per_date_and_borough(lake.rebuild(tables.silver_trips_clustered))
+    return files_per_date_and_borough(lake.rebuild(tables.silver_trips))

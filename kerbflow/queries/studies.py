@@ -49,6 +49,18 @@ def event_lift_game_free(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def venue_catchment_discovery(spark: SparkSession, source: Source) -> DataFrame:
+    """Every zone's pickups after each venue's games, to check the hand-made catchment list."""
+    lake = open_source(spark, source)
+    zone_hours = lake.read(tables.gold_zone_hour_rollup, names=False)
+    return game_impact.post_game_zones(
+        games.hour_buckets(lake.read(tables.silver_sports_events)),
+        checkpointed(zone_hours.select("pickup_date", *demand.SLOT, "trip_count")),
+        lake.read(tables.silver_venue_catchment, names=False),
+        lake.read(tables.silver_zones),
+    )
+
+
 def surge_alert_history(spark: SparkSession, source: Source) -> DataFrame:
     """The surge rules replayed, as a batch, over all requests: surges and their causes per day."""
     lake = open_source(spark, source)
@@ -100,9 +112,9 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast the zone-hours from a day on, from those before it, and log the errors."""
     lake = open_source(spark, source)
-    zone_hours = lake.read(tables.gold_zone_hour_rollup, names=False)
+    zone_hours = demand.zone_hour_demand_with_repeats(lake.read(tables.silver_trips, names=False))
     hours = forecast.with_conditions(
-        zone_hours.select("pickup_date", *demand.SLOT, "trip_count"),
+        zone_hours.select("pickup_date", *demand.SLOT, "trip_count", "distinct_trip_count"),
         lake.read(tables.silver_weather),
         games.hour_buckets(lake.read(tables.silver_sports_events)),
         lake.read(tables.silver_venue_catchment, names=False),

@@ -5,10 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.bookkeeping import with_lineage
+from kerbflow.functions.bookkeeping import RESCUED, with_lineage
 from kerbflow.functions.clock import parse_local_time
 from kerbflow.functions.evaluation import computed_once
 from kerbflow.sources.feeds import REQUEST_FILES, REQUESTS, TRIPS, Feed, Month
+from kerbflow.sources.request_files import lines_of
 from kerbflow.sources.trip_files import filed_under
 
 
@@ -45,11 +46,16 @@ class Extracts:
         """One row per file of ride requests, with its whole text."""
         return with_lineage(self.read(REQUEST_FILES, streaming))
 
+    def request_lines(self) -> DataFrame:
+        """One row per line of those files that is not blank."""
+        return lines_of(self.request_files())
+
     def ride_requests(self, streaming: bool = False) -> DataFrame:
         """One typed row per delivery of a ride request."""
         return (
             with_lineage(self.read(REQUESTS, streaming))
             .withColumn("event_ts", computed_once(parse_local_time(F.col("event_ts"))))
+            .withColumn(RESCUED, F.lit(None).cast("string"))
             .withColumnRenamed("landed_at", "_landed_at")
         )
 

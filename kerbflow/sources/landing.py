@@ -1,36 +1,22 @@
 """The landing area, where files wait in their delivered format until they are ingested."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from kerbflow.functions.bookkeeping import RESCUED, with_lineage
 from kerbflow.functions.clock import utc_clock, utc_to_local
-from kerbflow.sources import request_files, trip_files
-from kerbflow.sources.feeds import REQUEST_FILES, TRIPS, Feed, Month
+from kerbflow.sources import request_files, text_files, trip_files, weather_files
+from kerbflow.sources.feeds import REQUEST_FILES, TRIPS, WEATHER, Feed, Month
+from kerbflow.sources.text_files import READ_OPTIONS, WRITE_OPTIONS
 from kerbflow.storage.folders import Folder, Versions
 
 log = logging.getLogger(__name__)
 
-# CSV as in RFC 4180, read and written so that spaces, line breaks and empty texts survive. An
-# unquoted empty field is null; the unlikely `nullValue` keeps a quoted one from being null too.
-_CSV = {"header": "true", "escape": '"'}
-_WRITE_OPTIONS = {
-    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-}
-_READ_OPTIONS = {
-    "csv": {
-        **_CSV,
-        "multiLine": "true",
-        "nullValue": "\0null\0",
-        "columnNameOfCorruptRecord": RESCUED,
-    },
-    "json": {"columnNameOfCorruptRecord": RESCUED},
-}
-
 _STREAM_OPTIONS = {
     # By default a stream passes over files that are a week older than the newest it has seen,
     # which would lose a month that is copied in late with its original time stamp.
@@ -58,22 +44,41 @@ class Landing:
         current = feed.republished and versions.current()
         return versions[current] if current else versions.folder
 
+    def edition(self, feed: Feed) -> tuple[str, tuple[str, ...]]:
+        """A text that changes when files of a feed are replaced, and the replaced ones' folders."""
+        folder = self.folder_of(feed)
+        superseded = weather_files.superseded_paths(folder) if feed == WEATHER else []
+        name = folder.path.removeprefix(self.folder.path)
+        return f"{name} {len(superseded) or ''}".strip(), tuple(f"{path}/" for path in superseded)
+
     def publish(self, feed: Feed, rows: DataFrame, allow_empty: bool = False) -> int:
         """Stage a new version of a list, read it back, and only then let it replace the old one.
 
         Returns the rows read back. Without any, it raises and the old version stays.
         """
         with Versions(self.folder / feed.name).publish() as staged:
-            rows.write.save(staged.path, feed.format, **_WRITE_OPTIONS.get(feed.format, {}))
+            rows.write.save(staged.path, feed.format, **WRITE_OPTIONS.get(feed.format, {}))
             count = self._load(feed, staged).count()
             if not count and not allow_empty:
                 raise EmptyDelivery(f"{feed.name} has no rows; the published version is kept")
         log.info("Published %s with %d rows", feed.name, count)
         return count
 
-    def read(self, feed: Feed, streaming: bool = False) -> DataFrame:
-        """The rows of a feed's files. A line that does not fit the schema keeps its text."""
-        return self._load(feed, self.folder_of(feed).make(), streaming)
+    def read(self, feed: Feed) -> DataFrame:
+        """The announced columns of a feed's files. A line that does not fit them keeps its text."""
+        return self._load(feed, self.folder_of(feed).make())
+
+    def records(self, feed: Feed) -> DataFrame:
+        """One row for each record in a feed's current files, whatever columns those have."""
+        if feed == WEATHER:
+            return weather_files.read_years(self.folder_of(feed), feed.schema)
+        return trip_files.records(self.folder_of(feed).make()) if feed == TRIPS else self.read(feed)
+
+    def read_files(self, feed: Feed, paths: Sequence[str], known: StructType) -> DataFrame:
+        """The rows of some files of a feed, with the ``known`` columns and any new ones."""
+        if feed == TRIPS:
+            return trip_files.read_files(self.folder_of(feed), paths, known)
+        return text_files.read_files(self.spark, feed.format, paths, known)
 
     def new_files(self, feed: Feed) -> DataFrame:
         """A stream with the ``path`` of each file of a feed. The files are not opened."""
@@ -93,24 +98,30 @@ class Landing:
         """One row per file of ride requests, with its whole text."""
         return self._request_texts(streaming, wholetext=True).withColumnRenamed("value", "body")
 
-    def ride_requests(self, streaming: bool = False) -> DataFrame:
-        """One typed row per delivery of a ride request. A large file is split over many tasks."""
+    def request_lines(self, streaming: bool = False) -> DataFrame:
+        """One row per line of those files that is not blank. A large file is split over tasks."""
         lines = self._request_texts(streaming, wholetext=False).withColumnRenamed("value", "line")
-        return request_files.sound_requests(lines)
+        return lines.where(request_files.is_record(F.col("line")))
+
+    def ride_requests(self, streaming: bool = False) -> DataFrame:
+        """One typed row per delivery of a ride request, and one for each broken line."""
+        return request_files.typed_requests(self.request_lines(streaming))
 
     def _request_texts(self, streaming: bool, wholetext: bool) -> DataFrame:
+        """``file_name`` is the path below the feed's folder."""
         folder = self.folder_of(REQUEST_FILES).make()
         texts = self._reader(streaming).text(folder.path, wholetext, lineSep="\n")
+        below = F.substring_index("_metadata.file_path", f"/{REQUEST_FILES.name}/", -1)
         modified = utc_clock(F.col("_metadata.file_modification_time"))
         return (
             with_lineage(texts)
-            .withColumn("file_name", F.col("_metadata.file_name"))
+            .withColumn("file_name", below)
             .withColumn("landed_at", utc_to_local(modified, self.time_zone))
         )
 
-    def _load(self, feed: Feed, folder: Folder, streaming: bool = False) -> DataFrame:
-        schema, options = f"{feed.schema}, {RESCUED} string", _READ_OPTIONS.get(feed.format, {})
-        return self._reader(streaming).load(folder.path, feed.format, schema, **options)
+    def _load(self, feed: Feed, folder: Folder) -> DataFrame:
+        schema, options = f"{feed.schema}, {RESCUED} string", READ_OPTIONS.get(feed.format, {})
+        return self._reader(streaming=False).load(folder.path, feed.format, schema, **options)
 
     def _reader(self, streaming: bool) -> DataFrameReader | DataStreamReader:
         reader = self.spark.readStream.options(**_STREAM_OPTIONS) if streaming else self.spark.read

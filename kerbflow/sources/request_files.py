@@ -1,113 +1,108 @@
 """JSON-lines files of ride requests, with their broken lines, wrong types and new fields.
 
-They are read as one row per file, with ``file_name``, ``landed_at`` and the text in ``body``.
+A frame of *files* has ``file_name``, ``landed_at`` and the whole text in ``body``. A frame of
+*lines* has one ``line`` that is not blank in place of the body.
 """
 
-from collections.abc import Iterable
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from kerbflow.functions.bookkeeping import RESCUED, lineage_of
-from kerbflow.functions.clock import parse_local_time, wall_clock
+from kerbflow.functions.clock import parse_local_time
 from kerbflow.functions.evaluation import computed_once
-from kerbflow.functions.json_text import kind_of, parse_object, scalar_as
-from kerbflow.functions.labels import first_label
+from kerbflow.functions.json_text import parse_object, scalar_as, token_of
 from kerbflow.sources.feeds import REQUESTS
 from kerbflow.storage.folders import Folder
 
-# A file is read as one value, so those written here are kept to a few megabytes.
+# Numbering its lines takes a file as one value, so those written here are kept to a few megabytes.
 LINES_PER_FILE = 10_000
 
-# The lines of a larger file are spread over the cluster before they are parsed.
-LARGE_FILE_BYTES = 4 * 2**20
-
-_UNTIL, _TIME_IN_NAME = "until-", "%Y%m%dT%H%M%S.%f"
+# The lines of a file are parsed in runs of this many, so that a huge file occupies many tasks.
+LINES_PER_RUN = 1_000
 
-# A field has the first of these types that covers all its values, and failing that it is text.
-_TYPE_COVERS = {
-    "bigint": ("bigint",),
-    "double": ("bigint", "double"),
-    "boolean": ("boolean",),
-    "struct": ("struct",),
-    "array": ("array",),
-}
+_ARRIVAL = "landed_at"
+_SINCE = "-since-"
 
 
 def land_requests(requests: DataFrame, folder: Folder) -> None:
     """Write extracted requests as the files that their sender would have delivered.
 
-    They land together, in a folder that is named for the last arrival among them. A later call
-    lands only what arrived after that, so overlapping extracts double nothing.
+    Each line keeps its time of arrival, and paths sort by it. Lines that have landed already are
+    left out as often as they have, so overlapping extracts neither double nor lose a delivery.
+    Only the earlier landings whose times overlap the extract's are read for that.
     """
-    if landed := folder.names(_UNTIL):
-        until = datetime.strptime(landed[-1], _UNTIL + _TIME_IN_NAME)
-        requests = requests.where(F.col("landed_at") > wall_clock(until))
-    (newest,) = requests.agg(F.max("landed_at")).first()
-    if newest is None:
+    first, last = _arrival_range(requests)
+    if first is None:
         return
-    with folder.make().staging() as staged:
-        writer = requests.drop("landed_at").write.option("maxRecordsPerFile", LINES_PER_FILE)
-        writer.json(staged.path)
-        staged.move_to(folder / newest.strftime(_UNTIL + _TIME_IN_NAME))
+    arrival = F.replace(F.col(_ARRIVAL).cast("string"), F.lit(" "), F.lit("T")).alias(_ARRIVAL)
+    fields = F.struct(arrival, *requests.drop(_ARRIVAL).columns)
+    lines = requests.select(F.to_json(fields, {"ignoreNullFields": "true"}).alias("value"))
+
+    landings = {name: name.split("-") for name in folder.make().names() if _SINCE in name}
+    overlapping = [
+        (folder / name).path
+        for name, (until, _, since, *_) in landings.items()
+        if since <= last and first <= until
+    ]
+    if overlapping:
+        lines = lines.exceptAll(folder.spark.read.text(overlapping))
+    with folder.staging() as staged:
+        # The time of arrival leads each line, so sorting the lines sorts by it.
+        lines.orderBy("value").write.option("maxRecordsPerFile", LINES_PER_FILE).text(staged.path)
+        if overlapping:
+            written = folder.spark.read.schema(f"{_ARRIVAL} timestamp_ntz").json(staged.path)
+            first, last = _arrival_range(written)
+        if first is not None:
+            staged.move_to(folder / f"{last}{_SINCE}{first}-{len(landings) + 1}")
+
+
+def lines_of(files: DataFrame) -> DataFrame:
+    """The lines that are not blank, each with its ``line_no``."""
+    numbered = files.select("*", F.posexplode(_split_body()).alias("line_no", "line"))
+    records = numbered.drop("body").where(is_record(F.col("line")))
+    return records.withColumn("line_no", F.col("line_no") + 1)
+
+
+def is_record(line: Column) -> Column:
+    """Whether a line holds more than white space."""
+    return line.rlike(r"\S")
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per line that is not blank, with the request fields in their types.
+def typed_requests(lines: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of each line, and its request fields in their types.
 
-    A value of the wrong type is null. A line that is not one JSON object has only nulls, is
-    flagged ``is_malformed`` and keeps its text for inspection.
+    A value of the wrong type is null. A line that is not one JSON object has only nulls, and keeps
+    its text in ``_rescued``. A line that does not say when it arrived did so with its file.
     """
-    fields = F.col("fields")
-    return _with_fields(_lines(files), _request_schema().names).select(
-        "file_name",
-        "line_no",
-        fields.isNull().alias("is_malformed"),
-        *_request_values(),
+    schema, fields = StructType.fromDDL(REQUESTS.schema), F.col("fields")
+    types = {column.name: column.dataType for column in schema} | {_ARRIVAL: StringType()}
+    values = {name: scalar_as(token_of(fields, name), kind) for name, kind in types.items()}
+    values["event_ts"] = parse_local_time(values["event_ts"])
+    arrival = F.coalesce(values.pop(_ARRIVAL).try_cast("timestamp_ntz"), _ARRIVAL)
+    return lines.withColumn("fields", computed_once(parse_object(F.col("line"), types))).select(
+        *kept,
+        *(value.alias(name) for name, value in values.items()),
         F.when(fields.isNull(), F.col("line")).alias(RESCUED),
-        F.col("landed_at").alias("_landed_at"),
-        *lineage_of(files),
+        arrival.alias("_landed_at"),
+        *lineage_of(lines),
     )
 
 
-def sound_requests(lines: DataFrame) -> DataFrame:
-    """The requests in rows that hold one ``line`` each, where that is a JSON object."""
-    return (
-        _with_fields(lines, _request_schema().names)
-        .where(F.col("fields").isNotNull())
-        .select(*_request_values(), F.col("landed_at").alias("_landed_at"), *lineage_of(lines))
-    )
-
-
-def infer_fields(files: DataFrame) -> DataFrame:
-    """Each top-level field that ever has a value: its type, its count and its first file."""
-    name, kind = F.col("field_name"), F.col("kind")
-    values = (
-        _with_fields(_lines(files))
-        .withColumn("field_name", F.explode(F.array_distinct(F.map_keys("fields"))))
-        .select("file_name", name, kind_of(F.col("fields")[name]).alias("kind"))
-    )
-    # Counting per file first leaves the minimum of a text, which needs a sort, very few rows.
-    per_file = values.groupBy(values.columns).agg(F.count(kind).alias("values"))
-    covers = ((label, F.bool_and(kind.isin(*kinds))) for label, kinds in _TYPE_COVERS.items())
-    return (
-        per_file.where(F.col("values") > 0)
-        .groupBy(name)
-        .agg(
-            first_label(covers, otherwise="string").alias("inferred_type"),
-            F.sum("values").alias("value_count"),
-            F.min("file_name").alias("first_file"),
-        )
-    )
+def parse_lines(files: DataFrame) -> DataFrame:
+    """The `typed_requests` of all files with their places, and whether each ``is_malformed``."""
+    place = ("file_name", "line_no")
+    lines = lines_of(files).repartition("file_name", F.floor(F.col("line_no") / LINES_PER_RUN))
+    rows = typed_requests(lines, *place)
+    is_malformed = F.col(RESCUED).isNotNull().alias("is_malformed")
+    return rows.select(*place, is_malformed, *rows.drop(*place).columns)
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Records and bytes per file, whether it is the newest, and how many files there are."""
     return files.select(
         "file_name",
-        F.size(F.filter(_split_body(), _is_record)).cast("long").alias("record_count"),
+        F.size(F.filter(_split_body(), is_record)).cast("long").alias("record_count"),
         F.octet_length("body").cast("long").alias("size_bytes"),
         _is_newest(files).alias("is_latest"),
         files.select(F.count("*")).scalar().alias("total_files"),
@@ -127,40 +122,7 @@ def _split_body() -> Column:
     return F.split("body", "\n")
 
 
-def _is_record(line: Column) -> Column:
-    return line.rlike(r"\S")
-
-
-def _lines(files: DataFrame) -> DataFrame:
-    """The lines that are not blank, numbered. Only those of large files are shuffled."""
-
-    def lines_where(condition: Column) -> DataFrame:
-        numbered = F.posexplode(_split_body()).alias("position", "line")
-        return files.where(condition).select("*", numbered).drop("body")
-
-    is_large = F.octet_length("body") > LARGE_FILE_BYTES
-    return (
-        lines_where(~is_large)
-        .unionByName(lines_where(is_large).repartition("file_name", "position"))
-        .where(_is_record(F.col("line")))
-        .withColumn("line_no", F.col("position") + 1)
-    )
-
-
-def _with_fields(lines: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
-    return lines.withColumn("fields", computed_once(parse_object(F.col("line"), only)))
-
-
-def _request_schema() -> StructType:
-    """The fields that a sender writes. The time of arrival is not one of them."""
-    columns = StructType.fromDDL(REQUESTS.schema)
-    return StructType([column for column in columns if column.name != "landed_at"])
-
-
-def _request_values() -> list[Column]:
-    values = {
-        column.name: scalar_as(F.col("fields")[column.name], column.dataType)
-        for column in _request_schema()
-    }
-    values["event_ts"] = parse_local_time(values["event_ts"])
-    return [value.alias(name) for name, value in values.items()]
+def _arrival_range(requests: DataFrame) -> list[str | None]:
+    """The first and the last arrival as they are written in a folder's name."""
+    times = requests.agg(F.min(_ARRIVAL), F.max(_ARRIVAL)).first()
+    return [time and f"{time.year:04}{time:%m%dT%H%M%S.%f}" for time in times]

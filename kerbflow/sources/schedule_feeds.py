@@ -4,7 +4,6 @@ The feeds nest their games differently. Each has an adapter that reduces a respo
 list of listed games, and everything after that is shared.
 """
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,13 +17,10 @@ from kerbflow.operators.games import END, START
 from kerbflow.session import checkpointed
 from kerbflow.settings import HOUR, Settings
 
-log = logging.getLogger(__name__)
-
 ARENA, BALLPARK = "arena", "ballpark"
 
-_RESPONSE_COLUMNS = ("fetch_id", "feed", "league", "season", "team_name", "home_venue")
+_RESPONSE_COLUMNS = ("fetch_id", "feed", "league", "season", "team_ref", "team_name", "home_venue")
 _VENUE_COLUMNS = ("venue_borough", "venue_taxi_zone_hint", "venue_latitude", "venue_longitude")
-_IDS_IN_WARNING = 20
 
 _ARENA_EVENTS = """array<struct<id: string, date: string, competitions: array<struct<
     date: string,
@@ -104,15 +100,15 @@ def _by_feed(value: Callable[[_Adapter], Column | float]) -> Column:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Reduce each response to its ``games``, which is null if the response is unreadable.
 
-    Unreadable responses are reported and do not stop the others. Bodies are parsed only once.
+    Unreadable responses do not stop the others. Bodies are parsed only once.
     """
     games = _by_feed(lambda adapter: adapter.games(F.col("body")))
-    parsed = checkpointed(responses.select(*_RESPONSE_COLUMNS, games.alias("games")))
-    unreadable = parsed.where(F.col("games").isNull()).select("fetch_id")
-    if count := unreadable.count():
-        first = [row.fetch_id for row in unreadable.orderBy("fetch_id").take(_IDS_IN_WARNING)]
-        log.warning("Skipped %d unreadable schedule responses, starting with %s", count, first)
-    return parsed
+    return checkpointed(responses.select(*_RESPONSE_COLUMNS, games.alias("games")))
+
+
+def unreadable(parsed: DataFrame) -> DataFrame:
+    """The fetch, feed, team and season of every response that `parse_responses` could not read."""
+    return parsed.where(F.col("games").isNull()).select(*_RESPONSE_COLUMNS)
 
 
 def home_games(parsed: DataFrame, settings: Settings) -> DataFrame:

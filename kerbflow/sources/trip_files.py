@@ -1,7 +1,6 @@
 """Monthly trip files in folders ``year=YYYY/month=MM``, whose columns drift over the years."""
 
 import logging
-import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import pairwise
 
@@ -14,7 +13,7 @@ from pyspark.sql.types import DataType, StructType
 from kerbflow.functions.bookkeeping import RESCUED, lineage_of, with_lineage
 from kerbflow.operators.joins import union_all
 from kerbflow.sources.feeds import TRIPS, Month
-from kerbflow.storage.folders import Folder
+from kerbflow.storage.folders import Folder, literal_paths
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +45,8 @@ def land_months(
     """Put trips into the folders of their ``file_year`` and ``file_month``; return the new months.
 
     A month that has landed is skipped. So that a stop cannot leave a part of one, months are
-    written aside and then moved into place one by one. Nothing is shuffled.
+    written aside and then moved into place one by one. The rows are gathered by month first, or
+    every task would leave a sliver of every month. A large month is still written by many tasks.
     """
     filed = trips.where(~filed_under(landed_months(folder))).selectExpr(
         "* EXCEPT (file_year, file_month)",
@@ -54,7 +54,8 @@ def land_months(
         "concat(if(file_month BETWEEN 0 AND 9, '0', ''), file_month) AS month",
     )
     with folder.make().staging() as staged:
-        filed.write.parquet(staged.path, partitionBy=list(_FOLDER_COLUMNS))
+        by_month = filed.hint("rebalance", *_FOLDER_COLUMNS)
+        by_month.write.parquet(staged.path, partitionBy=list(_FOLDER_COLUMNS))
         months = landed_months(staged)
         for earlier, month in pairwise([None, *sorted(months)]):
             if between_years and earlier and earlier.year != month.year:
@@ -64,9 +65,14 @@ def land_months(
     return sorted(months)
 
 
+def records(folder: Folder) -> DataFrame:
+    """One row for each landed trip, with nothing but its folder's ``year`` and ``month``."""
+    return folder.spark.read.schema(_FOLDERS_ONLY).parquet(folder.path)
+
+
 def inventory(folder: Folder) -> DataFrame:
     """Months, rows, files and megabytes per year, counted without decoding any column."""
-    rows = folder.spark.read.schema(_FOLDERS_ONLY).parquet(folder.path)
+    rows = records(folder)
     files = rows.groupBy("year", "month", "_metadata.file_path", "_metadata.file_size").count()
     return files.groupBy(F.col("year").alias("file_year")).agg(
         F.count_distinct("month").alias("month_count"),
@@ -78,8 +84,8 @@ def inventory(folder: Folder) -> DataFrame:
 
 def read_months(folder: Folder, months: Collection[Month]) -> DataFrame:
     """The trips in the folders of some months."""
-    folders = (folder / path for month, path in landed_months(folder).items() if month in months)
-    paths = [(month / name).path for month in folders for name in month.names()]
+    landed = landed_months(folder)
+    paths = [(folder / landed[month]).path for month in landed if month in months]
     return read_files(folder, paths, StructType.fromDDL(TRIPS.schema))
 
 
@@ -98,19 +104,22 @@ def read_files(folder: Folder, paths: Sequence[str], known: StructType) -> DataF
 
 
 def _uniform_scans(folder: Folder, paths: Sequence[str]) -> Iterator[DataFrame]:
-    """Cover the files with few scans, in none of which two files disagree on a column's type.
+    """Cover the paths with few scans, in none of which two files disagree on a column's type.
 
     Executors compare the footers. Types change rarely and paths sort by time, so halving the list
-    finds each change in a few steps.
+    finds each change in a few steps. A month's files are only listed if they disagree.
     """
     reader = folder.spark.read.options(basePath=folder.path, mergeSchema=True)
     if not paths:
         reader = reader.schema(_FOLDERS_ONLY)
     try:
-        scan = reader.parquet(*(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths))
+        scan = reader.parquet(*literal_paths(paths))
     except (Py4JJavaError, PySparkException) as error:
-        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+        if "CANNOT_MERGE" not in str(error):
             raise
+        if len(paths) == 1:
+            month = Folder(folder.spark, paths[0])
+            paths = [(month / name).path for name in month.names()]
         ordered, middle = sorted(paths), len(paths) // 2
         yield from _uniform_scans(folder, ordered[:middle])
         yield from _uniform_scans(folder, ordered[middle:])

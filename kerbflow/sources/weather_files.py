@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Callable, Collection
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.json_text import parse_field
@@ -15,6 +16,9 @@ log = logging.getLogger(__name__)
 PAGE_READINGS_SCHEMA = """page_id bigint, result_no int, request_year int, obs_date string,
     station string, datatype string, obs_value double"""
 
+# The station that a fetch asked for. A reading's own may be missing.
+ASKED_STATION = "request_station"
+
 _RESULTS = "array<struct<date: string, station: string, datatype: string, value: double>>"
 _YEAR = "year="
 
@@ -34,6 +38,7 @@ def readings_from_pages(pages: DataFrame, open_years: Collection[int]) -> DataFr
     results = pages.join(broadcast_if_small(fetches), fetches.columns, "left_semi").select(
         "page_id",
         "request_year",
+        F.col("station").alias(ASKED_STATION),
         F.posexplode(parse_field(F.col("body"), "results", _RESULTS)).alias("position", "result"),
     )
     return results.select(
@@ -44,26 +49,44 @@ def readings_from_pages(pages: DataFrame, open_years: Collection[int]) -> DataFr
         "result.station",
         "result.datatype",
         F.col("result.value").alias("obs_value"),
+        ASKED_STATION,
     )
 
 
 def audit_fetches(pages: DataFrame) -> DataFrame:
     """Per fetch, the results that the service announced against those on its readable pages.
 
-    A past year lands only once, so one that lost a page keeps its gap until it is reopened.
+    A page that came twice counts once. ``missing_results`` are the announced positions that no page
+    covers. A past year lands only once, so one that lost a page keeps its gap until it is reopened.
     """
+    fetch, results = ("station", "request_year", "fetched_at"), F.col("results")
     announced = F.get_json_object("body", "$.metadata.resultset.count").try_cast("bigint")
-    readable = F.col("results").isNotNull()
-    return (
+    offsets = (
         pages.withColumn("results", _result_count())
-        .groupBy("station", "request_year", "fetched_at")
+        .groupBy(*fetch, "page_offset")
         .agg(
-            F.count("*").alias("page_count"),
-            F.count_if(~readable).alias("unreadable_pages"),
-            F.max(F.when(readable, announced)).alias("announced_results"),
-            F.coalesce(F.sum("results"), F.lit(0)).alias("received_results"),
+            F.count("*").alias("pages"),
+            F.count_if(results.isNull()).alias("unreadable"),
+            F.max(F.when(results.isNotNull(), announced)).alias("announced"),
+            F.max(results).alias("results"),
         )
-        .withColumn("is_complete", F.expr("announced_results <=> received_results"))
+    )
+    whole = Window.partitionBy(*fetch)
+    before = whole.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
+    skipped = F.col("page_offset").cast("long") - 1
+    covered = F.greatest(skipped, F.max(skipped + results).over(before), F.lit(0))
+    reached = F.least(F.coalesce(skipped + results, F.lit(0)), F.max("announced").over(whole))
+    return (
+        offsets.withColumn("new", F.greatest(reached - covered, F.lit(0)))
+        .groupBy(*fetch)
+        .agg(
+            F.sum("pages").alias("page_count"),
+            F.sum("unreadable").alias("unreadable_pages"),
+            F.max("announced").alias("announced_results"),
+            F.coalesce(F.sum(results), F.lit(0)).alias("received_results"),
+            (F.max("announced") - F.sum("new")).alias("missing_results"),
+        )
+        .withColumn("is_complete", F.col("missing_results").eqNullSafe(0))
     )
 
 
@@ -76,12 +99,21 @@ def land_years(
 ) -> dict[int, int]:
     """Write readings as JSON lines by ``year``, and return the count of each year written.
 
-    The ``open_years`` are replaced; any other is left as it is once it has landed. A replacement
-    is a new version with new file names, so ingestion notices it and picks up the new days.
+    The ``open_years`` are replaced, by a new version that makes ingestion start afresh. What has
+    landed of any other year stays as it is. Readings from pages add the stations that it lacks.
     """
     closed = [landed for landed in _landed_years(folder) if landed not in open_years]
+    due = readings.withColumn("year", year)
+    if closed and ASKED_STATION in due.columns:
+        landed = read_years(folder, f"{ASKED_STATION} string, station string", closed)
+        station = F.coalesce(ASKED_STATION, "station")
+        stations = landed.select(station, _year_of("_metadata.file_path"))
+        stations = broadcast_if_small(stations.toDF(ASKED_STATION, "year").distinct())
+        due = due.join(stations, stations.columns, "anti")
+    else:
+        due = due.where(~F.col("year").isin(closed))
+
     with folder.make().staging() as staged:
-        due = readings.where(~year.isin(closed)).withColumn("year", year)
         due.write.partitionBy("year").json(staged.path)
         if not staged.names(_YEAR):
             return {}
@@ -91,22 +123,29 @@ def land_years(
             if between_years and written != min(counts):
                 between_years()
             versions = _versions(folder, written)
-            (staged / f"{_YEAR}{written}").move_to(versions[versions.current() + 1])
+            current = versions.current()
+            place = versions[current] / uuid4().hex if written in closed else versions[current + 1]
+            (staged / f"{_YEAR}{written}").move_to(place)
             log.info("Landed %d weather readings for %d", count, written)
     return counts
 
 
-def read_years(folder: Folder, schema: str) -> DataFrame:
-    """The current readings of every landed year."""
-    return folder.spark.read.schema(schema).json(_current_paths(folder))
+def read_years(folder: Folder, schema: str, years: Collection[int] | None = None) -> DataFrame:
+    """The current readings of some landed years, or of all."""
+    return folder.spark.read.json(_current_paths(folder, years), schema, recursiveFileLookup=True)
+
+
+def superseded_paths(folder: Folder) -> list[str]:
+    """The folders of the versions that later ones of the same year have replaced."""
+    years = (_versions(folder, year) for year in _landed_years(folder))
+    return [versions[number].path for versions in years for number in range(1, versions.current())]
 
 
 def inventory(folder: Folder) -> DataFrame:
     """Readings, files and megabytes of every landed year, counted without parsing a line."""
-    lines = folder.spark.read.text(_current_paths(folder))
+    lines = folder.spark.read.text(_current_paths(folder), recursiveFileLookup=True)
     files = lines.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    year = F.regexp_extract("file_path", rf".*/{_YEAR}(-?\d+)/", 1).cast("int")
-    return files.groupBy(year.alias("file_year")).agg(
+    return files.groupBy(_year_of("file_path").alias("file_year")).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("file_count"),
         (F.sum("file_size") / 2**20).alias("size_mb"),
@@ -118,9 +157,13 @@ def _result_count() -> Column:
     return F.array_size(parse_field(F.col("body"), "results", "array<struct<>>"))
 
 
-def _current_paths(folder: Folder) -> list[str]:
-    years = (_versions(folder, year) for year in _landed_years(folder))
-    return [versions[versions.current()].path for versions in years]
+def _year_of(path: str) -> Column:
+    return F.regexp_extract(path, rf".*/{_YEAR}(-?\d+)/", 1).cast("int")
+
+
+def _current_paths(folder: Folder, years: Collection[int] | None = None) -> list[str]:
+    landed = (_versions(folder, year) for year in years or _landed_years(folder))
+    return [versions[versions.current()].path for versions in landed]
 
 
 def _landed_years(folder: Folder) -> list[int]:

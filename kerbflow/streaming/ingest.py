@@ -4,15 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbflow.functions.bookkeeping import (
-    INGEST_BATCH,
-    INGEST_TS,
-    RESCUED,
-    SOURCE_FILE,
-    with_lineage,
-)
-from kerbflow.sources import trip_files
-from kerbflow.sources.feeds import TRIPS, Feed
+from kerbflow.functions.bookkeeping import INGEST_BATCH, INGEST_TS, RESCUED, SOURCE_FILE
+from kerbflow.sources.feeds import Feed
 from kerbflow.sources.landing import Landing
 from kerbflow.storage.versioned import Progress, VersionedTable
 from kerbflow.streaming.sinks import run_to_end, start_committing
@@ -24,29 +17,28 @@ def ingest(landing: Landing, feed: Feed, table: VersionedTable, full_refresh: bo
     """Append the rows of a feed's new files to its raw table, one partition per micro-batch.
 
     Files are known by their paths, so one that is overwritten in place is not read again. A
-    ``full_refresh`` forgets them all and replaces the table by what has landed. A newly published
-    version of a list does the same by itself. Readers keep the old rows until new ones are there.
+    ``full_refresh`` forgets them all and replaces the table by the current files. A newly published
+    list or a replaced year of weather does the same by itself. Readers keep the old rows until new
+    ones are there.
+
+    A stream has one schema for all its files, and feeds drift. So the stream only finds the files,
+    at most ``maxFilesPerTrigger`` at a time, and each batch reads them as they are.
     """
-    folder = landing.folder_of(feed)
-    source = {"source": folder.path.removeprefix(landing.folder.path)}
+    edition, superseded = landing.edition(feed)
+    source = {"source": edition}
     declared = StructType.fromDDL(f"{feed.schema}, {_BOOKKEEPING}")
     before = table.manifest()
     from_scratch = full_refresh or not source.items() <= before.progress.items()
 
-    # A stream has one schema for all its files, and trip files drift. So their stream only finds
-    # the files, at most `maxFilesPerTrigger` at a time, and each batch reads them as they are.
-    drifting = feed == TRIPS
-    stream = landing.new_files(feed) if drifting else with_lineage(landing.read(feed, True))
-
-    def commit(batch: DataFrame, position: Progress) -> None:
+    def commit(files: DataFrame, position: Progress) -> None:
         is_first = position["batch"] == 0
-        if drifting:
-            known = declared if is_first else StructType.fromJson(table.manifest().schema)
-            batch = trip_files.read_files(folder, [file.path for file in batch.collect()], known)
+        known = declared if is_first else StructType.fromJson(table.manifest().schema)
+        paths = [file.path for file in files.collect() if not file.path.startswith(superseded)]
+        rows = landing.read_files(feed, paths, known)
         write = table.replace if is_first else table.replace_partitions
-        write(batch.withColumn(INGEST_BATCH, F.lit(position["batch"])), position | source)
+        write(rows.withColumn(INGEST_BATCH, F.lit(position["batch"])), position | source)
 
-    run_to_end(start_committing(stream, table, commit, from_scratch=from_scratch))
+    run_to_end(start_committing(landing.new_files(feed), table, commit, from_scratch=from_scratch))
     if table.manifest().version > before.version:
         return
     if from_scratch:

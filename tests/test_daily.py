@@ -11,6 +11,8 @@ from kerbflow.plans import backfill, tables
 from kerbflow.plans.daily import run_daily
 from kerbflow.plans.glossary import COLUMN_COMMENTS
 from kerbflow.plans.inventory import storage_details
+from kerbflow.plans.live import OPTIONAL_STREAMS
+from kerbflow.plans.reconciliation import reconcile_trips
 from kerbflow.plans.serving import VIEWS, publish_view
 from kerbflow.sources import feeds
 from kerbflow.sources.extracts import Extracts
@@ -37,6 +39,7 @@ COUNTS = {
     "bronze_sports_events": 1,
     "silver_zones": 3,
     "silver_trips": 2,
+    "quarantine_trips": 1,
     "silver_weather": 1,
     "silver_sports_events": 1,
     "silver_venue_catchment": 2,
@@ -123,6 +126,33 @@ def test_layers_run_alone_and_views_follow_without_being_published_again(spark,
     assert [landed.rebuild(tables.quarantine_trips).count() for _ in range(2)] == [1, 1]
 
 
+def test_a_long_summary_is_reported_whole(spark, lake, extracts):
+    teams = [game(str(number), team_name=f"Team {number}") for number in range(60)]
+    backfill.land_extracts(lake, Extracts(spark, extracts(sports_events=teams)))
+    (report,) = (r for r in run_daily(lake, ["bronze"]) if r.table == tables.bronze_sports_events)
+    assert len(report.summaries["landed_games"]) == 60
+
+
+def test_every_raw_trip_is_accounted_for_and_an_imbalance_is_reported(spark, landed, caplog):
+    drop_file(landed, feeds.WEATHER, "second station.json", readings(station="B", PRCP=0.0))
+    run_daily(landed, summarise=False)
+    assert bag(reconcile_trips(landed)) == {("2024-01", "Aldermoor", 3, 2, 1, 2, 1, 1): 1}
+    assert "disagree" not in caplog.text
+
+    late = [trip(origin=99, file_month=2), trip(tpep_pickup_datetime=None, file_month=2)]
+    backfill.land(landed, feeds.TRIPS, frame(spark, feeds.TRIPS.schema, late))
+    run_daily(landed, ["bronze"], summarise=False)
+    reconcile_trips(landed)
+    assert caplog.text.count("disagree") == 2
+
+    run_daily(landed, summarise=False)
+    assert bag(reconcile_trips(landed).where("raw_rows = 1")) == {
+        ("2024-01", None, 1, 1, 0, 1, 1, 1): 1,
+        (None, "Aldermoor", 1, 0, 1, 0, 0, 0): 1,
+    }
+    assert caplog.text.count("disagree") == 2
+
+
 def test_a_table_is_only_kept_in_its_own_way(lake):
     with pytest.raises(ValueError, match="can only be"):
         lake.rebuild(tables.bronze_trips)
@@ -153,11 +183,13 @@ def test_the_command_line_goes_from_extracts_to_reports(spark, lake, inputs, tmp
     cli.main([*in_another_catalog, f"SELECT month_label || ' ' || pickup_zone {query}"])
     assert "Jan 2024 Highmarket" in capsys.readouterr().out
     run("daily --layers bronze --full-refresh bronze_zones")
-    run("rebuild quarantine_trips silver_trips_clustered")
+    run("rebuild silver_trips quarantine_trips")
+    assert "Aldermoor" in run("reconcile")
     run("merge-months")
     drop_file(lake, feeds.REQUEST_FILES, "1.json", [request("2025-01-17T18:05:00")] * 2)
     run(f"land-requests {inputs}")
-    run("live --also live_unique_requests live_closed_windows bronze_request_files")
+    run(f"live --also {' '.join(table.name for table in OPTIONAL_STREAMS)}")
+    backfill.parse_schedules(lake, frame(spark, feeds.SCHEDULE_RESPONSES.schema, [{"fetch_id": 1}]))
 
     published, described = run("views"), run("describe")
     assert [view for view in VIEWS if view not in published] == []

@@ -88,6 +88,55 @@ def test_columns_may_come_go_and_change_their_type(spark, lake, in_one_run):
     }
 
 
+def test_files_of_one_month_may_disagree_on_a_type(lake):
+    deliver(lake, 1, pa.table({"passenger_count": [2.0]}), "a.parquet")
+    deliver(lake, 1, pa.table({"passenger_count": [3]}), "b.parquet")
+    deliver(lake, 2, pa.table({"passenger_count": [4]}))
+    trips = lake.landing.trips_of(lake.landing.trip_months())
+    assert bag(trips, "file_month", "passenger_count") == {(1, 2): 1, (1, 3): 1, (2, 4): 1}
+
+
+@pytest.mark.parametrize("stop", STOPS)
+def test_new_json_fields_become_typed_columns(spark, lake, stop):
+    generations = [
+        {"station": "A"},
+        {"station": "B", "wind m.s": 2.5, "checked": True, "site": {"floor": 2}, "later": None},
+        {"station": "C", "later": 7},
+    ]
+    for number, line in enumerate(generations):
+        drop_file(lake, feeds.WEATHER, f"{number}.json", [line])
+        with stopped_at(*stop):
+            reopened(lake).ingest(tables.bronze_weather)
+        reopened(lake).ingest(tables.bronze_weather)
+    by_name = spark.table(lake.sql_name(tables.bronze_weather))
+    assert lookup(
+        by_name, "station", "`wind m.s`", "checked", "site", "later", "_ingest_batch"
+    ) == {
+        "A": (None, None, None, None, 0),
+        "B": (2.5, True, '{"floor": 2}', None, 1),
+        "C": (None, None, None, 7, 2),
+    }
+
+
+@pytest.mark.parametrize("in_one_run", [False, True])
+def test_csv_columns_are_matched_by_their_header(lake, in_one_run):
+    generations = [
+        ["locationid,borough,zone_name,service_zone", "1,A,One,Core"],
+        ["LocationID,area,borough,label", '2,1.5,B," a, ""b"""', "two,2,C,"],
+        [],
+    ]
+    for number, lines in enumerate(generations):
+        drop_file(lake, feeds.ZONES, f"list {number}.csv", lines)
+        if not in_one_run:
+            lake.ingest(tables.bronze_zones)
+    rows = lake.ingest(tables.bronze_zones)
+    assert lookup(rows, "borough", "locationid", "zone_name", "area", "label", "_rescued") == {
+        "A": (1, "One", None, None, None),
+        "B": (2, None, 1.5, ' a, "b"', None),
+        "C": (None, None, 2, None, "two,2,C,"),
+    }
+
+
 def test_any_text_survives_the_way_through_csv(spark, lake):
     texts = [None, "", " padded ", "N/A", "null", 'a, "b"', "back\\slash\\", "two\nlines", "#É"]
     texts += ["two\r\nlines", "\0", "\ufeff", "long" * 20_000]

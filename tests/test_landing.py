@@ -1,21 +1,23 @@
 """Landing trips, requests, weather and schedules. All responses are made up for the tests."""
 
 import json
+from datetime import date
 from hashlib import sha256
 
 import pytest
 
-from kerbflow.functions.bookkeeping import without_bookkeeping
-from kerbflow.plans import backfill
-from kerbflow.queries import landing, quality
+from kerbflow import Sandbox
+from kerbflow.plans import backfill, tables
+from kerbflow.plans.bootstrap import Deliveries, bootstrap
+from kerbflow.queries import landing, live, quality
 from kerbflow.queries.crosscheck import duckdb_sql
 from kerbflow.sources import feeds, request_files, trip_files, weather_files
 from kerbflow.sources.extracts import Extracts
 from kerbflow.sources.landing import EmptyDelivery
 from kerbflow.storage.folders import Folder
 from tests.compare import bag, duckdb_over, lookup
-from tests.faults import stopped_at
-from tests.rows import at, frame, local_path, trip
+from tests.faults import reopened, stopped_at
+from tests.rows import SETTINGS, ZONES, at, frame, local_path, request, trip
 
 
 def land_trips(lake, *months):
@@ -25,7 +27,10 @@ def land_trips(lake, *months):
 
 
 def page(page_id, year, day, *values, station="A", **changes):
-    results = [{"station": station, "datatype": "PRCP", "value": value} for value in values]
+    results = [
+        {"date": f"{year}-01-02T00:00:00", "station": station, "datatype": "SNOW", "value": value}
+        for value in values
+    ]
     return {
         "page_id": page_id,
         "station": station,
@@ -127,17 +132,22 @@ def test_a_result_of_the_wrong_shape_costs_only_its_own_values(spark, extracts):
 
 
 def test_a_fetch_is_complete_only_with_all_the_results_that_it_announced(spark, extracts):
-    def part(page_id, day, size):
-        body = {"metadata": {"resultset": {"count": 3}}, "results": [{}] * size}
-        return page(page_id, 2024, day, body=json.dumps(body))
-
-    cut_off = page(4, 2024, 11, body='{"metadata": {"resultset": {"count": 9}}, "results": [')
-    pages = [part(1, 10, 2), part(2, 10, 1), part(3, 11, 2), cut_off, page(5, 2024, 12, body=None)]
+    def part(day, offset, size):
+        body = {"metadata": {"resultset": {"count": 4}}, "results": [{}] * size}
+        return page(0, 2024, day, page_offset=offset, body=json.dumps(body))
+
+    cut_off = '{"metadata": {"resultset": {"count": 9}}, "results": ['
+    pages = [part(10, 1, 2), part(10, 3, 2), part(11, 1, 2), part(11, 3, 0) | {"body": cut_off}]
+    pages += [
+        part(12, 1, 0) | {"body": None}, *[part(13, 1, 2)] * 2, part(14, 1, 2), part(14, 2, 2)
+    ]
     audit = quality.dq_weather_fetches(spark, extracts(weather_pages=pages))
     assert lookup(audit, "fetched_at", *audit.columns[3:]) == {
-        at("2025-01-10"): (2, 0, 3, 3, True),
-        at("2025-01-11"): (2, 1, 3, 2, False),
-        at("2025-01-12"): (1, 1, None, 0, False),
+        at("2025-01-10"): (2, 0, 4, 4, 0, True),
+        at("2025-01-11"): (2, 1, 4, 2, 2, False),
+        at("2025-01-12"): (1, 1, None, 0, None, False),
+        at("2025-01-13"): (2, 0, 4, 2, 2, False),
+        at("2025-01-14"): (2, 0, 4, 4, 1, False),
     }
 
 
@@ -148,13 +158,71 @@ def test_requests_come_back_from_their_files_and_land_only_once(spark, samples,
     for extract in (requests.where("landed_at < '2025-01-18'"), requests, requests):
         backfill.land(lake, feeds.REQUESTS, extract)
     landed, expected = lake.landing.ride_requests(), sample.ride_requests()
-    assert bag(without_bookkeeping(landed)) == bag(without_bookkeeping(expected))
+    compared = expected.drop("_source_file", "_ingest_ts").columns
+    assert bag(landed, *compared) == bag(expected, *compared)
+    lake.catch_up(tables.bronze_ride_requests)
+    for query in (quality.dq_request_lateness, live.stream_request_dedup):
+        assert bag(query(spark, lake)) == bag(query(spark, sample.folder))
     assert len(lake.landing.folder_of(feeds.REQUEST_FILES).names()) == 2
 
     sizes = bag(landing.land_request_files(spark, sample.folder), "record_count")
     assert (max(sizes), sum(sizes.elements())) == (100, requests.count())
 
 
+def test_tied_earlier_and_repeated_arrivals_land_once_and_the_newest_file_is_found(spark, lake):
+    def arrival(name, minute):
+        return request(request_id=name, landed_at=at(f"2025-01-18 17:{minute}:00.000001"))
+
+    first = [arrival("old", 10), arrival("last", 30)]
+    second = [*first, first[1], arrival("tied", 30), arrival("earlier", 20), arrival("later", 40)]
+    for extract in (first, second, second, [arrival("earliest", "05")]):
+        backfill.land(lake, feeds.REQUESTS, frame(spark, feeds.REQUESTS.schema, extract))
+    once = dict.fromkeys(["earliest", "old", "earlier", "tied", "later"], 1)
+    assert bag(lake.landing.ride_requests(), "request_id") == once | {"last": 2}
+    assert "later" in bag(quality.dq_latest_request_file(spark, lake), "request_id")
+
+
+@pytest.mark.parametrize("runs", ["first load", "ordinary run", "full refresh"])
+def test_a_replaced_year_of_weather_leaves_no_old_reading(spark, lake, runs):
+    for day, snow in ((10, 50.0), (11, 0.0)):
+        pages = frame(spark, feeds.WEATHER_PAGES.schema, [page(day, 2025, day, snow)])
+        backfill.land_weather_pages(lake, pages)
+        if day == 11 or runs != "first load":
+            raw = lake.ingest(tables.bronze_weather, full_refresh=runs == "full refresh")
+    assert bag(raw, "obs_value") == {0: 1}
+    assert bag(lake.rebuild(tables.silver_weather), "snowfall_mm", "has_snow") == {(0, False): 1}
+
+
+def test_a_second_bootstrap_equals_one_over_everything_even_after_a_stop(spark, lake, extracts):
+    first = {
+        "taxi_trips": [trip("2023-12-01 10:00")],
+        "weather_pages": [page(1, 2024, 10, 1.0), page(2, 2025, 10, 1.0, 2.0)],
+        "schedule_payloads": [response(1, {"events": [arena_event("1")]})],
+    }
+    later = {
+        "taxi_trips": [trip(), trip(minutes=0)],
+        "weather_pages": [
+            page(3, 2024, 17, 1, 2), page(4, 2025, 17, 3), page(5, 2024, 17, 4, station="B")
+        ],
+        "schedule_payloads": [response(2, {"events": [arena_event("1", "2024-03-02T00:30Z")]})],
+    }
+    everything = {name: first[name] + later[name] for name in first} | {"taxi_zones": ZONES[:1]}
+
+    def run(rows):
+        stock = bootstrap(reopened(lake), Deliveries.of(Extracts(spark, extracts(**rows))))
+        return lookup(stock, *stock.columns)
+
+    assert run(first)["weather"] == (3, 3, 2, date(2024, 1, 2), date(2025, 1, 2))
+    with stopped_at(Folder, "move_to", call=3):
+        run(everything)
+    assert run(everything) == {
+        "trips": (3, 3, 2, date(2023, 12, 1), date(2024, 1, 19)),
+        "zones": (3, 3, 3, None, None),
+        "weather": (3, 3, 3, date(2024, 1, 2), date(2025, 1, 2)),
+        "schedule": (1, 1, 1, date(2024, 3, 1), date(2024, 3, 1)),
+    }
+
+
 def test_a_later_run_replaces_the_current_year_and_leaves_past_years(spark, lake):
     def land(*pages, **options):
         saved = frame(spark, feeds.WEATHER_PAGES.schema, pages)
@@ -207,7 +275,7 @@ def test_arena_responses_give_the_teams_home_games(spark, extracts, caplog):
         5: (f"hoop_{made_id}", None, "Lantern Hall", at("2024-01-19 19:30")),
         7: ("hoop_still 2025", "Voles", "Lantern Hall", at("2025-12-31 23:59")),
     }
-    assert "Skipped 3 unreadable schedule responses, starting with [1, 2, 3]" in caplog.text
+    assert "Skipped 3 unreadable schedule responses" in caplog.text
 
 
 def test_ballpark_games_are_numbered_across_their_dates(spark, extracts):
@@ -249,3 +317,41 @@ def test_a_published_schedule_has_offsets_and_outlasts_a_run_without_games(spark
     assert lookup(published, "event_id", "event_start_ts_utc", "event_start_ts_local") == {
         "hoop_new": ("2024-01-20T00:30:00+00:00", "2024-01-19T19:30:00-05:00")
     }
+
+
+def test_every_unreadable_response_is_quarantined_once(spark, extracts):
+    failed = [response(number, None, ("arena", "ballpark")[number % 2]) for number in range(60)]
+    lake = Sandbox(spark, extracts(schedule_payloads=failed), SETTINGS)
+    for query in (landing.parse_arena_schedules, landing.parse_ballpark_schedules) * 2:
+        query(spark, lake)
+    stored = spark.table(lake.sql_name(tables.quarantine_schedule_responses))
+    expected = {(row["fetch_id"], row["feed"], "Comets", 2024): 1 for row in failed}
+    assert bag(stored, "fetch_id", "feed", "team_name", "season") == expected
+
+
+def test_changes_and_failures_between_the_fetches_of_a_schedule(spark, extracts):
+    first = [arena_event(name) for name in ("same", "dropped", "postponed", "moved")]
+    second = [arena_event("same", venue="Far Dome"), arena_event("same"), arena_event("added")]
+    second += [
+        arena_event("postponed", "2024-02-20T00:30Z", "Far Dome"),
+        arena_event("moved", venue="Far Dome"),
+    ]
+    bodies = [{"events": first}, {"error": "rate limit"}, {"events": second}, None]
+    responses = [response(number, body) for number, body in enumerate(bodies)]
+    folder = extracts(
+        schedule_payloads=[*responses, response(9, {"events": []}) | {"season": 2025}]
+    )
+
+    changes = quality.schedule_change_log(spark, folder)
+    assert bag(changes, "fetch_id", "previous_fetch_id") == {(2, 0): 4}
+    assert lookup(changes, "event_id", "change_type", "old_venue_name", "new_venue_name") == {
+        "hoop_added": ("added", None, "Lantern Hall"),
+        "hoop_dropped": ("dropped", "Lantern Hall", None),
+        "hoop_postponed": ("rescheduled", "Lantern Hall", "Far Dome"),
+        "hoop_moved": ("relocated", "Lantern Hall", "Far Dome"),
+    }
+    fetches = quality.dq_schedule_fetches(spark, folder)
+    assert lookup(fetches, *fetches.columns[4:]) == {
+        2024: (4, 2, True, 9, 5, 9, 5),
+        2025: (1, 0, False, 0, 0, 9, 5),
+    }

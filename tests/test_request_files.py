@@ -3,7 +3,7 @@
 import json
 import random
 
-from kerbflow.functions.json_text import parse_field, parse_object
+from kerbflow.functions.json_text import field_types, parse_field, parse_object
 from kerbflow.sources import feeds, request_files
 from tests.compare import bag, lookup
 from tests.rows import at, evaluate, frame
@@ -63,6 +63,33 @@ def test_blank_lines_are_counted_but_not_kept_and_malformed_ones_keep_their_text
     }
 
 
+def test_no_value_and_no_further_field_makes_a_complete_object_malformed(spark):
+    body = [
+        '{"request_id":"b","scenario":{"k":1,"k":2},"passenger_count":3}',
+        '{"request_id":"c","end_of_text":"x"}',
+        '{"request_id":"d","new":[{"k":1e999,"k":2}],"text_with_error":1,"passenger_count":{}}',
+        '{"request_id":"e"},{"end_of_text":"end"}',
+    ]
+    lines = request_files.parse_lines(files(spark, a="\n".join(body)))
+    assert lookup(lines, "request_id", "is_malformed", "scenario", "passenger_count") == {
+        "b": (False, None, 3),
+        "c": (False, None, None),
+        "d": (False, None, None),
+        None: (True, None, None),
+    }
+
+
+def test_a_type_follows_from_how_the_value_was_written(spark):
+    written = {"a": "1000000000000000000.0", "b": "1" * 40, "c": "1e2", "d": "1e999", "e": "-0"}
+    written |= {"f": '{"k": 1, "k": 2}', "g": '"{}"', "end_of_text": '"true"'}
+    line = "{" + ", ".join(f'"{name}": {value}' for name, value in written.items()) + "}"
+    found = lookup(
+        field_types(request_files.lines_of(files(spark, a=line))), "field_name", "inferred_type"
+    )
+    types = ["double", "bigint", "double", "double", "bigint", "struct", "string", "string"]
+    assert found == dict(zip(written, types, strict=True))
+
+
 def test_whole_numbers_come_from_integers_and_from_strings_of_digits(spark):
     refused = ["2.0", "2e0", '"two"', '"-2"', '" 2"', '"2.0"', "true", "[2]", "null", "2147483648"]
     cases = {"2": 2, "-2": -2, '"02"': 2, '"2147483648"': None} | dict.fromkeys(refused)
@@ -89,7 +116,7 @@ def test_a_field_gets_the_narrowest_type_that_covers_its_values(spark):
         a='{"n": 123456789012345678901, "x": 1.0, "N": "7", "late": null}\n[{"inner": 1}]',
         c='{"promo": "WINTER", "device": {}, "stops": [], "twice": 1, "twice": 2}',
     )
-    fields = request_files.infer_fields(landed)
+    fields = field_types(request_files.lines_of(landed))
     assert lookup(fields, "field_name", "inferred_type", "value_count", "first_file") == {
         "n": ("bigint", 2, "a"),
         "N": ("string", 1, "a"),

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date
 from types import SimpleNamespace
 
@@ -11,15 +10,17 @@ import pytest
 
 from kerbflow import Sandbox
 from kerbflow.functions.bookkeeping import without_bookkeeping
+from kerbflow.functions.json_text import field_types
 from kerbflow.operators import layout
 from kerbflow.operators.joins import broadcast_if_small
-from kerbflow.plans import tables
-from kerbflow.queries import bronze, live, quality, silver, studies
+from kerbflow.plans import backfill, tables
+from kerbflow.queries import bronze, gold, live, quality, silver, studies
 from kerbflow.queries.crosscheck import duckdb_sql
 from kerbflow.session import shared_folder
 from kerbflow.sources import feeds, request_files, weather_files
 from tests.compare import assert_same_rows, bag, duckdb_over
-from tests.rows import SETTINGS, add_to_extract, local_path, request, trip
+from tests.rows import SETTINGS, add_to_extract, at, frame, local_path, request, trip
+from tests.settings import configured
 
 OVER_TRIPS = [
     tables.silver_trips,
@@ -36,17 +37,6 @@ def sandbox(spark, samples):
     return Sandbox(spark, str(samples / "sf0.001"), SETTINGS)
 
 
-@contextmanager
-def configured(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 def executed_plan(rows) -> list[str]:
     """The lines of the plan that ran, after all adaptive changes."""
     rows.collect()
@@ -144,11 +134,12 @@ def test_a_computed_side_is_broadcast_only_if_it_measures_small(spark, max_bytes
 def test_json_and_times_are_parsed_once_per_plan(sandbox):
     files, pages = sandbox.inputs.request_files(), sandbox.inputs.read(feeds.WEATHER_PAGES)
     for rows in (
-        request_files.sound_requests(files.withColumnRenamed("body", "line")),
+        request_files.typed_requests(request_files.lines_of(files)).where("_rescued IS NULL"),
         request_files.parse_lines(files).where("NOT is_malformed"),
-        request_files.infer_fields(files),
+        field_types(request_files.lines_of(files)),
     ):
-        assert "".join(executed_plan(rows)).count("from_json(") == 1
+        plan = "".join(executed_plan(rows))
+        assert plan.count("from_json(") == plan.count("FileScan") == 1
 
     plan = "".join(executed_plan(weather_files.readings_from_pages(pages, [2025])))
     _, typed, fallback = plan.split("from_json(")
@@ -158,9 +149,9 @@ def test_json_and_times_are_parsed_once_per_plan(sandbox):
     assert "".join(executed_plan(tables.counts_in_horizon(sandbox))).count("RLIKE(") == 1
 
 
-def test_only_the_lines_of_a_large_request_file_are_spread(spark, extracts, monkeypatch):
-    monkeypatch.setattr(request_files, "LARGE_FILE_BYTES", 10_000)
-    sizes = {"small": 100, "large": 2_000}
+def test_a_large_request_file_is_parsed_by_many_tasks(spark, extracts, monkeypatch):
+    monkeypatch.setattr(request_files, "LINES_PER_RUN", 20)
+    sizes = {"small": 10, "large": 2_000}
     files = [
         {"file_name": name, "body": "".join(f'{{"passenger_count": {n}}}\n' for n in range(size))}
         for name, size in sizes.items()
@@ -173,23 +164,54 @@ def test_only_the_lines_of_a_large_request_file_are_spread(spark, extracts, monk
     assert bag(written_by, "file_name") == {"small": 1, "large": tasks}
 
 
-def test_the_clustered_layout_changes_no_row_and_lets_a_date_filter_skip_files(spark, sandbox):
+def test_the_clustered_layout_changes_no_row_and_keeps_each_group_in_one_file(spark, sandbox):
     groups = silver.trips_clustered_layout(spark, sandbox)
-    stored = sandbox.read(tables.silver_trips_clustered)
+    stored = sandbox.read(tables.silver_trips)
     clean = duckdb_over(sandbox.inputs.folder).sql(duckdb_sql("silver_trips"))
     assert_same_rows(without_bookkeeping(stored).toArrow(), clean.to_arrow_table())
     totals = "count(*) AS trip_count, sum(total_amount) AS total_revenue, 1::BIGINT AS file_count"
     expected = clean.aggregate(f"pickup_date, pickup_borough, {totals}")
     assert_same_rows(groups.toArrow(), expected.to_arrow_table())
 
-    by_name = spark.table(sandbox.sql_name(tables.silver_trips_clustered))
-    plan = executed_plan(by_name.where("pickup_date = '2024-01-19' AND pickup_borough = 'Farwick'"))
-    assert re.search(r"\(1 paths\)\[[^]]*pickup_date=2024-01-19]", "".join(plan))
-    assert "EqualTo(pickup_borough,Farwick)" in "".join(plan)
-    folder = local_path(sandbox.storage(tables.silver_trips_clustered).folder)
-    (file,) = folder.glob("*/pickup_date=2024-01-19/*.parquet")
-    boroughs = pq.ParquetFile(file).read()["pickup_borough"].drop_null().to_pylist()
-    assert boroughs == sorted(boroughs)
+
+@pytest.mark.parametrize(
+    "table",
+    [tables.silver_trips, tables.gold_zone_hour_rollup, tables.gold_weather_impact],
+    ids=lambda table: table.name,
+)
+def test_a_filter_on_date_and_borough_skips_the_other_files_of_a_daily_table(spark, sandbox, table):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        sandbox.rebuild(table)
+    by_name = spark.table(sandbox.sql_name(table))
+    wanted = by_name.where("pickup_date = '2024-01-19' AND pickup_borough = 'Aldermoor'")
+    assert "EqualTo(pickup_borough,Aldermoor)" in "".join(executed_plan(wanted))
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+
+    files = [
+        pq.ParquetFile(file).read(layout.CLUSTER_KEY)
+        for file in local_path(sandbox.storage(table).folder).glob("*/*.parquet")
+    ]
+    in_order = [(name, "ascending") for name in layout.CLUSTER_KEY]
+    assert all(keys.equals(keys.sort_by(in_order, null_placement="at_start")) for keys in files)
+    holding = [keys for keys in files if date(2024, 1, 19) in keys["pickup_date"].to_pylist()]
+    assert len(holding) <= len(files) / 2
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= sum(map(len, holding))
+
+
+def test_distinct_trips_per_zone_hour_take_one_scan(spark, sandbox):
+    assert len(trip_scans(executed_plan(gold.gold_zone_hour_demand(spark, sandbox)))) == 1
+
+
+def test_only_trips_that_look_like_a_refund_are_shuffled(spark, sandbox):
+    planned = quality.dq_reversed_charges(spark, sandbox)._jdf.queryExecution().executedPlan()
+    (path,) = paths_to_the_trips(planned.initialPlan())
+    assert "BroadcastHashJoin" in path[: path.index("Exchange")]
+
+
+def test_unordered_trips_land_as_one_file_for_each_small_month(spark, lake):
+    trips = frame(spark, feeds.TRIPS.schema, [trip(file_month=1 + n % 3) for n in range(90)])
+    backfill.land(lake, feeds.TRIPS, trips.repartition(8))
+    assert len(list(local_path(lake.landing.folder).rglob("*.parquet"))) == 3
 
 
 def test_the_clustered_layout_deals_the_copies_of_one_trip_to_several_tasks(spark, extracts):
@@ -199,7 +221,7 @@ def test_the_clustered_layout_deals_the_copies_of_one_trip_to_several_tasks(spar
         add_to_extract(folder, feeds.TRIPS, [trip()] * 5_000)
     with configured(spark, {"spark.sql.files.minPartitionNum": 16}):
         trips = Sandbox(spark, folder, SETTINGS).read(tables.silver_trips)
-        arranged = layout.cluster_by_date_and_borough(trips, rows_per_file=10_000)
+        arranged = layout.cluster_trips(trips, rows_per_file=10_000)
         per_task = bag(arranged.selectExpr("pickup_date", "spark_partition_id()"))
     assert Counter((day, rows) for (day, _), rows in per_task.items()) == {
         (date(2024, 1, 1), 3): 1,
@@ -212,6 +234,20 @@ def test_a_small_day_of_unique_requests_is_one_file(spark, extracts):
     assert len(live.stream_request_dedup(spark, folder).inputFiles()) == 1
 
 
+def test_unique_requests_keep_their_state_on_disk_and_rewrite_only_the_hour(spark, extracts):
+    day = [
+        request(request_id=str(hour), landed_at=at(f"2025-01-18 {hour:02}:30")) for hour in range(9)
+    ]
+    lake = Sandbox(spark, extracts(ride_requests=day), SETTINGS)
+    before = set(lake.catch_up(tables.live_unique_requests).inputFiles())
+    add_to_extract(lake.inputs.folder, feeds.REQUESTS, [day[-1] | {"request_id": "new"}])
+    stream = lake.start(tables.live_unique_requests)
+    stream.awaitTermination()
+    assert "rocksdbSstFileSize" in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert len(before & set(lake.read(tables.live_unique_requests).inputFiles())) == 8
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

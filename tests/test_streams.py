@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 from threading import Event
 
 import pyarrow.parquet as pq
@@ -15,11 +16,13 @@ from kerbflow.functions.bookkeeping import without_bookkeeping
 from kerbflow.plans import backfill, tables
 from kerbflow.plans.daily import run_daily
 from kerbflow.plans.live import LiveJob, request_totals
+from kerbflow.plans.notices import start_notices
 from kerbflow.plans.serving import publish_view
 from kerbflow.queries.crosscheck import duckdb_sql
 from kerbflow.sources import feeds
 from kerbflow.sources.extracts import Extracts
 from kerbflow.storage.folders import Folder, Versions
+from kerbflow.streaming.sinks import run_to_end
 from tests.compare import assert_same_rows, bag, duckdb_over, lookup
 from tests.faults import reopened, stopped_at
 from tests.rows import SETTINGS, add_to_extract, at, drop_file, frame, request, trip
@@ -78,7 +81,6 @@ def test_the_live_job_does_not_depend_on_order_batches_or_stops(spark, samples,
     history = {feed.name: sample_rows(samples, feed.name) for feed in backfill.DAILY_FEEDS}
     folder = extracts(**history)
     lake = Sandbox(spark, folder, SETTINGS)
-    lake.rebuild(tables.gold_demand_baseline)
     for number, rows in enumerate(shuffled_thirds(samples)):
         add_to_extract(folder, feeds.REQUESTS, rows)
         if number:
@@ -90,6 +92,45 @@ def test_the_live_job_does_not_depend_on_order_batches_or_stops(spark, samples,
         assert_as_in_sql(lake, tables.BY_NAME[name], name)
 
 
+def test_only_the_first_batch_over_extracts_reads_the_trips(spark, extracts):
+    folder = extracts(taxi_trips=[trip("2024-01-20 17:00")] * 4)
+    lake = Sandbox(spark, folder, SETTINGS)
+    for requests in (1, 2, 3):
+        add_to_extract(folder, feeds.REQUESTS, [request()])
+        LiveJob(lake).catch_up()
+        assert bag(lake.read(tables.live_demand_vs_baseline), "demand_ratio") == {requests: 1}
+        Path(folder, "taxi_trips.parquet/0.parquet").write_text("Made unreadable for the test.")
+
+
+def test_a_request_from_before_1970_gets_its_closed_window(spark, extracts):
+    times = ["0001-01-01T00:01:00", "1969-07-20T20:17:00", "2025-01-18T17:50:00"]
+    lake = Sandbox(spark, extracts(ride_requests=[*map(request, times)]), SETTINGS)
+    closed = bag(lake.catch_up(tables.live_closed_windows).selectExpr("string(window_start_ts)"))
+    assert closed == {"0001-01-01 00:00:00": 1, "1969-07-20 20:15:00": 1}
+
+
+@pytest.mark.parametrize("stop_before_write", [None, 1, 2])
+def test_each_band_is_announced_once_whatever_the_stops(spark, extracts, stop_before_write):
+    lake = Sandbox(spark, extracts(taxi_trips=[trip("2024-01-20 17:00")] * 10), SETTINGS)
+    run_to_end(start_notices(lake))
+    batches = [["17:50", "17:51", "17:52"], ["18:00", "18:00"], ["18:30"]]
+    for number, arrivals in enumerate(batches):
+        lines = [request(landed_at=at(f"2025-01-18 {time}")) for time in arrivals]
+        drop_file(
+            lake, feeds.REQUEST_FILES, f"{number}.json", [*lines, request(zone=2), request(None)]
+        )
+        if stop_before_write:
+            with stopped_at(Folder, "move_to", call=stop_before_write):
+                run_to_end(start_notices(lake))
+        run_to_end(start_notices(lake))
+    notices = spark.table(lake.sql_name(tables.live_surge_notices))
+    figures = ("raised_at", "live_request_count", "demand_ratio", "is_after_window")
+    assert lookup(notices, "anomaly_band", *figures) == {
+        "Elevated": (at("2025-01-18 17:52"), 3, 1.2, False),
+        "Critical": (at("2025-01-18 18:00"), 5, 2.0, True),
+    }
+
+
 def test_a_late_request_corrects_its_own_day_without_any_streaming_state(spark, extracts):
     folder = extracts(ride_requests=[request(), request("2024-06-01T08:00:00")])
     lake = Sandbox(spark, folder, SETTINGS)
@@ -162,6 +203,7 @@ def test_the_continuous_job_follows_files_as_they_land(spark, built_lake):
     assert spark.streams.active == []
     enriched = spark.table(lake.sql_name(tables.silver_ride_requests))
     assert bag(enriched, "event_date", "pickup_zone") == {(date(2025, 1, 18), "Highmarket"): 3}
+    assert bag(lake.read(tables.bronze_ride_requests), "_rescued") == {None: 3, "not a request": 1}
 
     two_days_on = reopened(lake, settings=replace(SETTINGS, as_of=at("2025-01-20 18:00")))
     LiveJob(two_days_on).catch_up()

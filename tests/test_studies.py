@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow import Sandbox
-from kerbflow.operators import circulation, forecast, games, regression
+from kerbflow.operators import circulation, demand, forecast, games, regression
 from kerbflow.plans import tables
 from kerbflow.queries import studies
 from kerbflow.queries.crosscheck import duckdb_sql
@@ -58,13 +58,12 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, sample, clean_
         assert row.approx_distinct_routes == pytest.approx(routes, 0.05, 3)
 
 
-@pytest.mark.parametrize("direct_solve_max_zones", [1000, 0])
-def test_one_more_step_leaves_the_steady_state_unchanged(spark, direct_solve_max_zones):
+def test_one_more_step_leaves_the_steady_state_unchanged(spark):
     chance = random.Random(4)
     routes = [(chance.randrange(6), chance.randrange(2, 9)) for _ in range(200)] + [(3, 3)] * 30
     rows = [{"pickup_location_id": a, "dropoff_location_id": b} for a, b in routes]
     trips = frame(spark, "pickup_location_id bigint, dropoff_location_id bigint", rows)
-    found = circulation.steady_state(trips, direct_solve_max_zones=direct_solve_max_zones)
+    found = circulation.steady_state(trips)
     shares = found.orderBy("location_id").toPandas()
 
     counts = np.zeros((9, 9))
@@ -157,9 +156,9 @@ def test_the_forecast_learns_weather_and_games_and_never_sees_the_future(spark,
         spark,
         extracts(
             taxi_trips=[
-                trip(f"{day} 22:00")
+                trip(f"{day} 22:{minute:02}")
                 for day in days
-                for _ in range(10 * (1 + (day in rainy)) * (1 + (day in with_game)))
+                for minute in range(10 * (1 + (day in rainy)) * (1 + (day in with_game)))
             ],
             weather_readings=[readings(day, PRCP=5.0)[0] for day in rainy],
             sports_events=[game(str(day), f"{day}T18:00:00-05:00") for day in with_game],
@@ -167,7 +166,7 @@ def test_the_forecast_learns_weather_and_games_and_never_sees_the_future(spark,
         SETTINGS,
     )
     hours = forecast.with_conditions(
-        lake.read(tables.gold_zone_hour_rollup),
+        demand.zone_hour_demand_with_repeats(lake.read(tables.silver_trips)),
         lake.read(tables.silver_weather),
         games.hour_buckets(lake.read(tables.silver_sports_events)),
         lake.read(tables.silver_venue_catchment),
@@ -178,7 +177,8 @@ def test_the_forecast_learns_weather_and_games_and_never_sees_the_future(spark,
     assert errors.model_rmse < 0.7 * errors.baseline_rmse
 
     changed = F.when(F.col("pickup_date") < new_year, F.col("trip_count")).otherwise(1000)
-    other_future = forecast.backtest(hours.withColumn("trip_count", changed), new_year)
+    counts = {"trip_count": changed, "distinct_trip_count": changed}
+    other_future = forecast.backtest(hours.withColumns(counts), new_year)
     expected = lookup(found, "pickup_date", "predicted_trip_count")
     assert lookup(other_future, "pickup_date", "predicted_trip_count") == pytest.approx(expected)
 
@@ -189,3 +189,35 @@ def test_the_forecast_copes_with_next_to_no_history(spark, extracts, history, ex
     found = studies.demand_forecast(spark, extracts(taxi_trips=rows))
     (estimates,) = bag(found, "baseline_trip_count", "predicted_trip_count")
     assert estimates == pytest.approx(expected)
+
+
+def test_a_zone_that_is_far_busier_than_the_city_keeps_all_its_trips(spark):
+    hours = spark.range(600).selectExpr(
+        "date_add(DATE '2023-05-01', int(id % 3)) AS pickup_date",
+        "5 AS pickup_month",
+        "dayofweek(pickup_date) AS pickup_day_of_week",
+        "18 AS pickup_hour",
+        "id DIV 3 AS pickup_location_id",
+        "if(id < 3, 1001, 1) AS trip_count",
+        "trip_count AS distinct_trip_count",
+        "'Rain' AS weather",
+        "'none' AS game",
+    )
+    model = forecast.DemandModel.fit(hours, forecast.Design(("zone_factor",), prior_days=1))
+    factors = lookup(model.factors["zone_factor"], "pickup_location_id", "zone_factor")
+    assert model.mean_further_trips * factors[0] == pytest.approx(1000, rel=1e-3)
+
+
+def test_zones_outside_the_catchment_show_their_rise_after_games(spark, extracts):
+    # The hours after the game are 22:00, 23:00 and midnight, which is on a day without service.
+    game_night, other_friday = "2024-01-19 22:00", "2024-01-26 22:00"
+    trips = [trip(game_night, origin=2)] * 3 + [trip(other_friday, origin=2)] * 2
+    trips += [trip(game_night, origin=1), trip(other_friday, origin=3)]
+    games_played = [game(), game("same night"), game("no service", "2024-01-05T19:00:00-05:00")]
+    found = studies.venue_catchment_discovery(
+        spark, extracts(taxi_trips=trips, sports_events=games_played)
+    )
+    assert lookup(found, "zone_name", *found.columns[4:]) == {
+        "Highmarket": ("primary", 2, 1, 0.5, 2, "Very High Increase"),
+        "Docks": (None, 2, 3, 2.5, 1.2, "Moderate Increase"),
+    }
