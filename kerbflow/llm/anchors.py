@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from kerbflow.llm import arrays, frames
 from kerbflow.llm.frames import ROW_KEY, Batches
 from kerbflow.llm.texts import Texts
+from kerbflow.session import settled
 
 # An anchor is crowded if it occurs more often than this in one batch of documents, or in all.
-CROWD_IN_BATCH = 16
-CROWD = 1024
+# So the stretches that must be compared in one piece are a few megabytes at most.
+CROWD_IN_BATCH = 128
+CROWD = 8192
 
 # Gives each stretch's text, anchor, start and length, and how far into it the anchor begins.
 FindStretches = Callable[[Texts], tuple[np.ndarray, ...]]
@@ -106,10 +108,10 @@ def repeated_spans(
     schema = "place long, variant int, start long, end long, digest binary"
     is_settled = F.col("digest").isNull()
     found = frames.mapped(stretches, kernel, schema)
-    equals = Window.partitionBy("digest", F.when(is_settled, F.hash(*ROW_KEY, "start")))
+    equals = Window.partitionBy("digest", F.when(is_settled, F.hash(*ROW_KEY)))
     repeats = found.withColumn("repeats", is_settled | is_repeat(equals)).where("repeats")
     spans = F.collect_set(F.struct("start", "end")).alias("spans")
-    return frames.settled(repeats.groupBy(*ROW_KEY).agg(spans))
+    return settled(repeats.groupBy(*ROW_KEY).agg(spans))
 
 
 def maximal_spans(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,8 +144,9 @@ def _shared_marks(texts: DataFrame, find: FindStretches) -> DataFrame:
     marks = marks.withColumns({"total": total, "crowded": F.max("crowded").over(meeting)})
     crowded = (F.col("crowded") | (F.col("total") > CROWD)).alias("crowded")
     shared = marks.where(F.col("crowded") | (F.col("total") > 1))
-    mark = F.struct("anchor", crowded, "start", "lead", "length")
-    return frames.settled(shared.groupBy(*ROW_KEY).agg(F.collect_set(mark).alias("marks")))
+    # From here on an anchor only says where a stretch goes, and half of its bits do for that.
+    mark = F.struct(F.shiftrightunsigned("anchor", 32).alias("anchor"), crowded, "start", "lead", "length")
+    return settled(shared.groupBy(*ROW_KEY).agg(F.collect_set(mark).alias("marks")))
 
 
 def _with_crowds_loosened(batch: pa.RecordBatch) -> pa.RecordBatch:
