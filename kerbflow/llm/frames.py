@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbflow.llm.arrays import columns_of, offsets_of, runs
-from kerbflow.session import checkpointed
 
 Batches = Iterator[pa.RecordBatch]
 # Turns a task's batches into lists of result columns, as numpy or Arrow arrays or plain lists.
@@ -117,16 +116,6 @@ def whole_groups(batches: Batches, keys: list[str], column: str, size: int) -> B
         yield held
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder, and release the shuffle files that led to them.
-
-    Spark would keep those until a garbage collection, which lets an iterative job fill the disks.
-    """
-    stored = checkpointed(rows)
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return stored
-
-
 def _bytes_of(column: pa.Array) -> np.ndarray:
     """The size of each value, with an allowance so that empty ones fill a batch too."""
     return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) + 16

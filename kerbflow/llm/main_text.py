@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm import arrays, frames
 from kerbflow.llm.alignment import common_positions
 from kerbflow.llm.html_lines import Line, Zone, page_lines
+from kerbflow.session import settled
 
 # A line is template if most partners have it, or this many, as at the border of two sections.
 # Inside a marked article all partners must have it, and they must be at least this many.
@@ -98,14 +99,14 @@ def _templates(outlines: DataFrame, reach: int) -> DataFrame:
     )
     sides = {"own": F.col("own.outline"), "partners": F.col("partners")}
     aligned = frames.with_computed(paired.where("own IS NOT NULL"), kernel, "lines array<int>", **sides)
-    return frames.settled(aligned.select("host", "own.digest", "lines"))
+    return settled(aligned.select("host", "own.digest", "lines"))
 
 
 def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     """``rows`` with a gapless ``number``. Only one count for each partition is collected."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
-    ranged = frames.settled(ranged.withColumns(places))
+    ranged = settled(ranged.withColumns(places))
     parts = ranged.groupBy("part").agg(F.count("*"), F.min("number")).toArrow().sort_by("part")
     part, count, first = arrays.columns_of(parts, *parts.column_names)
     shifts = pa.table({"part": part, "shift": arrays.offsets_of(count)[:-1] - first})

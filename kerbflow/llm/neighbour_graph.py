@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm import arrays
-from kerbflow.llm.frames import cogrouped, settled
+from kerbflow.llm.frames import cogrouped
+from kerbflow.session import settled
 
 # A node hears of its best few in each neighbourhood to which it belongs.
 INTRODUCTIONS = 6

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm import arrays
-from kerbflow.llm.frames import cogrouped, settled
+from kerbflow.llm.frames import cogrouped
 from kerbflow.llm.neighbour_graph import NeighbourIndex, block_of, matrix_of, usable_vectors
+from kerbflow.session import settled
 
 _WALKS = (
     "block long, id long, vector array<double>, beam array<long>, scores array<double>,"

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm import frames, spans
-from kerbflow.llm.frames import ROW_KEY, settled
+from kerbflow.llm.frames import ROW_KEY
+from kerbflow.session import settled
 
 # The kind of the spans that no rule found.
 LEARNED = "identifier"

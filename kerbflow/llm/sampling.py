@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.frames import settled, text_of
+from kerbflow.llm.frames import text_of
+from kerbflow.session import settled
 
 MAX_LABELS = 256
 
