@@ -39,6 +39,9 @@ _FURNITURE_WORDS = re.compile(
     r"|complementary|consent|contentinfo|cookie|footer|masthead|menu|nav|navbar|navigation"
     r"|newsletter|notice|pagination|popup|promo|related|share|sidebar|social|sponsored)s?(?![a-z])"
 )
+_PAGE_HEADER = re.compile(r"(?<![a-z_-])(?:(?:site|page|main)[_-])?header(?![a-z])")
+_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -119,15 +122,18 @@ class _Reader:
 
 def _zone(name: str, attributes: str, outer: Zone) -> Zone:
     """The zone of an element within ``outer``. Only ``main`` gets out of furniture again."""
-    if name == "main":
+    given = dict(_ATTRIBUTE.findall(_HUMP.sub("-", attributes).lower()))
+    if name == "main" or "main" in given.get("role", ""):
         return max(outer, Zone.MAIN)
     if outer == Zone.FURNITURE or name in ("html", "body"):
         return outer
-    given = dict(_ATTRIBUTE.findall(attributes.lower()))
     labels = " ".join(given[key] for key in ("class", "id", "role") if key in given)
-    is_page_header = name == "header" and outer == Zone.UNMARKED
-    if name in _FURNITURE_ELEMENTS or is_page_header or "hidden" in given:
-        return Zone.FURNITURE
-    if _FURNITURE_WORDS.search(labels):
+    if (
+        name in _FURNITURE_ELEMENTS
+        or _FURNITURE_WORDS.search(labels)
+        or (outer == Zone.UNMARKED and _PAGE_HEADER.search(f"{name} {labels}"))
+        or "hidden" in given
+        or _UNSEEN.search(given.get("style", ""))
+    ):
         return Zone.FURNITURE
     return Zone.ARTICLE if name == "article" else outer

@@ -56,6 +56,8 @@ def test_the_alignment_is_a_longest_common_subsequence():
         ("<nav>m</nav><form>f</form><p hidden>h<p>a <a href=#>link</a><li><a>entry</a>", ["a link"]),
         ("<body class=sidebar><div class=has-sidebar>a</div><form><main>b</main></form>", ["a", "b"]),
         ("<header>site</header><article><header><h1>title</h1></header></article>", ["title"]),
+        ("<div id=header>x</div><h1 class=post-header>a</h1><ul id=commentList>y", ["a"]),
+        ("<p style='display: none'>x<form><div role=main>a", ["a"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
     ids=lambda value: value[:25] if isinstance(value, str) else "",
