@@ -138,7 +138,9 @@ def _shared_marks(texts: DataFrame, find: FindStretches) -> DataFrame:
             salt[first] = 0
             yield [place, variant, anchor.view(np.int64), crowded, start, lead, length, salt]
 
-    marks = frames.mapped(texts, kernel, f"{_PLACED}, length int, salt int")
+    # Where a mark goes depends on its batch, so a task that is repeated must get the same batches.
+    in_order = texts.sortWithinPartitions(*ROW_KEY)
+    marks = frames.mapped(in_order, kernel, f"{_PLACED}, length int, salt int")
     meeting = Window.partitionBy("anchor", "salt")
     total = F.count("*").over(meeting)
     marks = marks.withColumns({"total": total, "crowded": F.max("crowded").over(meeting)})

@@ -53,13 +53,20 @@ def remove_repeated_bytes(
 
 
 def _shards(length: int, gram: int, texts: Texts) -> tuple[np.ndarray, ...]:
-    """Each stretch with its anchor.
+    """Each stretch with its anchor. The bytes are winnowed in overlapping parts of a bounded size.
 
     A periodic text has a stretch for each period. Those are joined, except for the first, which
     stays apart so that the anchor is still seen to repeat.
     """
-    grams = arrays.gram_hashes(arrays.mixed(eight_bytes(texts.data)), gram // 8, step=8)
-    owners, anchor, starts, lengths, leads = anchors.winnow(grams, texts.offsets, length, gram)
+    parts = []
+    for origin in range(0, len(texts.data) + 1, frames.SLICE_BYTES):
+        data = texts.data[origin : origin + frames.SLICE_BYTES + length - 1]
+        grams = arrays.gram_hashes(arrays.mixed(eight_bytes(data)), gram // 8, step=8)
+        offsets = np.clip(texts.offsets - origin, 0, len(data))
+        owners, anchor, starts, *rest = anchors.winnow(grams, offsets, length, gram)
+        parts.append((owners, anchor, starts + np.maximum(origin - texts.offsets[owners], 0), *rest))
+    owners, anchor, starts, lengths, leads = map(np.concatenate, zip(*parts))
+
     first, count = arrays.runs(owners, anchor, arrays.changes(owners, anchor), starts // length)
     ends = (starts + lengths)[first + count - 1]
     return owners[first], anchor[first], starts[first], ends - starts[first], leads[first]
@@ -107,9 +114,9 @@ def _remove(batches: frames.Batches) -> Iterator[list]:
     for batch in frames.sliced(batches):
         texts = Texts(batch["text"])
         owners, starts, ends = anchors.maximal_spans(batch["spans"])
-        kept = np.ones(len(texts.data), bool)
-        kept[arrays.ranges(texts.offsets[owners] + starts, ends - starts)] = False
+        cuts = np.column_stack([starts, ends]) + texts.offsets[owners, None]
+        between = np.concatenate([[0], cuts.ravel(), [len(texts.data)]]).reshape(-1, 2)
+        kept = b"".join(texts.data[start:end] for start, end in between.tolist())
         removed = np.bincount(owners, ends - starts, len(batch)).astype(np.int64)
-        bounds = arrays.offsets_of(texts.lengths - removed)
-        rest = cut_at(np.frombuffer(texts.data, np.uint8)[kept], bounds)
+        rest = cut_at(kept, arrays.offsets_of(texts.lengths - removed))
         yield [texts.lengths, removed, arrays.span_lists(owners, starts, ends, len(batch)), rest]
