@@ -8,9 +8,11 @@
    step taken. So a probe takes one step more than the distance allowed, and the cheapest ones.
 4. *Verify* the candidates by intersecting their sets, and find the connected components.
 
-A group of near copies never lists its pairs. Each probe is first verified against the most typical
-member of its lists, and after that only against members to which it is not yet connected. Shingles
-are compared by their 64-bit hashes.
+A large group of near copies leaves its probes no cheap steps, and yet never lists its pairs. Such
+*crowded* lists are split, exactly, by their members' rarest shingles. A probe is first verified
+against the most central member of its lists, and then only against those not yet connected to it.
+
+Shingles are compared by their 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -29,6 +31,9 @@ from kerbflow.llm.sharing import shared_counts
 from kerbflow.llm.texts import Texts, cut_at
 from kerbflow.session import settled
 
+# A probe does not go through a list with more members than this. The list is split instead.
+CROWD = 8
+
 # An inverted list holds the sets that have a signature as a whole segment, or after a deletion.
 _LIST = ["signature", "deleted"]
 _SCREEN_BYTES = 2**21
@@ -151,9 +156,14 @@ def _distinct_sets(profiles: DataFrame, scheme: Partitioning) -> DataFrame:
 
     total = sets.agg(F.sum("size")).first()[0] or 0
     common = shared_counts(sets.select("node", "shingles"), shingles, total).toDF("node", "common")
+    return settled(_with_largest_partner(sets.join(common, "node"), scheme))
+
+
+def _with_largest_partner(sets: DataFrame, scheme: Partitioning) -> DataFrame:
+    """Turn ``common``, a bound on an intersection, into ``largest``. Hopeless rows are dropped."""
     largest = F.expr(f"common * {scheme.whole + scheme.part} DIV {scheme.part} - size")
-    sets = sets.join(common, "node").withColumn("largest", largest).drop("common")
-    return settled(sets.where(F.col("largest") * scheme.whole >= F.col("size") * scheme.part))
+    sets = sets.withColumn("largest", largest).drop("common")
+    return sets.where(F.col("largest") * scheme.whole >= F.col("size") * scheme.part)
 
 
 def _connect(sets: DataFrame, scheme: Partitioning) -> DataFrame:
@@ -162,11 +172,12 @@ def _connect(sets: DataFrame, scheme: Partitioning) -> DataFrame:
     # A set is found only by probes of its own size or more.
     postings = entries.where("largest >= size").select(*_LIST, "node", "size", "largest")
     probes = _allocated_probes(entries.where("spare IS NOT NULL"), postings)
+    crowded = F.col("length") > CROWD
+    crowds = _split_lists(probes.where(crowded), postings, sets, scheme)
 
-    pivots = probes.select("node", F.explode(F.array("smallest", "typical")).alias("other"))
-    roots = component_roots(_verified(pivots.where("node != other"), sets, scheme))
-    rest = _unconnected_pairs(probes.where("has_more"), postings, roots, scheme)
-    links = settled(_verified(rest, sets, scheme))
+    candidates = _feasible(probes.where(~crowded).join(_as_others(postings), _LIST), scheme)
+    roots = component_roots(_verified(candidates.union(_pivots(crowds)), sets, scheme))
+    links = settled(_verified(_unconnected_pairs(crowds, roots, scheme), sets, scheme))
     return component_roots(roots.union(links)) if links.count() else roots
 
 
@@ -200,17 +211,12 @@ def _allocated_probes(entries: DataFrame, postings: DataFrame) -> DataFrame:
 
     A step costs the lengths of its lists. Steps that find nothing have no row and are always taken.
     Of the others, the ``spare`` costliest are left out, a segment's second step before its first.
-    ``has_more`` says that a list holds more than its ``smallest`` member and the probe itself.
     """
-    lists = postings.groupBy(*_LIST).agg(
-        F.count("*").alias("length"),
-        F.min(F.struct("size", "node")).alias("smallest"),
-        F.expr("max_by(node, largest / size + hash(node) / 1e18)").alias("typical"),
-    )
+    lists = postings.groupBy(*_LIST).agg(F.count("*").alias("length"), F.min("size").alias("least"))
     steps = F.expr("inline(if(deleted, array((2, false)), array((1, false), (2, true))))")
     probe = ("signature", "segment", "spare", "node", "size", "largest")
     lookups = entries.select(*probe, steps.alias("step", "deleted")).join(lists, _LIST)
-    lookups = lookups.where("smallest < (size, node) AND smallest.size <= largest")
+    lookups = lookups.where("length > int(step = 1 AND largest >= size) AND least <= least(size, largest)")
 
     segment = Window.partitionBy("node", "segment")
     first, second = (F.expr(f"sum(if(step = {n}, length, 0))").over(segment) for n in (1, 2))
@@ -226,25 +232,67 @@ def _allocated_probes(entries: DataFrame, postings: DataFrame) -> DataFrame:
     )
     costliest = Window.partitionBy("node").orderBy(F.desc("cost"), F.desc("step"), "segment")
     taken = costed.withColumn("lost", F.sum("lost").over(costliest)).where("lost > spare")
-    has_more = "length - int(step = 1 AND largest >= size) > 1 AS has_more"
-    pivots = ("smallest.node AS smallest", "typical", has_more)
-    return settled(taken.selectExpr(*_LIST, "node", "size", "largest", *pivots))
+    return settled(taken.select(*_LIST, "node", "size", "largest", "length"))
 
 
-def _unconnected_pairs(
-    probes: DataFrame, postings: DataFrame, roots: DataFrame, scheme: Partitioning
+def _split_lists(
+    probes: DataFrame, postings: DataFrame, sets: DataFrame, scheme: Partitioning
 ) -> DataFrame:
+    """One list for each shingle, in which the similar sets of the probed lists still meet.
+
+    Two sets meet under the rarest shingle that they share. None of the rarer ones is then in their
+    intersection, which bounds the ``largest`` partner there, and soon rules out any. ``centrality``
+    is how closely a set points towards the sum of all these sets.
+    """
+
+    def kernel(batches: Batches) -> Iterator[list]:
+        for batch in frames.sliced(batches, "shingles"):
+            found = _unpacked(batch["shingles"])
+            facts = (np.repeat(fact, found.sizes) for fact in arrays.columns_of(batch, "node", "size"))
+            yield [found.values.view(np.int64), *facts]
+
+    members = postings.join(probes.select(*_LIST).distinct(), _LIST, "semi")
+    involved = settled(sets.join(probes.select("node").union(members.select("node")), "node", "semi"))
+    shingles = frames.mapped(involved, kernel, "shingle long, node long, size long")
+    shared = shingles.join(shingles.groupBy("shingle").count().where("count > 1"), "shingle")
+
+    of_set = Window.partitionBy("node")
+    ranked = shared.withColumns(
+        {
+            "common": F.row_number().over(of_set.orderBy(F.desc("count"), "shingle")).cast("long"),
+            "centrality": F.sum("count").over(of_set) / F.sqrt("size"),
+        }
+    )
+    return settled(_with_largest_partner(ranked.drop("count"), scheme))
+
+
+def _pivots(lists: DataFrame) -> DataFrame:
+    """Each set with the most central member of all its `_split_lists`."""
+    centres = lists.groupBy("shingle").agg(F.max(F.struct("centrality", "node")).alias("centre"))
+    pivots = lists.join(centres, "shingle").groupBy("node").agg(F.max("centre")["node"].alias("other"))
+    return pivots.where("node != other")
+
+
+def _unconnected_pairs(lists: DataFrame, roots: DataFrame, scheme: Partitioning) -> DataFrame:
     """The candidates in different components. A probe skips its own component of a list whole."""
-    members = _with_root(postings.join(probes.select(*_LIST).distinct(), _LIST, "semi"), roots)
-    renamed = ("node AS other", "size AS other_size", "largest AS other_largest", "root AS camp")
-    members = settled(members.selectExpr(*_LIST, *renamed))
-    camps = members.select(*_LIST, "camp").distinct()
-    foreign = _with_root(probes, roots).join(camps, _LIST).where("root != camp")
-    return foreign.join(members, [*_LIST, "camp"]).where(
+    probes = settled(_with_root(lists.drop("centrality"), roots))
+    members = _as_others(probes.where("largest >= size")).withColumnRenamed("root", "camp")
+    camps = members.groupBy("shingle", "camp").agg(F.min("other_size").alias("least"))
+    foreign = probes.join(camps, "shingle").where("root != camp AND least <= least(size, largest)")
+    return _feasible(foreign.join(members, ["shingle", "camp"]), scheme)
+
+
+def _as_others(members: DataFrame) -> DataFrame:
+    return members.withColumnsRenamed({"node": "other", "size": "other_size", "largest": "other_largest"})
+
+
+def _feasible(pairs: DataFrame, scheme: Partitioning) -> DataFrame:
+    """``node`` and ``other`` where the other is the smaller, and their sizes allow a link."""
+    return pairs.where(
         "(other_size < size OR other_size = size AND other < node)"
         " AND other_size <= largest AND size <= other_largest"
         f" AND other_size * {scheme.whole} >= size * {scheme.part}"
-    )
+    ).select("node", "other")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, scheme: Partitioning) -> DataFrame:
