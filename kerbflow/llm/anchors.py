@@ -32,7 +32,7 @@ FindStretches = Callable[[Texts], tuple[np.ndarray, ...]]
 # Turns the texts, starts and ends of stretches into positions in `Texts.data`.
 LocateStretches = Callable[[Texts, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
-_PLACED = "place long, variant int, anchor long, crowded boolean, start int, lead int"
+_PLACED = "place long, variant long, anchor long, crowded boolean, start int, lead int"
 _BATCH_ROWS = 2**14
 
 
@@ -105,7 +105,7 @@ def repeated_spans(
             yield [*(key[rows] for key in keys), starts, ends, pa.nulls(len(rows))]
             yield [*(key[open_rows] for key in keys), open_starts, open_starts + window, digests]
 
-    schema = "place long, variant int, start long, end long, digest binary"
+    schema = "place long, variant long, start long, end long, digest binary"
     is_settled = F.col("digest").isNull()
     found = frames.mapped(stretches, kernel, schema)
     equals = Window.partitionBy("digest", F.when(is_settled, F.hash(*ROW_KEY)))

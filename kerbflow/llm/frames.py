@@ -20,6 +20,7 @@ Kernel = Callable[[Batches], Iterable[list]]
 SLICE_BYTES = 2**19
 SPANS = "array<struct<start: long, end: long>>"
 ROW_KEY = ("place", "variant")
+ROW_KEY_TYPES = "place long, variant long"
 
 
 def text_of(name: str) -> Column:
@@ -34,7 +35,7 @@ def row_key(id_col: str, text_col: str) -> list[Column]:
     of one id. Rows with the same id and text share their key, and so their results.
     """
     place = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
-    return [place.alias("place"), F.hash(text_of(text_col)).alias("variant")]
+    return [place.alias("place"), F.xxhash64(text_of(text_col)).alias("variant")]
 
 
 def looked_up(rows: DataFrame, keys: list[Column], table: DataFrame) -> tuple[DataFrame, str]:

@@ -128,12 +128,13 @@ def _screened(texts: DataFrame, scheme: Partitioning, shingle_words: int) -> Dat
             yield [*(batch[name] for name in (*ROW_KEY, "id")), sets.sizes, digests, kept]
 
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counts = shared_counts(texts.select("owner", "text"), segments, text_bytes // 8)
+    in_order = texts.select("owner", "text").sortWithinPartitions("owner")
+    counts = shared_counts(in_order, segments, text_bytes // 8)
     counts = counts.selectExpr("owner & ~1 AS owner", "owner & 1 AS band", "shared")
     by_band = (F.expr("sum(shared * (1 - band)) AS own"), F.expr("sum(shared * band) AS above"))
     agreements = settled(counts.groupBy("owner").agg(*by_band))
 
-    schema = "place long, variant int, id long, size long, digest binary, shingles binary"
+    schema = f"{frames.ROW_KEY_TYPES}, id long, size long, digest binary, shingles binary"
     profiles = frames.mapped(texts.join(agreements, "owner", "left"), profile, schema)
     alone = F.concat_ws(" ", *ROW_KEY).cast("binary")
     digest = F.when(F.col("size") > 0, F.col("digest")).otherwise(alone)

@@ -29,9 +29,12 @@ def shared_counts(
 
     ``entries_of`` yields 64-bit signatures and their owners. ``shared`` is exact for an owner whose
     entries all come in one batch, and is never too low for one that is repeated in several.
+
+    ``rows`` must come in the same order when a lost task is repeated, because what a batch sends
+    depends on which rows it holds.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, expected_entries // BUCKET_ENTRIES)
+    buckets = partitions * (1 + expected_entries // (partitions * BUCKET_ENTRIES))
 
     def send(batches: frames.Batches) -> Iterator[list]:
         for signatures, owners in entries_of(batches):
@@ -50,8 +53,8 @@ def shared_counts(
             is_count = np.repeat(*arrays.columns_of(block, "is_count"), packed.lengths // 16)
             yield list(np.concatenate([pairs[is_count], _tally(*pairs[~is_count].T)[1]]).T)
 
-    sent = frames.mapped(rows, send, "bucket long, is_count boolean, pairs binary")
-    dealt = sent.repartition("bucket").sortWithinPartitions("bucket")
+    sent = frames.mapped(rows, send, "bucket int, is_count boolean, pairs binary")
+    dealt = sent.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
     counts = frames.mapped(dealt, receive, "owner long, shared long")
     return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
 
