@@ -1,16 +1,8 @@
 """Groups of near-duplicate documents, from an exact Jaccard join on a partition of the universe.
 
-1. *Screen.* A set that shares too few of its segments (see `partitioned_sets`) with the rest of
-   the corpus has no partner. Most documents end here, and equal sets go on as one.
-2. *Index* the others' segments and their one-deletion neighbourhoods.
-3. *Allocate.* Looking a segment up in the index finds the sets that agree on it; a second step
-   finds those that differ there by one element. Any set not found differs by one element for each
-   step taken. So a probe takes one step more than the distance allowed, and the cheapest ones.
-4. *Verify* the candidates by intersecting their sets, and find the connected components.
-
-A large group of near copies leaves its probes no cheap steps, and yet never lists its pairs. Such
-*crowded* lists are split, exactly, by their members' rarest shingles. A probe is first verified
-against the most central member of its lists, and then only against those not yet connected to it.
+Each document's shingles are hashed into segments (see `partitioned_sets`). By the pigeonhole
+principle, a set that shares too few of its segments with the rest of the corpus has no partner.
+Most documents end at this screen, and equal sets go on as one. `set_join` links the others.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -20,24 +12,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm import arrays, frames
-from kerbflow.llm.components import component_roots
 from kerbflow.llm.frames import ROW_KEY, Batches
-from kerbflow.llm.partitioned_sets import Partitioning, Sets, shingle_sets
-from kerbflow.llm.sharing import shared_counts
+from kerbflow.llm.partitioned_sets import Partitioning, shingle_sets
+from kerbflow.llm.set_join import similarity_components
+from kerbflow.llm.sharing import SEND_BYTES, shared_counts
 from kerbflow.llm.texts import Texts, cut_at
 from kerbflow.session import settled
 
-# A probe does not go through a list with more members than this. The list is split instead.
-CROWD = 8
-
-# An inverted list holds the sets that have a signature as a whole segment, or after a deletion.
-_LIST = ["signature", "deleted"]
-_SCREEN_BYTES = 2**21
-
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -86,8 +71,7 @@ def _groups(
     columns = (F.col(id_col).cast("long").alias("id"), frames.text_of(text_col).alias("text"))
     texts = docs.select(*frames.row_key(id_col, text_col), *columns)
     profiles = _screened(texts, scheme, shingle_words)
-    sets = _distinct_sets(profiles, scheme)
-    roots = _with_root(sets.select("node", "digest"), _connect(sets, scheme))
+    roots = similarity_components(profiles.where("shingles IS NOT NULL"), scheme)
 
     group = F.coalesce(F.col("root").cast("string").cast("binary"), "digest").alias("group")
     members = profiles.join(roots, "digest", "left").groupBy(*ROW_KEY, "id", "size", group).count()
@@ -112,7 +96,7 @@ def _screened(texts: DataFrame, scheme: Partitioning, shingle_words: int) -> Dat
     texts = texts.withColumn("owner", F.xxhash64("text").bitwiseAND(~1))
 
     def segments(batches: Batches) -> Iterator[tuple]:
-        for batch in frames.sliced(batches, size=_SCREEN_BYTES):
+        for batch in frames.sliced(batches, size=SEND_BYTES):
             found = scheme.signatures(shingle_sets(Texts(batch["text"]), shingle_words))
             yield found.values, batch["owner"].to_numpy()[found.sets] | found.above
 
@@ -139,185 +123,3 @@ def _screened(texts: DataFrame, scheme: Partitioning, shingle_words: int) -> Dat
     alone = F.concat_ws(" ", *ROW_KEY).cast("binary")
     digest = F.when(F.col("size") > 0, F.col("digest")).otherwise(alone)
     return settled(profiles.withColumn("digest", digest))
-
-
-def _distinct_sets(profiles: DataFrame, scheme: Partitioning) -> DataFrame:
-    """Each set that passed the screen, once, as a numbered ``node`` with its ``largest`` partner.
-
-    Shingles that no other set has cannot be in an intersection, and that bounds a partner's size.
-    The bound keeps the heavily edited copies of a text from being verified against all the others.
-    """
-    sets = profiles.where("shingles IS NOT NULL").select("digest", "size", "shingles")
-    sets = settled(sets.distinct().withColumn("node", F.monotonically_increasing_id()))
-
-    def shingles(batches: Batches) -> Iterator[tuple]:
-        for batch in frames.sliced(batches, "shingles", _SCREEN_BYTES):
-            found = _unpacked(batch["shingles"])
-            yield found.values, np.repeat(batch["node"].to_numpy(), found.sizes)
-
-    total = sets.agg(F.sum("size")).first()[0] or 0
-    common = shared_counts(sets.select("node", "shingles"), shingles, total).toDF("node", "common")
-    return settled(_with_largest_partner(sets.join(common, "node"), scheme))
-
-
-def _with_largest_partner(sets: DataFrame, scheme: Partitioning) -> DataFrame:
-    """Turn ``common``, a bound on an intersection, into ``largest``. Hopeless rows are dropped."""
-    largest = F.expr(f"common * {scheme.whole + scheme.part} DIV {scheme.part} - size")
-    sets = sets.withColumn("largest", largest).drop("common")
-    return sets.where(F.col("largest") * scheme.whole >= F.col("size") * scheme.part)
-
-
-def _connect(sets: DataFrame, scheme: Partitioning) -> DataFrame:
-    """The `component_roots` of the graph of similar sets."""
-    entries = _entries(sets, scheme)
-    # A set is found only by probes of its own size or more.
-    postings = entries.where("largest >= size").select(*_LIST, "node", "size", "largest")
-    probes = _allocated_probes(entries.where("spare IS NOT NULL"), postings)
-    crowded = F.col("length") > CROWD
-    crowds = _split_lists(probes.where(crowded), postings, sets, scheme)
-
-    candidates = _feasible(probes.where(~crowded).join(_as_others(postings), _LIST), scheme)
-    roots = component_roots(_verified(candidates.union(_pivots(crowds)), sets, scheme))
-    links = settled(_verified(_unconnected_pairs(crowds, roots, scheme), sets, scheme))
-    return component_roots(roots.union(links)) if links.count() else roots
-
-
-def _entries(sets: DataFrame, scheme: Partitioning) -> DataFrame:
-    """All segments' signatures, and those of one-deletion neighbours that equal any segment's.
-
-    In a set's own band, where it probes, ``spare`` is the number of steps that it may leave out.
-    """
-
-    def signatures(deleted: bool) -> DataFrame:
-        def kernel(batches: Batches) -> Iterator[list]:
-            for batch in frames.sliced(batches, "shingles"):
-                found = scheme.signatures(_unpacked(batch["shingles"]), deleted)
-                node, size, largest = arrays.columns_of(batch, "node", "size", "largest")
-                steps = scheme.distance(size, np.minimum(size, largest)) + 1
-                spare = 2 * scheme.segments[scheme.band(size)] - steps
-                spare = pa.array(spare[found.sets], mask=found.above)
-                facts = (column[found.sets] for column in (node, size, largest))
-                yield [found.values, found.segments, spare, *facts]
-
-        schema = "signature long, segment int, spare int, node long, size long, largest long"
-        return frames.mapped(sets, kernel, schema).withColumn("deleted", F.lit(deleted))
-
-    wholes = signatures(deleted=False)
-    near = signatures(deleted=True).join(wholes.select("signature").distinct(), "signature", "semi")
-    return settled(wholes.unionByName(near))
-
-
-def _allocated_probes(entries: DataFrame, postings: DataFrame) -> DataFrame:
-    """The lists in which each set must look for partners no larger than itself.
-
-    A step costs the lengths of its lists. Steps that find nothing have no row and are always taken.
-    Of the others, the ``spare`` costliest are left out, a segment's second step before its first.
-    """
-    lists = postings.groupBy(*_LIST).agg(F.count("*").alias("length"), F.min("size").alias("least"))
-    steps = F.expr("inline(if(deleted, array((2, false)), array((1, false), (2, true))))")
-    probe = ("signature", "segment", "spare", "node", "size", "largest")
-    lookups = entries.select(*probe, steps.alias("step", "deleted")).join(lists, _LIST)
-    lookups = lookups.where("length > int(step = 1 AND largest >= size) AND least <= least(size, largest)")
-
-    segment = Window.partitionBy("node", "segment")
-    first, second = (F.expr(f"sum(if(step = {n}, length, 0))").over(segment) for n in (1, 2))
-    is_first = F.col("step") == 1
-    costed = lookups.repartition("node").withColumns(
-        {
-            "cost": F.when(is_first, first).otherwise(F.greatest(first, second)),
-            # Each step counts once. Without a first step, a second that has no row is lost too.
-            "lost": F.when(is_first, 1 + (second == 0).cast("int")).otherwise(
-                (F.row_number().over(segment.orderBy(F.desc("step"))) == 1).cast("int")
-            ),
-        }
-    )
-    costliest = Window.partitionBy("node").orderBy(F.desc("cost"), F.desc("step"), "segment")
-    taken = costed.withColumn("lost", F.sum("lost").over(costliest)).where("lost > spare")
-    return settled(taken.select(*_LIST, "node", "size", "largest", "length"))
-
-
-def _split_lists(
-    probes: DataFrame, postings: DataFrame, sets: DataFrame, scheme: Partitioning
-) -> DataFrame:
-    """One list for each shingle, in which the similar sets of the probed lists still meet.
-
-    Two sets meet under the rarest shingle that they share. None of the rarer ones is then in their
-    intersection, which bounds the ``largest`` partner there, and soon rules out any. ``centrality``
-    is how closely a set points towards the sum of all these sets.
-    """
-
-    def kernel(batches: Batches) -> Iterator[list]:
-        for batch in frames.sliced(batches, "shingles"):
-            found = _unpacked(batch["shingles"])
-            facts = (np.repeat(fact, found.sizes) for fact in arrays.columns_of(batch, "node", "size"))
-            yield [found.values.view(np.int64), *facts]
-
-    members = postings.join(probes.select(*_LIST).distinct(), _LIST, "semi")
-    involved = settled(sets.join(probes.select("node").union(members.select("node")), "node", "semi"))
-    shingles = frames.mapped(involved, kernel, "shingle long, node long, size long")
-    shared = shingles.join(shingles.groupBy("shingle").count().where("count > 1"), "shingle")
-
-    of_set = Window.partitionBy("node")
-    ranked = shared.withColumns(
-        {
-            "common": F.row_number().over(of_set.orderBy(F.desc("count"), "shingle")).cast("long"),
-            "centrality": F.sum("count").over(of_set) / F.sqrt("size"),
-        }
-    )
-    return settled(_with_largest_partner(ranked.drop("count"), scheme))
-
-
-def _pivots(lists: DataFrame) -> DataFrame:
-    """Each set with the most central member of all its `_split_lists`."""
-    centres = lists.groupBy("shingle").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    pivots = lists.join(centres, "shingle").groupBy("node").agg(F.max("centre")["node"].alias("other"))
-    return pivots.where("node != other")
-
-
-def _unconnected_pairs(lists: DataFrame, roots: DataFrame, scheme: Partitioning) -> DataFrame:
-    """The candidates in different components. A probe skips its own component of a list whole."""
-    probes = settled(_with_root(lists.drop("centrality"), roots))
-    members = _as_others(probes.where("largest >= size")).withColumnRenamed("root", "camp")
-    camps = members.groupBy("shingle", "camp").agg(F.min("other_size").alias("least"))
-    foreign = probes.join(camps, "shingle").where("root != camp AND least <= least(size, largest)")
-    return _feasible(foreign.join(members, ["shingle", "camp"]), scheme)
-
-
-def _as_others(members: DataFrame) -> DataFrame:
-    return members.withColumnsRenamed({"node": "other", "size": "other_size", "largest": "other_largest"})
-
-
-def _feasible(pairs: DataFrame, scheme: Partitioning) -> DataFrame:
-    """``node`` and ``other`` where the other is the smaller, and their sizes allow a link."""
-    return pairs.where(
-        "(other_size < size OR other_size = size AND other < node)"
-        " AND other_size <= largest AND size <= other_largest"
-        f" AND other_size * {scheme.whole} >= size * {scheme.part}"
-    ).select("node", "other")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, scheme: Partitioning) -> DataFrame:
-    """The distinct pairs of ``node`` and ``other`` that are similar enough."""
-
-    def kernel(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            similar = np.empty(len(batch), bool)
-            for row, (ours, theirs) in enumerate(zip(batch["ours"], batch["theirs"])):
-                both = np.sort(np.frombuffer(ours.as_py() + theirs.as_py(), np.uint64))
-                common = np.count_nonzero(both[1:] == both[:-1])
-                similar[row] = common * scheme.whole >= (len(both) - common) * scheme.part
-            yield [end[similar] for end in arrays.columns_of(batch, "node", "other")]
-
-    pairs = pairs.select("node", "other").distinct()
-    pairs = pairs.join(sets.selectExpr("node AS other", "shingles AS theirs"), "other")
-    pairs = pairs.join(sets.selectExpr("node", "shingles AS ours"), "node")
-    return frames.mapped(pairs, kernel, "node long, other long")
-
-
-def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _unpacked(column: pa.Array) -> Sets:
-    packed = Texts(column)
-    return Sets(np.frombuffer(packed.data, np.uint64), packed.lengths // 8)

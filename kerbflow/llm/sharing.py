@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from kerbflow.llm import arrays, frames
 from kerbflow.llm.texts import Texts, cut_at
 
+# A good size for the batches whose entries are sent together, and the size of a bucket.
+SEND_BYTES = 2**21
 BUCKET_ENTRIES = 2**19
 
 # The owner of a signature that is already known to have more than one.

@@ -4,11 +4,19 @@ import random
 
 import pytest
 
-from kerbflow.llm import jaccard, queries
+from kerbflow.llm import jaccard, queries, set_join
 from kerbflow.llm.components import component_roots
 from tests.compare import bag, lookup
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, documents, edited, kept_clashes, prose, sample_column, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    kept_clashes,
+    prose,
+    sample_column,
+    with_clashes,
+)
 
 
 def groups(spark, texts, **options):
@@ -16,8 +24,12 @@ def groups(spark, texts, **options):
     return lookup(found, "doc_id", "n_shingles", "component_id")
 
 
-@pytest.mark.parametrize(("percent", "length", "vocabulary"), [(80, 5, 5000), (80, 1, 60), (50, 2, 25)])
-def test_groups_equal_those_of_all_pairs(spark, percent, length, vocabulary):
+@pytest.mark.parametrize(
+    ("percent", "length", "vocabulary", "crowd"),
+    [(80, 5, 5000, set_join.CROWD), (80, 1, 60, 2), (80, 1, 60, 10**9), (50, 2, 25, 10**9)],
+)
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, percent, length, vocabulary, crowd):
+    monkeypatch.setattr(set_join, "CROWD", crowd)
     chance, texts = random.Random(percent + length), list(ODD_TEXTS)
     footer = prose(chance, 25)
     for _ in range(250):
@@ -25,7 +37,9 @@ def test_groups_equal_those_of_all_pairs(spark, percent, length, vocabulary):
         family[0] += chance.choice(["", f" {footer}"])
         for _ in range(chance.randrange(5)):
             parent = chance.choice(family)
-            family.append(edited(chance, parent, chance.randint(0, 2 + len(parent) // (25 * length))))
+            family.append(
+                edited(chance, parent, chance.randint(0, 2 + len(parent) // (25 * length)))
+            )
         texts += family
     chance.shuffle(texts)
     texts = dict(enumerate(texts, -100))
@@ -39,19 +53,21 @@ def test_a_pair_on_the_threshold_links_at_every_size(spark):
         for kind, shared in enumerate((4 * size, 4 * size - 1)):
             words = [f"{size}-{kind}-{at}" for at in range(5 * size)]
             cut = (5 * size - shared) // (1 + size % 2)
-            texts |= {len(texts): " ".join(words[: shared + cut]), len(texts) + 1: " ".join(words[cut:])}
+            texts |= {
+                len(texts): " ".join(words[: shared + cut]), len(texts) + 1: " ".join(words[cut:])
+            }
     components = {key: found[1] for key, found in groups(spark, texts, shingle_words=1).items()}
     assert components == {key: key - (key % 4 == 1) for key in texts}
 
 
 def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
-    chance, verify, verified = random.Random(3), jaccard._verified, []
+    chance, verify, verified = random.Random(3), set_join._verified, []
 
     def counted(pairs, *rest):
         verified.append(pairs.select("node", "other").distinct().count())
         return verify(pairs, *rest)
 
-    monkeypatch.setattr(jaccard, "_verified", counted)
+    monkeypatch.setattr(set_join, "_verified", counted)
     original = prose(chance, 200)
     texts = {key: edited(chance, original, key % 4) for key in range(2000)}
     assert {component for _, component in groups(spark, texts).values()} == {0}
