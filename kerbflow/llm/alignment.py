@@ -40,5 +40,6 @@ def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
     """The length of the longest common subsequence of ``ours`` and each prefix of ``theirs``."""
     others, lengths = np.array(theirs), np.zeros(len(theirs) + 1, np.int32)
     for item in ours:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (others == item)))
+        extended = lengths[:-1] + (others == item)
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], extended))
     return lengths

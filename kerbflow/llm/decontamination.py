@@ -150,6 +150,7 @@ def _without(
     cleaned: list[bytes | None] = [None] * len(texts.lengths)
     for first, count in zip(*arrays.runs(owners)):
         owner, cuts = owners[first], slice(first, first + count)
-        kept = zip([texts.offsets[owner], *cut_to[cuts]], [*cut_from[cuts], texts.offsets[owner + 1]])
+        opening, closing = texts.offsets[owner : owner + 2]
+        kept = zip([opening, *cut_to[cuts]], [*cut_from[cuts], closing])
         cleaned[owner] = b"".join(texts.data[start:end] for start, end in kept)
     return cleaned

@@ -86,7 +86,7 @@ class _Reader:
     def add(self, text: str) -> None:
         if text:
             self.only_links &= self.depths["a"] > 0 or text.isspace()
-            self.parts.append(html.unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text)
+            self.parts.append(html.unescape(_ENDLESS_NUMBER.sub("�", text)))
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):

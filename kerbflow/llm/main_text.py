@@ -61,8 +61,9 @@ def extract_main_text(
 
     templates = _templates(_outlines(located, trust_markup), reach)
     pages, found = frames.looked_up(pages, [host, digest], templates)
+    inputs = {"html": markup, "template": F.col(found)}
     schema = "text string, n_shared_lines long"
-    return frames.with_computed(pages, kernel, schema, html=markup, template=F.col(found)).drop(found)
+    return frames.with_computed(pages, kernel, schema, **inputs).drop(found)
 
 
 def _outlines(pages: DataFrame, trust_markup: bool) -> DataFrame:
@@ -70,8 +71,8 @@ def _outlines(pages: DataFrame, trust_markup: bool) -> DataFrame:
 
     def outline(markup: str) -> bytes:
         facts = [
-            (xxhash.xxh3_64_intdigest(f"{line.block} {line.text}".encode()), len(line.text), line.zone)
-            for line in _lines(markup, trust_markup)
+            (xxhash.xxh3_64_intdigest(f"{block} {text}".encode()), len(text), zone)
+            for text, block, zone in _lines(markup, trust_markup)
         ]
         return np.array(facts, _OUTLINE).tobytes()
 
@@ -98,7 +99,8 @@ def _templates(outlines: DataFrame, reach: int) -> DataFrame:
         F.expr("collect_list(outline) FILTER (WHERE step != 0) AS partners"),
     )
     sides = {"own": F.col("own.outline"), "partners": F.col("partners")}
-    aligned = frames.with_computed(paired.where("own IS NOT NULL"), kernel, "lines array<int>", **sides)
+    paired = paired.where("own IS NOT NULL")
+    aligned = frames.with_computed(paired, kernel, "lines array<int>", **sides)
     return settled(aligned.select("host", "own.digest", "lines"))
 
 

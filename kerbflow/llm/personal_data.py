@@ -51,6 +51,10 @@ def _is_card(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(12, 19), passes).otherwise(False)
 
 
+def _is_phone(value: Column) -> Column:
+    return F.length(_digits(value)).between(9, 15)
+
+
 # Possessive repeats and look-behinds keep long runs from costing stack space or quadratic time.
 RULES = (
     Rule(
@@ -60,7 +64,7 @@ RULES = (
     ),
     Rule("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
     Rule("card", r"[0-9](?:[ -]?[0-9]){11,}+", _is_card),
-    Rule("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
+    Rule("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
 )
 
 # What might be an identifier: six or more grouped digits, or a token with a digit or an at sign.
@@ -83,7 +87,7 @@ def find_personal_data(
 
     A span has a ``kind``, and a ``start`` and ``end`` in code points. Spans are sorted by start,
     and then in the order of `RULES`. All matches of the rules stay, also where kinds overlap. A
-    seed, or a string that bootstrapping finds, is a `LEARNED` span wherever it occurs outside those.
+    seed, or a string that bootstrapping finds, is a `LEARNED` span wherever else it occurs.
 
     ``seeds`` may list further known identifiers, as ``value`` and ``kind``. A pattern is trusted
     with ``min_support`` known strings of one kind and a score of ``min_confidence``. Few ``rounds``
@@ -105,8 +109,10 @@ def find_personal_data(
     return docs.withColumn("redacted_text", spans.replaced(original, F.col("pii_spans"), _marker))
 
 
-def redact_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The same rows and columns, with the ``redacted_text`` of `find_personal_data` as their text."""
+def redact_personal_data(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The same rows and columns, with each text redacted as by `find_personal_data`."""
     wrapped = docs.select(F.struct("*").alias("row"))
     found = find_personal_data(wrapped, id_col=f"row.{id_col}", text_col=f"row.{text_col}")
     redacted = F.col("row").withField(text_col, F.col("redacted_text"))
@@ -174,11 +180,12 @@ def _spans(mentions: DataFrame) -> DataFrame:
     next_start = F.min(F.when(by_rule, F.col("start"))).over(document.orderBy(F.desc("start")))
     overlaps = ((covered_to > F.col("start")) | (next_start < F.col("end"))).eqNullSafe(True)
     distinct = mentions.select(*ROW_KEY, "start", "end", "kind").distinct()
-    kept = distinct.withColumn("stays", by_rule | ~overlaps).where("stays").fillna({"kind": LEARNED})
+    kept = distinct.withColumn("stays", by_rule | ~overlaps).where("stays")
 
     turn = F.array_position(F.lit([*(rule.kind for rule in RULES), LEARNED]), F.col("kind"))
     span = F.struct("kind", "start", "end").alias("span")
-    return kept.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", turn, span)))["span"])
+    in_order = F.sort_array(F.collect_list(F.struct("start", turn, span)))
+    return kept.fillna({"kind": LEARNED}).groupBy(*ROW_KEY).agg(in_order["span"])
 
 
 def _marker(span: Column) -> Column:

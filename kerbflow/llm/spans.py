@@ -63,7 +63,8 @@ def replaced(text: Column, spans: Column, marker: Callable[[Column], Column]) ->
         extent = last["resume"] + F.greatest(last["length"], F.lit(0)) - origin
 
         def piece(part: Column, step: Column) -> Column:
-            return F.concat(part.substr(step["resume"] - origin + 1, step["length"]), step["marker"])
+            kept = part.substr(step["resume"] - origin + 1, step["length"])
+            return F.concat(kept, step["marker"])
 
         return _let(
             text.substr(origin + 1, extent),

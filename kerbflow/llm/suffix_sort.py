@@ -1,9 +1,9 @@
 """Suffix sorting by bucket-pointer refinement (Schürmann and Stoye, 2007).
 
 The suffixes are first put into buckets by their leading q-gram. Each suffix has a pointer to its
-bucket, which is that bucket's first slot in the array. The suffixes of a bucket agree on some number
-of bytes, so they are ordered further by the pointers found that many bytes later. New pointers take
-effect at once, and the buckets refined next already sort by them.
+bucket, which is that bucket's first slot in the array. The suffixes of a bucket agree on some
+number of bytes, so they are ordered further by the pointers found that many bytes later. New
+pointers take effect at once, and the buckets refined next already sort by them.
 """
 
 import numpy as np
@@ -20,8 +20,8 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
     """The starts of all suffixes, in the order of their first ``depth`` bytes at least."""
     suffixes = np.arange(len(data))
     pointers = np.full(len(data) + 1, -1)
-    unsorted = _refine(suffixes, pointers, suffixes.copy(), eight_bytes(data, ">").astype(np.uint64))
-    offset = GRAM
+    grams = eight_bytes(data, ">").astype(np.uint64)
+    unsorted, offset = _refine(suffixes, pointers, suffixes.copy(), grams), GRAM
     while offset < depth and len(unsorted):
         buckets, _ = runs(pointers[suffixes[unsorted]])
         remaining = []

@@ -146,7 +146,7 @@ class Encoder:
         return last
 
     def _compatible(self, left: int, right: int) -> bool:
-        """Replay both tokens' merges in order of rank, and see that none across them comes first."""
+        """Replay both tokens' merges by rank, and see that none across them comes first."""
         rights = self._history(right)
         if rights[-1][0] != self.pieces[right]:
             return False

@@ -30,7 +30,9 @@ def near_duplicates(texts, percent=80, length=5):
         for shingle in sets[key]:
             holders[shingle].append(key)
     group = {key: {key} for key in texts}
-    for a, b in {pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)}:
+    for a, b in {
+        pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)
+    }:
         if b not in group[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             group |= dict.fromkeys(joined := group[a] | group[b], joined)
     return {key: (len(sets[key]), min(group[key])) for key in texts}

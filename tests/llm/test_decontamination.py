@@ -11,7 +11,15 @@ from kerbflow.llm import decontamination, queries
 from kerbflow.llm.texts import NOT_ALPHANUMERIC, Texts, Words
 from tests.compare import bag, lookup
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, documents, kept_clashes, plan_of, prose, sample_column, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    kept_clashes,
+    plan_of,
+    prose,
+    sample_column,
+    with_clashes,
+)
 from tests.rows import frame
 
 
@@ -30,7 +38,9 @@ def test_hits_equal_those_of_a_plain_scan(spark, max_broadcast_bytes):
     found = decontamination.mark_contamination(
         documents(spark, texts), benchmark(spark, items), 5, max_broadcast_bytes
     )
-    assert lookup(found, "doc_id", "n_words", "n_hit", "item_ids") == plain.contamination(texts, items, 5)
+    assert lookup(
+        found, "doc_id", "n_words", "n_hit", "item_ids"
+    ) == plain.contamination(texts, items, 5)
     assert "Exchange" not in plan_of(found)
 
 
@@ -40,7 +50,9 @@ def test_spans_or_whole_documents_are_removed(spark):
     rows = [(1, leaky), (1, leaky), (None, None), (2, "two plus"), (3, "two is")]
     docs = with_clashes(documents(spark, rows), "n_hit", "item_ids", "clean_text")
     found = decontamination.mark_contamination(docs, items, window=3).collect()
-    assert [row.clean_text for row in found] == ["Ünd so: ! Then "] * 2 + [None, "two plus", "two is"]
+    assert [
+        row.clean_text for row in found
+    ] == ["Ünd so: ! Then "] * 2 + [None, "two plus", "two is"]
     assert (found[0].item_ids, found[0].hit_spans) == (["10", "9"], [(2, 7), (8, 11)])
     assert kept_clashes(found)
 

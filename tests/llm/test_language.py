@@ -14,7 +14,9 @@ from tests.llm.corpus import documents, kept_clashes, sample_column, with_clashe
 
 def speech(chance, alphabet, letters):
     """A language made up for the test: it runs through the alphabet, from random places."""
-    words = ((alphabet * 3)[chance.randrange(4) :][: chance.randint(3, 8)] for _ in range(letters // 6))
+    words = (
+        (alphabet * 3)[chance.randrange(4) :][: chance.randint(3, 8)] for _ in range(letters // 6)
+    )
     return " ".join(words)
 
 
@@ -23,7 +25,7 @@ def model(spark):
     """The two languages have the same letters, so only their order tells them apart."""
     chance = random.Random(1)
     texts = {key: speech(chance, ("abcd", "dcba")[key % 2], 200) for key in range(60)}
-    lang = F.expr("CASE WHEN doc_id = 61 THEN 'digits' WHEN doc_id < 58 THEN array('up', 'down')[doc_id % 2] END")
+    lang = F.expr("if(doc_id < 58, array('up', 'down')[doc_id % 2], if(doc_id > 59, 'x', NULL))")
     docs = documents(spark, texts | {60: None, 61: "12 34"}).withColumn("lang", lang)
     return language.fit_languages(with_clashes(docs, "label"), steps=80)
 
@@ -79,7 +81,9 @@ def test_odd_rows_are_labelled_and_the_whole_text_is_pooled(spark, model):
 def test_without_labels_nothing_is_determined(spark, model):
     nothing = documents(spark, []).withColumn("lang", F.lit("en"))
     assert language.identify_language(nothing, model).collect() == []
-    labelled = language.identify_language(documents(spark, {1: "text"}), language.fit_languages(nothing))
+    labelled = language.identify_language(
+        documents(spark, {1: "text"}), language.fit_languages(nothing)
+    )
     assert bag(labelled, "lang_pred", "score") == {("und", 0): 1}
 
 

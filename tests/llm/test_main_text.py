@@ -40,7 +40,9 @@ def test_the_alignment_is_a_longest_common_subsequence():
     for _ in range(500):
         ours, theirs = (chance.choices(range(5), k=chance.randrange(14)) for _ in range(2))
         positions, remaining = common_positions(ours, theirs), iter(theirs)
-        assert positions == sorted(set(positions)) and all(ours[at] in remaining for at in positions)
+        assert positions == sorted(set(positions)) and all(
+            ours[at] in remaining for at in positions
+        )
         assert len(positions) == longest(tuple(ours), tuple(theirs))
 
 
@@ -53,8 +55,14 @@ def test_the_alignment_is_a_longest_common_subsequence():
         ("</div><P>kept</P><div class='x", ["kept"]),
         ("a<script>never closed<p>b", ["a"]),
         ("<div class=ad><div>x</div>y</div><div class='read shadow'>z</div>", ["z"]),
-        ("<nav>m</nav><form>f</form><p hidden>h<p>a <a href=#>link</a><li><a>entry</a>", ["a link"]),
-        ("<body class=sidebar><div class=has-sidebar>a</div><form><main>b</main></form>", ["a", "b"]),
+        (
+            "<nav>m</nav><form>f</form><p hidden>h<p>a <a href=#>link</a><li><a>entry</a>",
+            ["a link"],
+        ),
+        (
+            "<body class=sidebar><div class=has-sidebar>a</div><form><main>b</main></form>",
+            ["a", "b"],
+        ),
         ("<header>site</header><article><header><h1>title</h1></header></article>", ["title"]),
         ("<div id=header>x</div><h1 class=post-header>a</h1><ul id=commentList>y", ["a"]),
         ("<p style='display: none'>x<form><div role=main>a", ["a"]),
@@ -71,7 +79,9 @@ def test_differencing_alone_finds_each_sections_template(spark, partitions):
     rows, expected = [], {}
     for host, section in (("a.test", "news"), ("a.test", "sport"), ("b.test", "cooking")):
         for number in range(8):
-            story = [f"{section} story {number}", "Sign in" if number == 3 else f"{section} end {number}"]
+            story = [
+                f"{section} story {number}", "Sign in" if number == 3 else f"{section} end {number}"
+            ]
             url = f"{('http', 'https')[number % 2]}://{host}/{section}/{number}#top"
             rows.append((url, unmarked(section, *story)))
             expected[url] = " ".join(story)
@@ -85,16 +95,24 @@ def test_differencing_alone_finds_each_sections_template(spark, partitions):
 
 
 def test_copies_and_revisions_do_not_erase_an_article(spark):
-    rows = [(f"http://a.test/1?ref={n}", unmarked("news", "One", "Two") + f"<!-- {n} -->") for n in range(2)]
-    rows += [("http://a.test/0", unmarked("news", "Zero")), ("http://a.test/2", unmarked("news", "Two"))]
+    rows = [
+        (f"http://a.test/1?ref={n}", unmarked("news", "One", "Two") + f"<!-- {n} -->")
+        for n in range(2)
+    ]
+    rows += [
+        ("http://a.test/0", unmarked("news", "Zero")), ("http://a.test/2", unmarked("news", "Two"))
+    ]
     rows += [("http://b.test/", f"<article><p>A long story<p>v{n}</article>") for n in range(5)]
     texts = bag(extract_main_text(pages(spark, rows)), "text")
-    assert texts == {"One Two": 2, "Zero": 1, "Two": 1} | {f"A long story v{n}": 1 for n in range(5)}
+    assert texts == {"One Two": 2, "Zero": 1, "Two": 1} | {
+        f"A long story v{n}": 1 for n in range(5)
+    }
 
 
 def test_a_marked_article_loses_only_what_every_partner_has(spark):
     def page(number):
-        story = f"<h1>Story {number}</h1><p>Told at length, part {number}.<p>{'Yes.' * (number % 2)}"
+        story = f"<h1>Story {number}</h1><p>Told at length, part {number}."
+        story += "<p>Yes." * (number % 2)
         comments = f"<section id=comments><article>Reader {number}</article></section>"
         return f"<div>Teaser {number}</div><article>{story}<p>Print this</p>{comments}</article>"
 
@@ -105,7 +123,9 @@ def test_a_marked_article_loses_only_what_every_partner_has(spark):
 
 def test_odd_rows(spark):
     long = [f"line {number}" for number in range(60_000)]
-    rows = [(None, "<p>a<p>b"), (None, "<p>a<p>c"), ("", None), ("::", ""), ("http://a.test", "<nav>x")]
+    rows = [
+        (None, "<p>a<p>b"), (None, "<p>a<p>c"), ("", None), ("::", ""), ("http://a.test", "<nav>x")
+    ]
     rows += [("http://b.test/x", "<div>".join(long))] * 2
     table = with_clashes(pages(spark, rows), "text", "host", "partners", "path")
     found = extract_main_text(table).collect()
@@ -122,4 +142,6 @@ def test_the_query_returns_the_article_of_every_page(spark, samples):
 
     found = queries.page_main_texts(spark, str(samples / "sf0.01"))
     markups = sample_column(samples, "pages", "page_id", "html")
-    assert lookup(found, "page_id", "text", "n_chars") == {k: article(m) for k, m in markups.items()}
+    assert lookup(found, "page_id", "text", "n_chars") == {
+        k: article(m) for k, m in markups.items()
+    }

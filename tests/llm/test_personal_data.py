@@ -10,7 +10,14 @@ from kerbflow.llm import personal_data, queries
 from kerbflow.llm.personal_data import find_personal_data, redact_personal_data
 from tests.compare import bag, lookup
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, documents, kept_clashes, plan_of, sample_column, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    kept_clashes,
+    plan_of,
+    sample_column,
+    with_clashes,
+)
 
 CARD = "4111 1111 1111 1111"
 
@@ -30,10 +37,14 @@ def test_rules_match_as_their_plain_patterns_do(spark):
     texts += [*ODD_TEXTS, "a@b.c+d@e.f", "a@b.c@d.e", "1.2.3.4.5.6.7.8", "0" * 12, "0" * 20]
     texts += ["0" * 400 + "1.2.3.4", "é 10.0.0.1 u@10.0.0.2," * 700]
     texts = dict(enumerate(texts))
-    found = lookup(find_personal_data(documents(spark, texts)), "doc_id", "pii_spans", "redacted_text")
+    found = lookup(
+        find_personal_data(documents(spark, texts)), "doc_id", "pii_spans", "redacted_text"
+    )
     assert found.keys() == texts.keys()
     for key, (spans, clean) in found.items():
-        assert [span for span in spans if span.kind != "identifier"] == plain.personal_data(texts[key])
+        assert [
+            span for span in spans if span.kind != "identifier"
+        ] == plain.personal_data(texts[key])
         assert clean == redacted(texts[key], spans)
 
 
@@ -66,14 +77,20 @@ def test_patterns_find_identifiers_that_vouch_for_further_patterns(spark, rounds
 
 def test_given_seeds_teach_a_new_kind_but_copies_of_one_teach_nothing(spark):
     seeds = spark.createDataFrame([(f"EMP-{n}00", "staff") for n in range(6)], ["value", "kind"])
-    texts = [f"badge EMP-{n}00" for n in range(7)] + ["write to a@example.org"] * 50 + ["write to B-12345"]
+    texts = [
+        f"badge EMP-{n}00" for n in range(7)
+    ] + ["write to a@example.org"] * 50 + ["write to B-12345"]
     found = find_personal_data(documents(spark, enumerate(texts)), seeds)
-    assert bag(found, "redacted_text") == {"badge <IDENTIFIER>": 7, "write to <EMAIL>": 50, texts[-1]: 1}
+    assert bag(found, "redacted_text") == {
+        "badge <IDENTIFIER>": 7, "write to <EMAIL>": 50, texts[-1]: 1
+    }
 
 
 def test_odd_rows_keep_their_columns_and_no_python_runs(spark, monkeypatch):
     settle, plans = personal_data.settled, []
-    monkeypatch.setattr(personal_data, "settled", lambda rows: plans.append(plan_of(rows)) or settle(rows))
+    monkeypatch.setattr(
+        personal_data, "settled", lambda rows: plans.append(plan_of(rows)) or settle(rows)
+    )
     rows = [(1, f"pay {CARD}"), (1, f"pay {CARD}"), (1, "other"), (None, "at 10.0.0.1"), (2, None)]
     docs = with_clashes(documents(spark, rows), "pii_spans", "kind", "value", "start")
     clean = redact_personal_data(docs)

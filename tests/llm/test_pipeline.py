@@ -15,7 +15,9 @@ from tests.llm.corpus import documents, sample_column, with_clashes
 def folder_with(docs, samples, folder):
     docs.write.parquet(str(folder / "documents.parquet"))
     for name in ("labels", "benchmark"):
-        pq.write_table(pq.read_table(samples / "sf0.01" / f"{name}.parquet"), folder / f"{name}.parquet")
+        pq.write_table(
+            pq.read_table(samples / "sf0.01" / f"{name}.parquet"), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -26,10 +28,14 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, samples, tmp_pat
     good, bad = ({key for key, label in labels.items() if label == kind} for kind in (1, 0))
     very_long = " ".join(word for key in sorted(good) for word in texts[key].split()[::-1])
     odd = documents(spark, [(-1, None), (-2, ""), (None, f"{very_long} to a@example.org")])
-    docs = with_clashes(given.union(given).unionByName(odd, allowMissingColumns=True), "score", "n_hit")
+    docs = with_clashes(
+        given.union(given).unionByName(odd, allowMissingColumns=True), "score", "n_hit"
+    )
     tokens = corpus_pipeline.run(spark, folder_with(docs, samples, tmp_path), f"{tmp_path}/out")
 
-    stored = [queries.read_table(spark, f"{tmp_path}/out", name) for name, _ in corpus_pipeline.STAGES]
+    stored = [
+        queries.read_table(spark, f"{tmp_path}/out", name) for name, _ in corpus_pipeline.STAGES
+    ]
     assert all(stage.dtypes == docs.dtypes for stage in stored[:-1])
     fine = lookup(stored[0].distinct(), "doc_id", "text")
     unique, clean, private = (lookup(stage, "doc_id", "text") for stage in stored[1:-1])
@@ -38,15 +44,23 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, samples, tmp_pat
 
     groups = plain.near_duplicates({key: text for key, text in fine.items() if key is not None})
     assert unique.keys() == {None, *(leader for _, leader in groups.values())}
-    hits = plain.contamination(unique, sample_column(samples, "benchmark", "item_id", "text").items())
+    hits = plain.contamination(
+        unique, sample_column(samples, "benchmark", "item_id", "text").items()
+    )
     assert clean == {key: text for key, text in unique.items() if not hits[key][1]} != unique
-    assert all((private[key] != text) == bool(plain.personal_data(text)) for key, text in clean.items())
+    assert all(
+        (private[key] != text) == bool(plain.personal_data(text)) for key, text in clean.items()
+    )
     assert stored[3].where("n_chars != length(text)").isEmpty()
 
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL_FILE)
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    assert lookup(tokens, "doc_id", "token_ids") == {k: library.encode(t) for k, t in private.items()}
+    assert lookup(tokens, "doc_id", "token_ids") == {
+        k: library.encode(t) for k, t in private.items()
+    }
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, samples, tmp_path):
-    assert corpus_pipeline.run(spark, folder_with(documents(spark, []), samples, tmp_path)).collect() == []
+    assert corpus_pipeline.run(
+        spark, folder_with(documents(spark, []), samples, tmp_path)
+    ).collect() == []

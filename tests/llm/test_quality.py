@@ -27,7 +27,9 @@ def junk(chance, words):
 def model(spark):
     chance = random.Random(1)
     texts = {key: (junk, prose)[key % 2](chance, chance.randint(20, 200)) for key in range(200)}
-    marks = [(key, key % 2) for key in texts] * 2 + [(None, 1), (0, None), (1, 7), (999, 0), (200, 1)]
+    marks = [(key, key % 2) for key in texts] * 2 + [
+        (None, 1), (0, None), (1, 7), (999, 0), (200, 1)
+    ]
     docs = with_clashes(documents(spark, texts | {200: None, None: "no id"}), "label", "quality")
     return quality.fit_quality(docs, with_clashes(labels(spark, marks), "text"))
 
@@ -56,7 +58,9 @@ def test_held_out_labels_change_no_score(spark, samples, tmp_path):
 def test_odd_rows_get_a_score_and_the_whole_text_counts(spark, model):
     chance = random.Random(2)
     good = prose(chance, 150)
-    rows = [*enumerate(ODD_TEXTS), (None, good), (None, good), (9, f"{good} {junk(chance, 500_000)}")]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, good), (None, good), (9, f"{good} {junk(chance, 500_000)}")
+    ]
     docs = with_clashes(documents(spark, rows), "score")
     found = quality.score_quality(docs, model).collect()
     scores = [row.score for row in found]
@@ -76,10 +80,14 @@ def test_without_both_kinds_every_text_gets_the_share_of_good_ones(spark, marks,
 
 
 def test_the_sample_is_bounded_in_rows_and_bytes_and_holds_whole_texts(spark):
-    texts = {key: f"{key:04}" * (25 if key < 2000 else 250) for key in range(2100)} | {-1: "x" * 9000}
+    texts = {
+        key: f"{key:04}" * (25 if key < 2000 else 250) for key in range(2100)
+    } | {-1: "x" * 9000}
     docs = documents(spark, texts)
     labelled = docs.select((F.length("text") > 100).alias("label"), *sampling.text_facts("text"))
-    sample, totals = sampling.sample_texts(docs, "text", labelled, rows_per_label=30, max_bytes=10_000)
+    sample, totals = sampling.sample_texts(
+        docs, "text", labelled, rows_per_label=30, max_bytes=10_000
+    )
     assert totals == {False: 2000, True: 101}
     assert {label: len(chosen) for label, chosen in sample.items()} == {False: 30, True: 5}
     assert {text.decode() for chosen in sample.values() for text in chosen} <= set(texts.values())

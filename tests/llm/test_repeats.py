@@ -10,20 +10,32 @@ from kerbflow.llm.substrings import remove_repeated_passages
 from kerbflow.llm.suffixes import remove_repeated_bytes
 from tests.compare import bag, lookup
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, documents, edited, kept_clashes, prose, sample_column, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    kept_clashes,
+    prose,
+    sample_column,
+    with_clashes,
+)
 from tests.settings import configured
 
 
 @pytest.fixture(scope="module")
 def repetitive():
-    """Copies, edited copies, a passage in a third of all texts, and texts that repeat themselves."""
+    """Copies, edited copies, a passage in a third of all texts, and periodic texts."""
     chance = random.Random(1)
     common, texts = prose(chance, 60), list(ODD_TEXTS)
     for _ in range(150):
         own = prose(chance, chance.randrange(150), chance.choice([2, 5000]))
         part = common[chance.randrange(150) :][: chance.randrange(400)]
-        texts += [own, edited(chance, own, chance.randrange(4)), f"{prose(chance, 9)}\n{part} é{own[:50]}"]
-    texts += ["a" * length for length in (199, 200)] + ["b" * 201, "é" * 150, "ab " * 20, "cd " * 21]
+        texts += [
+            own, edited(chance, own, chance.randrange(4)), f"{prose(chance, 9)}\n{part} é{own[:50]}"
+        ]
+    texts += ["a" * length for length in (199, 200)] + [
+        "b" * 201, "é" * 150, "ab " * 20, "cd " * 21
+    ]
     texts += [(prose(chance, period) + " ") * (3 + 60 // period) for period in range(1, 45)]
     texts += ["x" * 300_000, "y " * 50_000, prose(chance, 120_000) + f" {common}"]
     chance.shuffle(texts)
@@ -45,7 +57,9 @@ def spread_docs(request, spark, repetitive, monkeypatch):
 
 
 def test_later_passages_are_removed_as_by_a_plain_scan(repetitive, spread_docs):
-    found = lookup(remove_repeated_passages(spread_docs), "doc_id", "n_words", "n_removed", "kept_text")
+    found = lookup(
+        remove_repeated_passages(spread_docs), "doc_id", "n_words", "n_removed", "kept_text"
+    )
     assert found == plain.without_repeated_passages(repetitive)
 
 
@@ -72,7 +86,9 @@ def test_a_passage_of_every_document_is_spread_over_the_tasks(spark, monkeypatch
 
 
 def test_which_passage_is_earlier_among_odd_ids(spark):
-    rows = [(None, "a b c d"), (2, "x a  b\nc y"), (2, "x a  b\nc y"), (1, "p q"), (3, "r p q r p q r")]
+    rows = [
+        (None, "a b c d"), (2, "x a  b\nc y"), (2, "x a  b\nc y"), (1, "p q"), (3, "r p q r p q r")
+    ]
     docs = with_clashes(documents(spark, rows), "n_words", "kept_text")
     found = remove_repeated_passages(docs, min_words=3, seed_words=2).collect()
     assert kept_clashes(found) and len(found) == len(rows)
@@ -90,7 +106,9 @@ def test_repeated_rows_are_copies_and_no_string_crosses_documents(spark):
     docs = with_clashes(documents(spark, rows), "n_bytes", "kept_bytes")
     found = remove_repeated_bytes(docs, min_bytes=8, anchor_bytes=8).collect()
     assert kept_clashes(found)
-    assert sorted(row.kept_bytes for row in found) == [b"", b"", b"!", b"<>", b"abcd", b"abcdefgh", b"efgh"]
+    assert sorted(row.kept_bytes for row in found) == [
+        b"", b"", b"!", b"<>", b"abcd", b"abcdefgh", b"efgh"
+    ]
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
@@ -103,7 +121,9 @@ def test_tables_without_any_text(spark, remove):
 def test_bucket_refinement_sorts_the_suffixes(alphabet, monkeypatch):
     monkeypatch.setattr(suffix_sort, "BATCH", 16)
     chance = random.Random(3)
-    data = bytes(chance.choices(alphabet, k=150)) * 3 + bytes(chance.choices(alphabet, k=400)) + b"z"
+    data = bytes(
+        chance.choices(alphabet, k=150)
+    ) * 3 + bytes(chance.choices(alphabet, k=400)) + b"z"
     in_order = sorted(range(len(data)), key=lambda start: data[start:])
     assert suffix_sort.suffix_array(data, len(data)).tolist() == in_order
     prefixes = [data[start : start + 40] for start in suffix_sort.suffix_array(data, 40)]
@@ -112,7 +132,9 @@ def test_bucket_refinement_sorts_the_suffixes(alphabet, monkeypatch):
 
 def test_the_queries_report_every_document(spark, samples):
     texts, folder = sample_column(samples, "documents", "doc_id", "text"), str(samples / "sf0.01")
-    by_words, by_bytes = queries.repeated_passages(spark, folder), queries.repeated_bytes(spark, folder)
+    by_words, by_bytes = queries.repeated_passages(
+        spark, folder
+    ), queries.repeated_bytes(spark, folder)
     assert lookup(by_words, *by_words.columns) == {
         key: (*counts, sha256(kept.encode()).hexdigest())
         for key, (*counts, kept) in plain.without_repeated_passages(texts).items()

@@ -12,7 +12,14 @@ import sentencepiece
 from kerbflow.llm import queries, tokenizer
 from kerbflow.llm.piece_model import read_piece_model
 from tests.compare import lookup
-from tests.llm.corpus import ODD_TEXTS, documents, kept_clashes, plan_of, sample_column, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    kept_clashes,
+    plan_of,
+    sample_column,
+    with_clashes,
+)
 
 
 @pytest.fixture(scope="module")
@@ -33,13 +40,17 @@ def library(model_file):
 def test_any_text_is_encoded_as_the_library_does(model, library, monkeypatch):
     monkeypatch.setattr(tokenizer, "MAX_REMEMBERED", 5000)
     chance, pieces = random.Random(1), list(model.ids)
-    alphabets = ["ab ", " ▁\n\t\r", "=-*#.", "the0 <s></s><unk><0x41>", "é日本語🙂\0�\U0010ffff ", pieces]
+    alphabets = [
+        "ab ", " ▁\n\t\r", "=-*#.", "the0 <s></s><unk><0x41>", "é日本語🙂\0�\U0010ffff ", pieces
+    ]
     texts = [" " * count + "x" * (count % 3) for count in range(70)] + pieces
     for alphabet in alphabets:
         texts += ["".join(chance.choices(alphabet, k=chance.randrange(40))) for _ in range(1500)]
     encoded = tokenizer.Encoder(model).encode(pa.array(texts))
     assert encoded.tolist() == library.encode(texts)
-    assert tokenizer.Decoder(model).decode(encoded).tolist() == list(map(library.decode, encoded.tolist()))
+    assert tokenizer.Decoder(model).decode(encoded).tolist() == list(
+        map(library.decode, encoded.tolist())
+    )
 
 
 def test_any_ids_are_decoded_as_the_library_does(model, library):
@@ -53,7 +64,13 @@ def test_any_ids_are_decoded_as_the_library_does(model, library):
 
 
 def test_odd_rows_survive_the_round_trip_without_a_shuffle(spark, model, library):
-    rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice"), (9, "ab" * 200_000), (9, "a b " * 2**20)]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (None, "twice"),
+        (None, "twice"),
+        (9, "ab" * 200_000),
+        (9, "a b " * 2**20),
+    ]
     docs = with_clashes(documents(spark, rows), "token_ids", "decoded_text")
     result = tokenizer.decode(tokenizer.encode(docs, model), model)
     found = result.collect()
