@@ -5,6 +5,7 @@ tables ``documents``, ``labels`` and ``benchmark``. All but the last return thei
 whatever those are, and an empty input gives an empty result.
 """
 
+from argparse import ArgumentParser
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from kerbflow.llm.decontamination import drop_contaminated
 from kerbflow.llm.jaccard import drop_near_duplicates
 from kerbflow.llm.personal_data import redact_personal_data
 from kerbflow.llm.quality import drop_low_quality
-from kerbflow.llm.queries import piece_model, quality_model, read_table, token_digests
+from kerbflow.llm.queries import piece_model, quality_model, read_table, spread, token_digests
 from kerbflow.llm.tokenizer import round_trip
-from kerbflow.session import shared_folder
+from kerbflow.session import shared_folder, start_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and count ``n_chars`` anew. Every row stays, null as null."""
+    """Replace personal data by markers, and recount ``n_chars``. Every row stays, null as null."""
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -47,7 +48,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of their decoding. A null text has none."""
-    return round_trip(docs, piece_model()).select("doc_id", *token_digests(), "token_ids")
+    return round_trip(spread(docs), piece_model()).select("doc_id", *token_digests(), "token_ids")
 
 
 STAGES = [
@@ -71,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
         docs = read_table(spark, output, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(start_session("corpus pipeline"), options.tables, options.output)

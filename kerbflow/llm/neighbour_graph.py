@@ -4,7 +4,7 @@ A neighbour of a neighbour is likely to be a neighbour. In each round, a join br
 vectors of the nodes that it points to and that point to it. These are introduced to each other, and
 each keeps the best that it has met. The first round introduces random nodes.
 
-Nodes are dealt into blocks of a fixed size by a hash, and each has a bounded neighbourhood, so
+Nodes are dealt into blocks of a bounded size by a hash, and each has a bounded neighbourhood, so
 every group is bounded. Equal vectors are one node, however many rows have them.
 """
 
@@ -34,7 +34,7 @@ class NeighbourIndex:
     """The graph, and which rows each node stands for."""
 
     nodes: DataFrame  # node, vector, and neighbours in both directions
-    members: DataFrame  # node, id
+    rows: DataFrame  # id, vector, and the node that has this vector
     dimensions: int
 
 
@@ -54,11 +54,12 @@ def build_index(
     dimensions = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
     vectors = vectors.where(F.size("vector") == dimensions)
     nodes = settled(vectors.groupBy("vector").agg(F.min("id").alias("node")))
-    members = vectors.join(nodes, "vector").select("node", "id")
 
     count = nodes.count()
     blocks = count // block_nodes + 1
-    unlinked = {"neighbours": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")}
+    unlinked = {
+        "neighbours": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")
+    }
     graph, links = nodes.withColumns(unlinked), _random_links(nodes, count // (2 * degree) + 1)
     for _ in range(max_rounds):
         graph = settled(_descend(graph, links, degree, blocks))
@@ -69,7 +70,7 @@ def build_index(
 
     around = links.where("hub != node").groupBy("hub").agg(F.collect_set("node"))
     linked = nodes.join(around.toDF("node", "neighbours"), "node", "left")
-    return NeighbourIndex(settled(linked), members, dimensions)
+    return NeighbourIndex(settled(linked), vectors.join(nodes, "vector"), dimensions)
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -80,8 +81,9 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     chosen = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     if dict(chosen.dtypes)["vector"] != "array<float>":
         chosen = chosen.withColumn("vector", F.col("vector").cast("array<double>"))
-    sound = F.forall("vector", lambda x: F.abs(x) < float("inf")) & F.exists("vector", lambda x: x != 0)
-    return chosen.where(sound & F.col("id").isNotNull()).groupBy("id").agg(F.min("vector").alias("vector"))
+    finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
+    sound = chosen.where(finite & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
+    return sound.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def block_of(name: str, blocks: int) -> Column:
@@ -89,7 +91,7 @@ def block_of(name: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(blocks)).alias("block")
 
 
-def matrix_of(vectors: pa.ChunkedArray) -> np.ndarray:
+def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long vectors, one in each row."""
     values, lengths = arrays.flattened(vectors)
     return values.to_numpy().reshape(len(lengths), lengths.max(initial=0))
@@ -117,7 +119,8 @@ def _descend(graph: DataFrame, links: DataFrame, degree: int, blocks: int) -> Da
     """One round. ``fresh`` marks the links that it adds."""
     links = links.select(block_of("hub", blocks), "*")
     floor = F.coalesce(F.get("scores", degree - 1), F.lit(float("-inf"))).alias("floor")
-    vectors = links.select("block", "node").distinct().join(graph.select("node", "vector", floor), "node")
+    wanted = links.select("block", "node").distinct()
+    vectors = wanted.join(graph.select("node", "vector", floor), "node")
     offers = cogrouped(links, vectors, "block", partial(_introduce, degree), _OFFERS)
     graph, offers = (side.select(block_of("node", blocks), "*") for side in (graph, offers))
     schema = f"{_OFFERS}, fresh array<boolean>, vector {dict(graph.dtypes)['vector']}"
@@ -138,7 +141,8 @@ def _introduce(degree: int, links: pa.Table, known: pa.Table) -> list:
 
     offers, strangers = [], ~np.eye(present.shape[1], dtype=bool)
     for first in range(0, len(seats), _HUBS_AT_ONCE):
-        seat, new, there = (part[first : first + _HUBS_AT_ONCE] for part in (seats, is_fresh, present))
+        hubs = slice(first, first + _HUBS_AT_ONCE)
+        seat, new, there = seats[hubs], is_fresh[hubs], present[hubs]
         meet = (new[:, :, None] | new[:, None]) & there[:, :, None] & there[:, None] & strangers
         scores = np.where(meet, vectors[seat] @ vectors[seat].mT, -np.inf)
         bar = np.sort(scores, axis=2)[:, :, -INTRODUCTIONS, None]

@@ -2,8 +2,8 @@
 
 Each query keeps a beam of the best nodes that it has seen. In one hop, joins fetch the neighbours
 of the nodes that have just entered a beam, and their vectors. A query is done when a hop brings it
-nothing better. Queries advance together in blocks of a fixed size, and a block fetches a node once
-however many of its queries want it.
+nothing better. Queries advance together in blocks of a bounded size, and a block fetches a node
+once however many of its queries want it.
 """
 
 from functools import partial
@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm import arrays
 from kerbflow.llm.frames import cogrouped
-from kerbflow.llm.neighbour_graph import NeighbourIndex, block_of, matrix_of, usable_vectors
+from kerbflow.llm.neighbour_graph import (
+    NeighbourIndex,
+    block_of,
+    matrix_of,
+    usable_vectors,
+)
 from kerbflow.session import settled
 
 _WALKS = (
@@ -48,7 +53,7 @@ def search(
     entries = index.nodes.select("node").orderBy(F.xxhash64("node")).take(beam)
     starts = F.array_compact(F.array("node", *(F.lit(entry.node) for entry in entries)))
     blocks = asked.count() // block_queries + 1
-    walks = asked.join(index.members, "id", "left").select(
+    walks = asked.join(index.rows.select("id", "node"), "id", "left").select(
         block_of("id", blocks),
         "id",
         F.col("vector").cast("array<double>"),
@@ -64,7 +69,7 @@ def search(
 
 
 def _surroundings(walks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per block: what is ``around`` each frontier node, itself included, and those nodes' vectors."""
+    """Per block: what is ``around`` each frontier node, itself included, and their vectors."""
     frontier = walks.select("block", F.explode("frontier").alias("node")).distinct()
     around = F.array_append(F.coalesce("neighbours", F.array()), F.col("node")).alias("around")
     lists = frontier.join(nodes.select("node", around), "node")
@@ -90,7 +95,8 @@ def _hop(width: int, walks: pa.Table, fetched: pa.Table) -> list:
         met = np.sort(np.concatenate([held[:0], *map(rows_around.get, walk["frontier"])]))
         met = met[arrays.changes(met) & ~np.isin(ids[met], held)]
         nodes = np.concatenate([held, ids[met]])
-        scores = np.concatenate([walk["scores"], (vectors[met] * np.array(walk["vector"])).sum(axis=1)])
+        products = (vectors[met] * np.array(walk["vector"])).sum(axis=1)
+        scores = np.concatenate([walk["scores"], products])
         best = np.lexsort((nodes, -scores))[:width]
         entered = np.setdiff1d(nodes[best[best >= len(held)]], walk["frontier"])
         states.append((nodes[best], scores[best], entered))
@@ -106,7 +112,7 @@ def _ranked(walks: DataFrame, index: NeighbourIndex, k: int) -> DataFrame:
     scored = found.join(index.nodes, "node").select("query_id", "node", score)
 
     turn = F.row_number().over(Window.partitionBy("node").orderBy("id"))
-    members = index.members.withColumn("turn", turn).where(F.col("turn") <= k + 1)
+    members = index.rows.drop("vector").withColumn("turn", turn).where(F.col("turn") <= k + 1)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = scored.join(members, "node").where("id != query_id").withColumn("rank", rank)
     return ranked.where(F.col("rank") <= k).selectExpr("query_id", "rank", "id AS vec_id", "score")

@@ -5,6 +5,7 @@ The folder holds Parquet tables: ``documents`` (doc_id, text, lang), ``labels``
 embedding). Long results are reported as SHA-256 digests, so that two runs are cheap to compare.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from kerbflow.llm import (
     language,
     main_text,
     neighbour_graph,
+    neighbour_recall,
     neighbour_search,
     personal_data,
     quality,
@@ -24,6 +26,9 @@ from kerbflow.llm import (
     tokenizer,
 )
 from kerbflow.llm.piece_model import PieceModel, read_piece_model
+from kerbflow.session import settled
+
+log = logging.getLogger(__name__)
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -33,6 +38,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt to all cores, but only if their files have too few splits to occupy them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The standard tokenizer, from the given folder or else from that in ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -58,7 +69,7 @@ def token_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document encoded and decoded again."""
-    docs = read_table(spark, folder, "documents")
+    docs = spread(read_table(spark, folder, "documents"))
     return tokenizer.round_trip(docs, piece_model(tokenizer_dir)).select("doc_id", *token_digests())
 
 
@@ -83,7 +94,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language, and whether it was held out from fitting."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
-    labelled = language.identify_language(docs, language.fit_languages(docs.where(~held_out)))
+    model = language.fit_languages(docs.where(~held_out))
+    labelled = language.identify_language(spread(docs), model)
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_share")
 
 
@@ -121,10 +133,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20. Logs recall."""
     embeddings = read_table(spark, folder, "embeddings")
     index = neighbour_graph.build_index(embeddings)
-    return neighbour_search.search(index, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+    asked = embeddings.where(F.col("vec_id") % 20 == 0)
+    found = settled(neighbour_search.search(index, asked, k=20))
+    log.info("Recall: %s", neighbour_recall.measure_recall(index, asked, found, k=20))
+    return found
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +152,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the runs of 20 words that occurred before."""
     cut = substrings.remove_repeated_passages(read_table(spark, folder, "documents"), min_words=20)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

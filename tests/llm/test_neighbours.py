@@ -7,6 +7,7 @@ import pytest
 
 from kerbflow.llm import queries
 from kerbflow.llm.neighbour_graph import build_index
+from kerbflow.llm.neighbour_recall import measure_recall
 from kerbflow.llm.neighbour_search import search
 from tests.llm.corpus import sample_column, with_clashes
 from tests.rows import frame
@@ -31,7 +32,9 @@ def recall(found, vectors, asked):
     for key, neighbours in found.items():
         scores = np.where(ids == key, -inf, matrix @ np.array(asked[key], float))
         exact = dict(zip(ids, scores))
-        assert [score for _, score in neighbours] == pytest.approx([exact[n] for n, _ in neighbours], 1e-12)
+        assert [score for _, score in neighbours] == pytest.approx(
+            [exact[n] for n, _ in neighbours], 1e-12
+        )
         hits += list(np.isin(ids[np.lexsort((ids, -scores))[:20]], [n for n, _ in neighbours]))
     return np.mean(hits)
 
@@ -51,14 +54,27 @@ def test_many_blocks_uneven_lengths_a_crowd_of_copies_and_new_queries(spark):
     index = build_index(embeddings(spark, vectors.items(), "double"), degree=12, block_nodes=150)
     assert index.nodes.count() == 1001
     assert index.nodes.selectExpr("max(size(neighbours))").first()[0] <= 24
-    found = nearest(search(index, embeddings(spark, asked.items(), "double"), beam=40, block_queries=25))
-    assert recall(found, vectors, asked) >= 0.95
+    questions = embeddings(spark, asked.items(), "double")
+    found = search(index, questions, beam=40, block_queries=25)
+    assert recall(nearest(found), vectors, asked) >= 0.95
+    halved = found.where("rank <= 10")
+    assert measure_recall(index, questions, halved) == recall(nearest(halved), vectors, asked)
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [nan, 1], [inf, 1], [1, 1, 1]]
-    rows = [(5, [1, 0]), (3, [1, 0]), (3, [1, 0]), (4, [1, 1]), (4, [2, 2]), (-1, [-1, 0]), (None, [9, 9])]
-    table = with_clashes(embeddings(spark, [*rows, *enumerate(unusable, 10)]), "vector", "score", "rank")
+    rows = [
+        (5, [1, 0]),
+        (3, [1, 0]),
+        (3, [1, 0]),
+        (4, [1, 1]),
+        (4, [2, 2]),
+        (-1, [-1, 0]),
+        (None, [9, 9]),
+    ]
+    table = with_clashes(
+        embeddings(spark, [*rows, *enumerate(unusable, 10)]), "vector", "score", "rank"
+    )
     assert nearest(search(build_index(table), table)) == {
         -1: [(3, -1), (4, -1), (5, -1)],
         3: [(4, 1), (5, 1), (-1, -1)],
@@ -70,4 +86,6 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]], ids=["empty", "one row"])
 def test_without_candidates_nothing_is_found(spark, rows):
     index = build_index(embeddings(spark, rows))
-    assert nearest(search(index, embeddings(spark, [(1, [1.0])]))) == {}
+    question = embeddings(spark, [(1, [1.0])])
+    found = search(index, question)
+    assert nearest(found) == {} and measure_recall(index, question, found) is None
