@@ -3,6 +3,7 @@
 Pages that lie side by side on a host share their template. So each page is paired with its
 neighbours in the order of URL paths, their lines are aligned by longest common subsequence, and the
 shared lines are deleted. Several partners vote, so that one near copy cannot erase an article.
+Where a host mixes several templates along its paths, pages that open with the same menu go together.
 
 Differencing cannot see furniture that changes from page to page, such as reader comments, and a
 page may have no partner. What is left is therefore also held against what its markup says.
@@ -67,21 +68,31 @@ def extract_main_text(
 
 
 def _outlines(pages: DataFrame, trust_markup: bool) -> DataFrame:
-    """For each ``host`` and ``digest``, the page's outline and its first path."""
+    """For each ``host`` and ``digest``: the page's ``outline``, first ``path`` and ``layout``.
 
-    def outline(markup: str) -> bytes:
+    The layout is its opening line, if that is furniture and opens enough other pages of the host.
+    """
+
+    def described(markup: str) -> tuple[bytes, bytes]:
+        lines = page_lines(markup)
         facts = [
             (xxhash.xxh3_64_intdigest(f"{block} {text}".encode()), len(text), zone)
-            for text, block, zone in _lines(markup, trust_markup)
+            for text, block, zone in _as_trusted(lines, trust_markup)
         ]
-        return np.array(facts, _OUTLINE).tobytes()
+        outline = np.array(facts, _OUTLINE)
+        opens_with_furniture = bool(lines) and lines[0].zone == Zone.FURNITURE
+        return outline.tobytes(), outline["hash"][:1].tobytes() if opens_with_furniture else b""
 
     def kernel(batches: frames.Batches) -> Iterator[list]:
         for batch in frames.sliced(batches, "html"):
-            yield [list(map(outline, batch["html"].tolist()))]
+            yield list(zip(*map(described, batch["html"].tolist())))
 
-    outlines = frames.with_computed(pages, kernel, "outline binary", html=F.col("html"))
-    return outlines.groupBy("host", "digest", "outline").agg(F.min("path").alias("path"))
+    pages = frames.with_computed(pages, kernel, "outline binary, layout binary", html=F.col("html"))
+    distinct = pages.groupBy("host", "digest", "outline", "layout").agg(F.min("path").alias("path"))
+    distinct = settled(distinct)
+    counted = distinct.join(distinct.groupBy("host", "layout").count(), ["host", "layout"])
+    layout = F.when(F.col("count") > QUORUM, F.col("layout")).otherwise(F.lit(b""))
+    return counted.withColumn("layout", layout).drop("count")
 
 
 def _templates(outlines: DataFrame, reach: int) -> DataFrame:
@@ -91,7 +102,7 @@ def _templates(outlines: DataFrame, reach: int) -> DataFrame:
         for batch in frames.sliced(batches, "own"):
             yield [list(map(_shared_lines, batch["own"].tolist(), batch["partners"].tolist()))]
 
-    offered = _numbered(outlines, "host", "path", "digest").withColumn(
+    offered = _numbered(outlines, "host", "layout", "path", "digest").withColumn(
         "step", F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
     )
     paired = offered.groupBy("host", F.col("number") + F.col("step")).agg(
@@ -138,14 +149,13 @@ def _shared_lines(own: bytes, partners: list[bytes]) -> list[int]:
 
 def _extract(markup: str, template: list[int] | None, trust_markup: bool) -> tuple[str, int]:
     """A page's main text, and the number of lines that differencing deleted."""
-    lines, template = _lines(markup, trust_markup), template or []
+    lines, template = _as_trusted(page_lines(markup), trust_markup), template or []
     stays = _content(np.array([line.zone for line in lines], int))
     stays[template] = False
     return " ".join(line.text for line in compress(lines, stays)), len(template)
 
 
-def _lines(markup: str, trust_markup: bool) -> list[Line]:
-    lines = page_lines(markup)
+def _as_trusted(lines: list[Line], trust_markup: bool) -> list[Line]:
     return lines if trust_markup else [line._replace(zone=Zone.UNMARKED) for line in lines]
 
 

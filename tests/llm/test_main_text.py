@@ -94,6 +94,15 @@ def test_differencing_alone_finds_each_sections_template(spark, partitions):
         assert lookup(found, "url", "text") == expected
 
 
+def test_templates_that_alternate_along_the_paths_are_told_apart(spark):
+    rows = [
+        (f"http://a.test/{n:02}", f"<a>Menu {n % 5}</a><div>Story {n}</div><div>End {n % 5}</div>")
+        for n in range(20)
+    ]
+    found = extract_main_text(pages(spark, rows), trust_markup=False)
+    assert bag(found, "text", "n_shared_lines") == {(f"Story {n}", 2): 1 for n in range(20)}
+
+
 def test_copies_and_revisions_do_not_erase_an_article(spark):
     rows = [
         (f"http://a.test/1?ref={n}", unmarked("news", "One", "Two") + f"<!-- {n} -->")
