@@ -8,6 +8,7 @@ logarithm of the longest chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.llm.frames import skew_safe
 from kerbflow.session import settled
 
 
@@ -27,7 +28,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the least of its neighbours and itself."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    moved = edges.join(least, "root", "left")
+    moved = edges.join(skew_safe(least), "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
@@ -35,7 +36,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
+    rehung = edges.join(skew_safe(least), "node").select(moved, "least")
+    return rehung.toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

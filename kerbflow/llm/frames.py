@@ -49,6 +49,15 @@ def looked_up(rows: DataFrame, keys: list[Column], table: DataFrame) -> tuple[Da
     return keyed.join(table.toDF(*names, value), names, "left").drop(*names), value
 
 
+def skew_safe(aggregate: DataFrame) -> DataFrame:
+    """An aggregate as the small side of a join on its own keys, some of which may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Spark would
+    join the aggregate where it was computed, unless it is made to forget its partitioning.
+    """
+    return aggregate.coalesce(2**20)
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid4().hex[:12]}"

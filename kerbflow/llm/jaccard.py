@@ -78,7 +78,7 @@ def _groups(
     leader = F.min(F.struct(*ROW_KEY, "id")).alias("leader")
     totals = members.groupBy("group").agg(leader, F.sum("count").alias("component_size"))
     return settled(
-        members.join(totals, "group").select(
+        members.join(frames.skew_safe(totals), "group").select(
             *ROW_KEY,
             F.col("size").alias("n_shingles"),
             F.col("leader.id").alias("component_id"),

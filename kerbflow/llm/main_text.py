@@ -3,7 +3,7 @@
 Pages that lie side by side on a host share their template. So each page is paired with its
 neighbours in the order of URL paths, their lines are aligned by longest common subsequence, and the
 shared lines are deleted. Several partners vote, so that one near copy cannot erase an article.
-Where a host mixes several templates along its paths, pages that open with the same menu go together.
+Where a host mixes templates along its paths, pages that open with the same menu go together.
 
 Differencing cannot see furniture that changes from page to page, such as reader comments, and a
 page may have no partner. What is left is therefore also held against what its markup says.
@@ -90,7 +90,8 @@ def _outlines(pages: DataFrame, trust_markup: bool) -> DataFrame:
     pages = frames.with_computed(pages, kernel, "outline binary, layout binary", html=F.col("html"))
     distinct = pages.groupBy("host", "digest", "outline", "layout").agg(F.min("path").alias("path"))
     distinct = settled(distinct)
-    counted = distinct.join(distinct.groupBy("host", "layout").count(), ["host", "layout"])
+    counts = frames.skew_safe(distinct.groupBy("host", "layout").count())
+    counted = distinct.join(counts, ["host", "layout"])
     layout = F.when(F.col("count") > QUORUM, F.col("layout")).otherwise(F.lit(b""))
     return counted.withColumn("layout", layout).drop("count")
 

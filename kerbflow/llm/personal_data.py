@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm import frames, spans
-from kerbflow.llm.frames import ROW_KEY
+from kerbflow.llm.frames import ROW_KEY, skew_safe
 from kerbflow.session import settled
 
 # The kind of the spans that no rule found.
@@ -153,7 +153,7 @@ def _bootstrap(
     """The ``value``, ``kind`` and ``score`` of the seeds and of the strings they lead to."""
     edges = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
     degrees = edges.groupBy("pattern").agg(F.count("*").alias("degree"))
-    graph = settled(edges.join(degrees.where(F.col("degree") > min_support), "pattern"))
+    graph = settled(edges.join(skew_safe(degrees.where(F.col("degree") > min_support)), "pattern"))
     # Decimal scores add up to the same in any order, so no result depends on partitioning.
     exact = "decimal(7, 6)"
     known = seeds = seeds.distinct().withColumn("score", F.lit(1).cast(exact))

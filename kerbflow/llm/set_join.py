@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm import arrays, frames
 from kerbflow.llm.components import component_roots
-from kerbflow.llm.frames import Batches
+from kerbflow.llm.frames import Batches, skew_safe
 from kerbflow.llm.partitioned_sets import Partitioning, Sets
 from kerbflow.llm.sharing import SEND_BYTES, shared_counts
 from kerbflow.llm.texts import Texts
@@ -104,7 +104,8 @@ def _entries(sets: DataFrame, scheme: Partitioning) -> DataFrame:
         return frames.mapped(sets, kernel, schema).withColumn("deleted", F.lit(deleted))
 
     wholes = signatures(deleted=False)
-    near = signatures(deleted=True).join(wholes.select("signature").distinct(), "signature", "semi")
+    known = skew_safe(wholes.select("signature").distinct())
+    near = signatures(deleted=True).join(known, "signature", "semi")
     return settled(wholes.unionByName(near))
 
 
@@ -117,7 +118,7 @@ def _allocated_probes(entries: DataFrame, postings: DataFrame) -> DataFrame:
     lists = postings.groupBy(_LIST).agg(F.expr("count(*) length"), F.expr("min(size) smallest"))
     steps = F.expr("inline(if(deleted, array((2, false)), array((1, false), (2, true))))")
     probe = ("signature", "segment", "spare", "node", "size", "largest")
-    lookups = entries.select(*probe, steps.alias("step", "deleted")).join(lists, _LIST)
+    lookups = entries.select(*probe, steps.alias("step", "deleted")).join(skew_safe(lists), _LIST)
     holds_another = "length > int(step = 1 AND largest >= size)"
     lookups = lookups.where(holds_another).where("smallest <= least(size, largest)")
 
@@ -154,11 +155,12 @@ def _split_lists(
             facts = arrays.columns_of(batch, "node", "size")
             yield [found.values.view(np.int64), *(np.repeat(fact, found.sizes) for fact in facts)]
 
-    members = postings.join(probes.select(*_LIST).distinct(), _LIST, "semi")
+    members = postings.join(skew_safe(probes.select(*_LIST).distinct()), _LIST, "semi")
     nodes = probes.select("node").union(members.select("node")).distinct()
     involved = settled(sets.join(nodes, "node", "semi"))
     shingles = frames.mapped(involved, kernel, "shingle long, node long, size long")
-    shared = shingles.join(shingles.groupBy("shingle").count().where("count > 1"), "shingle")
+    counts = shingles.groupBy("shingle").count().where("count > 1")
+    shared = shingles.join(skew_safe(counts), "shingle")
 
     of_set = Window.partitionBy("node")
     ranked = shared.withColumns(
@@ -174,7 +176,8 @@ def _pivots(lists: DataFrame) -> DataFrame:
     """Each set with the most central member of all its `_split_lists`."""
     centres = lists.groupBy("shingle").agg(F.max(F.struct("centrality", "node")).alias("centre"))
     pivot = F.max("centre")["node"].alias("other")
-    return lists.join(centres, "shingle").groupBy("node").agg(pivot).where("node != other")
+    pivots = lists.join(skew_safe(centres), "shingle").groupBy("node").agg(pivot)
+    return pivots.where("node != other")
 
 
 def _unconnected_pairs(lists: DataFrame, roots: DataFrame, scheme: Partitioning) -> DataFrame:
@@ -182,7 +185,7 @@ def _unconnected_pairs(lists: DataFrame, roots: DataFrame, scheme: Partitioning)
     probes = settled(_with_root(lists.drop("centrality"), roots))
     members = _as_others(probes.where("largest >= size")).withColumnRenamed("root", "camp")
     camps = members.groupBy("shingle", "camp").agg(F.min("other_size").alias("smallest"))
-    foreign = probes.join(camps, "shingle").where("root != camp")
+    foreign = probes.join(skew_safe(camps), "shingle").where("root != camp")
     foreign = foreign.where("smallest <= least(size, largest)")
     return _feasible(foreign.join(members, ["shingle", "camp"]), scheme)
 
