@@ -56,7 +56,7 @@ def build_index(
     nodes = settled(vectors.groupBy("vector").agg(F.min("id").alias("node")))
 
     count = nodes.count()
-    blocks = count // block_nodes + 1
+    blocks = block_count(nodes, count, block_nodes)
     unlinked = {
         "neighbours": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")
     }
@@ -86,6 +86,11 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return sound.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def block_count(rows: DataFrame, count: int, block_size: int) -> int:
+    """Enough blocks to keep each within its size, and to give every core two."""
+    return max(count // block_size + 1, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def block_of(name: str, blocks: int) -> Column:
     """The ``block`` of the id in a column."""
     return F.pmod(F.xxhash64(name), F.lit(blocks)).alias("block")

@@ -17,6 +17,7 @@ from kerbflow.llm import arrays
 from kerbflow.llm.frames import cogrouped
 from kerbflow.llm.neighbour_graph import (
     NeighbourIndex,
+    block_count,
     block_of,
     matrix_of,
     usable_vectors,
@@ -52,7 +53,7 @@ def search(
     beam = max(beam, k + 1)
     entries = index.nodes.select("node").orderBy(F.xxhash64("node")).take(beam)
     starts = F.array_compact(F.array("node", *(F.lit(entry.node) for entry in entries)))
-    blocks = asked.count() // block_queries + 1
+    blocks = block_count(asked, asked.count(), block_queries)
     walks = asked.join(index.rows.select("id", "node"), "id", "left").select(
         block_of("id", blocks),
         "id",
