@@ -26,8 +26,9 @@ from kerbflow.llm.piece_model import SPACE_MARK, PieceModel
 from kerbflow.llm.texts import Texts, cut_at
 
 BATCH_BYTES = 2**22
-# A task forgets the words or pairs it has solved when there are this many.
+# A task forgets the words or pairs it has solved when there are this many, and keeps no long word.
 MAX_REMEMBERED = 300_000
+LONG_WORD_BYTES = 100
 
 # Each byte that is not valid UTF-8 decodes to one replacement character.
 _REPLACEMENTS = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -128,7 +129,9 @@ class Encoder:
         for memory in (self.words, self.pairs):
             if len(memory) >= MAX_REMEMBERED:
                 memory.clear()
-        self.words[word] = packed = ids[::-1].tobytes()
+        packed = ids[::-1].tobytes()
+        if len(word) < LONG_WORD_BYTES:
+            self.words[word] = packed
         return packed
 
     def _last_tokens(self, text: str) -> list[int]:
