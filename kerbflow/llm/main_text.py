@@ -29,6 +29,8 @@ from kerbflow.session import settled
 # A line is template if most partners have it, or this many, as at the border of two sections.
 # Inside a marked article all partners must have it, and they must be at least this many.
 QUORUM = 3
+# A partner that has more than this share of a page's content may be a revision of it.
+REVISION_SHARE = 0.8
 
 _OUTLINE = np.dtype([("hash", "<u8"), ("length", "<u4"), ("zone", "u1")])
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://)?(?:[^/?#@]*+@)?([^/?#:]*+)[^/?#]*+([^#]*+)"
@@ -132,13 +134,16 @@ def _shared_lines(own: bytes, partners: list[bytes]) -> list[int]:
     """Align a page's outline with each partner's, and count the votes."""
     lines = np.frombuffer(own, _OUTLINE)
     content, hashes = _content(lines["zone"]), lines["hash"].tolist()
-    votes, voters = np.zeros(len(lines), int), 0
-    for partner in partners:
-        shared = common_positions(hashes, np.frombuffer(partner, _OUTLINE)["hash"].tolist())
-        # A partner that has all the content is a copy, and says nothing about the template.
-        if content[shared].sum() < content.sum():
-            votes[shared] += 1
-            voters += 1
+    shared = np.zeros((len(partners), len(lines)), bool)
+    for row, partner in zip(shared, partners):
+        row[common_positions(hashes, np.frombuffer(partner, _OUTLINE)["hash"].tolist())] = True
+
+    # A copy says nothing about the template, and a revision is heard only if nobody else is there.
+    weights = lines["length"] * content
+    overlap = shared @ weights
+    unrelated = overlap <= REVISION_SHARE * weights.sum()
+    heard = shared[unrelated if unrelated.any() else overlap < weights.sum()]
+    votes, voters = heard.sum(axis=0), len(heard)
 
     marked = content & (lines["zone"] > Zone.UNMARKED)
     unanimous = marked & (votes == voters) & (voters >= QUORUM)

@@ -118,6 +118,15 @@ def test_copies_and_revisions_do_not_erase_an_article(spark):
     }
 
 
+def test_one_unrelated_partner_outweighs_any_number_of_revisions(spark):
+    story = "A story that is told at some length."
+    rows = [(f"http://a.test/1?v={n}", unmarked("news", story, f"{n} views")) for n in range(3)]
+    found = extract_main_text(
+        pages(spark, [*rows, ("http://a.test/2", unmarked("news", story[::-1]))])
+    )
+    assert set(bag(found, "text")) == {story[::-1], *(f"{story} {n} views" for n in range(3))}
+
+
 def test_a_marked_article_loses_only_what_every_partner_has(spark):
     def page(number):
         story = f"<h1>Story {number}</h1><p>Told at length, part {number}."
