@@ -1,6 +1,7 @@
 """The daily chain from its first task: land what the sources sent, ingest it and clean it."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,21 +51,19 @@ def bootstrap(lake: Lakehouse, sent: Deliveries) -> DataFrame:
     """Land the four sources, ingest the files, rebuild the cleaned tables, and take stock.
 
     Months of trips, the zone file and past years of weather land once. The current year of weather
-    and the schedule are replaced, and their raw tables follow. No step starts after a failed one,
-    and a run that was stopped is completed by the next.
+    and the schedule are replaced, and their raw tables follow. A schedule with games is never
+    replaced by one without. No step starts after a failed one, and a run that was stopped is
+    completed by the next.
     """
     lake.create_namespaces()
-
-    def has_landed(feed: feeds.Feed) -> bool:
-        return bool(lake.landing.folder_of(feed).names())
-
     may_be_empty = not lake.landing.read(feeds.SCHEDULE).select("event_id").take(1)
     landings = [
-        lambda: backfill.land(lake, feeds.TRIPS, sent.trips),
-        lambda: has_landed(feeds.ZONES) or backfill.land(lake, feeds.ZONES, sent.zones),
-        lambda: backfill.land_weather_pages(lake, sent.weather_pages),
-        lambda: backfill.land_schedule(lake, sent.schedule_responses, sent.venues, may_be_empty),
+        partial(backfill.land, lake, feeds.TRIPS, sent.trips),
+        partial(backfill.land_weather_pages, lake, sent.weather_pages),
+        partial(backfill.land_schedule, lake, sent.schedule_responses, sent.venues, may_be_empty),
     ]
+    if not lake.landing.folder_of(feeds.ZONES).names():
+        landings.append(partial(backfill.land, lake, feeds.ZONES, sent.zones))
     side_by_side(lake.spark, lambda land: land(), landings)
 
     raw, (trips, *lookups), _ = zip(*SOURCES.values(), strict=True)

@@ -1,6 +1,6 @@
 """The live job: from arriving ride requests to demand per window and explained surge alerts.
 
-Three streams follow each other: raw requests, enriched requests and running window counts. Each
+One stream stores the raw requests, and two follow it: enriched requests and window counts. Each
 handles only the requests that are new to it. The demand and alert tables are then remade from the
 counts of the live horizon, which takes the same small effort however many requests there are.
 """

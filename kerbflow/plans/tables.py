@@ -284,7 +284,7 @@ def silver_ride_requests(lake: Lakehouse) -> DataFrame:
 @_table("live", upkeep=Upkeep.SUMMED, add_up=requests.add_up_windows, partition_by="_window_date")
 def live_window_counts(lake: Lakehouse) -> DataFrame:
     """Running requests and fares per window and pickup zone, corrected for late requests."""
-    return requests.in_windows(lake.read(silver_ride_requests, names=False), lake.settings)
+    return requests.in_windows(sound_requests(lake), lake.settings)
 
 
 @_table("live", upkeep=Upkeep.APPENDED)
