@@ -11,6 +11,7 @@ place. Its stretches are spread over all tasks, and each task settles what it ca
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbflow.llm import arrays, frames
-from kerbflow.llm.frames import ROW_KEY, Batches
+from kerbflow.llm.frames import ROW_KEY, ROW_KEY_TYPES, Batches
 from kerbflow.llm.texts import Texts
 from kerbflow.session import settled
 
@@ -27,17 +28,25 @@ from kerbflow.session import settled
 CROWD_IN_BATCH = 128
 CROWD = 8192
 
-# Gives each stretch's text, anchor, start and length, and how far into it the anchor begins.
-FindStretches = Callable[[Texts], tuple[np.ndarray, ...]]
-# Turns the texts, starts and ends of stretches into positions in `Texts.data`.
-LocateStretches = Callable[[Texts, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
-
-_PLACED = "place long, variant long, anchor long, crowded boolean, start int, lead int"
 _BATCH_ROWS = 2**14
 
 
+class Stretches(NamedTuple):
+    """The stretches of a batch of texts. Places are in the caller's units: words, or bytes."""
+
+    owners: np.ndarray
+    anchors: np.ndarray
+    starts: np.ndarray  # within the text
+    leads: np.ndarray  # from the start of the stretch to that of its anchor
+    bounds: np.ndarray  # a start and an end in `Texts.data`
+
+
+# What it finds in a text must not depend on the other texts of the batch.
+FindStretches = Callable[[Texts], Stretches]
+
+
 def winnow(grams: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> tuple:
-    """What `FindStretches` gives, from the hash of the gram at each position of a batch of texts.
+    """Each stretch's text, start, anchor and end, as positions in the ``grams`` of a batch.
 
     Of equal grams in a window the leftmost is the anchor, so equal windows have it at one offset.
     """
@@ -50,34 +59,37 @@ def winnow(grams: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> tu
     cuts = np.sort(np.concatenate([arrays.runs(least)[0], offsets]))
     cuts = cuts[arrays.changes(cuts)]
     owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
-    lengths = np.minimum(cuts[1:] + window - 1, offsets[owners + 1]) - cuts[:-1]
-    owners, firsts, lengths = (part[lengths >= window] for part in (owners, cuts[:-1], lengths))
-    at = (least[firsts] & 0xFFFFFFFF).view(np.int64)
-    return owners, grams[at], firsts - offsets[owners], lengths, at - firsts
+    starts, ends = cuts[:-1], np.minimum(cuts[1:] + window - 1, offsets[owners + 1])
+    owners, starts, ends = [part[ends - starts >= window] for part in (owners, starts, ends)]
+    return owners, starts, (least[starts] & 0xFFFFFFFF).view(np.int64), ends
 
 
-def gather_stretches(texts: DataFrame, find: FindStretches, locate: LocateStretches) -> DataFrame:
+def gather_stretches(texts: DataFrame, find: FindStretches) -> DataFrame:
     """The stretches whose anchor is shared, with their bytes, in partitions sorted by anchor.
 
     ``texts`` has `ROW_KEY` and ``text``. Unless an anchor is crowded, one partition holds all its
-    stretches.
+    stretches. Finding a document's stretches again costs less than shuffling what they are.
     """
 
     def cut(batches: Batches) -> Iterator[list]:
         for batch in frames.sliced(batches):
-            marks, counts = arrays.flattened(batch["marks"])
-            anchor, crowded, start, lead, length = marks.flatten()
-            content, owners = Texts(batch["text"]), arrays.owners_of(counts)
-            bounds = locate(content, owners, start.to_numpy(), start.to_numpy() + length.to_numpy())
-            columns = [*(batch[name].take(owners) for name in ROW_KEY), anchor, crowded, start, lead]
-            for first in range(0, len(owners), _BATCH_ROWS):
+            content, (marks, counts) = Texts(batch["text"]), arrays.flattened(batch["marks"])
+            found, (starts, crowded) = find(content), np.divmod(marks.to_numpy(), 2)
+            places = found.owners << 32 | found.starts
+            shared = np.searchsorted(places, arrays.owners_of(counts) << 32 | starts)
+            for first in range(0, len(shared), _BATCH_ROWS):
                 part = slice(first, first + _BATCH_ROWS)
-                cuts = zip(*(side[part].tolist() for side in bounds))
-                yield [*(column[part] for column in columns), [content.data[a:b] for a, b in cuts]]
+                chosen = Stretches(*(field[shared[part]] for field in found))
+                keys = (batch[name].take(chosen.owners) for name in ROW_KEY)
+                pieces = [content.data[start:end] for start, end in chosen.bounds.tolist()]
+                # An anchor now only says where a stretch goes, and half of its bits do for that.
+                anchors = chosen.anchors >> 32
+                yield [*keys, anchors, crowded[part] > 0, chosen.starts, chosen.leads, pieces]
 
     marked = texts.join(_shared_marks(texts, find), list(ROW_KEY))
-    stretches = frames.mapped(marked, cut, f"{_PLACED}, stretch binary")
+    schema = f"{ROW_KEY_TYPES}, anchor long, crowded boolean, start int, lead int, stretch binary"
     spread = F.when(F.col("crowded"), F.hash(*ROW_KEY, "start"))
+    stretches = frames.mapped(marked, cut, schema)
     return stretches.repartition("anchor", spread).sortWithinPartitions("anchor")
 
 
@@ -105,7 +117,7 @@ def repeated_spans(
             yield [*(key[rows] for key in keys), starts, ends, pa.nulls(len(rows))]
             yield [*(key[open_rows] for key in keys), open_starts, open_starts + window, digests]
 
-    schema = "place long, variant long, start long, end long, digest binary"
+    schema = f"{ROW_KEY_TYPES}, start long, end long, digest binary"
     is_settled = F.col("digest").isNull()
     found = frames.mapped(stretches, kernel, schema)
     equals = Window.partitionBy("digest", F.when(is_settled, F.hash(*ROW_KEY)))
@@ -122,32 +134,31 @@ def maximal_spans(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _shared_marks(texts: DataFrame, find: FindStretches) -> DataFrame:
-    """Per document, the places of the stretches whose anchor also occurs elsewhere."""
+    """Per document, the stretches with a shared anchor: twice the start, and 1 more if crowded."""
 
     def kernel(batches: Batches) -> Iterator[list]:
         for batch in batches:
-            found = []
+            parts = []
             for part in frames.sliced([batch]):
-                owners, *marks = find(Texts(part["text"]))
-                found.append([*(key[owners] for key in arrays.columns_of(part, *ROW_KEY)), *marks])
-            place, variant, anchor, start, length, lead = map(np.concatenate, zip(*found))
-            _, first, kind, counts = np.unique_all(anchor)
+                found = find(Texts(part["text"]))
+                keys = (key[found.owners] for key in arrays.columns_of(part, *ROW_KEY))
+                parts.append([*keys, found.starts, found.anchors.view(np.int64)])
+            *places, anchors = map(np.concatenate, zip(*parts))
+            _, first, kind, counts = np.unique_all(anchors)
             crowded = counts[kind] > CROWD_IN_BATCH
             # One of a crowd tells the anchor's task. The others need not go there.
-            salt = np.where(crowded, np.arange(1, len(anchor) + 1), 0)
+            salt = np.where(crowded, np.arange(1, len(anchors) + 1), 0)
             salt[first] = 0
-            yield [place, variant, anchor.view(np.int64), crowded, start, lead, length, salt]
+            yield [*places, anchors, crowded, salt]
 
     # Where a mark goes depends on its batch, so a task that is repeated must get the same batches.
-    in_order = texts.sortWithinPartitions(*ROW_KEY)
-    marks = frames.mapped(in_order, kernel, f"{_PLACED}, length int, salt int")
+    schema = f"{ROW_KEY_TYPES}, start long, anchor long, crowded boolean, salt int"
+    marks = frames.mapped(texts.sortWithinPartitions(*ROW_KEY), kernel, schema)
     meeting = Window.partitionBy("anchor", "salt")
     total = F.count("*").over(meeting)
-    marks = marks.withColumns({"total": total, "crowded": F.max("crowded").over(meeting)})
-    crowded = (F.col("crowded") | (F.col("total") > CROWD)).alias("crowded")
-    shared = marks.where(F.col("crowded") | (F.col("total") > 1))
-    # From here on an anchor only says where a stretch goes, and half of its bits do for that.
-    mark = F.struct(F.shiftrightunsigned("anchor", 32).alias("anchor"), crowded, "start", "lead", "length")
+    crowded = F.max("crowded").over(meeting) | (total > CROWD)
+    shared = marks.withColumns({"total": total, "crowded": crowded}).where("crowded OR total > 1")
+    mark = 2 * F.col("start") + F.col("crowded").cast("int")
     return settled(shared.groupBy(*ROW_KEY).agg(F.collect_set(mark).alias("marks")))
 
 

@@ -46,9 +46,8 @@ def remove_repeated_passages(
     if not 0 < seed_words <= min_words:
         raise ValueError("seed_words must lie between 1 and min_words")
     key, text = frames.row_key(id_col, text_col), frames.text_of(text_col)
-    stretches = anchors.gather_stretches(
-        docs.select(*key, text.alias("text")), partial(_seeds, min_words, seed_words), _locate
-    )
+    texts = docs.select(*key, text.alias("text"))
+    stretches = anchors.gather_stretches(texts, partial(_seeds, min_words, seed_words))
     spans = anchors.repeated_spans(
         stretches,
         partial(_extend, min_words, seed_words),
@@ -59,16 +58,13 @@ def remove_repeated_passages(
     return frames.with_computed(docs, _remove, _RESULT, text=text, spans=F.col(found)).drop(found)
 
 
-def _seeds(window: int, seed: int, texts: Texts) -> tuple[np.ndarray, ...]:
+def _seeds(window: int, seed: int, texts: Texts) -> anchors.Stretches:
     """Each stretch with its seed."""
     words = Words(texts, WHITE_SPACE)
-    return anchors.winnow(arrays.gram_hashes(words.hashes(), seed), words.offsets, window, seed)
-
-
-def _locate(texts: Texts, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
-    words = Words(texts, WHITE_SPACE)
-    first = words.offsets[owners]
-    return words.starts[first + starts], words.ends[first + ends - 1]
+    grams = arrays.gram_hashes(words.hashes(), seed)
+    owners, starts, at, ends = anchors.winnow(grams, words.offsets, window, seed)
+    bounds = np.column_stack([words.starts[starts], words.ends[ends - 1]])
+    return anchors.Stretches(owners, grams[at], starts - words.offsets[owners], at - starts, bounds)
 
 
 def _extend(window: int, seed: int, block: pa.RecordBatch) -> tuple:

@@ -8,6 +8,7 @@ that is alone in its shard needs no sorting at all.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from kerbflow.llm.suffix_sort import equal_neighbours, suffix_array
 from kerbflow.llm.texts import Texts, cut_at, eight_bytes, window_starts
 
 _RESULT = f"n_bytes long, n_removed long, removed_spans {frames.SPANS}, kept_bytes binary"
+_PART_BYTES = 2**18
 
 
 def remove_repeated_bytes(
@@ -42,38 +44,39 @@ def remove_repeated_bytes(
     if anchor_bytes % 8 or not 0 < anchor_bytes <= min_bytes:
         raise ValueError("anchor_bytes must be a multiple of 8, and min_bytes at most")
     key, text = frames.row_key(id_col, text_col), frames.text_of(text_col)
-    stretches = anchors.gather_stretches(
-        docs.select(*key, text.alias("text")), partial(_shards, min_bytes, anchor_bytes), _locate
-    )
+    texts = docs.select(*key, text.alias("text"))
+    stretches = anchors.gather_stretches(texts, partial(_shards, min_bytes, anchor_bytes))
     spans = anchors.repeated_spans(
-        stretches, partial(_sort, min_bytes), min_bytes, lambda equals: F.count("*").over(equals) > 1
+        stretches,
+        partial(_sort, min_bytes),
+        min_bytes,
+        lambda equals: F.count("*").over(equals) > 1,
     )
     docs, found = frames.looked_up(docs, key, spans)
     return frames.with_computed(docs, _remove, _RESULT, text=text, spans=F.col(found)).drop(found)
 
 
-def _shards(length: int, gram: int, texts: Texts) -> tuple[np.ndarray, ...]:
-    """Each stretch with its anchor. The bytes are winnowed in overlapping parts of a bounded size.
+def _shards(length: int, gram: int, texts: Texts) -> anchors.Stretches:
+    """Each stretch with its anchor. A long text is winnowed in overlapping parts.
 
     A periodic text has a stretch for each period. Those are joined, except for the first, which
     stays apart so that the anchor is still seen to repeat.
     """
+    further = texts.lengths // _PART_BYTES
+    cuts = np.repeat(texts.offsets[:-1], further) + _PART_BYTES * arrays.ranges(1, further)
     parts = []
-    for origin in range(0, len(texts.data) + 1, frames.SLICE_BYTES):
-        data = texts.data[origin : origin + frames.SLICE_BYTES + length - 1]
+    for origin, stop in pairwise([0, *cuts, len(texts.data)]):
+        data = texts.data[origin : stop + length - 1]
         grams = arrays.gram_hashes(arrays.mixed(eight_bytes(data)), gram // 8, step=8)
         offsets = np.clip(texts.offsets - origin, 0, len(data))
-        owners, anchor, starts, *rest = anchors.winnow(grams, offsets, length, gram)
-        parts.append((owners, anchor, starts + np.maximum(origin - texts.offsets[owners], 0), *rest))
-    owners, anchor, starts, lengths, leads = map(np.concatenate, zip(*parts))
-
-    first, count = arrays.runs(owners, anchor, arrays.changes(owners, anchor), starts // length)
-    ends = (starts + lengths)[first + count - 1]
-    return owners[first], anchor[first], starts[first], ends - starts[first], leads[first]
-
-
-def _locate(texts: Texts, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
-    return texts.offsets[owners] + starts, texts.offsets[owners] + ends
+        owners, starts, at, ends = anchors.winnow(grams, offsets, length, gram)
+        parts.append((owners, grams[at], origin + starts, at - starts, origin + ends))
+    owners, hashes, starts, leads, ends = map(np.concatenate, zip(*parts))
+
+    within = starts - texts.offsets[owners]
+    first, count = arrays.runs(owners, hashes, arrays.changes(owners, hashes), within // length)
+    bounds = np.column_stack([starts[first], ends[first + count - 1]])
+    return anchors.Stretches(owners[first], hashes[first], within[first], leads[first], bounds)
 
 
 def _sort(length: int, block: pa.RecordBatch) -> tuple:
