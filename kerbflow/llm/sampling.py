@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Hashable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.frames import text_of
@@ -35,11 +35,15 @@ def sample_texts(
     if len(totals) > MAX_LABELS:
         raise ValueError(f"A classifier takes {MAX_LABELS} labels at most")
 
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("digest"))
-    offered = usable.withColumn("turn", turn).where(F.col("turn") <= rows_per_label)
-    used, chosen = Counter(), []
-    for row in sorted(offered.collect()):
-        if used[row.label] + row.size <= max_bytes // len(totals):
+    # Digests are uniform, so this is about a text's rank within its label, found without a sort.
+    total = F.coalesce(*(F.when(F.col("label") == k, n) for k, n in totals.items()), F.lit(0))
+    rank = (F.col("digest") / 2.0**64 + 0.5) * total
+    offered = usable.orderBy(rank, "digest", "label").take(2 * rows_per_label * len(totals))
+    rows, used, chosen = Counter(), Counter(), []
+    for row in offered:
+        fits = used[row.label] + row.size <= max_bytes // len(totals)
+        if fits and rows[row.label] < rows_per_label:
+            rows[row.label] += 1
             used[row.label] += row.size
             chosen.append(row)
 
