@@ -1,5 +1,6 @@
-"""Measuring a neighbour search against brute force."""
+"""Measuring a neighbour search against brute force, and widening it until it is good enough."""
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,6 +9,37 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm import frames
 from kerbflow.llm.neighbour_graph import NeighbourIndex, matrix_of, usable_vectors
+from kerbflow.llm.neighbour_search import BEAM, BLOCK_QUERIES, search
+from kerbflow.session import settled
+
+log = logging.getLogger(__name__)
+
+
+def search_to_recall(
+    index: NeighbourIndex,
+    queries: DataFrame,
+    k: int = 20,
+    min_recall: float = 0.93,
+    beam: int = BEAM,
+    **columns: str,
+) -> DataFrame:
+    """`search`, again and again with twice the beam, until `measure_recall` gives ``min_recall``.
+
+    How wide a beam must be depends on the number of vectors and on how they lie. If widening stops
+    helping, the last result is returned with a warning, and the index needs a higher degree.
+    """
+    before = -1.0
+    while True:
+        block_queries = max(BLOCK_QUERIES * BEAM // beam, 1)
+        found = settled(search(index, queries, k, beam, block_queries, **columns))
+        recall = measure_recall(index, queries, found, k, **columns)
+        log.info("A beam of %d has a recall of %s", beam, recall)
+        if recall is None or recall >= min_recall:
+            return found
+        if recall <= before:
+            log.warning("The recall stays at %.3f, below %.3f", recall, min_recall)
+            return found
+        before, beam = recall, 2 * beam
 
 
 def measure_recall(

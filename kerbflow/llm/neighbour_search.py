@@ -24,6 +24,9 @@ from kerbflow.llm.neighbour_graph import (
 )
 from kerbflow.session import settled
 
+BEAM = 192
+BLOCK_QUERIES = 128
+
 _WALKS = (
     "block long, id long, vector array<double>, beam array<long>, scores array<double>,"
     " frontier array<long>"
@@ -34,8 +37,8 @@ def search(
     index: NeighbourIndex,
     queries: DataFrame,
     k: int = 20,
-    beam: int = 96,
-    block_queries: int = 128,
+    beam: int = BEAM,
+    block_queries: int = BLOCK_QUERIES,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:

@@ -5,7 +5,6 @@ The folder holds Parquet tables: ``documents`` (doc_id, text, lang), ``labels``
 embedding). Long results are reported as SHA-256 digests, so that two runs are cheap to compare.
 """
 
-import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,6 @@ from kerbflow.llm import (
     main_text,
     neighbour_graph,
     neighbour_recall,
-    neighbour_search,
     personal_data,
     quality,
     substrings,
@@ -26,9 +24,6 @@ from kerbflow.llm import (
     tokenizer,
 )
 from kerbflow.llm.piece_model import PieceModel, read_piece_model
-from kerbflow.session import settled
-
-log = logging.getLogger(__name__)
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -133,13 +128,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 nearest of all embeddings, for each one whose id is divisible by 20. Logs recall."""
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
     embeddings = read_table(spark, folder, "embeddings")
     index = neighbour_graph.build_index(embeddings)
     asked = embeddings.where(F.col("vec_id") % 20 == 0)
-    found = settled(neighbour_search.search(index, asked, k=20))
-    log.info("Recall: %s", neighbour_recall.measure_recall(index, asked, found, k=20))
-    return found
+    return neighbour_recall.search_to_recall(index, asked, k=20)
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from kerbflow.llm import queries
 from kerbflow.llm.neighbour_graph import build_index
-from kerbflow.llm.neighbour_recall import measure_recall
+from kerbflow.llm.neighbour_recall import measure_recall, search_to_recall
 from kerbflow.llm.neighbour_search import search
 from tests.llm.corpus import sample_column, with_clashes
 from tests.rows import frame
@@ -61,6 +61,15 @@ def test_many_blocks_uneven_lengths_a_crowd_of_copies_and_new_queries(spark):
     assert measure_recall(index, questions, halved) == recall(nearest(halved), vectors, asked)
 
 
+def test_a_narrow_beam_is_widened_until_the_recall_is_reached(spark, caplog):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(1500, 48)).tolist()))
+    table = embeddings(spark, vectors.items(), "double")
+    with caplog.at_level("INFO", "kerbflow"):
+        found = search_to_recall(build_index(table, degree=8), table.where("vec_id < 20"), beam=32)
+    assert "A beam of 64" in caplog.text
+    assert recall(nearest(found), vectors, {key: vectors[key] for key in range(20)}) >= 0.93
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [nan, 1], [inf, 1], [1, 1, 1]]
     rows = [
