@@ -28,6 +28,9 @@ from kerbflow.session import settled
 CROWD_IN_BATCH = 128
 CROWD = 8192
 
+# Once it is known to be shared, an anchor only says where a stretch goes. Fewer bits do for that.
+ROUTING_BITS = 32
+
 _BATCH_ROWS = 2**14
 
 
@@ -82,15 +85,15 @@ def gather_stretches(texts: DataFrame, find: FindStretches) -> DataFrame:
                 chosen = Stretches(*(field[shared[part]] for field in found))
                 keys = (batch[name].take(chosen.owners) for name in ROW_KEY)
                 pieces = [content.data[start:end] for start, end in chosen.bounds.tolist()]
-                # An anchor now only says where a stretch goes, and half of its bits do for that.
-                anchors = chosen.anchors >> 32
+                anchors = chosen.anchors >> 64 - ROUTING_BITS
                 yield [*keys, anchors, crowded[part] > 0, chosen.starts, chosen.leads, pieces]
 
     marked = texts.join(_shared_marks(texts, find), list(ROW_KEY))
     schema = f"{ROW_KEY_TYPES}, anchor long, crowded boolean, start int, lead int, stretch binary"
     spread = F.when(F.col("crowded"), F.hash(*ROW_KEY, "start"))
-    stretches = frames.mapped(marked, cut, schema)
-    return stretches.repartition("anchor", spread).sortWithinPartitions("anchor")
+    stretches = frames.mapped(marked, cut, schema).repartition("anchor", spread)
+    # A full order keeps crowds out of other groups, and gives a repeated task the same blocks.
+    return stretches.sortWithinPartitions("anchor", "crowded", *ROW_KEY, "start")
 
 
 def repeated_spans(

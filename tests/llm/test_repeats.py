@@ -47,6 +47,7 @@ def spread_docs(request, spark, repetitive, monkeypatch):
     if request.param == "mostly crowds":
         monkeypatch.setattr(anchors, "CROWD_IN_BATCH", 2)
         monkeypatch.setattr(anchors, "CROWD", 2)
+        monkeypatch.setattr(anchors, "ROUTING_BITS", 6)
         monkeypatch.setattr(frames, "SLICE_BYTES", 5000)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": False,
