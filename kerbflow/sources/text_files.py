@@ -38,7 +38,10 @@ READ_OPTIONS = {
 
 # The types that a new field can get. Any other, such as a time or a nested value, stays text.
 _NEW_TYPES = {
-    "int": LongType(), "bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()
+    "int": LongType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
 }
 _RESCUED = StructField(RESCUED, StringType())
 
