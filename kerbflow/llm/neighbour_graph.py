@@ -1,41 +1,93 @@
 """A graph of nearest neighbours by inner product, built by NN-descent (Dong et al., 2011).
 
-A neighbour of a neighbour is likely to be a neighbour. In each round, a join brings every node the
+A neighbour of a neighbour is likely to be a neighbour. In each round, shuffles bring every node the
 vectors of the nodes that it points to and that point to it. These are introduced to each other, and
 each keeps the best that it has met. The first round introduces random nodes.
 
-Nodes are dealt into blocks of a bounded size by a hash, and each has a bounded neighbourhood, so
-every group is bounded. Equal vectors are one node, however many rows have them.
+Nodes are numbered in the order of their ids, and a block is a bounded range of these slots. Blocks
+exchange `parcels`, in which a vector has one byte for each component: that is enough to choose
+links, and a search scores the originals. Equal vectors are one node, however many rows have them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm import arrays
-from kerbflow.llm.frames import cogrouped
+from kerbflow.llm import arrays, frames, parcels
+from kerbflow.llm.parcels import Mail
 from kerbflow.session import settled
 
 # A node hears of its best few in each neighbourhood to which it belongs.
 INTRODUCTIONS = 6
 # Building ends when a round changes less than this share of the links.
 SETTLED_SHARE = 0.1
+# The vectors and the links of the nodes in one shard of the index take no more than this.
+SHARD_BYTES = 2**25
+# Fills the rest of a row of slots.
+NOBODY = -1
 
-_HUBS_AT_ONCE = 128
-_OFFERS = "node long, neighbours array<long>, scores array<double>"
+_HUBS_AT_ONCE = 32
+_LINKS_AT_ONCE = 2**20
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """The slots from 0 up to ``slots``, in ranges of ``size``."""
+
+    slots: int
+    size: int
+
+    @classmethod
+    def of(cls, slots: int, max_size: int, cores: int) -> "Blocks":
+        """Equal blocks within ``max_size``, as many for each core."""
+        count = cores * (slots // (cores * max(max_size, 1)) + 1)
+        return cls(slots, max(-(-slots // count), 1))
+
+    @property
+    def count(self) -> int:
+        """The number of blocks."""
+        return -(-self.slots // self.size)
+
+    def slots_of(self, block: int) -> np.ndarray:
+        """The slots of one block."""
+        end = min((block + 1) * self.size, self.slots)
+        return np.arange(block * self.size, end, dtype=np.int32)
+
+    def assigned(self, nodes: DataFrame) -> DataFrame:
+        """Rows that have a ``slot``, with its ``block``."""
+        return nodes.withColumn("block", F.expr(f"int(slot div {self.size})"))
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
     """The graph, and which rows each node stands for."""
 
-    nodes: DataFrame  # node, vector, and neighbours in both directions
-    rows: DataFrame  # id, vector, and the node that has this vector
+    rows: DataFrame  # id, vector, and the node that has this vector, with its slot
     dimensions: int
+    shards: Blocks
+    vectors: DataFrame  # a parcel for each shard: the vectors of its nodes
+    links: DataFrame  # a parcel for each shard: the slots of each node's neighbours
+
+    @property
+    def nodes(self) -> DataFrame:
+        """The graph as rows: ``node``, ``vector``, and ``neighbours`` in both directions."""
+        shards = self.shards
+
+        def edges_of(batches: frames.Batches) -> Iterator[list]:
+            for shard, _, (around,) in parcels.opened(batches):
+                there = around != NOBODY
+                yield [np.repeat(shards.slots_of(shard), there.sum(axis=1)), around[there]]
+
+        nodes = self.rows.where("id = node")
+        edges = frames.mapped(self.links, edges_of, "hub int, slot int")
+        lists = edges.join(nodes, "slot").groupBy("hub").agg(F.collect_set("node"))
+        linked = nodes.join(lists.toDF("slot", "neighbours"), "slot", "left")
+        return linked.select("node", "vector", "neighbours")
 
 
 def build_index(
@@ -50,27 +102,29 @@ def build_index(
 
     A task holds up to ``2 * degree * block_nodes`` vectors at a time.
     """
-    vectors = usable_vectors(rows, id_col, vector_col)
+    vectors = settled(usable_vectors(rows, id_col, vector_col))
     dimensions = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
     vectors = vectors.where(F.size("vector") == dimensions)
-    nodes = settled(vectors.groupBy("vector").agg(F.min("id").alias("node")))
-
-    count = nodes.count()
-    blocks = block_count(nodes, count, block_nodes)
-    unlinked = {
-        "neighbours": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")
-    }
-    graph, links = nodes.withColumns(unlinked), _random_links(nodes, count // (2 * degree) + 1)
+    nodes, count = _numbered(vectors.groupBy("vector").agg(F.min("id").alias("node")))
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = Blocks.of(count, block_nodes, cores)
+    graph = settled(parcels.packed(blocks.assigned(nodes), _unlinked, blocks.count))
+    circles = parcels.sent(graph, partial(_random_neighbourhoods, blocks, degree))
     for _ in range(max_rounds):
-        graph = settled(_descend(graph, links, degree, blocks))
-        links = _neighbourhoods(graph, degree)
-        changed = graph.select(F.explode("fresh").alias("fresh")).where("fresh").count()
-        if changed <= SETTLED_SHARE * degree * count:
+        graph = settled(_descend(graph, circles, blocks, degree))
+        circles = _neighbourhoods(graph, blocks, degree)
+        if _fresh_links(graph) <= SETTLED_SHARE * degree * count:
             break
 
-    around = links.where("hub != node").groupBy("hub").agg(F.collect_set("node"))
-    linked = nodes.join(around.toDF("node", "neighbours"), "node", "left")
-    return NeighbourIndex(settled(linked), vectors.join(nodes, "vector"), dimensions)
+    shards = Blocks.of(count, SHARD_BYTES // (8 * dimensions + 8 * degree), cores)
+    originals = parcels.packed(shards.assigned(nodes), _vectors_by_slot, shards.count)
+    lists = parcels.sent(circles, partial(_neighbour_lists, blocks, shards))
+    links = parcels.delivered([lists], _as_one_parcel, shards.count)
+    # With a digest as its first key, the join sorts numbers instead of arrays.
+    ours, theirs = (side.withColumn("digest", F.xxhash64("vector")) for side in (vectors, nodes))
+    members = settled(ours.join(theirs, ["digest", "vector"]).drop("digest"))
+    return NeighbourIndex(members, dimensions, shards, settled(originals), settled(links))
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -86,98 +140,161 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return sound.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def block_count(rows: DataFrame, count: int, block_size: int) -> int:
-    """Enough blocks to keep each within its size, and to give every core two."""
-    return max(count // block_size + 1, 2 * rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def block_of(name: str, blocks: int) -> Column:
-    """The ``block`` of the id in a column."""
-    return F.pmod(F.xxhash64(name), F.lit(blocks)).alias("block")
-
-
 def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long vectors, one in each row."""
     values, lengths = arrays.flattened(vectors)
     return values.to_numpy().reshape(len(lengths), lengths.max(initial=0))
 
 
-def _random_links(nodes: DataFrame, hubs: int) -> DataFrame:
-    """Each node in two random neighbourhoods, so that together they connect the graph."""
-    dealt = F.array(*(F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(hubs)) for seed in (1, 2)))
-    return nodes.select(F.explode(dealt).alias("hub"), "node", F.lit(True).alias("fresh"))
+def _numbered(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """The nodes with a ``slot``, which counts from 0 in the order of their ids, and their count."""
+    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    places = {"part": F.spark_partition_id(), "position": position}
+    placed = settled(nodes.orderBy("node").withColumns(places))
+    sizes = dict(placed.groupBy("part").count().collect())
+    starts = arrays.offsets_of([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)])
+    if starts[-1] >= 2**31:
+        raise ValueError(f"An index takes fewer than 2**31 different vectors, not {starts[-1]}")
+    slot = (F.lit(starts.tolist())[F.col("part")] + F.col("position")).cast("int")
+    return placed.select("vector", "node", slot.alias("slot")), int(starts[-1])
+
+
+def _vectors_by_slot(nodes: pa.Table) -> np.ndarray:
+    return matrix_of(nodes.sort_by("slot")["vector"])
+
+
+def _unlinked(nodes: pa.Table) -> tuple:
+    """A block of the graph: byte codes, their scales, and links as `_best` takes them."""
+    vectors = _vectors_by_slot(nodes).astype(float)
+    largest = np.abs(vectors).max(axis=1)
+    codes = np.rint(vectors / largest[:, None] * 127).astype(np.int8)
+    # Within these limits, products stay in the range of single precision.
+    scales = np.clip(largest, 1e-18, 1e14).astype(np.float32)
+    return codes, scales, [np.empty(0, kind) for kind in (np.int32, np.int32, np.float32, bool)]
+
+
+def _random_neighbourhoods(blocks: Blocks, degree: int, block: int, _: tuple) -> Mail:
+    """For each hub: itself and ``degree`` others, at distances that are drawn for its block."""
+    others = blocks.slots - 1
+    steps = 1 + np.random.default_rng(block).choice(others, min(degree, others), replace=False)
+    members = (blocks.slots_of(block)[:, None] + np.append(0, steps)) % blocks.slots
+    yield block, (members.astype(np.int32), np.ones(members.shape, bool))
 
 
-def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
-    """For each ``hub``: itself, its neighbours, and the nearest ``degree`` that point to it."""
-    edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "scores", "fresh")))
-    turn = F.row_number().over(Window.partitionBy("neighbours").orderBy(F.desc("scores"), "node"))
-    inward = edges.withColumn("turn", turn).where(F.col("turn") <= degree)
-    return (
-        graph.select(F.col("node").alias("hub"), "node", F.lit(False).alias("fresh"))
-        .union(edges.select("node", "neighbours", "fresh"))
-        .union(inward.select("neighbours", "node", "fresh"))
-    )
+def _neighbourhoods(graph: DataFrame, blocks: Blocks, degree: int) -> DataFrame:
+    """For each hub: itself, its neighbours, and the nearest ``degree`` that point to it."""
 
+    def point(block: int, held: tuple) -> Mail:
+        owners, others, scores, fresh = held[-1]
+        inward = _best([others, owners + block * blocks.size, scores, fresh], degree)
+        return parcels.addressed(blocks.size, *inward)
 
-def _descend(graph: DataFrame, links: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """One round. ``fresh`` marks the links that it adds."""
-    links = links.select(block_of("hub", blocks), "*")
-    floor = F.coalesce(F.get("scores", degree - 1), F.lit(float("-inf"))).alias("floor")
-    wanted = links.select("block", "node").distinct()
-    vectors = wanted.join(graph.select("node", "vector", floor), "node")
-    offers = cogrouped(links, vectors, "block", partial(_introduce, degree), _OFFERS)
-    graph, offers = (side.select(block_of("node", blocks), "*") for side in (graph, offers))
-    schema = f"{_OFFERS}, fresh array<boolean>, vector {dict(graph.dtypes)['vector']}"
-    return cogrouped(graph, offers, "block", partial(_accept, degree), schema)
+    def gather(block: int, mail: Mail) -> Mail:
+        _, (*_, outward) = next(mail)
+        inward = _best_of_all([column[:0] for column in outward], mail, degree)
+        owners, others, scores, fresh = parcels.joined([outward, inward])
+        owners, others, _, stale = _distinct([owners, others, scores, ~fresh])
+        hubs, seats = blocks.slots_of(block), arrays.ranges(1, arrays.runs(owners)[1])
+        members = np.full((len(hubs), 2 * degree + 1), NOBODY, np.int32)
+        is_fresh = np.zeros(members.shape, bool)
+        members[:, 0], members[owners, seats], is_fresh[owners, seats] = hubs, others, ~stale
+        yield block, (members, is_fresh)
 
+    return settled(parcels.delivered([graph, parcels.sent(graph, point)], gather, blocks.count))
 
-def _introduce(degree: int, links: pa.Table, known: pa.Table) -> list:
+
+def _descend(graph: DataFrame, circles: DataFrame, blocks: Blocks, degree: int) -> DataFrame:
+    """One round over the neighbourhoods in ``circles``. The links that it adds are fresh."""
+
+    def describe(block: int, held: tuple) -> Mail:
+        codes, scales, (owners, _, scores, _) = held
+        first, counts = arrays.runs(owners)
+        weakest = first[counts == degree] + degree - 1
+        floors = np.full(len(codes), -np.inf, np.float32)
+        floors[owners[weakest]] = scores[weakest]
+        yield block, (codes, scales, floors)
+
+    def want(_: int, circle: tuple) -> Mail:
+        slots = np.sort(circle[0][circle[0] != NOBODY])
+        return parcels.addressed(blocks.size, slots[arrays.changes(slots)])
+
+    def accept(block: int, mail: Mail) -> Mail:
+        _, (codes, scales, (*links, fresh)) = next(mail)
+        yield block, (codes, scales, _best_of_all([*links, np.zeros_like(fresh)], mail, degree))
+
+    store, wanted = parcels.sent(graph, describe), parcels.sent(circles, want)
+    known = parcels.fetched(store, wanted, blocks.count)
+    offers = parcels.delivered([circles, known], partial(_introduce, blocks, degree), blocks.count)
+    return parcels.delivered([graph, offers], accept, blocks.count)
+
+
+def _introduce(blocks: Blocks, degree: int, _: int, mail: Mail) -> Mail:
     """The local join: score each neighbourhood's pairs that have not met, and offer the best."""
-    known = known.sort_by("node")
-    (ids, floors), vectors = arrays.columns_of(known, "node", "floor"), matrix_of(known["vector"])
-    links = links.sort_by([("hub", "ascending"), ("node", "ascending"), ("fresh", "descending")])
-    hub, node, fresh = arrays.columns_of(links, "hub", "node", "fresh")
-    distinct = arrays.changes(hub, node)
-    _, sizes = arrays.runs(hub[distinct])
-    present = np.arange(max(sizes.max(), INTRODUCTIONS)) < sizes[:, None]
-    seats, is_fresh = np.zeros(present.shape, int), np.zeros_like(present)
-    seats[present], is_fresh[present] = np.searchsorted(ids, node[distinct]), fresh[distinct]
-
-    offers, strangers = [], ~np.eye(present.shape[1], dtype=bool)
+    _, (members, is_fresh) = next(mail)
+    codes, scales, floors = parcels.joined(parcel for _, parcel in mail)
+    present, seats, width = members != NOBODY, np.zeros(members.shape, int), members.shape[1]
+    slots, seats[present] = np.unique(members[present], return_inverse=True)
+
+    offers, strangers = [], ~np.eye(width, dtype=bool)
     for first in range(0, len(seats), _HUBS_AT_ONCE):
         hubs = slice(first, first + _HUBS_AT_ONCE)
         seat, new, there = seats[hubs], is_fresh[hubs], present[hubs]
         meet = (new[:, :, None] | new[:, None]) & there[:, :, None] & there[:, None] & strangers
-        scores = np.where(meet, vectors[seat] @ vectors[seat].mT, -np.inf)
-        bar = np.sort(scores, axis=2)[:, :, -INTRODUCTIONS, None]
-        at, ours, theirs = np.nonzero((scores >= bar) & (scores > floors[seat][:, :, None]))
-        offers.append((seat[at, ours], seat[at, theirs], scores[at, ours, theirs]))
-
-    owners, others, scores = map(np.concatenate, zip(*offers))
-    best = _best(owners, others, scores, degree)
-    first, counts = arrays.runs(owners[best])
-    lists = (arrays.as_lists(values, counts) for values in (ids[others[best]], scores[best]))
-    return [ids[owners[best][first]], *lists]
-
-
-def _accept(degree: int, graph: pa.Table, offers: pa.Table) -> list:
-    """Each node's best neighbours among its present ones and those on offer."""
-    graph = graph.sort_by("node")
-    ids, candidates = graph["node"].to_numpy(), []
-    for side in (graph, offers):
-        (others, counts), (scores, _) = map(arrays.flattened, (side["neighbours"], side["scores"]))
-        owners = np.repeat(np.searchsorted(ids, side["node"].to_numpy()), counts)
-        candidates.append((owners, others.to_numpy(), scores.to_numpy()))
-    owners, others, scores = map(np.concatenate, zip(*candidates))
-    best = _best(owners, np.unique_inverse(others).inverse_indices, scores, degree)
-    counts, fresh = np.bincount(owners[best], minlength=len(ids)), best >= len(candidates[0][0])
-    lists = (arrays.as_lists(values, counts) for values in (others[best], scores[best], fresh))
-    return [ids, *lists, graph["vector"]]
-
-
-def _best(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    """Where each owner's ``count`` best distinct others first appear, by owner and best first."""
-    chosen = np.unique(owners << 32 | others, return_index=True)[1]
-    chosen = chosen[np.lexsort((-scores[chosen], owners[chosen]))]
-    return chosen[arrays.ranges(0, arrays.runs(owners[chosen])[1]) < count]
+        vectors = codes.take(seat, axis=0) * scales[seat][:, :, None]
+        scores = np.where(meet, vectors @ vectors.mT, -np.inf)
+        bar = np.sort(scores, axis=2)[:, :, -min(INTRODUCTIONS, width)]
+        bar = np.maximum(bar, np.nextafter(floors[seat], np.inf))
+        chosen = np.flatnonzero(scores >= bar[:, :, None])
+        at, ours, theirs = np.unravel_index(chosen, scores.shape)
+        offers.append((slots[seat[at, ours]], slots[seat[at, theirs]], scores.take(chosen)))
+
+    owners, others, scores = parcels.joined(offers)
+    best = _best([owners, others, scores, np.ones(len(owners), bool)], degree)
+    return parcels.addressed(blocks.size, *best)
+
+
+def _fresh_links(graph: DataFrame) -> int:
+    def count(batches: frames.Batches) -> Iterator[list]:
+        for _, _, (*_, links) in parcels.opened(batches):
+            yield [[int(links[-1].sum())]]
+
+    return sum(row.fresh for row in frames.mapped(graph, count, "fresh long").collect())
+
+
+def _neighbour_lists(blocks: Blocks, shards: Blocks, block: int, circle: tuple) -> Mail:
+    for shard, (_, around) in parcels.addressed(shards.size, blocks.slots_of(block), circle[0]):
+        yield shard, [around[:, 1:]]
+
+
+def _as_one_parcel(block: int, mail: Mail) -> Mail:
+    yield block, parcels.joined(parcel for _, parcel in mail)
+
+
+def _best_of_all(links: list[np.ndarray], mail: Mail, count: int) -> list[np.ndarray]:
+    """`_best` of ``links`` and those in the mail, in bounded memory however many there are."""
+    waiting, size = [links], 0
+    for _, more in mail:
+        waiting.append(more)
+        size += len(more[0])
+        if size >= _LINKS_AT_ONCE:
+            waiting, size = [_best(parcels.joined(waiting), count)], 0
+    return _best(parcels.joined(waiting), count)
+
+
+def _best(links: list[np.ndarray], count: int) -> list[np.ndarray]:
+    """Each owner's ``count`` best `_distinct` links, by owner and best first."""
+    owners, _, scores, _ = links = _distinct(links)
+    # Read as integers, with the negative ones turned round, floats keep their order.
+    bits = scores.view(np.int32)
+    order = np.argsort((owners.astype(np.int64) << 32) - (bits ^ (bits >> 31 & 0x7FFFFFFF)))
+    chosen = order[arrays.ranges(0, arrays.runs(owners)[1]) < count]
+    return [column[chosen] for column in links]
+
+
+def _distinct(links: list[np.ndarray]) -> list[np.ndarray]:
+    """Owners, others, scores and freshness of each pair once, by owner. Old links go first."""
+    owners, others, _, fresh = links
+    keys = owners.astype(np.int64) << 32 | others.astype(np.int64) << 1 | fresh
+    order = np.argsort(keys)
+    chosen = order[arrays.changes(keys[order] >> 1)]
+    return [column[chosen] for column in links]

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm import frames
 from kerbflow.llm.neighbour_graph import NeighbourIndex, matrix_of, usable_vectors
-from kerbflow.llm.neighbour_search import BEAM, BLOCK_QUERIES, search
+from kerbflow.llm.neighbour_search import BEAM, ranked, started, walked
 from kerbflow.session import settled
 
 log = logging.getLogger(__name__)
 
+SAMPLE_QUERIES = 200
+
 
 def search_to_recall(
     index: NeighbourIndex,
@@ -23,23 +25,28 @@ def search_to_recall(
     beam: int = BEAM,
     **columns: str,
 ) -> DataFrame:
-    """`search`, again and again with twice the beam, until `measure_recall` gives ``min_recall``.
+    """A search that goes on with twice the beam until `measure_recall` gives ``min_recall``.
 
     How wide a beam must be depends on the number of vectors and on how they lie. If widening stops
     helping, the last result is returned with a warning, and the index needs a higher degree.
+
+    The last few nodes of a beam take as many hops as all the others, so they wait until the width
+    is decided. Visiting them can only raise the recall.
     """
-    before = -1.0
+    before, beam = -1.0, max(beam, k + 1)
+    exact = settled(_true_neighbours(index, queries, k, SAMPLE_QUERIES, **columns))
+    walks = started(index, queries, beam, **columns)
     while True:
-        block_queries = max(BLOCK_QUERIES * BEAM // beam, 1)
-        found = settled(search(index, queries, k, beam, block_queries, **columns))
-        recall = measure_recall(index, queries, found, k, **columns)
-        log.info("A beam of %d has a recall of %s", beam, recall)
+        walks = walked(walks, beam, slack=beam // 16)
+        recall = _share_found(exact, ranked(walks, k))
+        log.info("A beam of %d has a recall of at least %s", beam, recall)
         if recall is None or recall >= min_recall:
-            return found
+            break
         if recall <= before:
             log.warning("The recall stays at %.3f, below %.3f", recall, min_recall)
-            return found
+            break
         before, beam = recall, 2 * beam
+    return settled(ranked(walked(walks, beam), k))
 
 
 def measure_recall(
@@ -47,7 +54,7 @@ def measure_recall(
     queries: DataFrame,
     found: DataFrame,
     k: int = 20,
-    max_queries: int = 200,
+    max_queries: int = SAMPLE_QUERIES,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> float | None:
@@ -56,23 +63,37 @@ def measure_recall(
     At most ``max_queries`` of the queries, chosen by a hash of their id, are held against every
     row of the index. Each batch of rows passes on only its best for each of them.
     """
+    return _share_found(_true_neighbours(index, queries, k, max_queries, id_col, vector_col), found)
+
+
+def _true_neighbours(
+    index: NeighbourIndex,
+    queries: DataFrame,
+    k: int,
+    max_queries: int,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> DataFrame:
     asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == index.dimensions)
     sample = asked.orderBy(F.xxhash64("id")).limit(max_queries).toArrow()
     query_ids, query_vectors = sample["id"].to_numpy(), matrix_of(sample["vector"]).astype(float)
 
     def kernel(batches: frames.Batches) -> Iterator[list]:
         for batch in batches:
-            ids, vectors = batch["id"].to_numpy(), matrix_of(batch["vector"])
+            ids, vectors = batch["id"].to_numpy(), matrix_of(batch["vector"]).astype(float)
             for query_id, query in zip(query_ids, query_vectors):
-                scores = (vectors * query).sum(axis=1)
-                best = np.lexsort((ids, -scores))[: k + 1]
+                scores = np.vecdot(vectors, query)
+                good = np.flatnonzero(~(scores < np.sort(scores)[-k - 1 :][0]))
+                best = good[np.lexsort((ids[good], -scores[good]))[: k + 1]]
                 yield [np.full(len(best), query_id), ids[best], scores[best]]
 
     candidates = frames.mapped(index.rows, kernel, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    exact = candidates.where(
-        "query_id != vec_id"
-    ).withColumn("rank", rank).where(F.col("rank") <= k)
+    others = candidates.where("query_id != vec_id")
+    return others.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _share_found(exact: DataFrame, found: DataFrame) -> float | None:
     pair = ["query_id", "vec_id"]
     compared = exact.join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
     return compared.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]

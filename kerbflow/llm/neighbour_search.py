@@ -1,36 +1,65 @@
 """Greedy search for nearest neighbours in the graph of `neighbour_graph`.
 
-Each query keeps a beam of the best nodes that it has seen. In one hop, joins fetch the neighbours
-of the nodes that have just entered a beam, and their vectors. A query is done when a hop brings it
-nothing better. Queries advance together in blocks of a bounded size, and a block fetches a node
-once however many of its queries want it.
+Each query keeps a beam of the best nodes that it has seen. In one hop it fetches the neighbours of
+the best ones that it has not yet visited, and has them scored by the shards that hold them. So the
+queries travel and the indexed vectors stay: a candidate costs its slot, and only a good one is
+answered. A query is done when it has visited its whole beam, and can go on with a wider one.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm import arrays
-from kerbflow.llm.frames import cogrouped
-from kerbflow.llm.neighbour_graph import (
-    NeighbourIndex,
-    block_count,
-    block_of,
-    matrix_of,
-    usable_vectors,
-)
+from kerbflow.llm import arrays, frames, parcels
+from kerbflow.llm.neighbour_graph import NOBODY, Blocks, NeighbourIndex, matrix_of, usable_vectors
+from kerbflow.llm.parcels import Mail
 from kerbflow.session import settled
 
 BEAM = 192
 BLOCK_QUERIES = 128
+# The most nodes that a query visits in one hop.
+MAX_STRIDE = 512
 
-_WALKS = (
-    "block long, id long, vector array<double>, beam array<long>, scores array<double>,"
-    " frontier array<long>"
-)
+
+class _Walk(NamedTuple):
+    """One query and the best nodes that it has seen, best first: its beam, and as many again."""
+
+    id: int
+    vector: np.ndarray
+    slots: np.ndarray
+    scores: np.ndarray
+    visited: np.ndarray
+
+    def frontier(self, beam: int, stride: int) -> np.ndarray:
+        """Where the nodes stand that are visited next."""
+        return np.flatnonzero(~self.visited[:beam])[:stride]
+
+    def floor(self, beam: int) -> float:
+        """The score below which a node is of no interest."""
+        return self.scores[-1] if len(self.scores) >= 2 * beam else -np.inf
+
+    def offered(self, slots: np.ndarray, scores: np.ndarray, beam: int) -> "_Walk":
+        """The walk after it has seen these distinct nodes too."""
+        new = ~np.isin(slots, self.slots, assume_unique=True)
+        arrivals = (slots[new], scores[new], np.zeros(new.sum(), bool))
+        slots, scores, visited = parcels.joined([self[2:], arrivals])
+        best = np.lexsort((slots, -scores))[: 2 * beam]
+        return _Walk(self.id, self.vector, slots[best], scores[best], visited[best])
+
+
+@dataclass(frozen=True)
+class Walks:
+    """How far the queries have come: parcels of them, each with its block as the sender."""
+
+    index: NeighbourIndex
+    state: DataFrame
+    blocks: int
 
 
 def search(
@@ -47,76 +76,181 @@ def search(
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. A query starts from ``beam`` random nodes. If its id is in the index, it also starts
     from that row, which is never among its results. A wider beam raises recall, and a task holds
-    the neighbours of up to ``beam * block_queries`` nodes.
+    the neighbours of up to ``MAX_STRIDE * block_queries`` nodes.
 
     Queries that `usable_vectors` rejects or whose length is not the index's have no rows, and
     repeated ones count once. Other columns are ignored. An empty index finds nothing.
     """
-    asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == index.dimensions)
     beam = max(beam, k + 1)
-    entries = index.nodes.select("node").orderBy(F.xxhash64("node")).take(beam)
-    starts = F.array_compact(F.array("node", *(F.lit(entry.node) for entry in entries)))
-    blocks = block_count(asked, asked.count(), block_queries)
-    walks = asked.join(index.rows.select("id", "node"), "id", "left").select(
-        block_of("id", blocks),
-        "id",
-        F.col("vector").cast("array<double>"),
-        F.array().cast("array<long>").alias("beam"),
-        F.array().cast("array<double>").alias("scores"),
-        starts.alias("frontier"),
-    )
-    walks = settled(walks)
-    while walks.where(F.size("frontier") > 0).count():
-        fetched = _surroundings(walks, index.nodes)
-        walks = settled(cogrouped(walks, fetched, "block", partial(_hop, beam), _WALKS))
-    return _ranked(walks, index, k)
-
-
-def _surroundings(walks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per block: what is ``around`` each frontier node, itself included, and their vectors."""
-    frontier = walks.select("block", F.explode("frontier").alias("node")).distinct()
-    around = F.array_append(F.coalesce("neighbours", F.array()), F.col("node")).alias("around")
-    lists = frontier.join(nodes.select("node", around), "node")
-    reached = lists.select("block", F.explode("around").alias("node")).distinct()
-    vectors = reached.join(nodes.select("node", "vector"), "node")
-    return lists.unionByName(vectors, allowMissingColumns=True)
-
-
-def _hop(width: int, walks: pa.Table, fetched: pa.Table) -> list:
-    """Score what lies around each query's frontier. What enters the beam is the next frontier."""
-    if not len(fetched):
-        return walks.columns
-    lists, known = (fetched.filter(fetched[name].is_valid()) for name in ("around", "vector"))
-    known = known.sort_by("node")
-    ids, vectors = known["node"].to_numpy(), matrix_of(known["vector"])
-    nodes, counts = arrays.flattened(lists["around"])
-    rows = np.split(np.searchsorted(ids, nodes.to_numpy()), np.cumsum(counts))
-    rows_around = dict(zip(lists["node"].to_pylist(), rows))
-
-    states = []
-    for walk in walks.to_pylist():
-        held = np.array(walk["beam"], np.int64)
-        met = np.sort(np.concatenate([held[:0], *map(rows_around.get, walk["frontier"])]))
-        met = met[arrays.changes(met) & ~np.isin(ids[met], held)]
-        nodes = np.concatenate([held, ids[met]])
-        products = (vectors[met] * np.array(walk["vector"])).sum(axis=1)
-        scores = np.concatenate([walk["scores"], products])
-        best = np.lexsort((nodes, -scores))[:width]
-        entered = np.setdiff1d(nodes[best[best >= len(held)]], walk["frontier"])
-        states.append((nodes[best], scores[best], entered))
-    return [walks["block"], walks["id"], walks["vector"], *zip(*states)]
-
-
-def _ranked(walks: DataFrame, index: NeighbourIndex, k: int) -> DataFrame:
+    walks = started(index, queries, beam, block_queries, id_col, vector_col)
+    return ranked(walked(walks, beam), k)
+
+
+def started(
+    index: NeighbourIndex,
+    queries: DataFrame,
+    beam: int = BEAM,
+    block_queries: int = BLOCK_QUERIES,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> Walks:
+    """The queries at ``beam`` random nodes, and at their own rows."""
+    asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == index.dimensions)
+    own = index.rows.select("id", "slot", F.col("vector").alias("own"))
+    nodes = index.rows.where("id = node").orderBy(F.xxhash64("node"))
+    entries = nodes.limit(beam).select("slot", "vector").toArrow()
+    slots, vectors = entries["slot"].to_numpy(), matrix_of(entries["vector"]).astype(float)
+
+    def start(rows: pa.Table) -> list[tuple]:
+        walks, rows = [], rows.sort_by("id")
+        for row, vector in zip(rows.drop_columns("vector").to_pylist(), matrix_of(rows["vector"])):
+            walk = _Walk(row["id"], vector, slots[:0], np.empty(0), np.empty(0, bool))
+            if row["slot"] is not None:
+                score = _products(np.array([row["own"]]), vector)
+                walk = walk.offered(np.int32([row["slot"]]), score, beam)
+            walks.append(walk.offered(slots, _products(vectors, vector), beam))
+        return list(map(tuple, walks))
+
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = max(Blocks.of(asked.count(), block_queries, cores).count, 1)
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    placed = asked.join(own, "id", "left").withColumn("block", block)
+    return Walks(index, settled(parcels.packed(placed, start, blocks)), blocks)
+
+
+def walked(walks: Walks, beam: int, slack: int = 0) -> Walks:
+    """Go on until every query has visited all but ``slack`` of its best ``beam`` nodes.
+
+    The first hops are short, because they displace most of the beam. Queries that are done are
+    addressed to `NOBODY`, and take no part in later hops.
+    """
+
+    def resume(block: int, mail: Mail) -> Mail:
+        gathered = [walk for _, part in mail for walk in _walks_in(part)]
+        return _sorted_out(block, sorted(gathered, key=lambda walk: walk.id), beam, slack)
+
+    returned = walks.state.withColumn("block", F.col("sender"))
+    state, done = settled(parcels.delivered([returned], resume, walks.blocks)), []
+    longest = min(beam // 2 + 1, MAX_STRIDE)
+    stride = longest // 4 + 1
+    while True:
+        done.append(state.where(F.col("block") == NOBODY))
+        going = state.where(F.col("block") != NOBODY)
+        if going.isEmpty():
+            return Walks(walks.index, reduce(DataFrame.union, done), walks.blocks)
+        state = settled(_hop(Walks(walks.index, going, walks.blocks), beam, slack, stride))
+        stride = min(2 * stride, longest)
+
+
+def ranked(walks: Walks, k: int) -> DataFrame:
     """The rows of each query's best nodes. Only a node's ``k + 1`` smallest ids can win a tie."""
-    best = F.explode(F.slice("beam", 1, k + 1)).alias("node")
-    found = walks.select(F.col("id").alias("query_id"), F.col("vector").alias("asked"), best)
+
+    def best_nodes(batches: frames.Batches) -> Iterator[list]:
+        for _, _, part in parcels.opened(batches):
+            tops = ((w.id, w.vector.astype(float), w.slots[: k + 1]) for w in _walks_in(part))
+            yield list(zip(*tops))
+
+    cores = walks.state.sparkSession.sparkContext.defaultParallelism
+    schema = "query_id long, asked array<double>, slots array<int>"
+    best = frames.mapped(walks.state.coalesce(cores), best_nodes, schema)
+    found = best.select("query_id", "asked", F.explode("slots").alias("slot"))
     products = F.zip_with("asked", "vector", lambda ours, theirs: ours * theirs)
     score = F.aggregate(products, F.lit(0.0), lambda total, term: total + term).alias("score")
-    scored = found.join(index.nodes, "node").select("query_id", "node", score)
+    rows = walks.index.rows
+    scored = found.join(rows.where("id = node"), "slot").select("query_id", "node", score)
 
     turn = F.row_number().over(Window.partitionBy("node").orderBy("id"))
-    members = index.rows.drop("vector").withColumn("turn", turn).where(F.col("turn") <= k + 1)
+    members = rows.select("id", "node").withColumn("turn", turn).where(F.col("turn") <= k + 1)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = scored.join(members, "node").where("id != query_id").withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).selectExpr("query_id", "rank", "id AS vec_id", "score")
+    listed = scored.join(members, "node").where("id != query_id").withColumn("rank", rank)
+    return listed.where(F.col("rank") <= k).selectExpr("query_id", "rank", "id AS vec_id", "score")
+
+
+def _hop(walks: Walks, beam: int, slack: int, stride: int) -> DataFrame:
+    """Every query visits up to ``stride`` nodes, and keeps the best of what lies around them."""
+    index, shards = walks.index, walks.index.shards
+
+    def plan(block: int, parcel: list[tuple]) -> Mail:
+        part = _walks_in(parcel)
+        frontiers = [walk.slots[walk.frontier(beam, stride)] for walk in part]
+        floors = np.array([walk.floor(beam) for walk in part])
+        yield block, (np.stack([walk.vector for walk in part]), floors, frontiers)
+
+    def want(_: int, parcel: list[tuple]) -> Mail:
+        frontiers = [walk.slots[walk.frontier(beam, stride)] for walk in _walks_in(parcel)]
+        return parcels.addressed(shards.size, _distinct_slots(np.concatenate(frontiers)))
+
+    lists = parcels.fetched(index.links, parcels.sent(walks.state, want), shards.count)
+    plans = parcels.sent(walks.state, plan)
+    asked = parcels.delivered([plans, lists], partial(_ask, shards), walks.blocks)
+    offers = parcels.delivered([index.vectors, asked], _score, shards.count)
+    advance = partial(_advance, shards, beam, slack, stride)
+    return parcels.delivered([walks.state, offers], advance, walks.blocks)
+
+
+def _ask(shards: Blocks, _: int, mail: Mail) -> Mail:
+    """Send each shard the queries that have met some of its nodes, and the positions of those."""
+    _, (vectors, floors, frontiers) = next(mail)
+    (around,) = parcels.joined(parcel for _, parcel in mail)
+    listed = _distinct_slots(np.concatenate(frontiers))
+    by_shard: dict[int, dict[int, np.ndarray]] = {}
+    for number, frontier in enumerate(frontiers):
+        met = _distinct_slots(around[np.searchsorted(listed, frontier)])
+        for shard, (positions,) in parcels.addressed(shards.size, met):
+            by_shard.setdefault(shard, {})[number] = positions
+    for shard, lists in by_shard.items():
+        numbers, counts = np.array(list(lists)), np.array(list(map(len, lists.values())))
+        positions = np.concatenate(list(lists.values())).astype(np.min_scalar_type(shards.size))
+        yield shard, (numbers, vectors[numbers], floors[numbers], counts, positions)
+
+
+def _score(_: int, mail: Mail) -> Mail:
+    """Answer each block of queries with the nodes that reach their floors."""
+    vectors = next(mail)[1].astype(float)
+    for block, (numbers, queries, floors, counts, positions) in mail:
+        lists = np.split(positions, np.cumsum(counts))
+        scores = np.concatenate(
+            [_products(vectors.take(met, axis=0), query) for query, met in zip(queries, lists)]
+        )
+        good = np.flatnonzero(~(scores < np.repeat(floors, counts)))
+        ends = np.searchsorted(good, np.cumsum(counts))
+        yield block, (numbers, ends, positions[good], scores[good])
+
+
+def _advance(shards: Blocks, beam: int, slack: int, stride: int, block: int, mail: Mail) -> Mail:
+    """Mark each query's frontier as visited, and take in the answers of the shards."""
+    part = _walks_in(next(mail)[1])
+    offers = [[(walk.slots[:0], walk.scores[:0])] for walk in part]
+    for shard, (numbers, ends, positions, scores) in mail:
+        slots = positions.astype(np.int32) + shard * shards.size
+        for number, start, end in zip(numbers, [0, *ends], ends):
+            offers[number].append((slots[start:end], scores[start:end]))
+
+    advanced = []
+    for walk, offer in zip(part, offers):
+        walk.visited[walk.frontier(beam, stride)] = True
+        advanced.append(walk.offered(*parcels.joined(offer), beam))
+    return _sorted_out(block, advanced, beam, slack)
+
+
+def _sorted_out(block: int, part: list[_Walk], beam: int, slack: int) -> Mail:
+    by_address: dict[int, list[tuple]] = {}
+    for walk in part:
+        address = block if len(walk.frontier(beam, beam)) > slack else NOBODY
+        by_address.setdefault(address, []).append(tuple(walk))
+    yield from by_address.items()
+
+
+def _walks_in(parcel: list[tuple]) -> list[_Walk]:
+    """Walks travel as plain tuples, because executors need not have this package installed."""
+    return [_Walk(*fields) for fields in parcel]
+
+
+def _distinct_slots(slots: np.ndarray) -> np.ndarray:
+    slots = np.sort(slots, axis=None)
+    return slots[arrays.changes(slots) & (slots != NOBODY)]
+
+
+def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Row by row, so that a score does not depend on the other rows."""
+    return np.vecdot(vectors, query.astype(float))

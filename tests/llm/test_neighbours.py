@@ -11,6 +11,7 @@ from kerbflow.llm.neighbour_recall import measure_recall, search_to_recall
 from kerbflow.llm.neighbour_search import search
 from tests.llm.corpus import sample_column, with_clashes
 from tests.rows import frame
+from tests.traffic import measured
 
 
 def embeddings(spark, pairs, element="float"):
@@ -70,6 +71,19 @@ def test_a_narrow_beam_is_widened_until_the_recall_is_reached(spark, caplog):
     assert recall(nearest(found), vectors, {key: vectors[key] for key in range(20)}) >= 0.93
 
 
+def test_vectors_are_not_shuffled_to_every_block_of_nodes_or_of_queries(spark):
+    matrix = np.random.default_rng(3).normal(size=(2000, 256))
+    vectors = dict(enumerate(matrix.tolist()))
+    table = embeddings(spark, vectors.items(), "double")
+    with measured(spark) as building:
+        index = build_index(table, max_rounds=2, block_nodes=125)
+    with measured(spark) as searching:
+        found = nearest(search(index, table.where("vec_id < 64"), beam=96, block_queries=2))
+    assert recall(found, vectors, {key: vectors[key] for key in range(64)}) >= 0.9
+    assert building.shuffled_bytes < 16 * matrix.nbytes
+    assert searching.shuffled_bytes < 30 * matrix.nbytes
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [nan, 1], [inf, 1], [1, 1, 1]]
     rows = [
