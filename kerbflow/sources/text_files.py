@@ -25,6 +25,7 @@ from kerbflow.storage.folders import literal_paths
 _CSV = {"header": "true", "escape": '"'}
 WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "json": {"compression": "gzip"},
 }
 READ_OPTIONS = {
     "csv": {

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.json_text import parse_field
 from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.sources.text_files import WRITE_OPTIONS
 from kerbflow.storage.folders import Folder, Versions
 
 log = logging.getLogger(__name__)
@@ -97,7 +98,7 @@ def land_years(
     open_years: Collection[int],
     between_years: Callable[[], object] | None = None,
 ) -> dict[int, int]:
-    """Write readings as JSON lines by ``year``, and return the count of each year written.
+    """Write readings as gzipped JSON lines by ``year``, and return the count of each year written.
 
     The ``open_years`` are replaced, by a new version that makes ingestion start afresh. What has
     landed of any other year stays as it is. Readings from pages add the stations that it lacks.
@@ -114,7 +115,7 @@ def land_years(
         due = due.where(~F.col("year").isin(closed))
 
     with folder.make().staging() as staged:
-        due.write.partitionBy("year").json(staged.path)
+        due.write.partitionBy("year").json(staged.path, **WRITE_OPTIONS["json"])
         if not staged.names(_YEAR):
             return {}
         read_back = folder.spark.read.schema("value string, year int").text(staged.path)
