@@ -5,9 +5,11 @@ filter then skips whole files, and pages within the others, by their Parquet sta
 folder for each day, this gives files of the same size however many trips a day has.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from kerbflow.operators.joins import broadcast_if_small
 
 CLUSTER_KEY = ("pickup_date", "pickup_borough")
 
-# About as many clean trips as make a Parquet file of 100 MB.
+# About as many clean trips as make a Parquet file of 50 MB.
 ROWS_PER_FILE = 1_000_000
 
+_BATCH_BYTES = 2**24
+
 
 def cluster_aggregate(rows: DataFrame) -> DataFrame:
     """Order an aggregate, which has few rows for any key, by those of `CLUSTER_KEY` that it has."""
@@ -28,6 +32,7 @@ def cluster_trips(
     trips: DataFrame,
     widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     rows_per_file: int = ROWS_PER_FILE,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Order trips by `CLUSTER_KEY`, dealing each group to as many tasks as its rows need.
 
@@ -35,7 +40,8 @@ def cluster_trips(
     in a shuffle, so adaptive execution would leave any number of them to one task. Counting reads
     few columns, and gives one row for each day of the calendar and borough.
 
-    ``widen`` adds columns after the shuffle, and must not shuffle itself.
+    ``widen`` adds columns after the shuffle, and must not shuffle itself. If ``carry`` names the
+    only columns to shuffle, ``widen`` must bring back `CLUSTER_KEY` and ``pickup_ts`` from them.
     """
     size = F.col("count")
     earlier = F.sum(size).over(Window.orderBy(*CLUSTER_KEY)) - size
@@ -48,13 +54,9 @@ def cluster_trips(
     # The input partition tells copies apart and, unlike a random salt, is the same in a retry.
     salt = F.hash("pickup_ts").cast("long") + F.spark_partition_id()
     task = F.floor(F.col("earlier") / per_task) + F.pmod(salt, F.ceil(size / rows_per_file))
-    dealt = (
-        trips.join(groups, F.expr("pickup_date = day AND pickup_borough <=> borough"))
-        .select(*trips.columns, task.cast("int").alias("task"))
-        .repartitionById(tasks, "task")
-        .drop("task")
-    )
-    return widen(dealt).sortWithinPartitions(*CLUSTER_KEY, "pickup_ts")
+    placed = trips.join(groups, F.expr("pickup_date = day AND pickup_borough <=> borough"))
+    addressed = placed.select(*(carry or trips.columns), task.cast("int").alias("task"))
+    return widen(_dealt(addressed, tasks)).sortWithinPartitions(*CLUSTER_KEY, "pickup_ts")
 
 
 def files_per_date_and_borough(stored_trips: DataFrame) -> DataFrame:
@@ -64,3 +66,40 @@ def files_per_date_and_borough(stored_trips: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("total_revenue"),
         F.count_distinct("_metadata.file_path").alias("file_count"),
     )
+
+
+def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each row in the partition that its ``task`` names, without that column.
+
+    Spark shuffles row by row, which hardly compresses numbers. So the rows for a task travel as
+    compressed batches of columns. The two functions use nothing of this package, which executors
+    need not have installed.
+    """
+    batch_bytes = _BATCH_BYTES
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held, size = [first], first.nbytes
+            while size < batch_bytes and (more := next(batches, None)) is not None:
+                held.append(more)
+                size += more.nbytes
+            batch = pa.concat_batches(held)
+            addresses, contents = batch["task"].to_numpy(), batch.drop_columns("task")
+            order = np.argsort(addresses, kind="stable")
+            numbers, starts = np.unique(addresses[order], return_index=True)
+            for task, chosen in zip(numbers, np.split(order, starts[1:])):
+                sink = pa.BufferOutputStream()
+                with (
+                    pa.CompressedOutputStream(sink, "zstd") as compressed,
+                    pa.ipc.new_stream(compressed, contents.schema) as writer,
+                ):
+                    writer.write(contents.take(chosen))
+                yield pa.record_batch({"task": np.int32([task]), "rows": [bytes(sink.getvalue())]})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch["rows"]:
+                yield from pa.ipc.open_stream(pa.input_stream(packed.as_buffer(), "zstd"))
+
+    packed = rows.mapInArrow(pack, "task int, rows binary").repartitionById(tasks, "task")
+    return packed.mapInArrow(unpack, rows.drop("task").schema.toNullable())

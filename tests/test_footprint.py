@@ -35,6 +35,15 @@ def stored_bytes(folder, pattern):
     return sum(file.stat().st_size for file in local_path(folder).rglob(pattern))
 
 
+def test_the_clustered_write_shuffles_few_bytes_and_changes_no_row(spark, extracts):
+    lake = Sandbox(spark, extracts(taxi_trips=varied_trips(20_000)), SETTINGS)
+    expected = without_bookkeeping(lake.read(tables.silver_trips)).toArrow()
+    with measured(spark) as traffic:
+        stored = lake.rebuild(tables.silver_trips)
+    assert_same_rows(without_bookkeeping(stored).toArrow(), expected)
+    assert traffic.shuffled_bytes < 35 * 20_000
+
+
 def test_landed_weather_does_not_spell_out_its_field_names_in_every_line(spark, lake):
     day = {"obs_date": "2024-01-19T00:00:00", "datatype": "TMAX"}
     rows = [day | {"station": f"S{n}", "obs_value": float(n % 40)} for n in range(5_000)]
