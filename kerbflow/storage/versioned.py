@@ -17,6 +17,10 @@ from kerbflow.storage.folders import Folder, Versions
 # A job that keeps writing a table leaves this many states readable for queries under way.
 RETAINED_STATES = 20
 
+# Snappy, Spark's default, only removes repeats. It cannot shrink the hex digits of a trip's id,
+# which are two thirds of a clean trip.
+CODEC = "zstd"
+
 Progress = dict[str, Any]
 
 
@@ -184,7 +188,7 @@ class VersionedTable:
         version, schema = before.version + 1, rows.schema.toNullable()
         prefix = f"{self.entry.partition_by}="
         with self._versions.publish(version) as staged:
-            rows.write.parquet(staged.path, partitionBy=self.entry.partition_by)
+            rows.write.parquet(staged.path, partitionBy=self.entry.partition_by, compression=CODEC)
             if audit:
                 audit(self.spark.read.schema(schema).parquet(staged.path))
             names = staged.names(prefix) if self.entry.partition_by else []

@@ -44,6 +44,15 @@ def test_the_clustered_write_shuffles_few_bytes_and_changes_no_row(spark, extrac
     assert traffic.shuffled_bytes < 35 * 20_000
 
 
+def test_a_stored_trip_id_takes_little_more_than_its_32_bytes(spark, extracts):
+    lake = Sandbox(spark, extracts(taxi_trips=varied_trips(5_000)), SETTINGS)
+    assert lake.rebuild(tables.silver_trips).count() == 5_000
+    files = local_path(lake.storage(tables.silver_trips).folder).rglob("*.parquet")
+    ids = [pq.read_metadata(file).row_group(0).column(0) for file in files]
+    assert {column.path_in_schema for column in ids} == {"trip_id"}
+    assert sum(column.total_compressed_size for column in ids) < 40 * 5_000
+
+
 def test_landed_weather_does_not_spell_out_its_field_names_in_every_line(spark, lake):
     day = {"obs_date": "2024-01-19T00:00:00", "datatype": "TMAX"}
     rows = [day | {"station": f"S{n}", "obs_value": float(n % 40)} for n in range(5_000)]
