@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,11 +13,16 @@ from pyspark.sql.types import DataType, StructType
 
 from kerbflow.functions.bookkeeping import RESCUED, lineage_of, with_lineage
 from kerbflow.operators.joins import union_all
+from kerbflow.session import side_by_side
 from kerbflow.sources.feeds import TRIPS, Month
 from kerbflow.storage.folders import Folder, literal_paths
+from kerbflow.storage.versioned import CODEC
 
 log = logging.getLogger(__name__)
 
+# A month whose files would average fewer trips than this is worth a shuffle.
+MIN_FILE_ROWS = 2**16
+
 _FOLDER_COLUMNS = {"year": "file_year", "month": "file_month"}
 _FOLDERS_ONLY = "year int, month int"
 
@@ -45,17 +51,22 @@ def land_months(
     """Put trips into the folders of their ``file_year`` and ``file_month``; return the new months.
 
     A month that has landed is skipped. So that a stop cannot leave a part of one, months are
-    written aside and then moved into place one by one. The rows are gathered by month first, or
-    every task would leave a sliver of every month. A large month is still written by many tasks.
+    written aside and then moved into place one by one. A month that comes in large pieces is
+    written where it is read. The others are gathered first, or every task would leave a sliver of
+    every month. A large month is written by many tasks either way.
     """
-    filed = trips.where(~filed_under(landed_months(folder))).selectExpr(
+    due = trips.where(~filed_under(landed_months(folder)))
+    in_place = _months_in_large_pieces(due)
+    filed = due.where(~filed_under(in_place)).selectExpr(
         "* EXCEPT (file_year, file_month)",
         "file_year AS year",
         "concat(if(file_month BETWEEN 0 AND 9, '0', ''), file_month) AS month",
     )
     with folder.make().staging() as staged:
         by_month = filed.hint("rebalance", *_FOLDER_COLUMNS)
-        by_month.write.parquet(staged.path, partitionBy=list(_FOLDER_COLUMNS))
+        by_month.write.parquet(staged.path, partitionBy=list(_FOLDER_COLUMNS), compression=CODEC)
+        for _, of_a_year in groupby(in_place, lambda month: month.year):
+            side_by_side(folder.spark, partial(_write_month, trips, staged), list(of_a_year))
         months = landed_months(staged)
         for earlier, month in pairwise([None, *sorted(months)]):
             if between_years and earlier and earlier.year != month.year:
@@ -103,6 +114,21 @@ def read_files(folder: Folder, paths: Sequence[str], known: StructType) -> DataF
     return union_all(_conformed(scan, types) for scan in scans)
 
 
+def _months_in_large_pieces(trips: DataFrame) -> list[Month]:
+    """The months whose trips make files of a fair size without a shuffle. Reads two columns."""
+    month = list(_FOLDER_COLUMNS.values())
+    pieces = trips.select(*month, F.spark_partition_id().alias("task")).groupBy(*month, "task")
+    sizes = pieces.count().groupBy(month).agg(F.count("*"), F.sum("count")).collect()
+    return sorted(Month(*key) for *key, tasks, rows in sizes if rows >= tasks * MIN_FILE_ROWS)
+
+
+def _write_month(trips: DataFrame, folder: Folder, month: Month) -> None:
+    """A write of its own, because a partitioned one would sort and spill every task's rows."""
+    rows = trips.where(filed_under([month])).drop(*_FOLDER_COLUMNS.values())
+    target = folder / f"year={month.year}" / f"month={month.month:02}"
+    rows.write.parquet(target.path, compression=CODEC)
+
+
 def _uniform_scans(folder: Folder, paths: Sequence[str]) -> Iterator[DataFrame]:
     """Cover the paths with few scans, in none of which two files disagree on a column's type.
 

@@ -53,6 +53,20 @@ def test_a_stored_trip_id_takes_little_more_than_its_32_bytes(spark, extracts):
     assert sum(column.total_compressed_size for column in ids) < 40 * 5_000
 
 
+def test_only_scattered_months_are_shuffled_when_they_land(spark, lake, monkeypatch):
+    monkeypatch.setattr(trip_files, "MIN_FILE_ROWS", 50)
+    months = [*[1] * 50, *[2] * 60, 3, *[2] * 79, 3, 3]
+    rows = frame(spark, feeds.TRIPS.schema, [trip(file_month=month) for month in months]).collect()
+    halves = spark.sparkContext.parallelize([rows[:111], rows[111:]], 2).flatMap(list)
+    trips = spark.createDataFrame(halves, feeds.TRIPS.schema)
+    with measured(spark) as traffic:
+        backfill.land(lake, feeds.TRIPS, trips)
+    files = bag(lake.landing.records(feeds.TRIPS).selectExpr("month", "input_file_name()"))
+    sizes = sorted((month, rows) for (month, _), rows in files.items())
+    assert sizes == [(1, 50), (2, 60), (2, 79), (3, 3)]
+    assert traffic.shuffled_rows < 20
+
+
 def test_landed_weather_does_not_spell_out_its_field_names_in_every_line(spark, lake):
     day = {"obs_date": "2024-01-19T00:00:00", "datatype": "TMAX"}
     rows = [day | {"station": f"S{n}", "obs_value": float(n % 40)} for n in range(5_000)]
