@@ -27,6 +27,29 @@ IDENTITY = (
 _DOUBLES = ("trip_distance_miles", "total_amount")
 
 _PICKUP, _DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
+
+# The columns of a raw trip from which `typed_trips` makes all others.
+READINGS = (
+    "vendorid",
+    _PICKUP,
+    _DROPOFF,
+    "pulocationid",
+    "dolocationid",
+    "passenger_count",
+    "trip_distance",
+    "ratecodeid",
+    "payment_type",
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "total_amount",
+    "file_year",
+    "file_month",
+)
+
 _MINUTES = f"(unix_timestamp({_DROPOFF}) - unix_timestamp({_PICKUP})) / 60"
 
 # `to_date` and `hour` build a calendar object for every row, which doubles the time of a scan.
@@ -92,12 +115,27 @@ def clean_trips(raw: DataFrame, settings: Settings) -> DataFrame:
     return typed_trips(raw.where(_is_clean(settings)))
 
 
+def placed_trips(raw: DataFrame, settings: Settings) -> DataFrame:
+    """The raw rows of `clean_trips`, with nothing added but the time and the zone of the pickup."""
+    place = {"pickup_ts": _PICKUP, "pickup_date": _DATE, "pickup_location_id": "pulocationid"}
+    return raw.where(_is_clean(settings)).withColumns({n: F.expr(e) for n, e in place.items()})
+
+
 def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Give clean trips their ``trip_id`` and all that is known about their two zones."""
-    enriched = trips.select(trip_id().alias("trip_id"), "*")
+    return with_trip_id(with_both_zones(trips, zones))
+
+
+def with_trip_id(trips: DataFrame) -> DataFrame:
+    """Clean trips with their ``trip_id`` as the first column."""
+    return trips.select(trip_id().alias("trip_id"), "*")
+
+
+def with_both_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, followed by the attributes of their pickup and drop-off zones."""
     for role in ("pickup", "dropoff"):
-        enriched = with_zone(enriched, zones, role, ATTRIBUTES, after=enriched.columns[-1])
-    return enriched
+        trips = with_zone(trips, zones, role, ATTRIBUTES, after=trips.columns[-1])
+    return trips
 
 
 def with_derived_columns(identities: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.bookkeeping import INGEST_BATCH, RESCUED
+from kerbflow.functions.bookkeeping import INGEST_BATCH, RESCUED, lineage_of
 from kerbflow.operators import (
     demand,
     game_impact,
@@ -118,14 +118,18 @@ def _clean_trips(lake: Lakehouse) -> DataFrame:
 
 
 def _clustered_trips(lake: Lakehouse) -> DataFrame:
-    """Ids and names take more room than the rest of a trip, so they are added after the shuffle."""
-    clean, lookup = _clean_trips(lake), broadcast_if_small(lake.read(silver_zones))
-    located = zones.with_zone(clean, lookup, "pickup", ["borough"])
+    """Only what the meter recorded is shuffled, and ids are added after the sort, which may spill.
 
-    def enriched(rows: DataFrame) -> DataFrame:
-        return trips.enrich_trips(rows.select(clean.columns), lookup)
+    What follows from a trip's readings takes more room than they do.
+    """
+    raw, lookup = lake.read(bronze_trips), broadcast_if_small(lake.read(silver_zones))
+    located = zones.with_zone(trips.placed_trips(raw, lake.settings), lookup, "pickup", ["borough"])
 
-    return layout.cluster_trips(located, enriched)
+    def named(rows: DataFrame) -> DataFrame:
+        return trips.with_both_zones(trips.typed_trips(rows), lookup)
+
+    carry = [*trips.READINGS, *lineage_of(raw)]
+    return trips.with_trip_id(layout.cluster_trips(located, named, carry=carry))
 
 
 @_table("silver", unnamed=_clean_trips, clustered=_clustered_trips, audit=_report_kept_trips)

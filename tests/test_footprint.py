@@ -67,6 +67,13 @@ def test_only_scattered_months_are_shuffled_when_they_land(spark, lake, monkeypa
     assert traffic.shuffled_rows < 20
 
 
+def test_ids_are_not_among_the_rows_that_the_clustered_write_sorts(spark, extracts):
+    lake = Sandbox(spark, extracts(taxi_trips=[trip()]), SETTINGS)
+    plan = tables.silver_trips.clustered(lake)._jdf.queryExecution().optimizedPlan().toString()
+    after_the_sort, _, before_it = plan.partition("Sort [")
+    assert "sha2" in after_the_sort and before_it and "sha2" not in before_it
+
+
 def test_landed_weather_does_not_spell_out_its_field_names_in_every_line(spark, lake):
     day = {"obs_date": "2024-01-19T00:00:00", "datatype": "TMAX"}
     rows = [day | {"station": f"S{n}", "obs_value": float(n % 40)} for n in range(5_000)]
